@@ -1,0 +1,22 @@
+"""Finding the jobs by name: the public functions of each package's ``jobs`` module."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+PACKAGES = ("loads", "audits", "matching", "reports", "streaming", "graphs", "sketches", "models")
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job. Each takes a session and a folder, then options, and returns a DataFrame."""
+    modules = [import_module(f"playmart.{package}.jobs") for package in PACKAGES]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
