@@ -68,7 +68,7 @@ def key_drift(delivery: Delivery) -> DataFrame:
     lines = delivery.log_lines.selectExpr("'events' AS feed", "delivered_at", "line_text AS text")
     songs = delivery.song_files.selectExpr("'songs' AS feed", "delivered_at", "file_text AS text")
     objects = lines.union(songs).withColumn(
-        "object", json_values.json_object(F.col("text"), "variant")
+        "object", json_values.json_object("text", json_values.ALL_KEYS)
     )
     # Every object also gives one null key, whose count is the feed's number of objects.
     keys = F.array_append(F.array_distinct(F.map_keys("object")), F.lit(None).cast("string"))

@@ -1,63 +1,79 @@
-"""Strict reading of JSON objects and numbers with Spark's built-in functions."""
+"""Strict reading of JSON objects and numbers with Spark's built-in functions.
+
+Arguments are column names.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
+
+ALL_KEYS = MapType(StringType(), VariantType())
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_KEY = "playmart_end_of_text"
 
-# The JSON number grammar. Whole numbers need no exponent of more than three digits.
+# The JSON number grammar, and the part of it that a DECIMAL(38, 18) can be cast from exactly.
 _DIGITS = r"\A-?(0|[1-9][0-9]*)"
 _INTEGER = _DIGITS + r"\z"
-_MODEST_NUMBER = _DIGITS + r"(\.[0-9]+)?([eE][+-]?0*[0-9]{1,3})?\z"
 _NUMBER = _DIGITS + r"(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_DECIMAL = _DIGITS + r"(\.[0-9]{1,18}+0*)?([eE][+-]?0*[0-9]{1,2})?\z"
 
 
-def is_blank(text: Column) -> Column:
+def is_blank(text: str) -> Column:
     """True for text that is empty or only white space."""
-    return ~text.rlike(r"(?U)\S")
+    return F.expr(rf"NOT startswith({text}, '{{') AND {text} NOT RLIKE r'(?U)\S'")
+
 
+def text_keys(keys: Sequence[str]) -> StructType:
+    """The shape in which ``json_object`` reads just ``keys``, each value as text."""
+    return StructType([StructField(key, StringType()) for key in (*keys, _END_KEY)])
 
-def json_object(text: Column, value_type: str = "string") -> Column:
-    """The top-level keys and values of ``text``, or null unless it is exactly one JSON object.
+
+def json_object(text: str, shape: StructType | MapType) -> Column:
+    """``text`` parsed as ``text_keys`` or ``ALL_KEYS``; null unless it is exactly one JSON object.
 
     ``from_json`` stops after the first value and ignores what follows it. So the text is parsed
-    as the first item of an array whose second item is the text's own checksum, which the parser
-    reaches only if nothing else lies in between.
+    as the first item of an array whose second item holds the text's own checksum, which the
+    parser reaches only if nothing else lies in between.
     """
     checksum = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"end":"'), checksum, F.lit('"}]'))
-    parsed = F.from_json(wrapped, f"array<map<string,{value_type}>>", _STRICT)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":"'), checksum, F.lit('"}]'))
+    parsed = F.from_json(wrapped, ArrayType(shape), _STRICT)
 
     def unwrap(items: Column) -> Column:
-        return F.when(F.get(items, 1)["end"].cast("string") == checksum, F.get(items, 0))
+        return F.when(F.get(items, 1)[_END_KEY].cast("string") == checksum, F.get(items, 0))
 
+    # Passing the items as a lambda's argument lets both uses share one parse.
     return F.transform(F.array(parsed), unwrap)[0]
 
 
-def with_all_digits(value: Column, text: Column, key: str) -> Column:
+def with_all_digits(value: str, text: str, key: str) -> Column:
     """Restore the digits that a bare number such as ``9007199254740993.0`` lost as a double.
 
-    ``value`` is ``json_object(text)[key]``. Only the rare affected texts are parsed again.
+    ``value`` is what ``json_object`` found under ``key``. Only affected texts are parsed again.
     """
-    exact = F.from_json(text, "map<string,variant>", _STRICT)[key].cast("string")
-    return F.when(value.rlike(r"E1[5-8]\z"), exact).otherwise(value)
+    is_rounded = F.expr(f"right({value}, 3) IN ('E15', 'E16', 'E17', 'E18')")
+    exact = F.from_json(text, ALL_KEYS, _STRICT)[key].cast("string")
+    return F.coalesce(F.when(is_rounded, exact), value)
 
 
-def as_double(value: Column) -> Column:
+def as_double(value: str) -> Column:
     """The finite number that the text spells in JSON, else null."""
-    number = value.try_cast("double")
-    return F.when(value.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
+    number = f"TRY_CAST({value} AS DOUBLE)"
+    return F.expr(f"IF({value} RLIKE r'{_NUMBER}' AND abs({number}) < double('inf'), {number}, NULL)")
 
 
-def as_integer(value: Column, integer_type: str) -> Column:
+def as_integer(value: str, integer_type: str) -> Column:
     """The whole number that the text spells in JSON (7, 7.0, 0.7e1) if in range, else null."""
-    whole = value.try_cast("decimal(38,18)").try_cast(integer_type)
-    is_exact = _significant_digits(value) == _significant_digits(whole.cast("string"))
-    plain = F.when(value.rlike(_INTEGER), value.try_cast(integer_type))
-    return plain.when(value.rlike(_MODEST_NUMBER) & is_exact, whole)
-
-
-def _significant_digits(number: Column) -> Column:
-    return F.btrim(F.regexp_replace(number, r"[-.]|[eE].*", ""), F.lit("0"))
+    rounded = f"TRY_CAST({value} AS DECIMAL(20, 0))"
+    return F.expr(
+        f"""CASE WHEN {value} RLIKE r'{_INTEGER}' THEN TRY_CAST({value} AS {integer_type})
+                 WHEN {value} RLIKE r'{_DECIMAL}' AND TRY_CAST({value} AS DOUBLE) % 1 = 0
+                      AND TRY_CAST({value} AS DECIMAL(38, 18)) = {rounded}
+                 THEN TRY_CAST({rounded} AS {integer_type})
+            END"""
+    )

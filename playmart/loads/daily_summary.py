@@ -40,7 +40,7 @@ def _summarise(plays: DataFrame) -> DataFrame:
 def build_summary(warehouse: Warehouse, events: DataFrame) -> None:
     """Summarise all of ``events`` from scratch."""
     plays = warehouse.replace(SUMMARISED_PLAYS, _distinct_plays(events))
-    warehouse.replace(DAILY_SUMMARY, _summarise(plays))
+    warehouse.replace(DAILY_SUMMARY, _summarise(plays.read(warehouse.spark)))
 
 
 def restate_summary(warehouse: Warehouse, events: DataFrame) -> DataFrame:
@@ -53,10 +53,10 @@ def restate_summary(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     known = warehouse.read(SUMMARISED_PLAYS, partitions_of(SUMMARISED_PLAYS, plays))
     added = warehouse.append(SUMMARISED_PLAYS, absent_from(plays, known, plays.columns))
 
-    dates = partitions_of(SUMMARISED_PLAYS, added)
+    dates = added.partitions
     before = warehouse.read(DAILY_SUMMARY, dates)
     recounted = _summarise(warehouse.read(SUMMARISED_PLAYS, dates))
-    after = warehouse.replace_partitions(DAILY_SUMMARY, dates, recounted)
+    after = warehouse.replace_partitions(DAILY_SUMMARY, dates, recounted).read(warehouse.spark)
     return (
         before.toDF("play_date", "plays_before", "listeners_before")
         .join(after.toDF("play_date", "plays_after", "listeners_after"), "play_date", "right")

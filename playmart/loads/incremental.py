@@ -42,8 +42,8 @@ def upsert(warehouse: Warehouse, table: Table, changes: DataFrame) -> DataFrame:
     discarded. Returns the applied keys, with ``action`` 'inserted' or 'replaced'.
     """
     key = table.primary_key
-    stored = warehouse.read(table, with_recency=True)
-    recency = F.col(table.recency.name) if table.recency else F.lit(0)
+    stored = warehouse.read(table, hidden=True)
+    recency = F.col("as_of") if "as_of" in stored.columns else F.lit(0)
     known = stored.groupBy(key).agg(F.max(recency).alias("_stored"))
     is_new = F.isnull("_stored")
     applied = materialize(

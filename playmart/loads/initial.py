@@ -1,41 +1,50 @@
 """The load from raw JSON to the star schema, which can be stopped and resumed.
 
-Finished tables are recorded on a side branch of the warehouse. Readers see them only when all
-are finished and the delivery is within its error limits.
+Finished tables are recorded on a side branch of the warehouse that is named after the delivery.
+Readers see them only when all are finished and the delivery is within its error limits.
 """
 
 from __future__ import annotations
 
+import json
 import warnings
 from collections.abc import Sequence
-from uuid import uuid4
+from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.loads import staging, star
-from playmart.loads.upkeep import table_counts
+from playmart.loads.upkeep import LAST_LOAD, table_counts
 from playmart.schemas import (
-    LOADED_FILES,
-    REJECTED_FILES,
-    REJECTED_LINES,
+    ARTISTS,
+    KEPT_OUT_OF,
     SONGPLAYS,
+    SONGS,
     STAGING,
     STAGING_EVENTS,
     STAGING_SONGS,
     STAR,
+    TIME,
+    USERS,
     WAITING_PLAYS,
     Table,
 )
+from playmart.session import results_in_order
 from playmart.sources import files
 from playmart.sources.delivery import Delivery
 from playmart.sources.literals import literal_rows
 from playmart.sources.warehouse import Warehouse
 
-PROGRESS_BRANCH = "loading"
 BAD_LINE_LIMIT = 250
 BAD_FILE_LIMIT = 1
 
+# The tables of a phase are built side by side, from those of the earlier phases.
+PHASES = (STAGING, (SONGPLAYS, USERS, SONGS, ARTISTS), (TIME,))
+
+_N_LOADS = "n_published_loads"
+
 
 class LoadRefused(UserWarning):
     """A delivery has too many bad records, so nothing was published."""
@@ -45,7 +54,7 @@ class Load:
     """One run of a load. It takes over from a stopped run of the same, unchanged delivery.
 
     Args:
-        tables: The tables to fill, in order. They replace the published ones.
+        tables: The tables to fill. They replace the published ones.
         bad_line_limit: The number of bad log lines at which the load is refused.
 
     Attributes:
@@ -61,29 +70,29 @@ class Load:
     ):
         self.delivery = delivery
         self.tables = tables
-        self.limits = {REJECTED_LINES: bad_line_limit, REJECTED_FILES: BAD_FILE_LIMIT}
+        self.limits = {STAGING_EVENTS: bad_line_limit, STAGING_SONGS: BAD_FILE_LIMIT}
         self.warehouse = Warehouse(delivery.spark, warehouse_dir)
-        self.progress = Warehouse(delivery.spark, self.warehouse.root, PROGRESS_BRANCH)
-
-        recorded, work = self.progress.notes, self._describe_work()
-        is_open = recorded.get("base_version") == self.warehouse.version and not recorded["refused"]
-        if recorded.get("work") != work or not (is_open or self.published):
-            self._start_over(work)
+        self.progress = Warehouse(delivery.spark, self.warehouse.root, self._branch())
+        if self.progress.notes.get("refused"):
+            # Files may have been repaired since, even if their size is the same.
+            self.progress.tables.clear()
+            self.progress.notes.clear()
         self.run_no = max(self.finished.values(), default=0) + 1
 
     @property
     def finished(self) -> dict[str, int]:
-        """The name of each finished table and the number of the run that finished it."""
-        return self.progress.notes["finished"]
+        """The name of each finished table, in order, and the number of the run that finished it."""
+        return self.progress.notes.get("finished", {})
 
     @property
     def published(self) -> bool:
-        return self.warehouse.notes.get("load_id") == self.progress.notes["load_id"]
+        """Whether readers see the tables of this load."""
+        return self.warehouse.notes.get(LAST_LOAD) == self.progress.branch
 
     def run(self) -> Load:
         """Finish the remaining tables and publish all, or warn with ``LoadRefused``."""
-        for table in self.tables:
-            self.finish(table)
+        for phase in PHASES:
+            self.finish(*(table for table in phase if table in self.tables))
         if not self.published:
             complaints = self._complaints()
             if complaints:
@@ -92,20 +101,14 @@ class Load:
                 self._publish()
         return self
 
-    def finish(self, table: Table) -> None:
-        """Fill one table, unless that is done already, and record it durably."""
-        if table.name in self.finished:
-            return
-        if table == STAGING_EVENTS:
-            staging.append_events(self.progress, self.delivery.log_lines, self.delivery.log_keys)
-            staging.record_files(self.progress, self.delivery.log_lines)
-        elif table == STAGING_SONGS:
-            staging.append_songs(self.progress, self.delivery.song_files)
-            staging.record_files(self.progress, self.delivery.song_files)
-        else:
-            star.fill(self.progress, table)
-        self.progress.notes["finished"] = {**self.finished, table.name: self.run_no}
-        self.progress.publish()
+    def finish(self, *tables: Table) -> None:
+        """Build the unfinished ones of some independent tables, and record each in turn."""
+        pending = [table for table in tables if table.name not in self.finished]
+        builds = [partial(self._build, table, self.progress.snapshot()) for table in pending]
+        for table, written in zip(pending, results_in_order(self.progress.spark, *builds)):
+            self.progress.tables.update(written)
+            self.progress.notes["finished"] = {**self.finished, table.name: self.run_no}
+            self.progress.publish()
 
     def counts(self) -> DataFrame:
         """Per table: its rows, distinct keys and rejected records, and whether it is published."""
@@ -122,47 +125,55 @@ class Load:
         sizes = table_counts(self.progress, self.tables).select("table_name", "n_rows")
         return steps.join(sizes, "table_name")
 
-    def _describe_work(self) -> dict:
+    def _branch(self) -> str:
+        """A name that stays the same until the delivery changes or another load is published."""
         sources = []
         if STAGING_EVENTS in self.tables:
             sources += [self.delivery.logs, self.delivery.path_list]
         if STAGING_SONGS in self.tables:
             sources += [self.delivery.songs]
-        sizes = {path: list(files.content_size(self.delivery.spark, path)) for path in sources}
-        return {"tables": [table.name for table in self.tables], "sources": sizes}
-
-    def _start_over(self, work: dict) -> None:
-        self.progress.tables.clear()
-        if not set(STAGING) <= set(self.tables):
-            self.progress.tables[LOADED_FILES.name] = self.warehouse.stored(LOADED_FILES)
-        self.progress.notes = {
-            "load_id": uuid4().hex,
-            "work": work,
-            "base_version": self.warehouse.version,
-            "finished": {},
-            "refused": False,
-        }
+        sizes = {path: files.content_size(self.delivery.spark, path) for path in sources}
+        work = json.dumps([[table.name for table in self.tables], sizes])
+        fingerprint = sha256(work.encode()).hexdigest()[:16]
+
+        last_load = self.warehouse.notes.get(LAST_LOAD, "")
+        if last_load.endswith(fingerprint):
+            return last_load
+        return f"load-{self.warehouse.notes.get(_N_LOADS, 0) + 1}-{fingerprint}"
+
+    def _build(self, table: Table, work: Warehouse) -> dict:
+        """Write ``table`` and its bookkeeping tables, and return their stored forms by name."""
+        earlier = set(work.tables)
+        if table == STAGING_EVENTS:
+            staging.append_events(work, self.delivery.log_lines, self.delivery.log_keys)
+        elif table == STAGING_SONGS:
+            staging.append_songs(work, self.delivery.song_files)
+        else:
+            star.fill(work, table)
+        return {name: stored for name, stored in work.tables.items() if name not in earlier}
 
     def _complaints(self) -> list[str]:
         complaints = []
         for table, limit in self.limits.items():
-            rejected = self.progress.read(table)
-            n_bad = rejected.count() if self.progress.stored(table).folders else 0
+            if not self.progress.is_filled(KEPT_OUT_OF[table]):
+                continue
+            rejected = self.progress.read(KEPT_OUT_OF[table])
+            n_bad, first_file = rejected.agg(F.count("*"), F.min("file_path")).first()
             if n_bad >= limit:
-                first = rejected.orderBy("file_path").first()
-                complaints.append(f"{n_bad} {table.name}, such as {first.file_path} ({first.reason})")
+                complaints.append(f"{n_bad} bad records for {table.name}, first in {first_file}")
         return complaints
 
     def _refuse(self, complaints: list[str]) -> None:
         self.progress.notes["refused"] = True
         self.progress.publish()
-        where = f"see branch '{PROGRESS_BRANCH}' of {self.warehouse.root}"
+        where = f"see branch '{self.progress.branch}' of {self.warehouse.root}"
         warnings.warn(f"nothing published: {'; '.join(complaints)}; {where}", LoadRefused, 3)
 
     def _publish(self) -> None:
+        notes = self.warehouse.notes
         self.warehouse.tables.update(self.progress.tables)
-        self.warehouse.notes["load_id"] = self.progress.notes["load_id"]
+        notes.update({LAST_LOAD: self.progress.branch, _N_LOADS: notes.get(_N_LOADS, 0) + 1})
         if SONGPLAYS in self.tables:
-            self.warehouse.notes[star.NEXT_KEY] = self.progress.notes[star.NEXT_KEY]
+            notes[star.NEXT_KEY] = self.progress.read(SONGPLAYS).count()
             self.warehouse.drop(WAITING_PLAYS)
         self.warehouse.publish()

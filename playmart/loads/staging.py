@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from playmart.operators.joins import lookup
 from playmart.plans import updates
 from playmart.schemas import (
-    LOADED_FILES,
-    REJECTED_FILES,
-    REJECTED_LINES,
+    KEPT_OUT_OF,
+    LOADED_LOGS,
+    LOADED_SONG_FILES,
     STAGING_EVENTS,
     STAGING_SONGS,
+    Table,
 )
 from playmart.session import run_together
 from playmart.sources import feeds
@@ -24,18 +25,20 @@ from playmart.sources.warehouse import Warehouse
 def append_events(warehouse: Warehouse, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Stage the good log lines and keep the bad ones with their reason. Returns the good ones."""
     parsed = feeds.parse_log_lines(lines, keys)
-    return warehouse.append_either(parsed, feeds.is_good(), STAGING_EVENTS, REJECTED_LINES)
+    return _append(warehouse, lines, parsed, STAGING_EVENTS, LOADED_LOGS)
 
 
 def append_songs(warehouse: Warehouse, song_files: DataFrame) -> DataFrame:
     """Stage the good song files and keep the bad ones with their reason. Returns the good ones."""
     parsed = feeds.parse_song_files(song_files)
-    return warehouse.append_either(parsed, feeds.is_good(), STAGING_SONGS, REJECTED_FILES)
+    return _append(warehouse, song_files, parsed, STAGING_SONGS, LOADED_SONG_FILES)
 
 
-def record_files(warehouse: Warehouse, records: DataFrame) -> None:
-    """Remember the files that ``records`` come from, so that no later load stages them again."""
-    warehouse.append(LOADED_FILES, records.select(*LOADED_FILES.columns).distinct())
+def not_yet_loaded(warehouse: Warehouse, records: DataFrame, loaded: Table) -> DataFrame:
+    """The ``records`` of the files that no earlier load has taken."""
+    if not warehouse.is_filled(loaded):
+        return records
+    return lookup(records, warehouse.read(loaded), loaded.columns, "left_anti")
 
 
 def stage_delivery(warehouse: Warehouse, delivery: Delivery) -> tuple[DataFrame, DataFrame]:
@@ -44,20 +47,29 @@ def stage_delivery(warehouse: Warehouse, delivery: Delivery) -> tuple[DataFrame,
     Events are appended, while a delivered song replaces the staged rows of its id. Files that an
     earlier load has taken are skipped.
     """
-    loaded, catalog = warehouse.read(LOADED_FILES), warehouse.read(STAGING_SONGS)
-    lines = lookup(delivery.log_lines, loaded, LOADED_FILES.columns, "left_anti")
-    song_files = lookup(delivery.song_files, loaded, LOADED_FILES.columns, "left_anti")
+
+    def add_events() -> DataFrame:
+        lines = not_yet_loaded(warehouse, delivery.log_lines, LOADED_LOGS)
+        return append_events(warehouse, lines, delivery.log_keys)
 
     def update_catalog() -> DataFrame:
+        catalog = warehouse.read(STAGING_SONGS)
+        song_files = not_yet_loaded(warehouse, delivery.song_files, LOADED_SONG_FILES)
         records = append_songs(warehouse, song_files)
         delivered = updates.delivered_songs(records)
         warehouse.replace(STAGING_SONGS, updates.current_catalog(catalog, delivered))
         return records
 
-    events, song_records, _ = run_together(
+    events, song_records = run_together(warehouse.spark, add_events, update_catalog)
+    return events, song_records
+
+
+def _append(
+    warehouse: Warehouse, records: DataFrame, parsed: DataFrame, table: Table, loaded: Table
+) -> DataFrame:
+    good, _ = run_together(
         warehouse.spark,
-        lambda: append_events(warehouse, lines, delivery.log_keys),
-        update_catalog,
-        lambda: record_files(warehouse, lines.unionByName(song_files, allowMissingColumns=True)),
+        lambda: warehouse.append_either(parsed, feeds.is_good(), table, KEPT_OUT_OF[table]),
+        lambda: warehouse.append(loaded, records.select(*loaded.columns).distinct()),
     )
-    return events, song_records
+    return good

@@ -7,8 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from playmart.operators.joins import estimated_bytes
 from playmart.operators.numbering import number_rows
+from playmart.operators.sizing import estimated_bytes
 from playmart.plans import star
 from playmart.schemas import (
     ARTISTS,
@@ -61,7 +61,7 @@ def _append_numbered(warehouse: Warehouse, stored_rows: DataFrame) -> DataFrame:
     numbered, next_key = number_rows(stored_rows, SONGPLAYS.primary_key, first)
     appended = warehouse.append(SONGPLAYS, numbered)
     warehouse.notes[NEXT_KEY] = next_key
-    return appended
+    return appended.read(warehouse.spark)
 
 
 def fill_songplays(warehouse: Warehouse) -> None:
@@ -100,7 +100,7 @@ def fill_artists(warehouse: Warehouse) -> None:
 
 def current_fact(warehouse: Warehouse) -> DataFrame:
     """The stored fact rows or, while there are none, those that the staging tables give."""
-    if warehouse.stored(SONGPLAYS).folders:
+    if warehouse.is_filled(SONGPLAYS):
         return warehouse.read(SONGPLAYS)
     return star.fact_rows(warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS))
 
@@ -123,4 +123,4 @@ def fill(warehouse: Warehouse, *tables: Table) -> None:
 
 def fill_if_empty(warehouse: Warehouse, *tables: Table) -> None:
     """Build those of ``tables`` that no load has written yet."""
-    fill(warehouse, *(table for table in tables if not warehouse.stored(table).folders))
+    fill(warehouse, *(table for table in tables if not warehouse.is_filled(table)))

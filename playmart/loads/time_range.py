@@ -21,7 +21,7 @@ def plays_between(warehouse: Warehouse, start: datetime, end: datetime) -> DataF
     The folders of other days are not even listed.
     """
     first, last = str(start.date()), str((end - timedelta.resolution).date())
-    days = [day for day in warehouse.partitions(SONGPLAYS_BY_DAY) if first <= day <= last]
+    days = [day for day in warehouse.stored(SONGPLAYS_BY_DAY).partitions if first <= day <= last]
     time = F.col("start_time")
     return warehouse.read(SONGPLAYS_BY_DAY, days).where((time >= _at(start)) & (time < _at(end)))
 

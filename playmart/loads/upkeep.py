@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.loads.star import NEXT_KEY
-from playmart.operators.bags import union_all
 from playmart.schemas import (
     KEPT_OUT_OF,
-    LOADED_FILES,
+    LOADED_LOGS,
+    LOADED_SONG_FILES,
     MIN_BUCKETS,
     STAGING,
     STAGING_EVENTS,
@@ -26,15 +26,18 @@ from playmart.sources import files, layout
 from playmart.sources.literals import literal_rows
 from playmart.sources.warehouse import Warehouse
 
+LAST_LOAD = "last_load"
+
 # Staging tables have no primary key; these are the ids worth counting.
 _COUNTED_KEYS = {STAGING_EVENTS: "userid", STAGING_SONGS: "song_id"}
 
 
 def reset(warehouse: Warehouse, buckets: int = MIN_BUCKETS) -> None:
-    """Drop the staging and star tables with their bookkeeping, and create the seven anew, empty."""
-    for table in (*STAGING, *STAR, *KEPT_OUT_OF.values(), LOADED_FILES, WAITING_PLAYS):
+    """Drop the staging and star tables with their bookkeeping, and create the seven anew."""
+    bookkeeping = (*KEPT_OUT_OF.values(), LOADED_LOGS, LOADED_SONG_FILES, WAITING_PLAYS)
+    for table in (*STAGING, *STAR, *bookkeeping):
         warehouse.drop(table)
-    for note in (NEXT_KEY, "load_id"):
+    for note in (NEXT_KEY, LAST_LOAD):
         warehouse.notes.pop(note, None)
     for table in (*STAGING, *STAR):
         warehouse.create(replace(table, buckets=buckets))
@@ -45,17 +48,22 @@ def table_counts(
 ) -> DataFrame:
     """Per table: ``n_rows``, ``n_keys`` (distinct keys) and the rows that were kept out of it."""
 
-    def counts(table: Table) -> DataFrame:
-        kept_out = F.lit(0).cast("bigint")
-        if table in KEPT_OUT_OF:
-            kept_out = warehouse.read(KEPT_OUT_OF[table]).agg(F.count("*")).scalar()
-        sizes = warehouse.read(table).agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct(table.primary_key or _COUNTED_KEYS[table]).alias("n_keys"),
-        )
-        return sizes.select(F.lit(table.name).alias("table_name"), "*", kept_out.alias(kept_out_as))
+    def marked(table: Table, rows: DataFrame, is_kept: bool) -> DataFrame:
+        key = (table.primary_key or _COUNTED_KEYS[table]) if is_kept else "NULL"
+        return rows.selectExpr(f"'{table.name}'", str(is_kept), f"CAST({key} AS STRING)")
 
-    return union_all(counts(table) for table in tables)
+    # A row that counts as neither kept nor kept out gives an empty table its line.
+    names = [(table.name, None, None) for table in tables]
+    rows = literal_rows(warehouse.spark, names, "table_name string, is_kept boolean, key string")
+    for table in tables:
+        rows = rows.union(marked(table, warehouse.read(table), True))
+        if table in KEPT_OUT_OF:
+            rows = rows.union(marked(table, warehouse.read(KEPT_OUT_OF[table]), False))
+    return rows.groupBy("table_name").agg(
+        F.count_if("is_kept").alias("n_rows"),
+        F.count_distinct("key").alias("n_keys"),
+        F.count_if(~F.col("is_kept")).alias(kept_out_as),
+    )
 
 
 def describe(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
@@ -79,10 +87,10 @@ def compact(warehouse: Warehouse, table: Table) -> None:
         n_folders = Counter(layout.label_of(folder) for folder in stored.folders)
         scattered = [label for label, count in n_folders.items() if count > 1]
         if scattered:
-            rows = warehouse.read(table, scattered, with_recency=True)
+            rows = warehouse.read(table, scattered, hidden=True)
             warehouse.replace_partitions(table, scattered, rows)
     elif len(stored.folders) > 1:
-        warehouse.replace(table, warehouse.read(table, with_recency=True).hint("rebalance"))
+        warehouse.replace(table, warehouse.read(table, hidden=True).hint("rebalance"))
 
 
 def unused_folders(warehouse: Warehouse) -> list[str]:

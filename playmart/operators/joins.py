@@ -3,31 +3,18 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.sizing import is_small
 from playmart.sources.literals import literal_rows
 
 SAMPLE_FRACTION = 0.01
 MAX_HOT_KEYS = 1000
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate: close for files, far too high for the result of a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the session's limit for broadcast joins."""
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    limit = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-    return estimated_bytes(rows) <= limit
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each key that would overfill a shuffle partition to the parts it needs.
 

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import is_small, lookup
+from playmart.operators.joins import lookup
+from playmart.operators.sizing import is_small
 from playmart.schemas import SONGS
 from playmart.sources.scratch import materialize
 

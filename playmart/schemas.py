@@ -35,8 +35,8 @@ class Table:
         sort_key: The column that orders the rows of each file.
         partition: A SQL expression. Rows that agree on it share folders, which can be read
             or replaced without touching the rest of the table.
-        recency: A column stored beside the declared ones that says how new a row is. Upserts
-            compare with it; ordinary reads leave it out.
+        hidden: Bookkeeping columns that are stored beside the declared ones, such as a row's
+            source or how recent it is. Ordinary reads leave them out.
     """
 
     name: str
@@ -46,7 +46,7 @@ class Table:
     buckets: int = MIN_BUCKETS
     sort_key: str | None = None
     partition: str | None = None
-    recency: Field | None = None
+    hidden: tuple[Field, ...] = ()
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, **layout) -> Table:
@@ -56,9 +56,9 @@ class Table:
     @classmethod
     def from_dict(cls, values: dict) -> Table:
         """Invert ``dataclasses.asdict``."""
-        columns = tuple(Field(**field) for field in values["fields"])
-        recency = values["recency"] and Field(**values["recency"])
-        return cls(**{**values, "fields": columns, "recency": recency})
+        declared = tuple(Field(**field) for field in values["fields"])
+        hidden = tuple(Field(**field) for field in values["hidden"])
+        return cls(**{**values, "fields": declared, "hidden": hidden})
 
     @property
     def columns(self) -> list[str]:
@@ -66,7 +66,7 @@ class Table:
 
     @property
     def stored_fields(self) -> tuple[Field, ...]:
-        return (*self.fields, self.recency) if self.recency else self.fields
+        return (*self.fields, *self.hidden)
 
     @property
     def ddl(self) -> str:
@@ -118,6 +118,7 @@ STAGING_EVENTS = Table(
         Field("useragent", "string", 200),
         Field("userid", "bigint"),
     ),
+    hidden=fields(file_path="string", line_no="bigint"),
 )
 
 STAGING_SONGS = Table(
@@ -166,7 +167,7 @@ USERS = Table(
     ),
     primary_key="user_id",
     distribution=REPLICATED,
-    recency=Field("as_of", "bigint"),
+    hidden=fields(as_of="bigint"),
 )
 
 SONGS = Table(
@@ -193,7 +194,7 @@ ARTISTS = Table(
     ),
     primary_key="artist_id",
     distribution=REPLICATED,
-    recency=Field("as_of", "int"),
+    hidden=fields(as_of="int"),
 )
 
 TIME = Table(
@@ -226,7 +227,10 @@ _FILE_TEXT = Field("file_text", "string")
 LOG_LINES = Table("log_lines", (_FILE_PATH, _LINE_NO, _DELIVERED_AT, _LINE_TEXT))
 SONG_FILES = Table("song_files", (_FILE_PATH, _DELIVERED_AT, _FILE_TEXT))
 LOG_PATHS = Table("log_paths", (Field("path_no", "bigint"), Field("json_path", "string")))
-LOADED_FILES = Table("loaded_files", (_FILE_PATH, _DELIVERED_AT))
+
+# The delivered files that a staging table already holds.
+LOADED_LOGS = Table("loaded_logs", (_FILE_PATH, _DELIVERED_AT))
+LOADED_SONG_FILES = Table("loaded_song_files", (_FILE_PATH, _DELIVERED_AT))
 
 # Records and rows that a load keeps out of its tables.
 _FAULT = (Field("reason", "string"), Field("column_name", "string"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -14,6 +14,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -25,11 +26,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Submit independent actions at once, so that small ones use the cores a large one leaves idle.
+def results_in_order(spark: SparkSession, *actions: Callable[[], object]) -> Iterator:
+    """Submit independent actions at once, so that small ones use cores a large one leaves idle.
 
-    Returns their results in order. A failure is raised once every action has ended.
+    Yields each result as soon as it and all earlier ones are there. A failure is raised once
+    every action has ended.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+        for action in running:
+            yield action.result()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions side by side and return their results in order."""
+    return list(results_in_order(spark, *actions))

@@ -17,7 +17,7 @@ def approx_artist_listeners(
     daily = listeners.daily_listener_sketches(*read_staging(spark, data_dir))
     stored = warehouse.replace(listeners.DAILY_LISTENERS, daily)
     warehouse.publish()
-    return listeners.listeners_by_period(stored)
+    return listeners.listeners_by_period(stored.read(spark))
 
 
 def approx_similar_listeners(spark: SparkSession, data_dir: str, min_songs: int = 10) -> DataFrame:

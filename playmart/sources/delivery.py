@@ -38,7 +38,7 @@ class Delivery:
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> Delivery:
-        """The delivery in a folder: packed tables, or ``logs``, ``log_paths.json`` and ``songs``."""
+        """The delivery in a folder: packed tables, or ``logs``, ``log_paths.json``, ``songs``."""
 
         def locate(packed: Table, raw: str) -> str:
             path = table_path(folder, packed)
@@ -121,8 +121,8 @@ def pack_log_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_song_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read each file below ``folder`` as one text, and only once, since they are many and small."""
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    rows = texts.select(*_file_details(), F.col("value").alias("file_text"))
+    contents = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    rows = contents.select(*_file_details(), F.col("content").cast("string").alias("file_text"))
     return materialize(rows.hint("rebalance"))
 
 

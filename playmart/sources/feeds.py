@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import json_values
+from playmart.operators.sizing import spread
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, Field, Table
 
 
@@ -35,7 +36,7 @@ def parse_log_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def parse_song_files(song_files: DataFrame, cut: bool = True) -> DataFrame:
     """Parse ``file_text``. Keys fill the columns of the same name; text is cut to its width."""
-    parsed = _parse(song_files, "file_text", STAGING_SONGS, STAGING_SONGS.columns)
+    parsed = _parse(song_files, "file_text", STAGING_SONGS, STAGING_SONGS.columns, check_widths=False)
     return cut_to_widths(parsed, STAGING_SONGS) if cut else parsed
 
 
@@ -46,47 +47,50 @@ def cut_to_widths(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def _parse(
-    records: DataFrame, text_column: str, table: Table, keys: Sequence[str], check_widths=False
+    records: DataFrame, text: str, table: Table, keys: Sequence[str], check_widths: bool
 ) -> DataFrame:
-    text = F.col(text_column)
-    source = [name for name in records.columns if name != text_column]
-    objects = records.where(~json_values.is_blank(text)).withColumn(
-        "_object", json_values.json_object(text)
+    source = [name for name in records.columns if name != text]
+    raw_names = {key: f"_raw_{number}" for number, key in enumerate(keys)}
+    objects = spread(records.where(~json_values.is_blank(text)), *source).withColumn(
+        "_object", json_values.json_object(text, json_values.text_keys(list(raw_names)))
+    )
+    # Fields are named by position, since Spark would confuse keys that differ only in case.
+    raw = objects.select(
+        *records.columns,
+        F.isnull("_object").alias("_is_malformed"),
+        F.inline(F.array("_object")).alias(*raw_names.values(), "_end"),
     )
 
-    raw, typed, faults = {}, {}, [F.when(F.isnull("_object"), _fault("malformed", None))]
-    for field, key in zip(table.fields, keys, strict=True):
-        value = F.col(f"_raw_{field.name}")
-        raw[f"_raw_{field.name}"] = _raw_value(field, key, text)
-        typed[field.name] = _typed_value(field, value)
+    bound = [(field, key, raw_names[key]) for field, key in zip(table.fields, keys, strict=True)]
+    exact = {
+        value: json_values.with_all_digits(value, text, key)
+        for field, key, value in bound
+        if field.type == "bigint"
+    }
+    typed = {field.name: _typed(field, value) for field, _, value in bound}
+    faults = [_fault("_is_malformed", "malformed", None)]
+    for field, _, value in bound:
         if field.type != "string":
-            unfit = (value != "") & F.isnull(field.name)
-            faults.append(F.when(unfit, _fault("bad_number", field.name)))
+            faults.append(_fault(f"{value} != '' AND {field.name} IS NULL", "bad_number", field))
         elif check_widths:
-            too_long = F.octet_length(value) > field.width
-            faults.append(F.when(too_long, _fault("too_long", field.name)))
+            faults.append(_fault(f"octet_length({value}) > {field.width}", "too_long", field))
+    judged = raw.withColumns(exact).withColumns(typed).withColumn("_fault", F.coalesce(*faults))
 
-    judged = objects.withColumns(raw).withColumns(typed).withColumn("_fault", F.coalesce(*faults))
-    kept_text = F.when(F.isnotnull("_fault"), text).alias(text_column)
+    kept_text = F.when(F.isnotnull("_fault"), F.col(text)).alias(text)
     record = F.struct(*table.columns, "_fault.reason", "_fault.column_name", kept_text)
     # Filters are not pushed through a generator. Without it, a filter on the result would be
-    # rewritten in terms of the raw text and parse that again for every column it involves.
+    # rewritten in terms of the raw values and convert them a second time.
     return judged.select(*source, F.inline(F.array(record)))
 
 
-def _raw_value(field: Field, key: str, text: Column) -> Column:
-    value = F.col("_object")[key]
-    return json_values.with_all_digits(value, text, key) if field.type == "bigint" else value
-
-
-def _typed_value(field: Field, value: Column) -> Column:
+def _typed(field: Field, value: str) -> Column:
     if field.type == "string":
-        return value
+        return F.col(value)
     if field.type == "double":
         return json_values.as_double(value)
     return json_values.as_integer(value, field.type)
 
 
-def _fault(reason: str, column: str | None) -> Column:
-    name = f"'{column}'" if column else "CAST(NULL AS STRING)"
-    return F.expr(f"named_struct('reason', '{reason}', 'column_name', {name})")
+def _fault(condition: str, reason: str, field: Field | None) -> Column:
+    name = f"'{field.name}'" if field else "CAST(NULL AS STRING)"
+    return F.expr(f"IF({condition}, named_struct('reason', '{reason}', 'column_name', {name}), NULL)")

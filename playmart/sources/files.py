@@ -2,31 +2,35 @@
 
 from __future__ import annotations
 
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_CREATING = Lock()
 
-def _locate(spark: SparkSession, path: str):
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -34,14 +38,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def content_size(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files at or below ``path``, and their total bytes."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     summary = system.getContentSummary(location)
     return summary.getFileCount(), summary.getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -50,16 +54,21 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small file that appears whole or not at all. False if ``path`` is taken."""
-    system, location = _locate(spark, path)
-    _, pending = _locate(spark, f"{path}.{uuid4().hex}.pending")
-    stream = system.create(pending, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    if not system.exists(location) and system.rename(pending, location):
-        return True
+    """Create a small file that appears whole or not at all. False if ``path`` is taken.
+
+    Between applications this relies on a rename that fails if its target exists, as on HDFS.
+    """
+    system, location = locate(spark, path)
+    _, pending = locate(spark, f"{path}.{uuid4().hex}.pending")
+    with _CREATING:
+        if system.exists(location):
+            return False
+        stream = system.create(pending, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        is_created = system.rename(pending, location)
     if not system.exists(location):
         raise OSError(f"could not create {path}")
-    return False
+    return is_created

@@ -7,8 +7,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that ``materialize`` has created in this process.
+_intermediates: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
@@ -16,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="playmart-"))
     return context.getCheckpointDir()
@@ -35,5 +40,16 @@ def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     rows, and lets readers skip columns and, with ``split_by``, that column's other values.
     """
     folder = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder, partitionBy=split_by)
+    rows.write.parquet(folder, mode="errorifexists", partitionBy=split_by)
+    _intermediates.append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def discard_intermediates(spark: SparkSession) -> None:
+    """Remove the folders that ``materialize`` has created so far in this process, and no others.
+
+    Call it when the results of all earlier jobs have been consumed, since they may read them.
+    """
+    while _intermediates:
+        system, folder = files.locate(spark, _intermediates.pop())
+        system.delete(folder, True)

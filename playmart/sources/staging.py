@@ -44,14 +44,14 @@ def read_staging(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 def attach_staging(warehouse: Warehouse, data_dir: str, *tables: Table, anew: bool = False) -> None:
     """Let the warehouse use a data folder's ``tables`` in place, if it lacks them or ``anew``."""
     for table in tables:
-        if warehouse.stored(table).folders and not anew:
+        if warehouse.is_filled(table) and not anew:
             continue
         path = table_path(data_dir, table)
         if files.exists(warehouse.spark, path):
-            warehouse.create(table, existing_files=path)
+            warehouse.create(table, [path])
         else:
             source = _warehouse_with(warehouse.spark, data_dir, table)
-            warehouse.tables[table.name] = source.stored(table)
+            warehouse.create(table, source.stored(table).folders)
 
 
 def _warehouse_with(spark: SparkSession, data_dir: str, table: Table) -> Warehouse:

@@ -1,8 +1,9 @@
 """A folder of Parquet tables that change together or not at all.
 
-Every write goes to a new folder. A small numbered JSON file lists the folders that make up each
-table, and publishing is the creation of the next such file. Nothing is overwritten or deleted,
-so readers keep a whole version while a load runs, and a stopped load leaves no visible trace.
+Spark writes every change to a new folder. A small numbered JSON file lists the folders that make
+up each table, and publishing is the creation of the next such file. Nothing is overwritten or
+deleted, so readers keep a whole version while a load runs, and a stopped load leaves no visible
+trace.
 """
 
 from __future__ import annotations
@@ -30,11 +31,24 @@ class WriteConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Stored:
-    """A table's declaration and the folders that hold its rows."""
+    """A table's declaration and the folders that hold all or some of its rows."""
 
     table: Table
     folders: tuple[str, ...] = ()
 
+    @property
+    def partitions(self) -> list[str]:
+        """The labels of the partitions that hold rows."""
+        return sorted({layout.label_of(folder) for folder in self.folders})
+
+    def read(self, spark: SparkSession, hidden: bool = False) -> DataFrame:
+        """The rows in the folders, with the bookkeeping columns if ``hidden``."""
+        if self.folders:
+            rows = spark.read.schema(self.table.ddl).parquet(*self.folders)
+        else:
+            rows = literal_rows(spark, [], self.table.ddl)
+        return rows if hidden else rows.drop(*(field.name for field in self.table.hidden))
+
 
 class Warehouse:
     """The latest version of a warehouse, plus this object's own unpublished changes.
@@ -52,64 +66,66 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None, branch: str = PUBLISHED):
         self.spark = spark
         self.root = files.qualified(spark, root or new_folder(spark, "warehouse"))
-        self._versions = f"{self.root}/_versions/{branch}"
-        names = [name for name in files.list_names(spark, self._versions) if name.endswith(".json")]
-        self.version = int(names[-1].removesuffix(".json")) if names else 0
+        self.branch = branch
+        names = files.list_names(spark, f"{self.root}/_versions/{branch}")
+        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        self.version = max(numbers, default=0)
         self.refresh()
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self.tables
 
+    def stored(self, table: Table) -> Stored:
+        """The stored form of ``table``; without folders if it does not exist yet."""
+        return self.tables.get(table.name, Stored(table))
+
+    def is_filled(self, table: Table) -> bool:
+        """Whether a load has written to ``table``."""
+        return bool(self.stored(table).folders)
+
     def read(
-        self, table: Table, partitions: Collection[str] | None = None, with_recency: bool = False
+        self, table: Table, partitions: Collection[str] | None = None, hidden: bool = False
     ) -> DataFrame:
         """The rows of ``table`` or of some of its partitions; none if it does not exist yet."""
         folders = self.stored(table).folders
         if partitions is not None:
             wanted = set(partitions)
-            folders = [folder for folder in folders if layout.label_of(folder) in wanted]
-        return self._scan(table, folders, with_recency)
-
-    def table(self, name: str) -> DataFrame:
-        """The rows of the stored table of that name."""
-        return self.read(self.tables[name].table)
-
-    def stored(self, table: Table) -> Stored:
-        """The stored form of ``table``; without folders if it does not exist yet."""
-        return self.tables.get(table.name, Stored(table))
+            folders = tuple(folder for folder in folders if layout.label_of(folder) in wanted)
+        return Stored(table, folders).read(self.spark, hidden)
 
-    def partitions(self, table: Table) -> list[str]:
-        """The labels of the partitions of ``table`` that hold rows."""
-        return sorted({layout.label_of(folder) for folder in self.stored(table).folders})
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its own name, as of this version."""
+        for name, stored in self.tables.items():
+            stored.read(self.spark).createOrReplaceTempView(name)
 
     def snapshot(self) -> Warehouse:
-        """A copy that later changes to this object do not affect."""
+        """A copy that later changes to this object do not affect, nor the reverse."""
         snapshot = copy(self)
         snapshot.tables, snapshot.notes = dict(self.tables), dict(self.notes)
         return snapshot
 
-    def create(self, table: Table, existing_files: str | None = None) -> None:
+    def create(self, table: Table, existing_files: Sequence[str] = ()) -> None:
         """Make ``table`` anew: empty, or over Parquet files that stay where they are."""
-        folders = (files.qualified(self.spark, existing_files),) if existing_files else ()
+        folders = tuple(files.qualified(self.spark, path) for path in existing_files)
         self.tables[table.name] = Stored(table, folders)
 
     def drop(self, table: Table) -> None:
         """Take ``table`` out of the warehouse if it is there. Its files stay."""
         self.tables.pop(table.name, None)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole of ``table`` and return them as stored."""
+    def replace(self, table: Table, rows: DataFrame) -> Stored:
+        """Make ``rows`` the whole of ``table``. Like every write, this returns what it wrote."""
         return self._write(table, rows, kept=())
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to ``table``, in the layout it already has, and return them as stored."""
+    def append(self, table: Table, rows: DataFrame) -> Stored:
+        """Add ``rows`` to ``table``, in the layout it already has."""
         stored = self.stored(table)
         return self._write(stored.table, rows, stored.folders)
 
     def replace_partitions(
         self, table: Table, partitions: Collection[str], rows: DataFrame
-    ) -> DataFrame:
-        """Swap the content of some partitions for ``rows`` and return these as stored."""
+    ) -> Stored:
+        """Swap the content of some partitions for ``rows``."""
         stored, replaced = self.stored(table), set(partitions)
         kept = [folder for folder in stored.folders if layout.label_of(folder) not in replaced]
         return self._write(stored.table, rows, kept)
@@ -117,7 +133,7 @@ class Warehouse:
     def append_either(
         self, rows: DataFrame, condition: Column, table: Table, otherwise: Table
     ) -> DataFrame:
-        """In one pass, append the rows that meet ``condition`` to one table and the rest to another.
+        """In one pass, append the rows that meet ``condition`` to one table, the rest to another.
 
         Both are plain tables without a layout. Returns the first kind, with all their columns.
         """
@@ -152,40 +168,23 @@ class Warehouse:
                 self.version += 1
                 self._base = (dict(self.tables), dict(self.notes))
             else:
-                self._catch_up()
-
-    def _catch_up(self) -> None:
-        """Carry this object's changes over to a version that someone else has published."""
-        base, ours = self._base, (self.tables, self.notes)
-        self.refresh()
-        for before, after, latest in zip(base, ours, (self.tables, self.notes)):
-            for name in before.keys() | after.keys():
-                if after.get(name) == before.get(name):
-                    continue
-                if latest.get(name) != before.get(name):
-                    self.refresh()
-                    raise WriteConflict(f"{name} was changed by another writer")
-                latest.pop(name, None)
-                if name in after:
-                    latest[name] = after[name]
-
-    def _write(self, table: Table, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+                (old_tables, old_notes), tables, notes = self._base, self.tables, self.notes
+                self.refresh()
+                self.tables, self.notes = (
+                    _merge(old_tables, tables, self.tables),
+                    _merge(old_notes, notes, self.notes),
+                )
+
+    def _write(self, table: Table, rows: DataFrame, kept: Sequence[str]) -> Stored:
         written = layout.write_rows(table, rows, self._new_folder(table))
         self.tables[table.name] = Stored(table, (*kept, *written))
-        return self._scan(table, written)
-
-    def _scan(self, table: Table, folders: Sequence[str], with_recency: bool = False) -> DataFrame:
-        if folders:
-            rows = self.spark.read.schema(table.ddl).parquet(*folders)
-        else:
-            rows = literal_rows(self.spark, [], table.ddl)
-        return rows.drop(table.recency.name) if table.recency and not with_recency else rows
+        return Stored(table, tuple(written))
 
     def _new_folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}/{uuid4().hex}"
 
     def _version_file(self, version: int) -> str:
-        return f"{self._versions}/{version:012d}.json"
+        return f"{self.root}/_versions/{self.branch}/{version:012d}.json"
 
     def _encode(self, stored: Stored) -> dict:
         """Folders under the root are recorded relative to it, so that a warehouse can be moved."""
@@ -201,9 +200,19 @@ class Warehouse:
         return Stored(Table.from_dict(entry["declaration"]), (*entry["outside"], *inside))
 
 
+def _merge(base: dict, ours: dict, theirs: dict) -> dict:
+    """Combine what two writers made of ``base``, unless both have changed the same entry."""
+    changed = {name for name in base.keys() | ours.keys() if ours.get(name) != base.get(name)}
+    for name in changed:
+        if theirs.get(name) != base.get(name):
+            raise WriteConflict(f"{name} was changed by another writer")
+    untouched = {name: value for name, value in theirs.items() if name not in changed}
+    return untouched | {name: value for name, value in ours.items() if name in changed}
+
+
 def publish_table(name: str, rows: DataFrame, warehouse_dir: str | None = None) -> DataFrame:
     """Publish ``rows`` as the whole of a plain table and return them as stored."""
     warehouse = Warehouse(rows.sparkSession, warehouse_dir)
     stored = warehouse.replace(Table.like(name, rows), rows)
     warehouse.publish()
-    return stored
+    return stored.read(warehouse.spark)

@@ -93,7 +93,7 @@ def _add_up(
     days = partitions_of(table, arrived)
     sums = [F.sum(name).alias(name) for name in table.columns if name not in keys]
     merged = warehouse.read(table, days).unionByName(arrived).groupBy(*keys).agg(*sums)
-    return warehouse.replace_partitions(table, days, merged), days
+    return warehouse.replace_partitions(table, days, merged).read(warehouse.spark), days
 
 
 def _revise(

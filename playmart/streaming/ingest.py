@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import start_time, utc_date_sql
-from playmart.loads.staging import append_events, record_files
+from playmart.loads.staging import append_events
 from playmart.operators.joins import absent_from, lookup
 from playmart.plans.plays import TRACK, by_track, having, user_plays
 from playmart.schemas import LOG_LINES, SONG_FILES, SONGS, STAGING_EVENTS, Table, fields
@@ -20,10 +20,6 @@ from playmart.sources.warehouse import Warehouse
 
 MAX_WAIT = timedelta(days=7)
 
-# The staging table, read together with the source that the loads store beside each event.
-SOURCED_EVENTS = Table(
-    STAGING_EVENTS.name, (*fields(file_path="string", line_no="bigint"), *STAGING_EVENTS.fields)
-)
 DISTINCT_EVENTS = Table("distinct_events", STAGING_EVENTS.fields, partition=utc_date_sql("ts"))
 
 _TRACK = fields(artist="string", song="string")
@@ -46,11 +42,7 @@ JOINED_PLAYS = Table(
 
 def load_lines(warehouse: Warehouse, lines: DataFrame, keys: Sequence[str]) -> None:
     """Append good log lines to the staging table and bad ones to the rejected lines."""
-    run_together(
-        warehouse.spark,
-        lambda: append_events(warehouse, lines, keys),
-        lambda: record_files(warehouse, lines),
-    )
+    append_events(warehouse, lines, keys)
 
 
 def keep_first_copies(warehouse: Warehouse, events: DataFrame) -> None:
@@ -70,11 +62,11 @@ def join_late_songs(
     ``records`` are log lines and song files together. A pair is made in the batch that brings the
     later of its two sides: new plays meet all songs, and new songs meet the earlier plays.
     """
-    earlier_plays, earlier_days = warehouse.snapshot(), warehouse.partitions(ARRIVED_PLAYS)
+    earlier_plays, earlier_days = warehouse.snapshot(), warehouse.stored(ARRIVED_PLAYS).partitions
     new_plays, new_songs = run_together(
         warehouse.spark,
-        lambda: warehouse.append(ARRIVED_PLAYS, _arrived_plays(records, keys)),
-        lambda: warehouse.append(ARRIVED_SONGS, _arrived_songs(records)),
+        lambda: warehouse.append(ARRIVED_PLAYS, _arrived_plays(records, keys)).read(warehouse.spark),
+        lambda: warehouse.append(ARRIVED_SONGS, _arrived_songs(records)).read(warehouse.spark),
     )
     pairs = lookup(new_plays, warehouse.read(ARRIVED_SONGS), TRACK)
     first_song = new_songs.agg(F.min("song_arrival")).first()[0] if earlier_days else None

@@ -25,7 +25,9 @@ def stream_load_events(
     """Stage log lines as they arrive, each exactly once; bad lines are set aside."""
     lines = read_stream(spark, data_dir, LOG_LINES)
     handler = partial(ingest.load_lines, keys=Delivery.at(spark, data_dir).log_keys)
-    return run("load_events", lines, warehouse_dir, handler, every).read(ingest.SOURCED_EVENTS)
+    warehouse = run("load_events", lines, warehouse_dir, handler, every)
+    staged = warehouse.read(STAGING_EVENTS, hidden=True)
+    return staged.select("file_path", "line_no", *STAGING_EVENTS.columns)
 
 
 def stream_dedupe_events(

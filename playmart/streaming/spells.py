@@ -57,7 +57,7 @@ def update_spells(
     arrived = materialize(short_spells(events, max_pause_ms))
     earliest = utc_date(f"(start_ts - {max_pause_ms})")
     first_day = arrived.agg(F.min(earliest).cast("string")).first()[0]
-    days = [day for day in warehouse.partitions(SPELLS) if first_day and day >= first_day]
+    days = [day for day in warehouse.stored(SPELLS).partitions if first_day and day >= first_day]
     if not days:
         warehouse.append(SPELLS, join_spells(arrived, max_pause_ms))
         return

@@ -52,4 +52,4 @@ def update_users(warehouse: Warehouse, events: DataFrame) -> None:
     contenders = warehouse.read(LAST_EVENTS, shards).unionByName(arrived)
     latest = latest_rows(contenders, "user_id", "as_of")
     stored = warehouse.replace_partitions(LAST_EVENTS, shards, latest)
-    warehouse.replace_partitions(SHARDED_USERS, shards, stored.where("is_play"))
+    warehouse.replace_partitions(SHARDED_USERS, shards, stored.read(warehouse.spark).where("is_play"))
