@@ -48,3 +48,9 @@ def orphans(fact: DataFrame, dimensions: dict[Table, DataFrame]) -> DataFrame:
         )
 
     return union_all(missing_from(table, rows) for table, rows in dimensions.items())
+
+
+def incomplete_rows(table: Table, candidates: DataFrame) -> DataFrame:
+    """The candidates that break a NOT NULL rule, with the names of the ``missing`` columns."""
+    missing = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in table.required))
+    return candidates.where(~table.is_complete()).withColumn("missing", missing)

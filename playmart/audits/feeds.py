@@ -2,43 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import json_values
-from playmart.functions.calendar import HOUR_MS
+from playmart.functions.calendar import HOUR_MS, SECOND_MS
 from playmart.operators.joins import lookup
-from playmart.schemas import REJECTED_LINES, STAGING_SONGS
-from playmart.sources import feeds
+from playmart.operators.sizing import spread
+from playmart.schemas import REJECTED_LINES, STAGING_EVENTS, STAGING_SONGS
+from playmart.sources import feeds, json_files
 from playmart.sources.delivery import Delivery
 from playmart.sources.scratch import materialize
 
 LATE_AFTER_HOURS = 48
+WAIT_HOURS = (1, 6, 12, 24, 48, 96, 168, 336)
 
 
 def rejected_lines(delivery: Delivery) -> DataFrame:
     """Each log line that cannot be loaded, with the reason and the first column that fails."""
-    return delivery.parsed_lines().where(~feeds.is_good()).select(*REJECTED_LINES.columns)
+    verdicts = delivery.parsed_lines().drop(*STAGING_EVENTS.columns)
+    return json_files.select_numbered(verdicts, feeds.is_bad()).select(*REJECTED_LINES.columns)
+
+
+def _delivered_ms() -> Column:
+    """The arrival in epoch milliseconds, rounded up so that no delay comes out too short."""
+    seconds = F.expr("delivered_at - TIMESTAMP_NTZ '1970-01-01'").cast("decimal(19,6)")
+    return F.ceil(seconds * SECOND_MS).cast("bigint")
 
 
 def file_manifest(delivery: Delivery, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """Per log file: its blank, bad, good and late lines, and the span of its event times."""
     loaded_ts = F.when(feeds.is_good(), F.col("ts"))
-    delivered_seconds = F.expr("delivered_at - TIMESTAMP_NTZ '1970-01-01'").cast("decimal(19,6)")
-    deadline = F.ceil(delivered_seconds * 1000).cast("bigint") - late_after_hours * HOUR_MS
-    parsed = delivery.parsed_lines().groupBy("file_path")
-    verdicts = parsed.agg(
-        F.count("reason").alias("n_bad"),
+    deadline = _delivered_ms() - late_after_hours * HOUR_MS
+    log_files = delivery.parsed_lines().groupBy("file_path")
+    return log_files.agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(feeds.is_blank()).alias("n_blank"),
+        F.count_if(feeds.is_bad()).alias("n_bad"),
         F.count_if(feeds.is_good()).alias("n_good"),
         F.count_if(loaded_ts < deadline).alias("n_late"),
         F.min(loaded_ts).alias("min_ts"),
         F.max(loaded_ts).alias("max_ts"),
     )
-    sizes = delivery.log_lines.groupBy("file_path").agg(F.count("*").alias("n_lines"))
-    counts = ["n_bad", "n_good", "n_late"]
-    files = sizes.join(verdicts, "file_path", "left").fillna(0, counts)
-    n_blank = F.expr("n_lines - n_bad - n_good").alias("n_blank")
-    return files.select("file_path", "n_lines", n_blank, *counts, "min_ts", "max_ts")
+
+
+def arrival_delays(delivery: Delivery, waits: Sequence[int] = WAIT_HOURS) -> DataFrame:
+    """For each wait in hours, the events that would have come in time and those that would not.
+
+    Events without a time are left out. A wait for which nothing is known has a null share.
+    """
+    timed = delivery.good_events().where("ts IS NOT NULL").withColumn("arrival", _delivered_ms())
+    outcomes = ", ".join(
+        f"struct({hours} AS wait_hours, count_if(ts < arrival - {hours * HOUR_MS}) AS n_late)"
+        for hours in waits
+    )
+    totals = timed.selectExpr("count(*) AS n_events", f"array({outcomes}) AS outcomes")
+    return totals.select("n_events", F.inline("outcomes")).selectExpr(
+        "wait_hours",
+        "n_events - n_late AS n_in_time",
+        "n_late",
+        "try_divide(n_events - n_late, n_events) AS in_time_share",
+    )
 
 
 def truncated_values(song_files: DataFrame) -> DataFrame:
@@ -67,19 +93,13 @@ def key_drift(delivery: Delivery) -> DataFrame:
     """Per feed and top-level key: whether a column takes it, and which JSON types it holds."""
     lines = delivery.log_lines.selectExpr("'events' AS feed", "delivered_at", "line_text AS text")
     songs = delivery.song_files.selectExpr("'songs' AS feed", "delivered_at", "file_text AS text")
-    objects = lines.union(songs).withColumn(
-        "object", json_values.json_object("text", json_values.ALL_KEYS)
-    )
-    # Every object also gives one null key, whose count is the feed's number of objects.
-    keys = F.array_append(F.array_distinct(F.map_keys("object")), F.lit(None).cast("string"))
-    entries = objects.select("feed", "delivered_at", "object", F.explode(keys).alias("json_key"))
-    typed = entries.withColumn("type", F.schema_of_variant(F.col("object")[F.col("json_key")]))
+    typed = _count_types(spread(lines.union(songs), "text"))
     counts = materialize(
         typed.groupBy("feed", "json_key").agg(
-            F.count("*").alias("n_present"),
-            F.count_if(F.col("type") == "STRING").alias("n_string"),
-            F.count_if(F.col("type").rlike("^(BIGINT|DECIMAL|DOUBLE)")).alias("n_number"),
-            F.count_if(F.col("type") == "VOID").alias("n_null"),
+            F.sum("n").alias("n_present"),
+            F.expr("sum(IF(type = 'STRING', n, 0)) AS n_string"),
+            F.expr("sum(IF(type RLIKE '^(BIGINT|DECIMAL|DOUBLE)', n, 0)) AS n_number"),
+            F.expr("sum(IF(type = 'VOID', n, 0)) AS n_null"),
             F.min("delivered_at").alias("first_delivered_at"),
         )
     )
@@ -98,3 +118,18 @@ def key_drift(delivery: Delivery) -> DataFrame:
         F.expr("n_objects - n_present").alias("n_missing"),
         "first_delivered_at",
     )
+
+
+def _count_types(texts: DataFrame) -> DataFrame:
+    """Count the objects per feed, key and type of value. A key counts once in each object.
+
+    Every object also gives one entry without a key, whose count is the feed's number of objects.
+    """
+    parsed = texts.withColumn("entries", F.map_entries(json_values.all_values("text")))
+    objects = parsed.selectExpr("*", "size(array_distinct(entries.key)) < size(entries) AS repeats")
+    entries = objects.selectExpr("*", "posexplode(entries || array(NULL)) AS (place, entry)")
+    is_first = "NOT repeats OR entry IS NULL OR array_position(entries.key, entry.key) = place + 1"
+    kinds = entries.where(is_first).groupBy(
+        "feed", F.expr("entry.key AS json_key"), F.expr("schema_of_variant(entry.value) AS type")
+    )
+    return kinds.agg(F.count("*").alias("n"), F.min("delivered_at").alias("delivered_at"))

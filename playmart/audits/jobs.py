@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.audits import constraints, feeds, matches
-from playmart.audits.profile import profile
+from playmart.audits import completeness, constraints, feeds, matches
+from playmart.audits.profile import column_changes, key_skew, profile
 from playmart.loads.star import fill
 from playmart.operators.bags import union_all
-from playmart.plans import star
+from playmart.operators.ranking import latest_rows
+from playmart.plans import star, updates
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING, USERS
 from playmart.sources.delivery import Delivery
 from playmart.sources.literals import literal_rows
-from playmart.sources.staging import attach_staging, read_staging, read_table
+from playmart.sources.staging import (
+    attach_staging,
+    read_events,
+    read_songs,
+    read_staging,
+    read_table,
+)
 from playmart.sources.warehouse import Warehouse, publish_table
 
 
@@ -42,6 +51,19 @@ def json_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.key_drift(Delivery.at(spark, data_dir))
 
 
+def arrival_delays(
+    spark: SparkSession, data_dir: str, wait_hours: Sequence[int] = feeds.WAIT_HOURS
+) -> DataFrame:
+    """How complete the logs are after each waiting time, to choose when a day's figures close."""
+    return feeds.arrival_delays(Delivery.at(spark, data_dir), wait_hours)
+
+
+def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the delivered songs: the staged values they would change, fill or erase."""
+    delivered = updates.delivered_songs(Delivery.at(spark, data_dir).good_songs())
+    return column_changes(read_songs(spark, data_dir), delivered, SONGS.primary_key)
+
+
 def not_null_violations(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -70,6 +92,12 @@ def not_null_violations(
     )
 
 
+def quarantined_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matched plays that the NOT NULL rules keep out of the fact, and what each one lacks."""
+    candidates = star.fact_candidates(*read_staging(spark, data_dir))
+    return constraints.incomplete_rows(SONGPLAYS, candidates)
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary key values that repeat in users, songs and artists, where nothing forbids it."""
     events, songs = read_staging(spark, data_dir)
@@ -88,13 +116,27 @@ def orphan_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.orphans(star.fact_rows(events, songs), dimensions)
 
 
+def latest_event_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each user did last, which decides whether and how often they appear in users."""
+    events = read_events(spark, data_dir)
+    actions = events.selectExpr("userid AS user_id", "ts AS last_ts", "page", "level")
+    return latest_rows(actions, "user_id", "last_ts")
+
+
+def latest_row_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The songs that each artist's name and location come from, to trace a wrong one back."""
+    songs = read_songs(spark, data_dir)
+    credits = songs.select("artist_id", "year", "song_id", "artist_name", "artist_location")
+    return latest_rows(credits, "artist_id", "year")
+
+
 def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The played songs that the fact drops for want of a catalog match, with the likely reason."""
     return matches.unmatched_tracks(*read_staging(spark, data_dir))
 
 
 def ambiguous_song_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog entries that share a title and artist name, and how far they inflate the fact."""
+    """Catalog entries that share a title and artist name, and how far they inflate the fact."""
     return matches.ambiguous_tracks(*read_staging(spark, data_dir))
 
 
@@ -106,3 +148,31 @@ def play_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, value range and text width of every staging column."""
     return union_all(profile(table, read_table(spark, data_dir, table)) for table in STAGING)
+
+
+def distribution_key_skew(
+    spark: SparkSession,
+    data_dir: str,
+    keys: Sequence[str] = ("song_id", "artist_id", "user_id", "session_id", "location"),
+) -> DataFrame:
+    """How evenly each candidate distribution key would spread the fact table over buckets."""
+    return key_skew(star.fact_rows(*read_staging(spark, data_dir)), keys)
+
+
+def retried_events(
+    spark: SparkSession, data_dir: str, within_seconds: int = completeness.RETRY_SECONDS
+) -> DataFrame:
+    """The events that an app sent again with a new time, which exact deduplication misses."""
+    return completeness.retried_events(read_events(spark, data_dir), within_seconds)
+
+
+def lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events never arrived, day by day, going by the gaps in each session's numbering."""
+    return completeness.lost_events(read_events(spark, data_dir))
+
+
+def daily_volume_check(
+    spark: SparkSession, data_dir: str, alarm_factor: float = completeness.ALARM_FACTOR
+) -> DataFrame:
+    """Each day's number of events against its usual level, to catch missing or doubled loads."""
+    return completeness.daily_volumes(read_events(spark, data_dir), alarm_factor)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import lookup
 from playmart.schemas import Field, Table
 from playmart.sources.literals import literal_rows
 
@@ -45,6 +48,42 @@ def profile(table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
+def key_skew(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per candidate key: how evenly it could distribute ``rows``. Null counts as a value.
+
+    With more than ``max_even_buckets``, the most common value alone overfills its bucket.
+    """
+    key_name = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys))
+    sizes = rows.groupingSets([[key] for key in keys], *keys).agg(
+        key_name.alias("key_name"), F.count("*").alias("n")
+    )
+    return sizes.groupBy("key_name").agg(
+        F.count("*").alias("n_values"),
+        F.max("n").alias("top_rows"),
+        F.expr("max(n) / sum(n) AS top_share"),
+        F.expr("sum(n) div max(n) AS max_even_buckets"),
+    )
+
+
+def column_changes(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """Per column: the stored values that ``updates``, one per key, would change, fill or erase."""
+    new = updates.select(key, F.struct(*updates.columns).alias("new"))
+    effects = ", ".join(
+        f"'{name}', {name} != new.{name}, {name} IS NULL, new.{name} IS NULL"
+        for name in updates.columns
+        if name != key
+    )
+    cells = lookup(stored, new, [key]).selectExpr(
+        f"stack({len(updates.columns) - 1}, {effects}) AS (column_name, differs, was_null, is_null)"
+    )
+    return cells.groupBy("column_name").agg(
+        F.count("*").alias("n_replaced_rows"),
+        F.count_if("differs").alias("n_changed"),
+        F.expr("count_if(was_null AND NOT is_null) AS n_filled"),
+        F.expr("count_if(is_null AND NOT was_null) AS n_erased"),
+    )
+
+
 def _cell(column_no: int, field: Field) -> Column:
     own = _SLOT_OF_TYPE[field.type]
     slots = [

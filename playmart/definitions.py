@@ -26,7 +26,8 @@ def read_definitions(*more_folders: Path) -> dict[str, str]:
         return [*(step for other in used for step in needed(other)), name]
 
     def statement(name: str) -> str:
-        steps = (f"{step} AS MATERIALIZED (\n{texts[step]})" for step in dict.fromkeys(needed(name)))
+        in_order = dict.fromkeys(needed(name))
+        steps = (f"{step} AS MATERIALIZED (\n{texts[step]})" for step in in_order)
         return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
 
     return {name: statement(name) for name in texts}

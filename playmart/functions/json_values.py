@@ -9,11 +9,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
-
-ALL_KEYS = MapType(StringType(), VariantType())
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ANY_KEYS = MapType(StringType(), VariantType())
 _END_KEY = "playmart_end_of_text"
 
 # The JSON number grammar, and the part of it that a DECIMAL(38, 18) can be cast from exactly.
@@ -28,24 +35,30 @@ def is_blank(text: str) -> Column:
     return F.expr(rf"NOT startswith({text}, '{{') AND {text} NOT RLIKE r'(?U)\S'")
 
 
-def text_keys(keys: Sequence[str]) -> StructType:
-    """The shape in which ``json_object`` reads just ``keys``, each value as text."""
-    return StructType([StructField(key, StringType()) for key in (*keys, _END_KEY)])
+def all_values(text: str) -> Column:
+    """Every key's value, as a map of variants; null unless ``text`` is exactly one JSON object."""
+    return _only_object(text, _ANY_KEYS)
+
+
+def values_as_text(text: str, keys: Sequence[str]) -> Column:
+    """A struct of the values of ``keys`` as text, plus a spare field; null like ``all_values``."""
+    shape = StructType([StructField(key, StringType()) for key in (*keys, _END_KEY)])
+    return _only_object(text, shape)
 
 
-def json_object(text: str, shape: StructType | MapType) -> Column:
-    """``text`` parsed as ``text_keys`` or ``ALL_KEYS``; null unless it is exactly one JSON object.
+def _only_object(text: str, shape: DataType) -> Column:
+    """``text`` as ``shape``, if it is one JSON object and nothing more.
 
     ``from_json`` stops after the first value and ignores what follows it. So the text is parsed
     as the first item of an array whose second item holds the text's own checksum, which the
-    parser reaches only if nothing else lies in between.
+    parser finds in that place only if nothing else lies in between.
     """
-    checksum = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":"'), checksum, F.lit('"}]'))
+    checksum = f"CAST(xxhash64({text}) AS STRING)"
+    wrapped = F.expr(f"""'[' || {text} || ',{{"{_END_KEY}":"' || {checksum} || '"}}]'""")
     parsed = F.from_json(wrapped, ArrayType(shape), _STRICT)
 
     def unwrap(items: Column) -> Column:
-        return F.when(F.get(items, 1)[_END_KEY].cast("string") == checksum, F.get(items, 0))
+        return F.when(F.get(items, 1)[_END_KEY].cast("string") == F.expr(checksum), F.get(items, 0))
 
     # Passing the items as a lambda's argument lets both uses share one parse.
     return F.transform(F.array(parsed), unwrap)[0]
@@ -54,17 +67,18 @@ def json_object(text: str, shape: StructType | MapType) -> Column:
 def with_all_digits(value: str, text: str, key: str) -> Column:
     """Restore the digits that a bare number such as ``9007199254740993.0`` lost as a double.
 
-    ``value`` is what ``json_object`` found under ``key``. Only affected texts are parsed again.
+    ``value`` is what ``values_as_text`` found under ``key``. Only affected texts are parsed again.
     """
     is_rounded = F.expr(f"right({value}, 3) IN ('E15', 'E16', 'E17', 'E18')")
-    exact = F.from_json(text, ALL_KEYS, _STRICT)[key].cast("string")
+    exact = F.from_json(text, _ANY_KEYS, _STRICT)[key].cast("string")
     return F.coalesce(F.when(is_rounded, exact), value)
 
 
 def as_double(value: str) -> Column:
     """The finite number that the text spells in JSON, else null."""
     number = f"TRY_CAST({value} AS DOUBLE)"
-    return F.expr(f"IF({value} RLIKE r'{_NUMBER}' AND abs({number}) < double('inf'), {number}, NULL)")
+    is_finite = f"abs({number}) < double('inf')"
+    return F.expr(f"IF({value} RLIKE r'{_NUMBER}' AND {is_finite}, {number}, NULL)")
 
 
 def as_integer(value: str, integer_type: str) -> Column:

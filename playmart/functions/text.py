@@ -1,9 +1,12 @@
-"""Forms of a title or name that ignore differences no listener would notice."""
+"""Titles and names without the differences no listener would notice, and user agents in parts."""
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# As in: App/12.6 (Phone; System 13) Engine/412, sometimes within quote marks.
+_USER_AGENT = r'^"?([^/"]+)/[^ ]+ \(([^;)]+)'
+
 
 def folded(text: Column | str) -> Column:
     """Lower case without leading and trailing spaces."""
@@ -23,3 +26,11 @@ def canonical(name: str) -> Column:
     text = F.col(name)
     non_ascii = F.when(F.octet_length(text) > F.length(text), text)
     return folded(F.coalesce(compose(non_ascii), text))
+
+
+def client_parts(user_agent: Column | str) -> dict[str, Column]:
+    """The ``app`` and the kind of ``device`` that a user agent names; null if it is unusual."""
+    return {
+        name: F.nullif(F.regexp_extract(user_agent, _USER_AGENT, group), F.lit(""))
+        for group, name in enumerate(("app", "device"), start=1)
+    }

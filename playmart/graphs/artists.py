@@ -57,10 +57,8 @@ def identity_groups(songs: DataFrame) -> DataFrame:
     hubs = credits.where("name != ''").groupBy("name").agg(F.min("artist_id").alias("hub"))
     roots = connected_components(lookup(credits, hubs, ["name"]).select("artist_id", "hub"))
 
-    artists = credits.select("artist_id").distinct()
-    grouped = artists.join(roots.withColumnRenamed("node", "artist_id"), "artist_id", "left").select(
-        "artist_id", F.coalesce("root", "artist_id").alias("group_id")
-    )
+    artists = credits.selectExpr("artist_id AS node").distinct().join(roots, "node", "left")
+    grouped = artists.selectExpr("node AS artist_id", "coalesce(root, node) AS group_id")
     sizes = roots.groupBy(F.expr("root AS group_id")).agg((F.count("*") + 1).alias("group_size"))
     sized = lookup(grouped, sizes, ["group_id"], "left").fillna({"group_size": 1})
     return sized.select("artist_id", "group_id", "group_size")

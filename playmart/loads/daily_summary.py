@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import utc_date, utc_date_sql
-from playmart.operators.joins import absent_from
+from playmart.operators.bags import unseen_rows
 from playmart.plans.plays import user_plays
 from playmart.schemas import Table, fields
 from playmart.sources.layout import partitions_of
@@ -27,8 +27,8 @@ DAILY_SUMMARY = Table(
 )
 
 
-def _distinct_plays(events: DataFrame) -> DataFrame:
-    return user_plays(events).select(*SUMMARISED_PLAYS.columns).distinct()
+def _plays(events: DataFrame) -> DataFrame:
+    return user_plays(events).select(*SUMMARISED_PLAYS.columns)
 
 
 def _summarise(plays: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def _summarise(plays: DataFrame) -> DataFrame:
 
 def build_summary(warehouse: Warehouse, events: DataFrame) -> None:
     """Summarise all of ``events`` from scratch."""
-    plays = warehouse.replace(SUMMARISED_PLAYS, _distinct_plays(events))
+    plays = warehouse.replace(SUMMARISED_PLAYS, _plays(events).distinct())
     warehouse.replace(DAILY_SUMMARY, _summarise(plays.read(warehouse.spark)))
 
 
@@ -49,9 +49,9 @@ def restate_summary(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     Resent plays add nothing. Only the dates of the events are read, and only those that gain a
     play are written again.
     """
-    plays = materialize(_distinct_plays(events))
+    plays = materialize(_plays(events))
     known = warehouse.read(SUMMARISED_PLAYS, partitions_of(SUMMARISED_PLAYS, plays))
-    added = warehouse.append(SUMMARISED_PLAYS, absent_from(plays, known, plays.columns))
+    added = warehouse.append(SUMMARISED_PLAYS, unseen_rows(plays, known))
 
     dates = added.partitions
     before = warehouse.read(DAILY_SUMMARY, dates)

@@ -7,20 +7,18 @@ from pyspark.sql import functions as F
 
 from playmart.loads.staging import stage_delivery
 from playmart.loads.star import append_songplays, split_candidates
-from playmart.operators.bags import union_all
+from playmart.operators.bags import stack_tables, unseen_rows
 from playmart.operators.joins import absent_from, lookup
 from playmart.plans import star, updates
 from playmart.plans.plays import user_plays
 from playmart.schemas import (
     ARTISTS,
-    PLAY_COLUMNS,
     QUARANTINED_SONGPLAYS,
     SONGPLAYS,
     SONGS,
     STAGING_EVENTS,
     STAGING_SONGS,
     STAR,
-    TIME,
     USERS,
     WAITING_PLAYS,
     Table,
@@ -28,7 +26,7 @@ from playmart.schemas import (
 from playmart.session import run_together
 from playmart.sources.delivery import Delivery
 from playmart.sources.layout import partitions_of
-from playmart.sources.scratch import materialize
+from playmart.sources.scratch import materialize, temporary_intermediates
 from playmart.sources.warehouse import Warehouse
 
 # A delivered fact row that agrees with a stored one in these columns is a resent play.
@@ -62,6 +60,7 @@ def with_actions(warehouse: Warehouse, table: Table, applied: DataFrame) -> Data
     return rows.fillna({"action": "kept"})
 
 
+@temporary_intermediates()
 def merge_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Append the distinct fact rows of ``events`` that are not stored yet, and return them.
 
@@ -72,7 +71,7 @@ def merge_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) ->
     same_months = warehouse.read(SONGPLAYS, partitions_of(SONGPLAYS, complete))
     seconds = complete.select("start_time").distinct()
     same_seconds = lookup(same_months.select(*SAME_PLAY), seconds, ["start_time"], "left_semi")
-    new_faults = absent_from(incomplete, warehouse.read(QUARANTINED_SONGPLAYS), PLAY_COLUMNS)
+    new_faults = unseen_rows(incomplete, warehouse.read(QUARANTINED_SONGPLAYS))
     new_plays = absent_from(complete, same_seconds, SAME_PLAY)
     appended, _ = run_together(
         warehouse.spark,
@@ -83,15 +82,16 @@ def merge_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) ->
 
 
 def waiting_plays(warehouse: Warehouse) -> DataFrame:
-    """The plays that have no fact row for want of a song; collected from staging the first time."""
+    """The plays that have no fact row for want of a song; taken from staging the first time."""
     if WAITING_PLAYS not in warehouse:
         plays = user_plays(warehouse.read(STAGING_EVENTS)).select(*WAITING_PLAYS.columns)
         warehouse.replace(WAITING_PLAYS, star.unmatched(plays, warehouse.read(STAGING_SONGS)))
     return warehouse.read(WAITING_PLAYS)
 
 
+@temporary_intermediates()
 def backfill(warehouse: Warehouse, new_songs: DataFrame) -> DataFrame:
-    """Move the waiting plays that ``new_songs`` match into the fact, and return their fact rows."""
+    """Move the waiting plays that ``new_songs`` match into the fact, and return their rows."""
     waiting = waiting_plays(warehouse)
     pairs = star.pair_with_songs(waiting, new_songs).where(SONGPLAYS.is_complete())
     recovered, _ = run_together(
@@ -104,42 +104,40 @@ def backfill(warehouse: Warehouse, new_songs: DataFrame) -> DataFrame:
 
 def apply_delivery(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Stage a delivery and carry it into all five tables. Returns per table what changed."""
-    before = {table: warehouse.read(table) for table in STAR}
+    before = warehouse.snapshot()
     waiting = waiting_plays(warehouse)
     events, song_records = stage_delivery(warehouse, delivery)
     catalog = warehouse.read(STAGING_SONGS)
 
-    plays = user_plays(events).select(*WAITING_PLAYS.columns).distinct()
-    newly_waiting = absent_from(star.unmatched(plays, catalog), waiting, WAITING_PLAYS.columns)
-    new_plays, users, songs, artists, _ = run_together(
+    def keep_unmatched() -> None:
+        plays = star.unmatched(user_plays(events).select(*WAITING_PLAYS.columns), catalog)
+        warehouse.append(WAITING_PLAYS, unseen_rows(plays, waiting))
+
+    users, songs, artists, *_ = run_together(
         warehouse.spark,
-        lambda: merge_plays(warehouse, events, catalog),
         lambda: upsert(warehouse, USERS, star.last_plays(events)),
         lambda: upsert(warehouse, SONGS, updates.delivered_songs(song_records)),
         lambda: upsert(warehouse, ARTISTS, updates.delivered_artists(song_records)),
-        lambda: warehouse.append(WAITING_PLAYS, newly_waiting),
-    )
-    inserted = F.lit("inserted").alias("action")
-    actions = {
-        SONGPLAYS: new_plays.select(inserted),
-        USERS: users,
-        SONGS: songs,
-        ARTISTS: artists,
-        TIME: warehouse.read(TIME).join(before[TIME], "start_time", "left_anti").select(inserted),
-    }
-    return union_all(
-        _changes(table, before[table], warehouse.read(table), actions[table]) for table in STAR
-    )
-
-
-def _changes(table: Table, before: DataFrame, after: DataFrame, actions: DataFrame) -> DataFrame:
-    keys = actions.agg(
-        F.count_if(F.col("action") == "inserted").alias("keys_added"),
-        F.count_if(F.col("action") == "replaced").alias("keys_replaced"),
+        lambda: merge_plays(warehouse, events, catalog),
+        keep_unmatched,
     )
-    return keys.select(
-        F.lit(table.name).alias("table_name"),
-        before.agg(F.count("*")).scalar().alias("rows_before"),
-        after.agg(F.count("*")).scalar().alias("rows_after"),
-        "*",
+    return _changes(before, warehouse, {USERS: users, SONGS: songs, ARTISTS: artists})
+
+
+def _changes(before: Warehouse, after: Warehouse, actions: dict[Table, DataFrame]) -> DataFrame:
+    """Tables without ``actions`` have unique keys and only grow, so each new row is a new key."""
+    kinds = [
+        *((table.name, before.read(table).selectExpr("'before'")) for table in STAR),
+        *((table.name, after.read(table).selectExpr("'after'")) for table in STAR),
+        *((table.name, applied.select("action")) for table, applied in actions.items()),
+    ]
+    tables = stack_tables(kinds, "kind string").groupBy("table_name")
+    counts = tables.agg(
+        F.expr("count_if(kind = 'before') AS rows_before"),
+        F.expr("count_if(kind = 'after') AS rows_after"),
+        F.expr("count_if(kind = 'inserted') AS keys_added"),
+        F.expr("count_if(kind = 'replaced') AS keys_replaced"),
     )
+    is_upserted = F.col("table_name").isin([table.name for table in actions])
+    added = F.when(is_upserted, F.col("keys_added")).otherwise(F.expr("rows_after - rows_before"))
+    return counts.withColumn("keys_added", added)

@@ -7,6 +7,7 @@ Readers see them only when all are finished and the delivery is within its error
 from __future__ import annotations
 
 import json
+import logging
 import warnings
 from collections.abc import Sequence
 from functools import partial
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.loads import staging, star
-from playmart.loads.upkeep import LAST_LOAD, table_counts
+from playmart.loads.upkeep import LAST_LOAD, row_counts, table_counts
 from playmart.schemas import (
     ARTISTS,
     KEPT_OUT_OF,
@@ -45,6 +46,8 @@ PHASES = (STAGING, (SONGPLAYS, USERS, SONGS, ARTISTS), (TIME,))
 
 _N_LOADS = "n_published_loads"
 
+_log = logging.getLogger(__name__)
+
 
 class LoadRefused(UserWarning):
     """A delivery has too many bad records, so nothing was published."""
@@ -109,6 +112,7 @@ class Load:
             self.progress.tables.update(written)
             self.progress.notes["finished"] = {**self.finished, table.name: self.run_no}
             self.progress.publish()
+            _log.info("run %d finished %s", self.run_no, table.name)
 
     def counts(self) -> DataFrame:
         """Per table: its rows, distinct keys and rejected records, and whether it is published."""
@@ -122,8 +126,7 @@ class Load:
             [(name, place, run) for place, (name, run) in enumerate(self.finished.items(), 1)],
             "table_name string, step_no int, finished_in_run int",
         )
-        sizes = table_counts(self.progress, self.tables).select("table_name", "n_rows")
-        return steps.join(sizes, "table_name")
+        return steps.join(row_counts(self.progress, self.tables), "table_name")
 
     def _branch(self) -> str:
         """A name that stays the same until the delivery changes or another load is published."""
@@ -155,7 +158,7 @@ class Load:
     def _complaints(self) -> list[str]:
         complaints = []
         for table, limit in self.limits.items():
-            if not self.progress.is_filled(KEPT_OUT_OF[table]):
+            if table not in self.tables:
                 continue
             rejected = self.progress.read(KEPT_OUT_OF[table])
             n_bad, first_file = rejected.agg(F.count("*"), F.min("file_path")).first()

@@ -7,9 +7,11 @@ that needs tables which the warehouse lacks first builds them from the folder's
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.loads import colocated, daily_summary, incremental, refresh, time_range, upkeep
 from playmart.loads.initial import BAD_LINE_LIMIT, Load
@@ -31,7 +33,8 @@ from playmart.schemas import (
     Table,
 )
 from playmart.sources.delivery import Delivery
-from playmart.sources.scratch import materialize
+from playmart.sources.literals import literal_rows
+from playmart.sources.scratch import materialize, temporary_intermediates
 from playmart.sources.staging import attach_staging, read_events, read_staging
 from playmart.sources.warehouse import Warehouse, publish_table
 
@@ -42,6 +45,7 @@ _BUILT_FROM = {
     ARTISTS: (STAGING_SONGS,),
     TIME: STAGING,
 }
+_LOOKED_UP = (USERS, SONGS, ARTISTS)
 
 
 def reset_warehouse(
@@ -54,17 +58,44 @@ def reset_warehouse(
     return upkeep.describe(Warehouse(spark, warehouse_dir), (*STAGING, *STAR))
 
 
+def describe_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The columns, key, layout and number of rows of every published table."""
+    warehouse = Warehouse.existing(spark, warehouse_dir)
+    return upkeep.describe(warehouse, [stored.table for stored in warehouse.tables.values()])
+
+
+def compact_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Merge the small folders that appends have left, and count them before and after."""
+    warehouse = Warehouse.existing(spark, warehouse_dir)
+    counts = []
+    for name, before in list(warehouse.tables.items()):
+        upkeep.compact(warehouse, before.table)
+        counts.append((name, len(before.folders), len(warehouse.tables[name].folders)))
+    warehouse.publish()
+    return literal_rows(spark, counts, "table_name string, folders_before int, folders_after int")
+
+
+def unused_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The data folders that the published tables no longer need. Nothing is removed."""
+    folders = upkeep.unused_folders(Warehouse.existing(spark, warehouse_dir))
+    return literal_rows(spark, zip(folders), "folder string")
+
+
 def initial_load(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
     bad_line_limit: int = BAD_LINE_LIMIT,
+    logs: str | None = None,
+    path_list: str | None = None,
+    songs: str | None = None,
 ) -> DataFrame:
     """Load a raw delivery into staging and the star, publishing all seven tables or none.
 
-    Run again after a stop, it carries on with the first unfinished table.
+    Run again after a stop, it carries on with the first unfinished table. ``logs``,
+    ``path_list`` and ``songs`` name parts of the delivery that lie outside ``data_dir``.
     """
-    delivery = Delivery.at(spark, data_dir)
+    delivery = Delivery.at(spark, data_dir, logs, path_list, songs)
     return Load(delivery, warehouse_dir, bad_line_limit=bad_line_limit).run().counts()
 
 
@@ -154,11 +185,12 @@ def upsert_songs(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def upsert_artists(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Update artists from their delivered song of the latest year, unless a later one is stored."""
+    """Update artists from their delivered song of the latest year, unless a later is stored."""
     changes = updates.delivered_artists(Delivery.at(spark, data_dir).good_songs())
     return _upserted(_filled(spark, data_dir, warehouse_dir, ARTISTS), ARTISTS, changes)
 
 
+@temporary_intermediates()
 def merge_songplays(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -172,6 +204,7 @@ def merge_songplays(
     return appended
 
 
+@temporary_intermediates()
 def backfill_late_songs(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -183,6 +216,7 @@ def backfill_late_songs(
     return recovered.select(*PLAY_COLUMNS)
 
 
+@temporary_intermediates()
 def restate_late_days(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -197,6 +231,7 @@ def restate_late_days(
     return changes
 
 
+@temporary_intermediates()
 def user_level_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -241,10 +276,25 @@ def songplays_wide(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store one flat table of plays and their dimensions, without losing or multiplying plays."""
-    dimensions = (USERS, SONGS, ARTISTS)
-    warehouse = _filled(spark, data_dir, warehouse_dir, *dimensions)
-    rows = star.wide_rows(current_fact(warehouse), *map(warehouse.read, dimensions))
-    return publish_table("songplays_wide", rows, warehouse.root)
+    warehouse = _filled(spark, data_dir, warehouse_dir, *_LOOKED_UP)
+    return publish_table("songplays_wide", _wide_rows(warehouse), warehouse.root)
+
+
+def star_join(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    by: Sequence[str] = ("release_year", "gender", "weekday", "level"),
+) -> DataFrame:
+    """Ad hoc totals from the star: plays and listeners by any columns of ``songplays_wide``."""
+    groups = _wide_rows(_filled(spark, data_dir, warehouse_dir, *_LOOKED_UP)).groupBy(*by)
+    return groups.agg(
+        F.count("*").alias("n_plays"), F.count_distinct("user_id").alias("n_listeners")
+    )
+
+
+def _wide_rows(warehouse: Warehouse) -> DataFrame:
+    return star.wide_rows(current_fact(warehouse), *map(warehouse.read, _LOOKED_UP))
 
 
 def _rebuilt(

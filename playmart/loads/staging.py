@@ -19,19 +19,18 @@ from playmart.schemas import (
 from playmart.session import run_together
 from playmart.sources import feeds
 from playmart.sources.delivery import Delivery
+from playmart.sources.json_files import with_line_numbers
 from playmart.sources.warehouse import Warehouse
 
 
 def append_events(warehouse: Warehouse, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Stage the good log lines and keep the bad ones with their reason. Returns the good ones."""
-    parsed = feeds.parse_log_lines(lines, keys)
-    return _append(warehouse, lines, parsed, STAGING_EVENTS, LOADED_LOGS)
+    return _append(warehouse, feeds.parse_log_lines(lines, keys), STAGING_EVENTS, LOADED_LOGS)
 
 
 def append_songs(warehouse: Warehouse, song_files: DataFrame) -> DataFrame:
     """Stage the good song files and keep the bad ones with their reason. Returns the good ones."""
-    parsed = feeds.parse_song_files(song_files)
-    return _append(warehouse, song_files, parsed, STAGING_SONGS, LOADED_SONG_FILES)
+    return _append(warehouse, feeds.parse_song_files(song_files), STAGING_SONGS, LOADED_SONG_FILES)
 
 
 def not_yet_loaded(warehouse: Warehouse, records: DataFrame, loaded: Table) -> DataFrame:
@@ -64,12 +63,14 @@ def stage_delivery(warehouse: Warehouse, delivery: Delivery) -> tuple[DataFrame,
     return events, song_records
 
 
-def _append(
-    warehouse: Warehouse, records: DataFrame, parsed: DataFrame, table: Table, loaded: Table
-) -> DataFrame:
-    good, _ = run_together(
+def _append(warehouse: Warehouse, parsed: DataFrame, table: Table, loaded: Table) -> DataFrame:
+    """Read and parse the records once; all bookkeeping is derived from what that pass stored."""
+    good, others = warehouse.append_where(table, parsed, feeds.is_good())
+    records = good.unionByName(others)
+    bad = with_line_numbers(others.where(feeds.is_bad()), among=records)
+    run_together(
         warehouse.spark,
-        lambda: warehouse.append_either(parsed, feeds.is_good(), table, KEPT_OUT_OF[table]),
+        lambda: warehouse.append(KEPT_OUT_OF[table], bad),
         lambda: warehouse.append(loaded, records.select(*loaded.columns).distinct()),
     )
     return good

@@ -25,9 +25,9 @@ from playmart.schemas import (
     Table,
 )
 from playmart.session import run_together
-from playmart.sources.layout import bucket_count
-from playmart.sources.scratch import materialize
-from playmart.sources.warehouse import Warehouse
+from playmart.sources.layout import bucket_count, has_label
+from playmart.sources.scratch import materialize, temporary_intermediates
+from playmart.sources.warehouse import Stored, Warehouse
 
 NEXT_KEY = "next_songplay_id"
 
@@ -50,20 +50,22 @@ def append_songplays(warehouse: Warehouse, stored_rows: DataFrame) -> DataFrame:
     If the warehouse has a time dimension, it gains the start times that it lacks.
     """
     appended = _append_numbered(warehouse, stored_rows)
+    rows = appended.read(warehouse.spark)
     if TIME in warehouse:
-        unseen = star.time_rows(appended).join(warehouse.read(TIME), "start_time", "left_anti")
-        warehouse.append(TIME, unseen)
-    return appended
+        in_same_months = has_label(SONGPLAYS.partition, appended.partitions)
+        warehouse.append(TIME, star.time_rows(rows, warehouse.read(TIME).where(in_same_months)))
+    return rows
 
 
-def _append_numbered(warehouse: Warehouse, stored_rows: DataFrame) -> DataFrame:
+def _append_numbered(warehouse: Warehouse, stored_rows: DataFrame) -> Stored:
     first = warehouse.notes.get(NEXT_KEY, 0)
     numbered, next_key = number_rows(stored_rows, SONGPLAYS.primary_key, first)
     appended = warehouse.append(SONGPLAYS, numbered)
     warehouse.notes[NEXT_KEY] = next_key
-    return appended.read(warehouse.spark)
+    return appended
 
 
+@temporary_intermediates()
 def fill_songplays(warehouse: Warehouse) -> None:
     """Rebuild the fact table with keys from 0, and quarantine the pairs that break NOT NULL."""
     candidates = star.fact_candidates(warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS))

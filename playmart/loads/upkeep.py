@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.loads.star import NEXT_KEY
+from playmart.operators.bags import stack_tables
 from playmart.schemas import (
     KEPT_OUT_OF,
     LOADED_LOGS,
@@ -47,18 +48,14 @@ def table_counts(
     warehouse: Warehouse, tables: Sequence[Table], kept_out_as: str = "n_quarantined"
 ) -> DataFrame:
     """Per table: ``n_rows``, ``n_keys`` (distinct keys) and the rows that were kept out of it."""
-
-    def marked(table: Table, rows: DataFrame, is_kept: bool) -> DataFrame:
-        key = (table.primary_key or _COUNTED_KEYS[table]) if is_kept else "NULL"
-        return rows.selectExpr(f"'{table.name}'", str(is_kept), f"CAST({key} AS STRING)")
-
-    # A row that counts as neither kept nor kept out gives an empty table its line.
-    names = [(table.name, None, None) for table in tables]
-    rows = literal_rows(warehouse.spark, names, "table_name string, is_kept boolean, key string")
+    parts = []
     for table in tables:
-        rows = rows.union(marked(table, warehouse.read(table), True))
+        key = table.primary_key or _COUNTED_KEYS[table]
+        parts.append((table.name, warehouse.read(table).selectExpr("true", f"string({key})")))
         if table in KEPT_OUT_OF:
-            rows = rows.union(marked(table, warehouse.read(KEPT_OUT_OF[table]), False))
+            kept_out = warehouse.read(KEPT_OUT_OF[table])
+            parts.append((table.name, kept_out.selectExpr("false", "NULL")))
+    rows = stack_tables(parts, "is_kept boolean, key string")
     return rows.groupBy("table_name").agg(
         F.count_if("is_kept").alias("n_rows"),
         F.count_distinct("key").alias("n_keys"),
@@ -66,6 +63,13 @@ def table_counts(
     )
 
 
+def row_counts(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
+    """Per table: ``n_rows``. No column is read."""
+    parts = [(table.name, warehouse.read(table).selectExpr("true")) for table in tables]
+    rows = stack_tables(parts, "is_row boolean")
+    return rows.groupBy("table_name").agg(F.count("is_row").alias("n_rows"))
+
+
 def describe(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     """Per table, as the warehouse has recorded it: columns, key, layout and number of rows."""
     recorded = [warehouse.tables[table.name].table for table in tables]
@@ -75,8 +79,7 @@ def describe(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
         "table_name string, n_columns int, primary_key string, distribution string, "
         "sort_key string",
     )
-    sizes = table_counts(warehouse, tables).select("table_name", "n_rows")
-    return declarations.join(sizes, "table_name")
+    return declarations.join(row_counts(warehouse, tables), "table_name")
 
 
 def compact(warehouse: Warehouse, table: Table) -> None:

@@ -49,7 +49,7 @@ def best_matches(events: DataFrame, songs: DataFrame) -> DataFrame:
     nearest = with_nearest(sought, offered, _SPELLING, F.floor("length"), "length", "ids")
     found = having(nearest, "ids").select(played, "is_cleaned", "ids")
     winners = materialize(least_row(found, ["played"]))
-    kind = F.expr("CASE is_cleaned WHEN false THEN 'exact' WHEN true THEN 'cleaned' ELSE 'none' END")
+    kind = F.expr("IF(ids IS NULL, 'none', IF(is_cleaned, 'cleaned', 'exact'))")
     keyed = plays.select(F.expr("userid AS user_id"), "session_id", "ts", played)
     return lookup(keyed, winners, ["played"], "left").select(
         "user_id", "session_id", "ts", "ids.song_id", "ids.artist_id", kind.alias("match_kind")
@@ -63,6 +63,7 @@ def proposed_matches(events: DataFrame, songs: DataFrame) -> DataFrame:
     catalog = by_track(having(songs, "song_id"), "title", "song_id")
     titles = catalog.groupBy("artist", "title").agg(F.min("song_id").alias("song_id"))
 
-    close = close_pairs(missing, titles, "artist", "song", "title").join(titles, ["artist", "title"])
-    best = least_row(close, TRACK, ["n_edits", "song_id", "title"])
+    close = close_pairs(missing, titles, "artist", "song", "title")
+    candidates = close.join(titles, ["artist", "title"])
+    best = least_row(candidates, TRACK, ["n_edits", "song_id", "title"])
     return best.join(missing, TRACK).select(*TRACK, "song_id", "title", "n_edits", "n_plays")

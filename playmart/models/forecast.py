@@ -46,11 +46,9 @@ def weekly_plays(events: DataFrame, songs: DataFrame, cut_off: date) -> DataFram
 
 def fit(weekly: DataFrame) -> Smoothing:
     """The smoothing with the least absolute error on the last weeks before the cut-off."""
-    trials = weekly.select(F.explode(F.sequence(F.lit(1), F.lit(TRIAL_WEEKS))).alias("week"), "plays")
-    means = trials.selectExpr(
-        "plays[week] AS actual",
-        f"posexplode(array({', '.join(_mean_sql(decay, 'week') for decay in DECAYS)})) AS (no, mean)",
-    )
+    trials = weekly.selectExpr(f"explode(sequence(1, {TRIAL_WEEKS})) AS week", "plays")
+    every = ", ".join(_mean_sql(decay, "week") for decay in DECAYS)
+    means = trials.selectExpr("plays[week] AS actual", f"posexplode(array({every})) AS (no, mean)")
     errors = (F.expr(f"sum(abs(greatest(mean - {offset}, 0) - actual))") for offset in OFFSETS)
     by_decay = {no: rest for no, *rest in means.groupBy("no").agg(*errors).collect()}
     if not by_decay:

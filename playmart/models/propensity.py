@@ -38,7 +38,7 @@ FEATURES = {
 
 @dataclass(frozen=True)
 class Outcome:
-    """What to predict: SQL on a user's month says who is ``eligible``, and on the next, ``happens``."""
+    """What to predict, as SQL on a user's month (``eligible``) and on the next (``happens``)."""
 
     name: str
     eligible: str

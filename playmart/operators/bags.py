@@ -2,18 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.sources.literals import literal_rows
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``parts``, matching columns by name."""
     return reduce(DataFrame.unionByName, parts)
 
 
+def stack_tables(parts: Sequence[tuple[str, DataFrame]], ddl: str) -> DataFrame:
+    """The rows of named tables with the columns ``ddl``, by position, after a ``table_name``.
+
+    Each name also gets a row of nulls, so that an empty table is not lost in a later grouping.
+    """
+    spark, n_columns = parts[0][1].sparkSession, len(parts[0][1].columns)
+    blanks = [(name, *[None] * n_columns) for name in dict(parts)]
+    named = (rows.selectExpr(f"'{name}'", "*") for name, rows in parts)
+    return reduce(DataFrame.union, named, literal_rows(spark, blanks, f"table_name string, {ddl}"))
+
+
+def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that equal no stored row; null equals null.
+
+    This takes one shuffle where ``subtract`` takes three, and copies are combined before it.
+    """
+    seen = stored.selectExpr(*rows.columns, "true AS _seen")
+    copies = rows.selectExpr("*", "false AS _seen").union(seen).groupBy(*rows.columns)
+    return copies.agg(F.max("_seen").alias("_seen")).where("NOT _seen").drop("_seen")
+
+
 def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """Count both sides and the rows that either lacks. Each copy needs its own counterpart."""
     signed = before.withColumn("_new", F.lit(0)).unionByName(after.withColumn("_new", F.lit(1)))

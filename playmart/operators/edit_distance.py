@@ -24,7 +24,7 @@ _N_SEGMENTS = MAX_EDITS + 1
 def close_pairs(
     queries: DataFrame, texts: DataFrame, key: str, query: str, text: str, crowded: int = CROWDED
 ) -> DataFrame:
-    """Each distinct ``query`` and ``text`` of the same ``key`` within two edits, with ``n_edits``."""
+    """Each distinct ``query`` and ``text`` of one ``key`` within two edits, with ``n_edits``."""
     indexed = _own_segments(texts.select(key, text).distinct(), key, text)
     probes = _sought_segments(queries.select(key, query), key, query)
     sizes = indexed.groupBy("_segment").count()
@@ -44,7 +44,7 @@ def close_pairs(
 
 
 def _segment(key: str, text: str, length: Column, shift: Column) -> Column:
-    """A hash of segment ``_no`` of a text of ``length``, as it reads ``shift`` places further on."""
+    """A hash of segment ``_no`` of a text of ``length``, read ``shift`` places further on."""
     start = F.floor(F.col("_no") * length / _N_SEGMENTS)
     end = F.floor((F.col("_no") + 1) * length / _N_SEGMENTS)
     piece = F.substring(text, (start + shift + 1).cast("int"), (end - start).cast("int"))

@@ -32,7 +32,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: dict[int, int], how: str = "inner"
 ) -> DataFrame:
-    """Join with each hot key's ``rows`` split into parts that each meet a copy of its ``table`` rows.
+    """Join with a hot key's ``rows`` split into parts that each meet a copy of its ``table`` rows.
 
     A row's part is a hash of the row, so a retried task sends it to the same place. Identical
     rows stay together; adaptive execution splits the partition if they are too many.
@@ -75,7 +75,7 @@ def repeated_lookup(
     how: str = "inner",
     sample_from: DataFrame | None = None,
 ) -> Callable[[DataFrame], DataFrame]:
-    """Plan a ``lookup`` once, for a loop that joins ``rows`` to many tables as large as ``like``."""
+    """Plan a ``lookup`` once, for a loop that joins ``rows`` to tables as large as ``like``."""
     if is_small(like):
         return lambda table: rows.join(F.broadcast(table), list(keys), how)
     sampled = rows if sample_from is None else sample_from

@@ -31,7 +31,7 @@ _SIZED_PAIR = [*_PAIR, "size", "other_size"]
 def most_similar(
     members: DataFrame, limit: int, min_shared: int = 2, crowded: int = CROWDED
 ) -> DataFrame:
-    """Exactly each ``owner``'s most similar ``other`` owners: ``place``, ``n_shared``, ``similarity``.
+    """Each ``owner``'s exact top list: ``other``, ``place``, ``n_shared`` and ``similarity``.
 
     Items with at most ``crowded`` owners give every owner a first top list. Its last similarity
     tells how many items a further owner would have to share, and so which of the crowded items,

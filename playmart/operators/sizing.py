@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark would give input up to this size to only a task or two.
 SPREAD_BYTES = 16 * 2**20
 
 _UNITS = ["", "k", "m", "g", "t", "p"]
@@ -23,16 +24,29 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** _UNITS.index(unit)
 
 
-def is_small(rows: DataFrame, allowance: int = 1) -> bool:
-    """Whether ``rows`` are within ``allowance`` times the session's limit for broadcast joins."""
-    return estimated_bytes(rows) <= allowance * broadcast_limit(rows.sparkSession)
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the session's limit for broadcast joins."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
-def spread(rows: DataFrame, *identity: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal ``rows`` out to all cores before costly work, if they fill too few scan tasks.
 
     Larger input is split well enough by the scan and is not shuffled.
     """
-    if estimated_bytes(rows) > SPREAD_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *identity)
+    return _over_all_cores(rows, keys) if estimated_bytes(rows) <= SPREAD_BYTES else rows
+
+
+def gather(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring the rows that agree on ``keys`` together for writing.
+
+    Large input is rebalanced rather than repartitioned, so that a key with very many rows is
+    split over several tasks.
+    """
+    if estimated_bytes(rows) <= SPREAD_BYTES:
+        return _over_all_cores(rows, keys)
+    return rows.hint("rebalance", *keys)
+
+
+def _over_all_cores(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

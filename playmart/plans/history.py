@@ -11,16 +11,22 @@ from playmart.plans.plays import having
 from playmart.sources.scratch import materialize
 
 
-def level_history(events: DataFrame) -> DataFrame:
-    """One row per unbroken run of one level, valid until the user's next run begins.
+def level_changes(events: DataFrame) -> DataFrame:
+    """Each ``ts`` at which a user has another ``level`` than their ``previous_level``, if any.
 
     Of several levels at the same millisecond the greatest counts.
     """
-    user, hour = ["userid"], slot("ts", HOUR_MS)
     moments = having(events, "userid", "ts", "level").groupBy("userid", "ts")
-    levels = with_previous(moments.agg(F.max("level").alias("level")), user, hour, ["ts", "level"])
-    starts = materialize(levels.where("NOT previous.level <=> level").drop("previous"))
+    levels = moments.agg(F.max("level").alias("level"))
+    ordered = with_previous(levels, ["userid"], slot("ts", HOUR_MS), ["ts", "level"])
+    changes = ordered.where("NOT previous.level <=> level")
+    return changes.selectExpr("userid", "ts", "level", "previous.level AS previous_level")
+
 
+def level_history(events: DataFrame) -> DataFrame:
+    """One row per unbroken run of one level, valid until the user's next run begins."""
+    user, hour = ["userid"], slot("ts", HOUR_MS)
+    starts = materialize(level_changes(events).drop("previous_level"))
     numbered = with_running_total(starts, user, hour, "ts", F.lit(1), "version_no")
     return with_next_greater(numbered, user, hour, "ts", "valid_to_ts").select(
         F.col("userid").alias("user_id"),

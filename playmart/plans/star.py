@@ -27,7 +27,7 @@ ARTIST_NAMES = {
 
 
 def pair_with_songs(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    """One row in the fact's shape for each play and each catalog row of its exact title and artist."""
+    """A row in the fact's shape for each play and catalog row of the same title and artist."""
     pairs = lookup(
         plays.select(*TRACK, "ts", "userid", "level", "session_id", "location", "useragent"),
         by_track(songs, "song_id", "artist_id"),
@@ -53,7 +53,7 @@ def unmatched(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def last_events(events: DataFrame) -> DataFrame:
-    """Each user's distinct details at their latest event time ``as_of``, and whether it is a play."""
+    """Each user's distinct details at their latest event time ``as_of``, and if it is a play."""
     details = events.withColumnsRenamed(EVENT_NAMES).select(
         *USERS.columns, is_play().alias("is_play"), F.col("ts").alias("as_of")
     )
@@ -91,9 +91,12 @@ def artist_rows(songs: DataFrame) -> DataFrame:
     return latest_rows(artist_details(songs), "artist_id", "as_of")
 
 
-def time_rows(fact: DataFrame) -> DataFrame:
-    """The time dimension: the calendar parts of each distinct start time."""
-    return fact.select("start_time").distinct().withColumns(calendar_parts("start_time"))
+def time_rows(fact: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The time dimension: the calendar parts of each distinct start time that is not ``known``."""
+    times = fact.select("start_time").distinct()
+    if known is not None:
+        times = times.join(known, "start_time", "left_anti")
+    return times.withColumns(calendar_parts("start_time"))
 
 
 def wide_rows(fact: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame
 
 PACKAGES = ("loads", "audits", "matching", "reports", "streaming", "graphs", "sketches", "models")
 
+# Takes a session and a folder, then options.
+Job = Callable[..., DataFrame]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job. Each takes a session and a folder, then options, and returns a DataFrame."""
+
+def all_jobs() -> dict[str, Job]:
+    """Every job, package by package."""
     modules = [import_module(f"playmart.{package}.jobs") for package in PACKAGES]
     return {
         name: member

@@ -7,47 +7,45 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import week_start
 from playmart.operators.joins import lookup
-from playmart.operators.ranking import top_per_group
+from playmart.operators.ranking import top_overall, top_per_group
 from playmart.plans.plays import counted_plays, play_totals
 from playmart.plans.star import artist_rows
 from playmart.sources.scratch import materialize
 
 
 def _leaders(
-    events: DataFrame, songs: DataFrame, key: str, limit: int, also: list[str], *measures
+    totals: DataFrame, key: str, limit: int, events: DataFrame, songs: DataFrame
 ) -> DataFrame:
-    """The ``limit`` most played values of ``key``, with their place, plays and listeners.
+    """The ``limit`` rows of ``totals`` with the most plays, with their place and listeners.
 
-    A first pass only counts plays, which shuffles a row per key and task. Distinct listeners,
-    which take a row per key and user, are then counted for the leaders alone.
+    Counting plays shuffles a row per key and task, but counting distinct listeners takes a row
+    per key and user. So listeners are counted in a second pass, for the leaders alone.
     """
-    totals = play_totals(events, songs, [], [key]).orderBy(F.desc("n_plays"), key)
-    leaders = [row[key] for row in totals.limit(limit).collect()]
-    plays = counted_plays(events, songs.where(F.col(key).isin(leaders)), ["userid"], [key, *also])
-    figures = plays.groupBy(key).agg(
-        F.sum("n").alias("n_plays"), F.count_distinct("userid").alias("n_listeners"), *measures
-    )
-    place = F.array_position(F.lit(leaders).cast("array<string>"), F.col(key))
-    return figures.withColumn("place", place.cast("int"))
+    chart = materialize(top_overall(totals, [F.desc("n_plays"), key], limit))
+    charted = lookup(songs, chart.select(key), [key], "left_semi")
+    plays = counted_plays(events, charted, ["userid"], [key])
+    return chart.join(plays.groupBy(key).agg(F.count_distinct("userid").alias("n_listeners")), key)
 
 
 def top_songs(events: DataFrame, songs: DataFrame, limit: int = 100) -> DataFrame:
     """The most played songs, under the least of the titles they were matched by."""
-    chart = _leaders(events, songs, "song_id", limit, ["title"], F.min("title").alias("title"))
+    by_title = play_totals(events, songs, [], ["song_id", "title"]).groupBy("song_id")
+    totals = by_title.agg(F.min("title").alias("title"), F.sum("n_plays").alias("n_plays"))
+    chart = _leaders(totals, "song_id", limit, events, songs)
     return chart.select("song_id", "place", "title", "n_plays", "n_listeners")
 
 
 def top_artists(events: DataFrame, songs: DataFrame, limit: int = 100) -> DataFrame:
     """The most played artists, under the least of their names in the artists dimension."""
-    n_songs = F.count_distinct("song_id").alias("n_songs")
-    chart = _leaders(events, songs, "artist_id", limit, ["song_id"], n_songs)
+    by_song = play_totals(events, songs, [], ["artist_id", "song_id"]).groupBy("artist_id")
+    totals = by_song.agg(F.count("*").alias("n_songs"), F.sum("n_plays").alias("n_plays"))
     names = artist_rows(songs).groupBy("artist_id").agg(F.min("name").alias("name"))
-    named = chart.join(names, "artist_id", "left")
+    named = _leaders(totals, "artist_id", limit, events, songs).join(names, "artist_id", "left")
     return named.select("artist_id", "place", "name", "n_plays", "n_listeners", "n_songs")
 
 
 def weekly_song_chart(events: DataFrame, songs: DataFrame, size: int = 40) -> DataFrame:
-    """Each week's most played songs, with last week's place, best place and weeks on the chart."""
+    """Each week's most played songs, with last week's place, best place and weeks charted."""
     weekly = play_totals(events, songs, [week_start("ts").alias("week_start")], ["song_id"])
     chart = top_per_group(weekly, ["week_start"], [F.desc("n_plays"), "song_id"], size)
     so_far = Window.partitionBy("song_id").orderBy("week_start")

@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.reports import artists, charts, listeners, sessions, usage
+from playmart.reports import artists, charts, listeners, sessions, subscriptions, usage
 from playmart.sources.staging import read_events, read_staging
-from playmart.sources.warehouse import publish_table
+from playmart.sources.warehouse import Warehouse, publish_table
+
+
+def query_warehouse(spark: SparkSession, warehouse_dir: str, sql: str) -> DataFrame:
+    """Answer an ad hoc question in Spark SQL over one version of the published tables."""
+    Warehouse.existing(spark, warehouse_dir).create_views()
+    return spark.sql(sql)
 
 
 def top_songs(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
@@ -113,3 +119,30 @@ def return_gap_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def song_skip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often listeners skip each song before half of it has played."""
     return sessions.skip_rates(read_events(spark, data_dir))
+
+
+def usage_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which apps and devices people listen on, and how often requests fail on each."""
+    return usage.usage_by_device(read_events(spark, data_dir))
+
+
+def shared_accounts(spark: SparkSession, data_dir: str, min_sessions: int = 3) -> DataFrame:
+    """Accounts that play in several sessions at once, such as shops, which distort the charts."""
+    return listeners.shared_accounts(read_events(spark, data_dir), min_sessions)
+
+
+def upgrade_funnel(
+    spark: SparkSession, data_dir: str, offer_page: str = subscriptions.OFFER_PAGE
+) -> DataFrame:
+    """How many free users see the offer each month, and how many of them then pay."""
+    return subscriptions.upgrade_funnel(read_events(spark, data_dir), offer_page)
+
+
+def subscription_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paying users gained and lost in each month."""
+    return subscriptions.subscription_movements(read_events(spark, data_dir))
+
+
+def royalty_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's monthly share of the fees, split by all plays or listener by listener."""
+    return subscriptions.royalty_shares(*read_staging(spark, data_dir))

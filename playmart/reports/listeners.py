@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import start_time, utc_date, week_start
+from playmart.functions.calendar import HOUR_MS, slot, start_time, utc_date, week_start
 from playmart.plans.plays import counted_plays, user_plays
 
 WEEK_DAYS = 7
@@ -99,3 +99,16 @@ def listening_streaks(events: DataFrame) -> DataFrame:
         longest["start"].alias("longest_start"),
         F.coalesce(F.max("days_off"), F.lit(0)).alias("longest_break_days"),
     )
+
+
+def shared_accounts(events: DataFrame, min_sessions: int = 3) -> DataFrame:
+    """The users who have played in ``min_sessions`` or more sessions within one clock hour."""
+    hours = user_plays(events).groupBy(F.expr("userid AS user_id"), slot("ts", HOUR_MS))
+    activity = hours.agg(F.count("*").alias("n"), F.count_distinct("session_id").alias("sessions"))
+    users = activity.groupBy("user_id").agg(
+        F.sum("n").alias("n_plays"),
+        F.count("*").alias("active_hours"),
+        F.count_if(F.col("sessions") >= min_sessions).alias("crowded_hours"),
+        F.max("sessions").alias("peak_sessions"),
+    )
+    return users.where("crowded_hours > 0")

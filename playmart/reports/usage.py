@@ -1,4 +1,4 @@
-"""How the service is used as a whole: when, where, how much at once and how much of the catalog."""
+"""How the service is used as a whole: when, where, on what, and how much of the catalog."""
 
 from __future__ import annotations
 
@@ -14,8 +14,9 @@ from playmart.functions.calendar import (
     utc_date,
     weekday_flag,
 )
+from playmart.functions.text import client_parts
 from playmart.operators.sequences import with_running_total
-from playmart.plans.plays import all_plays, counted_plays, having, play_totals
+from playmart.plans.plays import all_plays, counted_plays, having, is_play, play_totals
 from playmart.plans.star import song_rows
 
 
@@ -96,3 +97,19 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
         (-peak["depth"]).alias("peak_plays"),
         peak["ts"].alias("peak_ts"),
     )
+
+
+def usage_by_device(events: DataFrame) -> DataFrame:
+    """Events, plays, users and failed requests per app and device; null for an unknown agent."""
+    agents = events.groupBy("useragent", "userid").agg(
+        F.count("*").alias("n_events"),
+        F.count_if(is_play()).alias("n_plays"),
+        F.expr("count_if(status >= 400) AS n_errors"),
+    )
+    clients = agents.withColumns(client_parts("useragent")).groupBy("app", "device")
+    return clients.agg(
+        F.sum("n_events").alias("n_events"),
+        F.sum("n_plays").alias("n_plays"),
+        F.count_distinct("userid").alias("n_users"),
+        F.expr("sum(n_errors) / sum(n_events) AS error_share"),
+    )

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,7 +81,7 @@ class Table:
 
     def is_complete(self) -> Column:
         """True for rows that meet every NOT NULL rule."""
-        return reduce(and_, (F.col(name).isNotNull() for name in self.required), F.lit(True))
+        return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.required) or "true")
 
 
 def fields(**types: str) -> tuple[Field, ...]:

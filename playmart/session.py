@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -32,8 +33,9 @@ def results_in_order(spark: SparkSession, *actions: Callable[[], object]) -> Ite
     Yields each result as soon as it and all earlier ones are there. A failure is raised once
     every action has ended.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(max(len(targets), 1)) as pool:
+        running = [pool.submit(copy_context().run, target) for target in targets]
         for action in running:
             yield action.result()
 

@@ -7,14 +7,11 @@ import re
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from playmart.functions.calendar import start_time
 from playmart.schemas import LOG_LINES, LOG_PATHS, SONG_FILES, STAGING_EVENTS, Table
-from playmart.sources import feeds, files
-from playmart.sources.scratch import materialize
-from playmart.sources.staging import table_path
+from playmart.sources import feeds, files, json_files
+from playmart.sources.staging import follow_parquet, stream_reader, table_path
 
 _TOP_LEVEL_PATH = re.compile(r"""\$(?:\['(.*)'\]|\["(.*)"\]|\.(\w+))""")
 
@@ -37,8 +34,18 @@ class Delivery:
     songs: str
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str) -> Delivery:
-        """The delivery in a folder: packed tables, or ``logs``, ``log_paths.json``, ``songs``."""
+    def at(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        logs: str | None = None,
+        path_list: str | None = None,
+        songs: str | None = None,
+    ) -> Delivery:
+        """The delivery in a folder: packed tables, or ``logs``, ``log_paths.json``, ``songs``.
+
+        Parts that lie elsewhere can be named.
+        """
 
         def locate(packed: Table, raw: str) -> str:
             path = table_path(folder, packed)
@@ -46,9 +53,9 @@ class Delivery:
 
         return cls(
             spark,
-            logs=locate(LOG_LINES, "logs"),
-            path_list=locate(LOG_PATHS, "log_paths.json"),
-            songs=locate(SONG_FILES, "songs"),
+            logs=logs or locate(LOG_LINES, "logs"),
+            path_list=path_list or locate(LOG_PATHS, "log_paths.json"),
+            songs=songs or locate(SONG_FILES, "songs"),
         )
 
     @cached_property
@@ -65,70 +72,42 @@ class Delivery:
 
     @cached_property
     def log_lines(self) -> DataFrame:
-        """One row per log line: ``file_path``, ``line_no``, ``delivered_at``, ``line_text``."""
+        """One row per log line: ``file_path``, ``delivered_at``, ``line_text`` and its place."""
         if _is_packed(self.logs):
             return self.spark.read.schema(LOG_LINES.ddl).parquet(self.logs)
-        return pack_log_files(self.spark, self.logs)
+        return json_files.with_positions(json_files.read_log_files(self.spark.read, self.logs))
 
     @cached_property
     def song_files(self) -> DataFrame:
         """One row per song file: ``file_path``, ``delivered_at``, ``file_text``."""
         if _is_packed(self.songs):
             return self.spark.read.schema(SONG_FILES.ddl).parquet(self.songs)
-        return pack_song_files(self.spark, self.songs)
+        # The files are tiny, and so are the scan's tasks. Each would write a file of its own.
+        return json_files.read_song_files(self.spark.read, self.songs).hint("rebalance")
+
+    def follow_logs(self) -> DataFrame:
+        """The log lines as a stream that takes up new files."""
+        if _is_packed(self.logs):
+            return follow_parquet(self.spark, self.logs, LOG_LINES)
+        return json_files.read_log_files(stream_reader(self.spark), self.logs)
+
+    def follow_songs(self) -> DataFrame:
+        """The song files as a stream that takes up new ones."""
+        if _is_packed(self.songs):
+            return follow_parquet(self.spark, self.songs, SONG_FILES)
+        return json_files.read_song_files(stream_reader(self.spark), self.songs)
 
     def parsed_lines(self) -> DataFrame:
-        """Every log line that is not blank, with its verdict."""
+        """Every log line with its verdict."""
         return feeds.parse_log_lines(self.log_lines, self.log_keys)
 
-    def parsed_songs(self) -> DataFrame:
-        """Every song file that is not blank, with its verdict."""
-        return feeds.parse_song_files(self.song_files)
-
     def good_events(self) -> DataFrame:
         """The events that can be loaded, with their source."""
         return self.parsed_lines().where(feeds.is_good())
 
     def good_songs(self) -> DataFrame:
         """The song records that can be loaded, with their source."""
-        return self.parsed_songs().where(feeds.is_good())
-
-
-def pack_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read all lines below ``folder`` and number them within their files.
-
-    A large file is read in blocks by many tasks. Lines are counted per block, and a line's
-    number is its place in its block plus the sizes of the file's earlier blocks.
-    """
-    lines = materialize(
-        spark.read.text(folder, recursiveFileLookup=True).select(
-            *_file_details(),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    blocks = lines.groupBy("file_path", "block").agg(
-        F.count("*").alias("n_lines"), F.max("position").alias("last_position")
-    )
-    last_line_no = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("block"))
-    shifts = blocks.select(
-        "file_path", "block", (last_line_no - F.col("last_position")).alias("shift")
-    )
-    numbered = lines.join(shifts, ["file_path", "block"])
-    return numbered.withColumn("line_no", F.expr("position + shift")).select(*LOG_LINES.columns)
-
-
-def pack_song_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read each file below ``folder`` as one text, and only once, since they are many and small."""
-    contents = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    rows = contents.select(*_file_details(), F.col("content").cast("string").alias("file_text"))
-    return materialize(rows.hint("rebalance"))
-
-
-def _file_details() -> list[Column]:
-    delivered_at = start_time("unix_millis(_metadata.file_modification_time)")
-    return [F.col("_metadata.file_path").alias("file_path"), delivered_at.alias("delivered_at")]
+        return feeds.parse_song_files(self.song_files).where(feeds.is_good())
 
 
 def _is_packed(location: str) -> bool:

@@ -1,20 +1,20 @@
 """Turning JSON records into typed staging rows, with a verdict on each record.
 
 A parsed record has its source columns, its table's columns, and ``reason`` and ``column_name``.
-``reason`` is null for a good record and otherwise one of:
+``reason`` is null for a good record, ``blank`` for one that loads skip, and for a bad one:
 
 - ``malformed``: the text is not exactly one JSON object;
 - ``bad_number``: a value does not suit its number column;
 - ``too_long``: a text has more UTF-8 bytes than its column's width.
 
-``column_name`` is the first column that fails. Only bad records keep their raw text. Blank
-records are skipped. Keys match case-sensitively; unknown keys are ignored and missing ones give
-null. Numbers may be quoted, and an empty string in a number column gives null.
+``column_name`` is the first column that fails. Good records lose their raw text. Keys match
+case-sensitively; unknown keys are ignored and missing ones give null. Numbers may be quoted, and
+an empty string in a number column gives null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,17 @@ from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, Field, Table
 
 def is_good() -> Column:
     """True for a parsed record that can be loaded."""
-    return F.col("reason").isNull()
+    return F.expr("reason IS NULL")
+
+
+def is_blank() -> Column:
+    """True for a parsed record that is empty or only white space."""
+    return F.expr("reason <=> 'blank'")
+
+
+def is_bad() -> Column:
+    """True for a parsed record that counts toward a load's error limit."""
+    return F.expr("reason IS NOT NULL AND reason != 'blank'")
 
 
 def parse_log_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,51 +46,55 @@ def parse_log_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def parse_song_files(song_files: DataFrame, cut: bool = True) -> DataFrame:
     """Parse ``file_text``. Keys fill the columns of the same name; text is cut to its width."""
-    parsed = _parse(song_files, "file_text", STAGING_SONGS, STAGING_SONGS.columns, check_widths=False)
+    keys = STAGING_SONGS.columns
+    parsed = _parse(song_files, "file_text", STAGING_SONGS, keys, check_widths=False)
     return cut_to_widths(parsed, STAGING_SONGS) if cut else parsed
 
 
 def cut_to_widths(rows: DataFrame, table: Table) -> DataFrame:
     """Keep as many code points of each text as its column's declared width."""
-    texts = [field for field in table.fields if field.width]
-    return rows.withColumns({text.name: F.left(text.name, F.lit(text.width)) for text in texts})
+    widths = {field.name: field.width for field in table.fields if field.width}
+    return rows.withColumns({name: F.expr(f"left({name}, {n})") for name, n in widths.items()})
 
 
 def _parse(
     records: DataFrame, text: str, table: Table, keys: Sequence[str], check_widths: bool
 ) -> DataFrame:
     source = [name for name in records.columns if name != text]
+    # Values are named by position, since Spark would confuse keys that differ only in case.
     raw_names = {key: f"_raw_{number}" for number, key in enumerate(keys)}
-    objects = spread(records.where(~json_values.is_blank(text)), *source).withColumn(
-        "_object", json_values.json_object(text, json_values.text_keys(list(raw_names)))
-    )
-    # Fields are named by position, since Spark would confuse keys that differ only in case.
-    raw = objects.select(
-        *records.columns,
-        F.isnull("_object").alias("_is_malformed"),
-        F.inline(F.array("_object")).alias(*raw_names.values(), "_end"),
-    )
-
-    bound = [(field, key, raw_names[key]) for field, key in zip(table.fields, keys, strict=True)]
-    exact = {
-        value: json_values.with_all_digits(value, text, key)
-        for field, key, value in bound
-        if field.type == "bigint"
-    }
-    typed = {field.name: _typed(field, value) for field, _, value in bound}
-    faults = [_fault("_is_malformed", "malformed", None)]
-    for field, _, value in bound:
+    raw = _with_raw_values(spread(records, *source), text, raw_names)
+
+    exact, typed = {}, {}
+    faults = [_fault("_is_blank", "blank"), _fault("_is_malformed", "malformed")]
+    for field, key in zip(table.fields, keys, strict=True):
+        name, value = field.name, raw_names[key]
+        typed[name] = _typed(field, value)
+        if field.type == "bigint":
+            exact[value] = json_values.with_all_digits(value, text, key)
         if field.type != "string":
-            faults.append(_fault(f"{value} != '' AND {field.name} IS NULL", "bad_number", field))
+            faults.append(_fault(f"{value} != '' AND {name} IS NULL", "bad_number", name))
         elif check_widths:
-            faults.append(_fault(f"octet_length({value}) > {field.width}", "too_long", field))
-    judged = raw.withColumns(exact).withColumns(typed).withColumn("_fault", F.coalesce(*faults))
+            faults.append(_fault(f"octet_length({name}) > {field.width}", "too_long", name))
+    first_fault = F.expr(f"CASE {' '.join(faults)} END")
+    judged = raw.withColumns(exact).withColumns(typed).withColumn("_fault", first_fault)
 
-    kept_text = F.when(F.isnotnull("_fault"), F.col(text)).alias(text)
-    record = F.struct(*table.columns, "_fault.reason", "_fault.column_name", kept_text)
+    verdict = f"_fault.reason, _fault.column_name, IF(_fault IS NULL, NULL, {text}) AS {text}"
+    record = f"struct({', '.join(table.columns)}, {verdict})"
     # Filters are not pushed through a generator. Without it, a filter on the result would be
     # rewritten in terms of the raw values and convert them a second time.
-    return judged.select(*source, F.inline(F.array(record)))
+    return judged.selectExpr(*source, f"inline(array({record}))")
+
+
+def _with_raw_values(records: DataFrame, text: str, raw_names: Mapping[str, str]) -> DataFrame:
+    """Add each key's value as text, under its raw name, and whether there is an object at all."""
+    objects = records.withColumn("_object", json_values.values_as_text(text, list(raw_names)))
+    return objects.select(
+        *records.columns,
+        json_values.is_blank(text).alias("_is_blank"),
+        F.expr("_object IS NULL AS _is_malformed"),
+        F.expr(f"inline(array(_object)) AS ({', '.join(raw_names.values())}, _spare)"),
+    )
 
 
 def _typed(field: Field, value: str) -> Column:
@@ -91,6 +105,6 @@ def _typed(field: Field, value: str) -> Column:
     return json_values.as_integer(value, field.type)
 
 
-def _fault(condition: str, reason: str, field: Field | None) -> Column:
-    name = f"'{field.name}'" if field else "CAST(NULL AS STRING)"
-    return F.expr(f"IF({condition}, named_struct('reason', '{reason}', 'column_name', {name}), NULL)")
+def _fault(condition: str, reason: str, column_name: str | None = None) -> str:
+    column = f"'{column_name}'" if column_name else "CAST(NULL AS STRING)"
+    return f"WHEN {condition} THEN named_struct('reason', '{reason}', 'column_name', {column})"

@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.sizing import gather
 from playmart.schemas import MIN_BUCKETS, Field, Table
 from playmart.sources import files
 
@@ -42,6 +43,12 @@ def partitions_of(table: Table, rows: DataFrame) -> list[str]:
     return sorted(partition_label(label) for (label,) in labels)
 
 
+def has_label(partition: str, labels: Sequence[str]) -> Column:
+    """True for the rows whose value of the SQL expression ``partition`` has one of the labels."""
+    label = f"coalesce(CAST({partition} AS STRING), '{_NULL_PARTITION}')"
+    return F.expr(f"{label} IN ({', '.join(map(_quoted, labels))})" if labels else "false")
+
+
 def partition_folders(spark: SparkSession, folder: str) -> list[str]:
     """The subfolders that a partitioned write made in ``folder``."""
     names = files.list_names(spark, folder)
@@ -51,21 +58,21 @@ def partition_folders(spark: SparkSession, folder: str) -> list[str]:
 def write_rows(table: Table, rows: DataFrame, folder: str) -> list[str]:
     """Write ``rows`` to a new folder, matching columns by name, and list the data folders.
 
-    A null in a required column fails the whole write. Rows are rebalanced rather than
-    repartitioned, so a very large partition or bucket is written by several tasks.
+    A null in a required column fails the whole write. A very large partition or bucket is
+    written by several tasks.
     """
     spark = rows.sparkSession
-    rows = rows.select(*(_checked(table, field) for field in table.stored_fields))
+    rows = rows.selectExpr(*(_checked(table, field) for field in table.stored_fields))
     partitioning = [PARTITION] if table.partition else []
     ordering = [table.sort_key] if table.sort_key else []
     if table.partition:
         rows = rows.withColumn(PARTITION, F.expr(table.partition))
 
     if table.bucket_key:
-        bucket = F.pmod(F.hash(table.bucket_key), F.lit(table.buckets))
-        rows = rows.withColumn("_bucket", bucket).hint("rebalance", *partitioning, "_bucket")
+        bucket = F.expr(f"pmod(hash({table.bucket_key}), {table.buckets})")
+        rows = gather(rows.withColumn("_bucket", bucket), *partitioning, "_bucket")
         writer = rows.drop("_bucket").write.bucketBy(table.buckets, table.bucket_key)
-        # Spark buckets only through its catalog. The entry is external: dropping it keeps the files.
+        # Spark buckets only through its catalog. Dropping the external entry keeps the files.
         entry = f"playmart_{table.name}_{uuid4().hex}"
         writer.sortBy(table.sort_key or table.bucket_key).saveAsTable(
             entry, format="parquet", partitionBy=partitioning or None, path=folder
@@ -73,18 +80,18 @@ def write_rows(table: Table, rows: DataFrame, folder: str) -> list[str]:
         spark.sql(f"DROP TABLE {entry}")
     else:
         if partitioning:
-            rows = rows.hint("rebalance", *partitioning)
+            rows = gather(rows, *partitioning)
         if ordering:
             rows = rows.sortWithinPartitions(*partitioning, *ordering)
         rows.write.parquet(folder, partitionBy=partitioning or None)
     return partition_folders(spark, folder) if table.partition else [folder]
 
 
-def _checked(table: Table, field: Field) -> Column:
-    value = F.col(field.name).cast(field.type)
+def _checked(table: Table, field: Field) -> str:
+    value = f"CAST(`{field.name}` AS {field.type})"
     if field.required:
-        value = F.coalesce(value, F.raise_error(f"{table.name}.{field.name} must not be null"))
-    return value.alias(field.name)
+        value = f"coalesce({value}, raise_error('{table.name}.{field.name} must not be null'))"
+    return f"{value} AS `{field.name}`"
 
 
 def read_bucketed(spark: SparkSession, table: Table, folders: Sequence[str]) -> DataFrame:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +14,7 @@ from playmart.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The folders that ``materialize`` has created in this process.
-_intermediates: list[str] = []
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,17 +41,22 @@ def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     Like ``checkpoint`` this cuts the lineage. It also gives the planner the true size of the
     rows, and lets readers skip columns and, with ``split_by``, that column's other values.
     """
-    folder = new_folder(rows.sparkSession, "rows")
+    spark = rows.sparkSession
+    folder = new_folder(spark, "rows")
     rows.write.parquet(folder, mode="errorifexists", partitionBy=split_by)
-    _intermediates.append(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    cleanup = _cleanup.get()
+    if cleanup is not None:
+        system, written = files.locate(spark, folder)
+        cleanup.callback(lambda: system.delete(written, True))
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
-def discard_intermediates(spark: SparkSession) -> None:
-    """Remove the folders that ``materialize`` has created so far in this process, and no others.
+@contextmanager
+def temporary_intermediates() -> Iterator[None]:
+    """At the end of the block, remove the folders that ``materialize`` has created within it.
 
-    Call it when the results of all earlier jobs have been consumed, since they may read them.
+    Also works as a decorator. Whatever outlives the block must not read those folders.
     """
-    while _intermediates:
-        system, folder = files.locate(spark, _intermediates.pop())
-        system.delete(folder, True)
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

@@ -7,10 +7,13 @@ A warehouse that has published the table serves just as well.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, Table
 from playmart.sources import files
-from playmart.sources.warehouse import Warehouse
+from playmart.sources.warehouse import Stored, Warehouse
+
+MAX_BYTES_PER_BATCH = 256 * 2**30
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -22,7 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read ``table`` with its declared schema."""
     path = table_path(data_dir, table)
     if files.exists(spark, path):
-        return spark.read.schema(table.ddl).parquet(path)
+        return Stored(table, (path,)).read(spark)
     return _warehouse_with(spark, data_dir, table).read(table)
 
 
@@ -41,6 +44,24 @@ def read_staging(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return read_events(spark, data_dir), read_songs(spark, data_dir)
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of file streams that works off a backlog in several micro-batches."""
+    return spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+
+
+def follow_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """``table`` as a stream, from one Parquet file or from a folder that gains files."""
+    folder, _, name = files.qualified(spark, path).rpartition("/")
+    # A file source takes a single file only as a pattern, hence the braces.
+    rows = stream_reader(spark).schema(table.ddl).parquet(f"{folder}/{{{name}}}")
+    return rows.selectExpr(*table.columns)
+
+
+def follow_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged app events of a data folder as a stream."""
+    return follow_parquet(spark, table_path(data_dir, STAGING_EVENTS), STAGING_EVENTS)
+
+
 def attach_staging(warehouse: Warehouse, data_dir: str, *tables: Table, anew: bool = False) -> None:
     """Let the warehouse use a data folder's ``tables`` in place, if it lacks them or ``anew``."""
     for table in tables:

@@ -9,6 +9,7 @@ trace.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Collection, Sequence
 from copy import copy
 from dataclasses import asdict, dataclass
@@ -24,6 +25,8 @@ from playmart.sources.scratch import new_folder
 
 PUBLISHED = "published"
 
+_log = logging.getLogger(__name__)
+
 
 class WriteConflict(RuntimeError):
     """Another writer has published a change to the same table."""
@@ -72,6 +75,14 @@ class Warehouse:
         self.version = max(numbers, default=0)
         self.refresh()
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Warehouse:
+        """The warehouse at ``root``, which must have published a table."""
+        warehouse = cls(spark, root)
+        if not warehouse.tables:
+            raise FileNotFoundError(f"{root} holds no published table")
+        return warehouse
+
     def __contains__(self, table: Table) -> bool:
         return table.name in self.tables
 
@@ -130,23 +141,23 @@ class Warehouse:
         kept = [folder for folder in stored.folders if layout.label_of(folder) not in replaced]
         return self._write(stored.table, rows, kept)
 
-    def append_either(
-        self, rows: DataFrame, condition: Column, table: Table, otherwise: Table
-    ) -> DataFrame:
-        """In one pass, append the rows that meet ``condition`` to one table, the rest to another.
+    def append_where(
+        self, table: Table, rows: DataFrame, condition: Column
+    ) -> tuple[DataFrame, DataFrame]:
+        """Store all ``rows`` in one pass, but add only those that meet ``condition`` to ``table``.
 
-        Both are plain tables without a layout. Returns the first kind, with all their columns.
+        The table has no layout. Returns the added rows and the others, with all their columns.
         """
         folder = self._new_folder(table)
-        route = F.when(condition, table.name).otherwise(otherwise.name)
-        routed = rows.withColumn(layout.PARTITION, route)
+        routed = rows.withColumn(layout.PARTITION, F.when(condition, "in").otherwise("out"))
         routed.write.parquet(folder, partitionBy=layout.PARTITION)
         written = layout.partition_folders(self.spark, folder)
-        for target in (table, otherwise):
-            own = [part for part in written if layout.label_of(part) == target.name]
-            self.tables[target.name] = Stored(target, (*self.stored(target).folders, *own))
-        both = self.spark.read.schema(routed.schema).parquet(folder)
-        return both.where(F.col(layout.PARTITION) == table.name).drop(layout.PARTITION)
+        added = [part for part in written if layout.label_of(part) == "in"]
+        self.tables[table.name] = Stored(table, (*self.stored(table).folders, *added))
+
+        stored = self.spark.read.schema(routed.schema).parquet(folder)
+        is_added = F.col(layout.PARTITION) == "in"
+        return tuple(stored.where(side).drop(layout.PARTITION) for side in (is_added, ~is_added))
 
     def refresh(self) -> None:
         """Move to the latest version and forget unpublished changes."""
@@ -167,6 +178,7 @@ class Warehouse:
             if files.create_text(self.spark, self._version_file(self.version + 1), content):
                 self.version += 1
                 self._base = (dict(self.tables), dict(self.notes))
+                _log.info("recorded version %d of '%s' in %s", self.version, self.branch, self.root)
             else:
                 (old_tables, old_notes), tables, notes = self._base, self.tables, self.notes
                 self.refresh()
@@ -178,6 +190,7 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, kept: Sequence[str]) -> Stored:
         written = layout.write_rows(table, rows, self._new_folder(table))
         self.tables[table.name] = Stored(table, (*kept, *written))
+        _log.info("wrote %d folder(s) of %s", len(written), table.name)
         return Stored(table, tuple(written))
 
     def _new_folder(self, table: Table) -> str:

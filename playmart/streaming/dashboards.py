@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import HOUR_MS, slot_start
 from playmart.operators.ranking import top_per_group
-from playmart.plans.plays import play_totals, user_plays
+from playmart.plans.plays import having, play_totals, user_plays
 from playmart.schemas import Table, fields
-from playmart.sources.layout import partitions_of
+from playmart.sources.layout import has_label, partitions_of
 from playmart.sources.scratch import materialize
 from playmart.sources.warehouse import Warehouse
 
@@ -39,10 +39,10 @@ HOURLY_PLAYS = Table(
         play_seconds="double",
     ),
 )
-WINDOW_PLAYS = Table(
-    "artist_window_plays",
-    fields(window_start="timestamp_ntz", artist_id="string", n_plays="bigint"),
-    partition="CAST(window_start AS DATE)",
+STEP_PLAYS = Table(
+    "artist_step_plays",
+    fields(step_start="timestamp_ntz", artist_id="string", n_plays="bigint"),
+    partition="unix_date(CAST(step_start AS DATE))",
 )
 ARTIST_CHART = Table(
     "artist_chart",
@@ -58,47 +58,56 @@ def update_hourly_plays(warehouse: Warehouse, events: DataFrame) -> None:
         F.count_if(F.col("level") == "paid").alias("n_paid_plays"),
         F.coalesce(F.sum("length"), F.lit(0.0)).alias("play_seconds"),
     )
-    listening, days = _add_up(warehouse, HOURLY_LISTENING, arrived, ["hour_start", "userid"])
+    days = _add_up(warehouse, HOURLY_LISTENING, arrived, ["hour_start", "userid"])
+    listening = warehouse.read(HOURLY_LISTENING, days)
     figures = listening.groupBy("hour_start").agg(
         F.sum("n_plays").alias("n_plays"),
         F.sum("n_paid_plays").alias("n_paid_plays"),
         F.count("*").alias("n_listeners"),
         F.sum("play_seconds").alias("play_seconds"),
     )
-    _revise(warehouse, HOURLY_PLAYS, "hour_start", days, figures)
+    _revise(warehouse, HOURLY_PLAYS, has_label(HOURLY_LISTENING.partition, days), figures)
 
 
 def update_artist_chart(
     warehouse: Warehouse, events: DataFrame, songs: DataFrame, size: int = 10
 ) -> None:
-    """Count ``events`` into every 24-hour window that holds them, and rank those windows again."""
+    """Count ``events`` into their six-hour steps, and rank the windows that hold those again.
+
+    Counts are stored once per step, by day number. A step lies in windows that start on its own
+    day or the day before, and those windows reach into the day after.
+    """
     step = slot_start("ts", CHART_STEP_HOURS * HOUR_MS).alias("step_start")
-    starts = [
-        F.expr(f"step_start - INTERVAL {hours} HOURS")
-        for hours in range(0, CHART_HOURS, CHART_STEP_HOURS)
-    ]
-    arrived = play_totals(events, songs, [step], ["artist_id"]).select(
-        F.explode(F.array(*starts)).alias("window_start"), "artist_id", "n_plays"
-    )
-    totals, days = _add_up(warehouse, WINDOW_PLAYS, arrived, ["window_start", "artist_id"])
+    arrived = having(play_totals(events, songs, [step], ["artist_id"]), "step_start")
+    days = _add_up(warehouse, STEP_PLAYS, arrived, ["step_start", "artist_id"])
+
+    def shifted(*offsets: int) -> list[str]:
+        return sorted({str(int(day) + offset) for day in days for offset in offsets})
+
+    ages = range(0, CHART_HOURS, CHART_STEP_HOURS)
+    starts = F.array(*(F.expr(f"step_start - INTERVAL {hours} HOURS") for hours in ages))
+    steps = warehouse.read(STEP_PLAYS, shifted(-1, 0, 1))
+    is_revised = has_label("unix_date(CAST(window_start AS DATE))", shifted(-1, 0))
+    windows = steps.withColumn("window_start", F.explode(starts)).where(is_revised)
+    totals = windows.groupBy("window_start", "artist_id").agg(F.sum("n_plays").alias("n_plays"))
     chart = top_per_group(totals, ["window_start"], [F.desc("n_plays"), "artist_id"], size)
-    _revise(warehouse, ARTIST_CHART, "window_start", days, chart)
+    _revise(warehouse, ARTIST_CHART, is_revised, chart)
 
 
 def _add_up(
     warehouse: Warehouse, table: Table, arrived: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, list[str]]:
-    """Add ``arrived`` to a table of sums. Returns all rows of the touched days, and those days."""
+) -> list[str]:
+    """Add ``arrived``, one row per key, to a table of sums. Returns the days that it touches."""
+    if not warehouse.is_filled(table):
+        return warehouse.replace(table, arrived).partitions
     arrived = materialize(arrived)
     days = partitions_of(table, arrived)
     sums = [F.sum(name).alias(name) for name in table.columns if name not in keys]
     merged = warehouse.read(table, days).unionByName(arrived).groupBy(*keys).agg(*sums)
-    return warehouse.replace_partitions(table, days, merged).read(warehouse.spark), days
+    return warehouse.replace_partitions(table, days, merged).partitions
 
 
-def _revise(
-    warehouse: Warehouse, table: Table, time: str, days: Sequence[str], revised: DataFrame
-) -> None:
+def _revise(warehouse: Warehouse, table: Table, is_revised: Column, revised: DataFrame) -> None:
     """Swap some days of a dashboard table. It has a few dozen rows a day and is written whole."""
-    kept = warehouse.read(table).where(~F.col(time).cast("date").cast("string").isin(list(days)))
+    kept = warehouse.read(table).where(~is_revised)
     warehouse.replace(table, kept.unionByName(revised).hint("rebalance"))

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import start_time, utc_date_sql
 from playmart.loads.staging import append_events
-from playmart.operators.joins import absent_from, lookup
+from playmart.operators.bags import unseen_rows
+from playmart.operators.joins import lookup
 from playmart.plans.plays import TRACK, by_track, having, user_plays
-from playmart.schemas import LOG_LINES, SONG_FILES, SONGS, STAGING_EVENTS, Table, fields
+from playmart.schemas import SONG_FILES, SONGS, STAGING_EVENTS, Table, fields
 from playmart.session import run_together
 from playmart.sources import feeds
+from playmart.sources.json_files import select_numbered, with_positions
 from playmart.sources.layout import partitions_of
 from playmart.sources.warehouse import Warehouse
 
@@ -42,16 +44,13 @@ JOINED_PLAYS = Table(
 
 def load_lines(warehouse: Warehouse, lines: DataFrame, keys: Sequence[str]) -> None:
     """Append good log lines to the staging table and bad ones to the rejected lines."""
-    append_events(warehouse, lines, keys)
+    append_events(warehouse, with_positions(lines), keys)
 
 
 def keep_first_copies(warehouse: Warehouse, events: DataFrame) -> None:
     """Append the events not seen before. Copies share their time, so only their days are read."""
-    unseen = events.distinct()
-    if DISTINCT_EVENTS in warehouse:
-        same_days = warehouse.read(DISTINCT_EVENTS, partitions_of(DISTINCT_EVENTS, events))
-        unseen = absent_from(unseen, same_days, DISTINCT_EVENTS.columns)
-    warehouse.append(DISTINCT_EVENTS, unseen)
+    days = partitions_of(DISTINCT_EVENTS, events) if DISTINCT_EVENTS in warehouse else []
+    warehouse.append(DISTINCT_EVENTS, unseen_rows(events, warehouse.read(DISTINCT_EVENTS, days)))
 
 
 def join_late_songs(
@@ -62,17 +61,18 @@ def join_late_songs(
     ``records`` are log lines and song files together. A pair is made in the batch that brings the
     later of its two sides: new plays meet all songs, and new songs meet the earlier plays.
     """
-    earlier_plays, earlier_days = warehouse.snapshot(), warehouse.stored(ARRIVED_PLAYS).partitions
+    spark, earlier = warehouse.spark, warehouse.snapshot()
     new_plays, new_songs = run_together(
-        warehouse.spark,
-        lambda: warehouse.append(ARRIVED_PLAYS, _arrived_plays(records, keys)).read(warehouse.spark),
-        lambda: warehouse.append(ARRIVED_SONGS, _arrived_songs(records)).read(warehouse.spark),
+        spark,
+        lambda: warehouse.append(ARRIVED_PLAYS, _arrived_plays(records, keys)).read(spark),
+        lambda: warehouse.append(ARRIVED_SONGS, _arrived_songs(records)).read(spark),
     )
     pairs = lookup(new_plays, warehouse.read(ARRIVED_SONGS), TRACK)
+    earlier_days = earlier.stored(ARRIVED_PLAYS).partitions
     first_song = new_songs.agg(F.min("song_arrival")).first()[0] if earlier_days else None
     if first_song:
         days = [day for day in earlier_days if day >= str((first_song - max_wait).date())]
-        pairs = pairs.unionByName(lookup(earlier_plays.read(ARRIVED_PLAYS, days), new_songs, TRACK))
+        pairs = pairs.unionByName(lookup(earlier.read(ARRIVED_PLAYS, days), new_songs, TRACK))
 
     wait = F.col("song_arrival") - F.col("play_arrival")
     seconds = F.greatest(wait.cast("bigint"), F.lit(0))
@@ -81,10 +81,12 @@ def join_late_songs(
 
 
 def _arrived_plays(records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    lines = having(records, "line_text").select(*LOG_LINES.columns)
-    plays = user_plays(feeds.parse_log_lines(lines, keys).where(feeds.is_good()))
+    lines = with_positions(having(records, "line_text").drop("file_text"))
+    unused = set(STAGING_EVENTS.columns) - {*TRACK, "page", "userid", "ts"}
+    events = select_numbered(feeds.parse_log_lines(lines, keys).drop(*unused), feeds.is_good())
     names = {"file_path": "log_file", "delivered_at": "play_arrival", "userid": "user_id"}
-    return having(plays, *TRACK).withColumnsRenamed(names).withColumn("start_time", start_time("ts"))
+    plays = having(user_plays(events), *TRACK).withColumnsRenamed(names)
+    return plays.withColumn("start_time", start_time("ts"))
 
 
 def _arrived_songs(records: DataFrame) -> DataFrame:

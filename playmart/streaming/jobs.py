@@ -8,24 +8,29 @@ interval ``every``, such as '5 minutes', it keeps running instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.schemas import LOG_LINES, SONG_FILES, SONGPLAYS, STAGING_EVENTS, USERS
+from playmart.schemas import SONGPLAYS, STAGING_EVENTS, USERS
 from playmart.sources.delivery import Delivery
-from playmart.sources.staging import read_songs
+from playmart.sources.staging import follow_events, read_songs
+from playmart.sources.warehouse import Warehouse
 from playmart.streaming import dashboards, ingest, spells, star
-from playmart.streaming.runner import read_stream, run
+from playmart.streaming.runner import BatchHandler, run
 
 
 def stream_load_events(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Stage log lines as they arrive, each exactly once; bad lines are set aside."""
-    lines = read_stream(spark, data_dir, LOG_LINES)
-    handler = partial(ingest.load_lines, keys=Delivery.at(spark, data_dir).log_keys)
-    warehouse = run("load_events", lines, warehouse_dir, handler, every)
+    """Stage log lines as they arrive, each exactly once; bad lines are set aside.
+
+    Staged rows name their file. They have a ``line_no`` too if the delivery is packed.
+    """
+    delivery = Delivery.at(spark, data_dir)
+    handler = partial(ingest.load_lines, keys=delivery.log_keys)
+    warehouse = run("load_events", delivery.follow_logs(), warehouse_dir, handler, every)
     staged = warehouse.read(STAGING_EVENTS, hidden=True)
     return staged.select("file_path", "line_no", *STAGING_EVENTS.columns)
 
@@ -34,7 +39,7 @@ def stream_dedupe_events(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Remove resent events before they inflate play counts, however late the copy comes."""
-    events = read_stream(spark, data_dir, STAGING_EVENTS)
+    events = follow_events(spark, data_dir)
     warehouse = run("dedupe_events", events, warehouse_dir, ingest.keep_first_copies, every)
     return warehouse.read(ingest.DISTINCT_EVENTS)
 
@@ -43,10 +48,9 @@ def stream_late_song_join(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Join the event and song streams, letting a play wait up to seven days for its song."""
-    records = read_stream(spark, data_dir, LOG_LINES).unionByName(
-        read_stream(spark, data_dir, SONG_FILES), allowMissingColumns=True
-    )
-    handler = partial(ingest.join_late_songs, keys=Delivery.at(spark, data_dir).log_keys)
+    delivery = Delivery.at(spark, data_dir)
+    records = delivery.follow_logs().unionByName(delivery.follow_songs(), allowMissingColumns=True)
+    handler = partial(ingest.join_late_songs, keys=delivery.log_keys)
     return run("late_song_join", records, warehouse_dir, handler, every).read(ingest.JOINED_PLAYS)
 
 
@@ -54,8 +58,8 @@ def stream_songplays(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the fact and time tables growing from a stream of events and the stored catalog."""
-    events = read_stream(spark, data_dir, STAGING_EVENTS)
-    handler = partial(star.grow_fact, songs=read_songs(spark, data_dir))
+    events = follow_events(spark, data_dir)
+    handler = _with_catalog(star.grow_fact, data_dir)
     return run("songplays", events, warehouse_dir, handler, every).read(SONGPLAYS)
 
 
@@ -63,7 +67,7 @@ def stream_users_dim(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the users dimension current from events that may arrive out of order."""
-    events = read_stream(spark, data_dir, STAGING_EVENTS)
+    events = follow_events(spark, data_dir)
     return run("users", events, warehouse_dir, star.update_users, every).read(USERS)
 
 
@@ -71,7 +75,7 @@ def stream_hourly_plays(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """A live table of plays, listeners and listening time per hour of event time."""
-    events = read_stream(spark, data_dir, STAGING_EVENTS)
+    events = follow_events(spark, data_dir)
     warehouse = run("hourly_plays", events, warehouse_dir, dashboards.update_hourly_plays, every)
     return warehouse.read(dashboards.HOURLY_PLAYS)
 
@@ -80,8 +84,8 @@ def stream_artist_chart(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """A live top ten of artists over 24 hours, moving every six hours."""
-    events = read_stream(spark, data_dir, STAGING_EVENTS)
-    handler = partial(dashboards.update_artist_chart, songs=read_songs(spark, data_dir))
+    events = follow_events(spark, data_dir)
+    handler = _with_catalog(dashboards.update_artist_chart, data_dir)
     return run("artist_chart", events, warehouse_dir, handler, every).read(dashboards.ARTIST_CHART)
 
 
@@ -89,6 +93,17 @@ def stream_listening_spells(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Cut each user's plays into spells of continuous listening, whatever the app's sessions."""
-    events = read_stream(spark, data_dir, STAGING_EVENTS)
+    events = follow_events(spark, data_dir)
     warehouse = run("listening_spells", events, warehouse_dir, spells.update_spells, every)
     return warehouse.read(spells.SPELLS)
+
+
+def _with_catalog(
+    handle_batch: Callable[[Warehouse, DataFrame, DataFrame], None], data_dir: str
+) -> BatchHandler:
+    """Give each batch the catalog as it is then, so that a long-running stream sees new songs."""
+
+    def handler(warehouse: Warehouse, events: DataFrame) -> None:
+        handle_batch(warehouse, events, read_songs(warehouse.spark, data_dir))
+
+    return handler

@@ -10,24 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.schemas import Table
+from playmart.sources.scratch import temporary_intermediates
 from playmart.sources.warehouse import Warehouse
 
-MAX_BYTES_PER_BATCH = 256 * 2**30
-
 BatchHandler = Callable[[Warehouse, DataFrame], None]
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Follow a data folder's ``table``, be it one Parquet file or a folder that gains files."""
-    reader = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    # A file source takes a single file only as a pattern, hence the braces.
-    return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
-
-
 def start(
     name: str,
     source: DataFrame,
@@ -41,6 +32,7 @@ def start(
     """
     last_batch = f"last_batch_of_{name}"
 
+    @temporary_intermediates()
     def commit(batch: DataFrame, batch_no: int) -> None:
         warehouse.refresh()
         if batch_no > warehouse.notes.get(last_batch, -1):

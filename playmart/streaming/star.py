@@ -51,5 +51,5 @@ def update_users(warehouse: Warehouse, events: DataFrame) -> None:
     shards = partitions_of(LAST_EVENTS, arrived)
     contenders = warehouse.read(LAST_EVENTS, shards).unionByName(arrived)
     latest = latest_rows(contenders, "user_id", "as_of")
-    stored = warehouse.replace_partitions(LAST_EVENTS, shards, latest)
-    warehouse.replace_partitions(SHARDED_USERS, shards, stored.read(warehouse.spark).where("is_play"))
+    stored = warehouse.replace_partitions(LAST_EVENTS, shards, latest).read(warehouse.spark)
+    warehouse.replace_partitions(SHARDED_USERS, shards, stored.where("is_play"))

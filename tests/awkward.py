@@ -13,7 +13,8 @@ TITLES = ["Tune", "TUNE", "Tune ", "Tuna", "Café", "夜の歌", "", "a", "Long
 TIMES = [-86_400_001, -1500, -999, 0, 999, ms("2024-12-28T18:00"), ms("2025-01-04T06:00")]
 
 # Deliberately corrupted lines, made up for the test.
-BROKEN_LINES = ["", "  ", "not json", '{"ts": 1', "[{}]", "null", '{"ts": 1.5}', '{"level": "trial"}']
+BROKEN_LINES = ["", "  ", "not json", '{"ts": 1', "[{}]", "null"]
+BROKEN_LINES += ['{"ts": 1.5}', '{"level": "trial"}']
 
 
 def _with_gaps(random: Random, row: dict) -> dict:
@@ -48,7 +49,8 @@ def _events(random: Random, n_sessions: int, first_day: str, n_days: int) -> lis
         ts = ms(first_day) + random.randrange(n_days * 48) * 1_800_000 - 200_000
         ts = random.choice(TIMES) if random.random() < 0.06 else ts
         for item in range(random.randrange(1, 14)):
-            title = unicodedata.normalize(random.choice(["NFC", "NFC", "NFD"]), random.choice(TITLES))
+            form = random.choice(["NFC", "NFC", "NFD"])
+            title = unicodedata.normalize(form, random.choice(TITLES))
             row = {
                 "artist": random.choice(NAMES + ["Nobody"]),
                 "auth": "Logged In",
