@@ -32,8 +32,9 @@ def _plays(events: DataFrame) -> DataFrame:
 
 
 def _summarise(plays: DataFrame) -> DataFrame:
-    return plays.groupBy(utc_date("ts").alias("play_date")).agg(
-        F.count("*").alias("n_plays"), F.count_distinct("userid").alias("n_listeners")
+    days = plays.groupBy(utc_date("ts").alias("play_date"))
+    return materialize(
+        days.agg(F.count("*").alias("n_plays"), F.count_distinct("userid").alias("n_listeners"))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.loads.staging import stage_delivery
-from playmart.loads.star import append_songplays, split_candidates
+from playmart.loads.star import HAS_MERGED, append_songplays, split_candidates
 from playmart.operators.bags import stack_tables, unseen_rows
 from playmart.operators.joins import absent_from, lookup
 from playmart.plans import star, updates
@@ -62,25 +62,30 @@ def with_actions(warehouse: Warehouse, table: Table, applied: DataFrame) -> Data
 
 @temporary_intermediates()
 def merge_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Append the distinct fact rows of ``events`` that are not stored yet, and return them.
-
-    Only the months that the events fall into are read, and only the stored plays of the same
-    seconds are compared.
-    """
+    """Append the distinct fact rows of ``events`` that are not stored yet, and return them."""
     complete, incomplete = split_candidates(star.fact_candidates(events, catalog).distinct())
-    same_months = warehouse.read(SONGPLAYS, partitions_of(SONGPLAYS, complete))
-    seconds = complete.select("start_time").distinct()
-    same_seconds = lookup(same_months.select(*SAME_PLAY), seconds, ["start_time"], "left_semi")
     new_faults = unseen_rows(incomplete, warehouse.read(QUARANTINED_SONGPLAYS))
-    new_plays = absent_from(complete, same_seconds, SAME_PLAY)
     appended, _ = run_together(
         warehouse.spark,
-        lambda: append_songplays(warehouse, materialize(new_plays)),
+        lambda: append_songplays(warehouse, _not_yet_stored(warehouse, complete)),
         lambda: warehouse.append(QUARANTINED_SONGPLAYS, new_faults),
     )
+    warehouse.notes[HAS_MERGED] = True
     return appended
 
 
+def _not_yet_stored(warehouse: Warehouse, plays: DataFrame) -> DataFrame:
+    """Those of some materialized fact rows that are no resent play, materialized in turn.
+
+    Only the months that they fall into are read, and only stored plays of the same seconds are
+    compared.
+    """
+    same_months = warehouse.read(SONGPLAYS, partitions_of(SONGPLAYS, plays))
+    seconds = plays.select("start_time").distinct()
+    same_seconds = lookup(same_months.select(*SAME_PLAY), seconds, ["start_time"], "left_semi")
+    return materialize(absent_from(plays, same_seconds, SAME_PLAY))
+
+
 def waiting_plays(warehouse: Warehouse) -> DataFrame:
     """The plays that have no fact row for want of a song; taken from staging the first time."""
     if WAITING_PLAYS not in warehouse:
@@ -93,10 +98,13 @@ def waiting_plays(warehouse: Warehouse) -> DataFrame:
 def backfill(warehouse: Warehouse, new_songs: DataFrame) -> DataFrame:
     """Move the waiting plays that ``new_songs`` match into the fact, and return their rows."""
     waiting = waiting_plays(warehouse)
-    pairs = star.pair_with_songs(waiting, new_songs).where(SONGPLAYS.is_complete())
+    pairs = materialize(star.pair_with_songs(waiting, new_songs).where(SONGPLAYS.is_complete()))
+    if warehouse.notes.get(HAS_MERGED):
+        # A waiting play may have been sent again since, and merged when its song was known.
+        pairs = _not_yet_stored(warehouse, pairs)
     recovered, _ = run_together(
         warehouse.spark,
-        lambda: append_songplays(warehouse, materialize(pairs)),
+        lambda: append_songplays(warehouse, pairs),
         lambda: warehouse.replace(WAITING_PLAYS, star.unmatched(waiting, new_songs)),
     )
     return recovered

@@ -29,7 +29,6 @@ from playmart.schemas import (
     STAR,
     TIME,
     USERS,
-    WAITING_PLAYS,
     Table,
 )
 from playmart.session import results_in_order
@@ -177,6 +176,5 @@ class Load:
         self.warehouse.tables.update(self.progress.tables)
         notes.update({LAST_LOAD: self.progress.branch, _N_LOADS: notes.get(_N_LOADS, 0) + 1})
         if SONGPLAYS in self.tables:
-            notes[star.NEXT_KEY] = self.progress.read(SONGPLAYS).count()
-            self.warehouse.drop(WAITING_PLAYS)
+            star.restart_fact(self.warehouse, next_key=self.progress.read(SONGPLAYS).count())
         self.warehouse.publish()

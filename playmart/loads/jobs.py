@@ -99,6 +99,17 @@ def initial_load(
     return Load(delivery, warehouse_dir, bad_line_limit=bad_line_limit).run().counts()
 
 
+def resume_stopped_load(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    bad_line_limit: int = BAD_LINE_LIMIT,
+) -> DataFrame:
+    """Complete an ``initial_load`` that stopped midway, and say which run finished each table."""
+    delivery = Delivery.at(spark, data_dir)
+    return Load(delivery, warehouse_dir, bad_line_limit=bad_line_limit).run().steps()
+
+
 def load_staging_events(
     spark: SparkSession,
     data_dir: str,

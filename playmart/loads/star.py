@@ -29,7 +29,16 @@ from playmart.sources.layout import bucket_count, has_label
 from playmart.sources.scratch import materialize, temporary_intermediates
 from playmart.sources.warehouse import Stored, Warehouse
 
+# Warehouse notes about the fact table.
 NEXT_KEY = "next_songplay_id"
+HAS_MERGED = "has_merged_plays"
+
+
+def restart_fact(warehouse: Warehouse, next_key: int = 0) -> None:
+    """Forget what was recorded about a fact table that is being replaced."""
+    warehouse.drop(WAITING_PLAYS)
+    warehouse.notes.pop(HAS_MERGED, None)
+    warehouse.notes[NEXT_KEY] = next_key
 
 
 def with_shared_buckets(warehouse: Warehouse, table: Table) -> Table:
@@ -71,8 +80,7 @@ def fill_songplays(warehouse: Warehouse) -> None:
     candidates = star.fact_candidates(warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS))
     complete, incomplete = split_candidates(candidates)
     warehouse.create(with_shared_buckets(warehouse, SONGPLAYS))
-    warehouse.drop(WAITING_PLAYS)
-    warehouse.notes[NEXT_KEY] = 0
+    restart_fact(warehouse)
     run_together(
         warehouse.spark,
         lambda: _append_numbered(warehouse, complete),

@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.loads.star import NEXT_KEY
+from playmart.loads.star import restart_fact
 from playmart.operators.bags import stack_tables
 from playmart.schemas import (
     KEPT_OUT_OF,
@@ -20,7 +20,6 @@ from playmart.schemas import (
     STAGING_EVENTS,
     STAGING_SONGS,
     STAR,
-    WAITING_PLAYS,
     Table,
 )
 from playmart.sources import files, layout
@@ -35,11 +34,10 @@ _COUNTED_KEYS = {STAGING_EVENTS: "userid", STAGING_SONGS: "song_id"}
 
 def reset(warehouse: Warehouse, buckets: int = MIN_BUCKETS) -> None:
     """Drop the staging and star tables with their bookkeeping, and create the seven anew."""
-    bookkeeping = (*KEPT_OUT_OF.values(), LOADED_LOGS, LOADED_SONG_FILES, WAITING_PLAYS)
-    for table in (*STAGING, *STAR, *bookkeeping):
+    for table in (*STAGING, *STAR, *KEPT_OUT_OF.values(), LOADED_LOGS, LOADED_SONG_FILES):
         warehouse.drop(table)
-    for note in (NEXT_KEY, LAST_LOAD):
-        warehouse.notes.pop(note, None)
+    restart_fact(warehouse)
+    warehouse.notes.pop(LAST_LOAD, None)
     for table in (*STAGING, *STAR):
         warehouse.create(replace(table, buckets=buckets))
 

@@ -27,7 +27,8 @@ def listening_habits(events: DataFrame) -> DataFrame:
 def listener_segments(events: DataFrame, n_segments: int = 5, seed: int = 1) -> DataFrame:
     """Each user's habits and their ``segment``, from 0, found by k-means on the unscaled shares."""
     habits = materialize(listening_habits(events))
-    if habits.isEmpty():
+    # Spark's k-means fails unless it has two different points.
+    if habits.select(*HABITS).distinct().limit(2).count() < 2:
         return habits.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=HABITS, outputCol="features").transform(habits)
     k_means = KMeans(k=n_segments, seed=seed, tol=1e-3, maxIter=100, predictionCol="segment")

@@ -24,6 +24,7 @@ CROWDED = 128
 BANDS = 72
 HASHES_PER_BAND = 4
 
+_BANDS_AT_ONCE = 8
 _PAIR = ["owner", "other"]
 _SIZED_PAIR = [*_PAIR, "size", "other_size"]
 
@@ -72,7 +73,7 @@ def similar_pairs(
     resemblance and containment of documents", 1997). Each candidate is then counted exactly.
     """
     members = materialize(members)
-    banded = _bands(materialize(_signatures(members).where(F.col("size") >= min_size)))
+    banded = materialize(_bands(members).where(F.col("size") >= min_size))
     crowds = materialize(_count_by(banded, "item", "crowd").where("crowd > 1"))
     full = crowds.where(F.col("crowd") > crowded)
 
@@ -144,17 +145,19 @@ def _rarest_items(members: DataFrame, needed: Column) -> DataFrame:
     return materialize(rarest.select("owner", "size", "item"))
 
 
-def _signatures(members: DataFrame) -> DataFrame:
-    """Per owner its ``size`` and, per band, a hash of the band's minimum hashes."""
+def _bands(members: DataFrame) -> DataFrame:
+    """Per owner and band: the owner's ``size``, and a hash of the band's minima as ``item``.
+
+    Each row is repeated for a few bands at a time, because one aggregate over all of them would
+    be too wide for Spark to compile.
+    """
 
     def band(number: int) -> str:
         seeds = range(number * HASHES_PER_BAND, (number + 1) * HASHES_PER_BAND)
-        return f"xxhash64({', '.join(f'min(xxhash64(code, {seed}))' for seed in seeds)})"
-
-    coded = members.select("owner", F.xxhash64("item").alias("code"))
-    bands = F.expr(f"array({', '.join(map(band, range(BANDS)))}) AS bands")
-    return coded.groupBy("owner").agg(F.count("*").alias("size"), bands)
-
+        return f"xxhash64({', '.join(f'min(xxhash64(code ^ {seed}))' for seed in seeds)})"
 
-def _bands(signatures: DataFrame) -> DataFrame:
-    return signatures.select("owner", "size", F.explode("bands").alias("item"))
+    repeated = members.selectExpr("*", f"explode(sequence(1, {BANDS // _BANDS_AT_ONCE})) AS turn")
+    coded = repeated.selectExpr("owner", "turn", "xxhash64(item, turn) AS code")
+    bands = F.expr(f"array({', '.join(map(band, range(_BANDS_AT_ONCE)))}) AS bands")
+    signed = coded.groupBy("owner", "turn").agg(F.count("*").alias("size"), bands)
+    return signed.selectExpr("owner", "size", "explode(bands) AS item")

@@ -30,7 +30,8 @@ def heavy_songs(events: DataFrame, min_share: float = 0.001) -> DataFrame:
     groups = tracks.groupBy("merge_group").agg(
         F.expr(f"approx_top_k_accumulate(track, {counters}) AS sketch"), F.count("*").alias("n")
     )
-    merged = groups.agg(
+    # Without a grouping key an empty task would emit an empty sketch, which Spark cannot merge.
+    merged = groups.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
         F.sum("n").alias("total_plays"),
     )

@@ -15,6 +15,9 @@ from playmart.sources.warehouse import Stored, Warehouse
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
+# By default a stream ignores files stamped a week before its newest, as a restored file can be.
+MAX_FILE_AGE = "36500d"
+
 
 def table_path(data_dir: str, table: Table) -> str:
     """Where a data folder keeps ``table``."""
@@ -46,7 +49,7 @@ def read_staging(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader of file streams that works off a backlog in several micro-batches."""
-    return spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    return spark.readStream.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge=MAX_FILE_AGE)
 
 
 def follow_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:

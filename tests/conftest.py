@@ -1,4 +1,4 @@
-"""One Spark session for all tests, and the sample data."""
+"""One Spark application for all tests, and the data they share."""
 
 from __future__ import annotations
 
@@ -8,16 +8,26 @@ from pathlib import Path
 import pytest
 
 from playmart.session import build_session
-from tests.support import settings
+from tests.awkward import awkward_tables
+from tests.support import data_folder
+
+# Test jobs are many and short, so the JVM's optimising compiler would cost more than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1g"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving time, which no result may depend on."""
+    """A session that retries failed tasks and refuses cartesian products.
+
+    Its zone has daylight saving time, which no result may depend on.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "5g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -28,14 +38,27 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def big_spark(spark):
+    """A session in which every table counts as too large to broadcast, as on a cluster."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample data sets sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """A data folder full of nulls, ties, repeats and broken records."""
+    return data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
 @pytest.fixture
-def no_broadcast(spark):
-    """Make every table count as too large to broadcast, as on a cluster."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield
+def warehouse_dir(tmp_path) -> str:
+    """The location of a new warehouse."""
+    return str(tmp_path / "warehouse")

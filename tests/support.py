@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
@@ -17,7 +18,9 @@ from pyspark.sql import DataFrame
 
 from playmart.definitions import read_definitions
 from playmart.schemas import LOG_LINES, LOG_PATHS, SONG_FILES, STAGING_EVENTS, STAGING_SONGS, Table
+from playmart.sources import layout
 from playmart.sources.literals import literal_rows
+from playmart.sources.warehouse import Warehouse
 
 INPUTS = (STAGING_EVENTS, STAGING_SONGS, LOG_LINES, SONG_FILES, LOG_PATHS)
 
@@ -111,9 +114,16 @@ def raw_folder(folder: Path, lines=(), files=()) -> str:
     return str(folder)
 
 
+def published(spark, warehouse_dir: str) -> dict[str, list[tuple]]:
+    """The rows of every table that a reader of the warehouse sees now."""
+    tables = Warehouse(spark, warehouse_dir).tables
+    return {name: rows_of(stored.read(spark)) for name, stored in tables.items()}
+
+
 def frame(spark, table: Table, rows) -> DataFrame:
     """Dictionaries as a DataFrame with the columns of ``table``."""
-    return literal_rows(spark, [[row[name] for name in table.columns] for row in rows], table.ddl)
+    values = [[row.get(field.name) for field in table.stored_fields] for row in rows]
+    return literal_rows(spark, values, table.ddl).select(*table.columns)
 
 
 def staged(spark, events=(), songs=(song(),)) -> tuple[DataFrame, DataFrame]:
@@ -182,6 +192,25 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+class Stopped(Exception):
+    """Stands for whatever ends a job early."""
+
+
+@contextmanager
+def stopping_at(table_name: str):
+    """Within the block, a job stops after writing half of a table's rows to its new folder."""
+    write_rows = layout.write_rows
+
+    def write_or_stop(table: Table, rows: DataFrame, folder: str) -> list[str]:
+        if table.name != table_name:
+            return write_rows(table, rows, folder)
+        write_rows(table, rows.sample(0.5, seed=1), folder)
+        raise Stopped(table_name)
+
+    with patch.object(layout, "write_rows", write_or_stop):
+        yield
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     """Change session settings for the length of a block."""
