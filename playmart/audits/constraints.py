@@ -5,14 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.calendar import start_time
 from playmart.operators.bags import union_all
+from playmart.plans.plays import TRACK, all_plays, by_track
 from playmart.schemas import Table
 
 
 def count_nulls(table: Table, candidates: DataFrame) -> tuple[int, dict[str, int]]:
-    """The number of candidate rows, and of nulls in each required column, from one pass."""
-    n_rows, *n_values = candidates.agg(F.count("*"), *map(F.count, table.required)).first()
-    return n_rows, {name: n_rows - n for name, n in zip(table.required, n_values)}
+    """The number of rows, and of nulls in each required column; a candidate stands for ``n``."""
+    counts = ["n", *(f"IF({name} IS NULL, n, 0)" for name in table.required)]
+    n_rows, *n_nulls = candidates.selectExpr(*(f"coalesce(sum({n}), 0)" for n in counts)).first()
+    return n_rows, dict(zip(table.required, n_nulls))
+
+
+def counted_fact_candidates(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """The fact's required columns for one of every ``n`` pairs that have the same nulls.
+
+    Plays and catalog rows are counted per title and artist before they meet.
+    """
+
+    def counted(rows: DataFrame, weight: str) -> DataFrame:
+        columns = [name for name in rows.columns if name not in TRACK]
+        alike = rows.groupBy(*TRACK, *map(F.isnull, columns))
+        return alike.agg(F.count("*").alias(weight), *(F.max(name).alias(name) for name in columns))
+
+    time, user = start_time("ts").alias("start_time"), F.expr("userid AS user_id")
+    plays = counted(all_plays(events).select(*TRACK, time, user), "n_plays")
+    catalog = counted(by_track(songs, "song_id", "artist_id"), "n_entries")
+    return plays.join(catalog, TRACK).withColumn("n", F.expr("n_plays * n_entries"))
 
 
 def repeated_keys(table: Table, rows: DataFrame) -> DataFrame:
@@ -29,25 +49,26 @@ def repeated_keys(table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
-def orphans(fact: DataFrame, dimensions: dict[Table, DataFrame]) -> DataFrame:
-    """Each key that the fact refers to and its dimension lacks, with the plays this affects."""
-
-    def missing_from(table: Table, rows: DataFrame) -> DataFrame:
-        key = table.primary_key
-        referred = fact.groupBy(key).agg(
-            F.count("*").alias("n_plays"),
-            F.min("start_time").alias("first_play"),
-            F.max("start_time").alias("last_play"),
-        )
-        return referred.join(rows.select(key), key, "left_anti").select(
-            F.lit(table.name).alias("dimension"),
-            F.col(key).cast("string").alias("key_value"),
-            "n_plays",
-            "first_play",
-            "last_play",
-        )
-
-    return union_all(missing_from(table, rows) for table, rows in dimensions.items())
+def orphans(plays: DataFrame, dimensions: dict[Table, DataFrame]) -> DataFrame:
+    """Each key that the fact refers to and its dimension lacks, with the plays this affects.
+
+    Each row of ``plays`` stands for ``n`` fact rows. One pass over them serves all dimensions.
+    """
+    named_key = ["dimension", "key_value"]
+    keys = [table.primary_key for table in dimensions]
+    dimension = F.coalesce(*(F.when(F.isnotnull(t.primary_key), t.name) for t in dimensions))
+    referred = plays.groupingSets([[key] for key in keys], *keys).agg(
+        dimension.alias("dimension"),
+        F.coalesce(*(F.col(key).cast("string") for key in keys)).alias("key_value"),
+        F.sum("n").alias("n_plays"),
+        F.min("start_time").alias("first_play"),
+        F.max("start_time").alias("last_play"),
+    )
+    known = union_all(
+        rows.selectExpr(f"'{table.name}'", f"string({table.primary_key})").toDF(*named_key)
+        for table, rows in dimensions.items()
+    )
+    return referred.drop(*keys).join(known, named_key, "left_anti")
 
 
 def incomplete_rows(table: Table, candidates: DataFrame) -> DataFrame:

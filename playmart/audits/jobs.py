@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.audits import completeness, constraints, feeds, matches
 from playmart.audits.profile import column_changes, key_skew, profile
+from playmart.functions.calendar import start_time
 from playmart.loads.star import fill
 from playmart.operators.bags import union_all
 from playmart.operators.ranking import latest_rows
 from playmart.plans import star, updates
+from playmart.plans.plays import counted_plays
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING, USERS
 from playmart.sources.delivery import Delivery
 from playmart.sources.literals import literal_rows
@@ -72,8 +75,12 @@ def not_null_violations(
     Nothing is quarantined here: one null refuses the table's whole insert and leaves it as it is.
     """
     events, songs = read_staging(spark, data_dir)
+    inserts = {
+        SONGPLAYS: constraints.counted_fact_candidates(events, songs),
+        SONGS: songs.selectExpr("*", "1 AS n"),
+    }
     findings, allowed = [], []
-    for table, candidates in {SONGPLAYS: star.fact_candidates(events, songs), SONGS: songs}.items():
+    for table, candidates in inserts.items():
         n_rows, nulls = constraints.count_nulls(table, candidates)
         is_clean = not any(nulls.values())
         findings += [(table.name, name, n_rows, n_null, is_clean) for name, n_null in nulls.items()]
@@ -113,7 +120,8 @@ def orphan_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and artists that have plays but no row in their dimension."""
     events, songs = read_staging(spark, data_dir)
     dimensions = {USERS: star.user_rows(events), ARTISTS: star.artist_rows(songs)}
-    return constraints.orphans(star.fact_rows(events, songs), dimensions)
+    of_event = [F.expr("userid AS user_id"), start_time("ts").alias("start_time")]
+    return constraints.orphans(counted_plays(events, songs, of_event, ["artist_id"]), dimensions)
 
 
 def latest_event_per_user(spark: SparkSession, data_dir: str) -> DataFrame:

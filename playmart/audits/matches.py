@@ -14,6 +14,7 @@ from playmart.operators.joins import lookup
 from playmart.plans.plays import TRACK, all_plays, by_track, having
 from playmart.plans.star import unmatched
 from playmart.schemas import SONGS
+from playmart.sources.scratch import materialize
 
 
 def unmatched_tracks(events: DataFrame, songs: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def unmatched_tracks(events: DataFrame, songs: DataFrame) -> DataFrame:
     'unknown_title' if at least the artist then does, else 'unknown_artist'.
     """
     plays = having(all_plays(events), *TRACK).select(*TRACK, "userid")
-    missing = (
+    missing = materialize(
         unmatched(plays, songs)
         .groupBy(*TRACK)
         .agg(F.count("*").alias("n_plays"), F.count_distinct("userid").alias("n_listeners"))
@@ -32,7 +33,7 @@ def unmatched_tracks(events: DataFrame, songs: DataFrame) -> DataFrame:
     catalog = songs.select(folded("artist_name").alias("name"), folded("title").alias("title"))
     titles = catalog.distinct().withColumn("if_title", F.lit("spelling"))
     names = catalog.select("name").distinct().withColumn("if_name", F.lit("unknown_title"))
-    explained = lookup(missing.join(titles, ["name", "title"], "left"), names, ["name"], "left")
+    explained = lookup(missing, names, ["name"], "left").join(titles, ["name", "title"], "left")
     reason = F.coalesce("if_title", "if_name", F.lit("unknown_artist"))
     return explained.select(*TRACK, "n_plays", "n_listeners", reason.alias("reason"))
 
@@ -63,8 +64,8 @@ def reconcile_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
 
     ``n_fact = n_staged - n_unmatched + n_extra - n_quarantined``
     """
-    plays = all_plays(events)
-    played = plays.groupBy(utc_date("ts").alias("play_date"), *TRACK).agg(
+    plays = all_plays(events).groupBy(utc_date("ts").alias("play_date"), *TRACK)
+    played = plays.agg(
         F.count("*").alias("plays"),
         F.count_if(F.isnotnull("ts") & F.isnotnull("userid")).alias("whole_plays"),
     )
@@ -72,7 +73,7 @@ def reconcile_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     catalog = entries.agg(
         F.count("*").alias("matches"), F.count_if(SONGS.is_complete()).alias("whole_matches")
     )
-    tracks = lookup(played, catalog, TRACK, "left", sample_from=plays).fillna(0)
+    tracks = played.join(catalog, TRACK, "left").fillna(0)
     days = tracks.groupBy("play_date").agg(
         F.sum("plays").alias("n_staged"),
         F.expr("sum(IF(matches = 0, plays, 0))").alias("n_unmatched"),

@@ -1,6 +1,5 @@
 """Titles and names without the differences no listener would notice, and user agents in parts."""
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,16 +15,10 @@ def folded(text: Column | str) -> Column:
 def canonical(name: str) -> Column:
     """``folded`` after composing to Unicode NFC.
 
-    Spark has no built-in for composition, so non-ASCII text, and only that, goes through Python.
+    Spark has no function for that, so non-ASCII text goes to the ICU library that Spark ships.
     """
-
-    @F.pandas_udf("string")
-    def compose(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize("NFC")
-
-    text = F.col(name)
-    non_ascii = F.when(F.octet_length(text) > F.length(text), text)
-    return folded(F.coalesce(compose(non_ascii), text))
+    composed = f"java_method('com.ibm.icu.text.Normalizer', 'compose', {name}, false)"
+    return folded(F.expr(f"IF(octet_length({name}) > length({name}), {composed}, {name})"))
 
 
 def client_parts(user_agent: Column | str) -> dict[str, Column]:

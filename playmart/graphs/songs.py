@@ -47,5 +47,5 @@ def flow_rank(events: DataFrame) -> DataFrame:
 
     edges = lookup(moves, tracks.toDF("source", *TRACK), TRACK)
     edges = lookup(edges, tracks.toDF("target", *NEXT_TRACK), NEXT_TRACK, sample_from=moves)
-    scores = pagerank(tracks, edges.selectExpr("source", "target", "n_transitions AS weight"))
-    return tracks.join(scores, "node").select(*TRACK, "score")
+    edges = materialize(edges.selectExpr("source", "target", "n_transitions AS weight"))
+    return tracks.join(pagerank(tracks, edges), "node").select(*TRACK, "score")

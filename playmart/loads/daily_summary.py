@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import utc_date, utc_date_sql
 from playmart.operators.bags import unseen_rows
+from playmart.operators.joins import narrowed
 from playmart.plans.plays import user_plays
 from playmart.schemas import Table, fields
 from playmart.sources.layout import partitions_of
@@ -52,7 +53,7 @@ def restate_summary(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """
     plays = materialize(_plays(events))
     known = warehouse.read(SUMMARISED_PLAYS, partitions_of(SUMMARISED_PLAYS, plays))
-    added = warehouse.append(SUMMARISED_PLAYS, unseen_rows(plays, known))
+    added = warehouse.append(SUMMARISED_PLAYS, unseen_rows(plays, narrowed(known, plays, "ts")))
 
     dates = added.partitions
     before = warehouse.read(DAILY_SUMMARY, dates)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from playmart.loads.staging import stage_delivery
 from playmart.loads.star import HAS_MERGED, append_songplays, split_candidates
 from playmart.operators.bags import stack_tables, unseen_rows
-from playmart.operators.joins import absent_from, lookup
+from playmart.operators.joins import absent_from, lookup, narrowed
 from playmart.plans import star, updates
-from playmart.plans.plays import user_plays
+from playmart.plans.plays import all_plays, user_plays
 from playmart.schemas import (
     ARTISTS,
     QUARANTINED_SONGPLAYS,
@@ -61,9 +61,9 @@ def with_actions(warehouse: Warehouse, table: Table, applied: DataFrame) -> Data
 
 
 @temporary_intermediates()
-def merge_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Append the distinct fact rows of ``events`` that are not stored yet, and return them."""
-    complete, incomplete = split_candidates(star.fact_candidates(events, catalog).distinct())
+def merge_plays(warehouse: Warehouse, plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Append the distinct fact rows of ``plays`` that are not stored yet, and return them."""
+    complete, incomplete = split_candidates(star.pair_with_songs(plays, catalog).distinct())
     new_faults = unseen_rows(incomplete, warehouse.read(QUARANTINED_SONGPLAYS))
     appended, _ = run_together(
         warehouse.spark,
@@ -77,13 +77,10 @@ def merge_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) ->
 def _not_yet_stored(warehouse: Warehouse, plays: DataFrame) -> DataFrame:
     """Those of some materialized fact rows that are no resent play, materialized in turn.
 
-    Only the months that they fall into are read, and only stored plays of the same seconds are
-    compared.
+    Only the months that they fall into are read.
     """
     same_months = warehouse.read(SONGPLAYS, partitions_of(SONGPLAYS, plays))
-    seconds = plays.select("start_time").distinct()
-    same_seconds = lookup(same_months.select(*SAME_PLAY), seconds, ["start_time"], "left_semi")
-    return materialize(absent_from(plays, same_seconds, SAME_PLAY))
+    return materialize(absent_from(plays, narrowed(same_months, plays, "start_time"), SAME_PLAY))
 
 
 def waiting_plays(warehouse: Warehouse) -> DataFrame:
@@ -126,7 +123,7 @@ def apply_delivery(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
         lambda: upsert(warehouse, USERS, star.last_plays(events)),
         lambda: upsert(warehouse, SONGS, updates.delivered_songs(song_records)),
         lambda: upsert(warehouse, ARTISTS, updates.delivered_artists(song_records)),
-        lambda: merge_plays(warehouse, events, catalog),
+        lambda: merge_plays(warehouse, all_plays(events), catalog),
         keep_unmatched,
     )
     return _changes(before, warehouse, {USERS: users, SONGS: songs, ARTISTS: artists})

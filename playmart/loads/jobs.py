@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from playmart.loads import colocated, daily_summary, incremental, refresh, time_range, upkeep
 from playmart.loads.initial import BAD_LINE_LIMIT, Load
-from playmart.loads.star import current_fact, fill, fill_if_empty
+from playmart.loads.star import LOOKED_UP, fill, fill_if_empty, wide_fact
 from playmart.operators.numbering import number_in_order
 from playmart.plans import history, star, updates
+from playmart.plans.plays import all_plays
 from playmart.schemas import (
     ARTISTS,
     MIN_BUCKETS,
     PLAY_COLUMNS,
+    PLAY_SOURCE,
     SONGPLAYS,
     SONGS,
     STAGING,
@@ -32,6 +34,7 @@ from playmart.schemas import (
     USERS,
     Table,
 )
+from playmart.session import run_together
 from playmart.sources.delivery import Delivery
 from playmart.sources.literals import literal_rows
 from playmart.sources.scratch import materialize, temporary_intermediates
@@ -45,7 +48,6 @@ _BUILT_FROM = {
     ARTISTS: (STAGING_SONGS,),
     TIME: STAGING,
 }
-_LOOKED_UP = (USERS, SONGS, ARTISTS)
 
 
 def reset_warehouse(
@@ -209,8 +211,12 @@ def merge_songplays(
     warehouse = _filled(spark, data_dir, warehouse_dir, SONGPLAYS)
     delivery = Delivery.at(spark, data_dir)
     new_songs = updates.delivered_songs(delivery.good_songs())
-    catalog = materialize(updates.current_catalog(warehouse.read(STAGING_SONGS), new_songs))
-    appended = incremental.merge_plays(warehouse, delivery.good_events(), catalog)
+    plays, catalog = run_together(
+        spark,
+        lambda: materialize(all_plays(delivery.good_events()).select(*PLAY_SOURCE)),
+        lambda: updates.current_catalog(warehouse.read(STAGING_SONGS), materialize(new_songs)),
+    )
+    appended = incremental.merge_plays(warehouse, plays, catalog)
     warehouse.publish()
     return appended
 
@@ -283,12 +289,13 @@ def plays_in_time_range(
     return time_range.plays_between(warehouse, start, end)
 
 
+@temporary_intermediates()
 def songplays_wide(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store one flat table of plays and their dimensions, without losing or multiplying plays."""
-    warehouse = _filled(spark, data_dir, warehouse_dir, *_LOOKED_UP)
-    return publish_table("songplays_wide", _wide_rows(warehouse), warehouse.root)
+    warehouse = _filled(spark, data_dir, warehouse_dir, *LOOKED_UP)
+    return publish_table("songplays_wide", wide_fact(warehouse), warehouse.root)
 
 
 def star_join(
@@ -298,16 +305,12 @@ def star_join(
     by: Sequence[str] = ("release_year", "gender", "weekday", "level"),
 ) -> DataFrame:
     """Ad hoc totals from the star: plays and listeners by any columns of ``songplays_wide``."""
-    groups = _wide_rows(_filled(spark, data_dir, warehouse_dir, *_LOOKED_UP)).groupBy(*by)
+    groups = wide_fact(_filled(spark, data_dir, warehouse_dir, *LOOKED_UP)).groupBy(*by)
     return groups.agg(
         F.count("*").alias("n_plays"), F.count_distinct("user_id").alias("n_listeners")
     )
 
 
-def _wide_rows(warehouse: Warehouse) -> DataFrame:
-    return star.wide_rows(current_fact(warehouse), *map(warehouse.read, _LOOKED_UP))
-
-
 def _rebuilt(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, *tables: Table
 ) -> Warehouse:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from playmart.operators.numbering import number_rows
-from playmart.operators.sizing import estimated_bytes
+from playmart.operators.sizing import estimated_bytes, is_small
 from playmart.plans import star
 from playmart.schemas import (
     ARTISTS,
@@ -29,6 +29,9 @@ from playmart.sources.layout import bucket_count, has_label
 from playmart.sources.scratch import materialize, temporary_intermediates
 from playmart.sources.warehouse import Stored, Warehouse
 
+# The dimensions that it takes a join to look up.
+LOOKED_UP = (USERS, SONGS, ARTISTS)
+
 # Warehouse notes about the fact table.
 NEXT_KEY = "next_songplay_id"
 HAS_MERGED = "has_merged_plays"
@@ -115,6 +118,15 @@ def current_fact(warehouse: Warehouse) -> DataFrame:
     return star.fact_rows(warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS))
 
 
+def wide_fact(warehouse: Warehouse) -> DataFrame:
+    """``current_fact`` with the attributes of the stored dimensions."""
+    fact, dimensions = current_fact(warehouse), [warehouse.read(table) for table in LOOKED_UP]
+    if not warehouse.is_filled(SONGPLAYS) and not all(map(is_small, dimensions)):
+        # The search for each dimension's hot keys would otherwise match the plays again.
+        fact = materialize(fact)
+    return star.wide_rows(fact, *dimensions)
+
+
 def fill_time(warehouse: Warehouse) -> None:
     """Rebuild the time dimension."""
     warehouse.replace(TIME, star.time_rows(current_fact(warehouse)))

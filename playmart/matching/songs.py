@@ -11,7 +11,6 @@ from playmart.operators.joins import lookup
 from playmart.operators.ranking import least_row
 from playmart.operators.sequences import with_nearest
 from playmart.plans.plays import TRACK, all_plays, by_track, having, user_plays
-from playmart.plans.star import unmatched
 from playmart.schemas import SONGS
 from playmart.session import run_together
 from playmart.sources.scratch import materialize
@@ -59,7 +58,7 @@ def best_matches(events: DataFrame, songs: DataFrame) -> DataFrame:
 def proposed_matches(events: DataFrame, songs: DataFrame) -> DataFrame:
     """For each unmatched artist and song, the artist's closest title within two edits."""
     played = having(all_plays(events), *TRACK).groupBy(*TRACK).agg(F.count("*").alias("n_plays"))
-    missing = materialize(unmatched(played, songs))
+    missing = materialize(played.join(by_track(songs).distinct(), TRACK, "left_anti"))
     catalog = by_track(having(songs, "song_id"), "title", "song_id")
     titles = catalog.groupBy("artist", "title").agg(F.min("song_id").alias("song_id"))
 

@@ -83,8 +83,19 @@ def repeated_lookup(
     return lambda table: salted_join(rows, table, keys, hot, how)
 
 
+def narrowed(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Those of ``stored``, or more, that share their ``key`` with one of ``rows``; nulls too.
+
+    If the keys are few enough to broadcast, the other stored rows never reach a later shuffle.
+    """
+    keys = rows.select(F.xxhash64(key).alias("_key"))
+    if not is_small(keys):
+        return stored
+    return stored.join(F.broadcast(keys.distinct()), F.xxhash64(key) == keys["_key"], "left_semi")
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``rows`` that equal no stored row in ``columns``; null equals null."""
     identity = F.struct(*columns).alias("_identity")
-    known = stored.select(*columns).distinct().select(identity)
+    known = stored.select(identity).distinct()
     return rows.select("*", identity).join(known, "_identity", "left_anti").drop("_identity")

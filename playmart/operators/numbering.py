@@ -24,12 +24,12 @@ def number_rows(stored: DataFrame, name: str, first: int = 0) -> tuple[DataFrame
 
     ``stored`` must scan whole files of one write, as the result of ``materialize`` does.
     """
-    file_name = F.col("_metadata.file_path")
-    sizes = stored.groupBy(file_name.alias("path")).count()
-    sizes = sizes.select("path", F.xxhash64("path"), "count").collect()
+    file_name = F.col("_metadata.file_name")
+    sizes = stored.groupBy(file_name.alias("file")).count()
+    sizes = sizes.select("file", F.xxhash64("file"), "count").collect()
 
     offsets, next_number = {}, first
-    for _, file_hash, n_rows in sorted(sizes, key=lambda size: _write_order(size.path)):
+    for _, file_hash, n_rows in sorted(sizes, key=lambda size: _write_order(size.file)):
         offsets[file_hash] = next_number
         next_number += n_rows
     if len(offsets) < len(sizes):
@@ -54,12 +54,12 @@ def number_in_order(
     and their stored position breaks ties, so that many equal rows can span several tasks.
     """
     stored = materialize(rows)
-    tie_breaker = F.hash("_metadata.file_path", "_metadata.row_index")
+    tie_breaker = F.hash("_metadata.file_name", "_metadata.row_index")
     ordered = stored.withColumn("_tie", tie_breaker).orderBy(*order, "_tie").drop("_tie")
     return number_rows(materialize(ordered), name, first)[0]
 
 
-def _write_order(path: str) -> tuple[int, int]:
+def _write_order(file_name: str) -> tuple[int, int]:
     """The task and file number in a name such as ``part-00012-<job>-c000.snappy.parquet``."""
-    task, file = re.search(r"/part-(\d+)-[^/]*[-.]c(\d+)\.[^/]*$", path).groups()
+    task, file = re.fullmatch(r"part-(\d+)-.*[-.]c(\d+)\..*", file_name).groups()
     return int(task), int(file)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import repeated_lookup
+from playmart.operators.sizing import gather
 from playmart.sources.scratch import materialize
 
 STEPS_PER_CHECK = 7
@@ -22,7 +23,7 @@ def pagerank(
 
     Args:
         nodes: Stored rows with a distinct ``node``.
-        edges: ``source``, ``target`` and a positive ``weight``.
+        edges: Stored rows of ``source``, ``target`` and a positive ``weight``.
     """
     scores = materialize(nodes.select("node", F.lit(1.0).alias("x")))
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
@@ -31,7 +32,9 @@ def pagerank(
     )
     # An empty loop on each node keeps it in every step, and carries its previous value.
     loops = nodes.selectExpr("node AS source", "node AS target", "0D AS share")
-    spread = repeated_lookup(materialize(shares.unionByName(loops)), scores, ["source"])
+    # Links that are stored by target can be summed almost wholly before each step's shuffle.
+    links = materialize(gather(shares.unionByName(loops), "target"))
+    spread = repeated_lookup(links, scores, ["source"])
 
     while True:
         for _ in range(STEPS_PER_CHECK):

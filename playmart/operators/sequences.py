@@ -75,14 +75,17 @@ def _look_back(
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], block: Column, order: str, value: Column, name: str
 ) -> DataFrame:
-    """Add the sum of ``value`` over the key's rows up to and including this one in ``order``."""
-    blocked = rows.withColumn("_block", block)
-    totals = blocked.groupBy(*keys, "_block").agg(F.sum(value).alias("_total"))
+    """Add the sum of ``value`` over the key's rows up to and including this one in ``order``.
+
+    Each block is opened by an extra row that carries the sum of the blocks before it.
+    """
+    blocked = rows.withColumns({"_block": block, "_value": value, "_is_own": F.lit(True)})
+    totals = blocked.groupBy(*keys, "_block").agg(F.sum("_value").alias("_total"))
     so_far = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_block"))
-    carried = totals.select(*keys, "_block", (so_far - F.col("_total")).alias("_carried"))
-    local = F.sum(value).over(Window.partitionBy(*keys, "_block").orderBy(order))
-    joined = blocked.join(carried, [*keys, "_block"])
-    return joined.select(*rows.columns, (F.col("_carried") + local).alias(name))
+    carried = totals.select(*keys, "_block", (so_far - F.col("_total")).alias("_value"))
+    total = F.sum("_value").over(Window.partitionBy(*keys, "_block").orderBy(order))
+    summed = blocked.unionByName(carried, allowMissingColumns=True).withColumn(name, total)
+    return summed.where("_is_own").select(*rows.columns, name)
 
 
 def with_nearest(

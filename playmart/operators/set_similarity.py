@@ -58,7 +58,8 @@ def most_similar(
     in_crowds = materialize(lookup(sized, crowds, ["item"], sample_from=members))
     needed = F.greatest(_share_of_size(F.col("similarity")), F.lit(min_shared))
     probes = _rarest_items(lookup(in_crowds, bars, ["owner"], "left"), needed)
-    further = _meet(probes, in_crowds).select(*_SIZED_PAIR, F.lit(0).alias("n_shared"))
+    contenders = _smallest_of_their_kind(in_crowds, limit + 1, min_shared)
+    further = _meet(probes, contenders).select(*_SIZED_PAIR, F.lit(0).alias("n_shared"))
 
     candidates = materialize(_sum_shared(pairs.unionByName(further)))
     return top_lists(_sum_shared(candidates.unionByName(_count_shared(candidates, in_crowds))))
@@ -106,8 +107,23 @@ def _meet(probes: DataFrame, sized: DataFrame) -> DataFrame:
 
 def _shared_counts(sized: DataFrame) -> DataFrame:
     """Count shared items by pairing the owners of each. Only for items with few owners."""
-    pairs = sized.join(_as_other(sized), "item").where("owner != other")
-    return pairs.groupBy(*_SIZED_PAIR).agg(F.count("*").alias("n_shared"))
+    pairs = sized.join(_as_other(sized).hint("merge"), "item").where("owner < other")
+    counts = pairs.groupBy(*_SIZED_PAIR).agg(F.count("*").alias("n_shared"))
+    both_ways = "stack(2, owner, other, size, other_size, other, owner, other_size, size)"
+    return counts.selectExpr(f"{both_ways} AS ({', '.join(_SIZED_PAIR)})", "n_shared")
+
+
+def _smallest_of_their_kind(members: DataFrame, n: int, min_items: int) -> DataFrame:
+    """Among the owners that have the very same items here, keep the ``n`` of the least ``size``.
+
+    Through these items, the others are less similar to anyone than those ``n``, or lose the tie.
+    Equal sets are recognised by a checksum of 128 bits.
+    """
+    checksum = "struct(bit_xor(xxhash64(0, item)), bit_xor(xxhash64(1, item))) AS kind"
+    owners = members.groupBy("owner", "size").agg(F.expr(checksum), F.count("*").alias("n_items"))
+    enough = owners.where(F.col("n_items") >= min_items)
+    smallest = top_per_group(enough, ["kind"], ["size", "owner"], n).select("owner")
+    return lookup(members, smallest, ["owner"], "left_semi")
 
 
 def _sum_shared(pairs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import HOUR_MS, slot
+from playmart.operators.joins import lookup
 from playmart.operators.sequences import with_next_greater, with_previous, with_running_total
 from playmart.plans.plays import having
 from playmart.sources.scratch import materialize
@@ -14,10 +15,16 @@ from playmart.sources.scratch import materialize
 def level_changes(events: DataFrame) -> DataFrame:
     """Each ``ts`` at which a user has another ``level`` than their ``previous_level``, if any.
 
-    Of several levels at the same millisecond the greatest counts.
+    Of several levels at the same millisecond the greatest counts. An hour that a user spends on
+    one level is reduced to its first event before any shuffle; only other hours are kept whole.
     """
-    moments = having(events, "userid", "ts", "level").groupBy("userid", "ts")
-    levels = moments.agg(F.max("level").alias("level"))
+    hour = ["userid", "hour"]
+    known = having(events, "userid", "ts", "level").withColumn("hour", slot("ts", HOUR_MS))
+    firsts = materialize(known.groupBy(*hour, "level").agg(F.min("ts").alias("ts")))
+    mixed = materialize(firsts.groupBy(*hour).count().where("count > 1").drop("count"))
+    details = lookup(known.select(*firsts.columns), mixed, hour, "left_semi")
+
+    levels = firsts.unionByName(details).groupBy("userid", "ts").agg(F.max("level").alias("level"))
     ordered = with_previous(levels, ["userid"], slot("ts", HOUR_MS), ["ts", "level"])
     changes = ordered.where("NOT previous.level <=> level")
     return changes.selectExpr("userid", "ts", "level", "previous.level AS previous_level")

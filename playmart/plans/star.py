@@ -9,7 +9,7 @@ from playmart.functions.calendar import calendar_parts, start_time
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import greatest_row, latest_rows, least_row
 from playmart.plans.plays import TRACK, all_plays, by_track, is_play, user_plays
-from playmart.schemas import ARTISTS, PLAY_COLUMNS, SONGPLAYS, SONGS, USERS
+from playmart.schemas import ARTISTS, PLAY_COLUMNS, PLAY_SOURCE, SONGPLAYS, SONGS, USERS
 
 # Staging columns that the star knows by another name.
 EVENT_NAMES = {
@@ -28,11 +28,7 @@ ARTIST_NAMES = {
 
 def pair_with_songs(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """A row in the fact's shape for each play and catalog row of the same title and artist."""
-    pairs = lookup(
-        plays.select(*TRACK, "ts", "userid", "level", "session_id", "location", "useragent"),
-        by_track(songs, "song_id", "artist_id"),
-        TRACK,
-    )
+    pairs = lookup(plays.select(*PLAY_SOURCE), by_track(songs, "song_id", "artist_id"), TRACK)
     timed = pairs.withColumn("start_time", start_time("ts"))
     return timed.withColumnsRenamed(EVENT_NAMES).select(*PLAY_COLUMNS)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.calendar import week_start
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import top_overall, top_per_group
-from playmart.plans.plays import counted_plays, play_totals
+from playmart.plans.plays import counted_plays, play_totals, summed
 from playmart.plans.star import artist_rows
 from playmart.sources.scratch import materialize
 
@@ -84,7 +84,8 @@ def top_songs_by_location(events: DataFrame, songs: DataFrame, size: int = 10) -
 
 def user_top_artists(events: DataFrame, songs: DataFrame, size: int = 5) -> DataFrame:
     """Each user's most played artists, their share of the user's plays and the favourite song."""
-    by_song = play_totals(events, songs, [F.expr("userid AS user_id")], ["artist_id", "song_id"])
+    user = F.expr("userid AS user_id")
+    by_song = summed(counted_plays(events, songs, [user], ["artist_id", "song_id"]))
     favourite = F.min(F.struct((-F.col("n_plays")).alias("rank"), "song_id"))["song_id"]
     by_artist = materialize(
         by_song.groupBy("user_id", "artist_id").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.calendar import month_start
 from playmart.operators.joins import lookup
 from playmart.plans.history import level_changes
-from playmart.plans.plays import having, play_totals
+from playmart.plans.plays import counted_plays, having, summed
 from playmart.sources.scratch import materialize
 
 OFFER_PAGE = "Plans"
@@ -54,7 +54,8 @@ def royalty_shares(events: DataFrame, songs: DataFrame) -> DataFrame:
     """
     month, listener = ["month_start"], ["month_start", "userid"]
     of_event = [month_start("ts").alias("month_start"), "userid"]
-    heard = materialize(play_totals(events.where("level = 'paid'"), songs, of_event, ["artist_id"]))
+    paid = counted_plays(events.where("level = 'paid'"), songs, of_event, ["artist_id"])
+    heard = materialize(summed(paid))
     listeners = materialize(heard.groupBy(*listener).agg(F.sum("n_plays").alias("own_plays")))
     months = listeners.groupBy(*month).agg(
         F.sum("own_plays").alias("all_plays"), F.count("*").alias("all_fees")

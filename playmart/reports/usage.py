@@ -18,6 +18,7 @@ from playmart.functions.text import client_parts
 from playmart.operators.sequences import with_running_total
 from playmart.plans.plays import all_plays, counted_plays, having, is_play, play_totals
 from playmart.plans.star import song_rows
+from playmart.sources.scratch import materialize
 
 
 def plays_by_hour(events: DataFrame, songs: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
         F.struct("ts", F.lit(1).alias("change")),
         F.struct(end.alias("ts"), F.lit(-1).alias("change")),
     )
-    moments = (
+    moments = materialize(
         having(plays.select(F.inline(edges)), "ts")
         .groupBy("ts")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))

@@ -243,8 +243,8 @@ KEPT_OUT_OF = {
     SONGS: QUARANTINED_SONGS,
 }
 
-# Plays that no catalog song matches yet, with all that a fact row takes from its event.
-_PLAY_SOURCE = {"artist", "song", "ts", "userid", "level", "session_id", "location", "useragent"}
+# All that a fact row takes from its event, and the plays that no catalog song matches yet.
+PLAY_SOURCE = ["artist", "song", "ts", "userid", "level", "session_id", "location", "useragent"]
 WAITING_PLAYS = Table(
-    "waiting_plays", tuple(field for field in STAGING_EVENTS.fields if field.name in _PLAY_SOURCE)
+    "waiting_plays", tuple(field for field in STAGING_EVENTS.fields if field.name in PLAY_SOURCE)
 )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playmart.functions.calendar import start_time, utc_date_sql
 from playmart.loads.staging import append_events
 from playmart.operators.bags import unseen_rows
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, narrowed
 from playmart.plans.plays import TRACK, by_track, having, user_plays
 from playmart.schemas import SONG_FILES, SONGS, STAGING_EVENTS, Table, fields
 from playmart.session import run_together
@@ -49,8 +49,11 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, keys: Sequence[str]) -> N
 
 def keep_first_copies(warehouse: Warehouse, events: DataFrame) -> None:
     """Append the events not seen before. Copies share their time, so only their days are read."""
-    days = partitions_of(DISTINCT_EVENTS, events) if DISTINCT_EVENTS in warehouse else []
-    warehouse.append(DISTINCT_EVENTS, unseen_rows(events, warehouse.read(DISTINCT_EVENTS, days)))
+    unseen = events.distinct()
+    if warehouse.is_filled(DISTINCT_EVENTS):
+        same_days = warehouse.read(DISTINCT_EVENTS, partitions_of(DISTINCT_EVENTS, events))
+        unseen = unseen_rows(events, narrowed(same_days, events, "ts"))
+    warehouse.append(DISTINCT_EVENTS, unseen)
 
 
 def join_late_songs(
