@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import start_time
-from playmart.operators.bags import union_all
+from playmart.operators.bags import stack_tables, union_all
 from playmart.plans.plays import TRACK, all_plays, by_track
-from playmart.schemas import Table
+from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, USERS, Table
+
+# What the rules of the star allow. Any other repeated or missing key means that a load went wrong.
+MAY_REPEAT_KEYS = (USERS.name, SONGS.name, ARTISTS.name)
+MAY_LACK_KEYS = (USERS.name, ARTISTS.name)
 
 
 def count_nulls(table: Table, candidates: DataFrame) -> tuple[int, dict[str, int]]:
@@ -71,6 +75,29 @@ def orphans(plays: DataFrame, dimensions: dict[Table, DataFrame]) -> DataFrame:
     return referred.drop(*keys).join(known, named_key, "left_anti")
 
 
+def integrity(star: dict[Table, DataFrame]) -> DataFrame:
+    """Per table: its repeated keys, those it lacks for the fact, and whether that ``is_sound``."""
+    own = [
+        (table.name, rows.selectExpr(f"string({table.primary_key})", "true"))
+        for table, rows in star.items()
+    ]
+    links = [f"'{table.name}', string({table.primary_key})" for table in star if table != SONGPLAYS]
+    linked = star[SONGPLAYS].selectExpr(f"stack({len(links)}, {', '.join(links)})", "false")
+    mentions = stack_tables(own, "key string, is_own boolean").union(linked)
+    keys = mentions.groupBy("table_name", "key").agg(
+        F.expr("count_if(is_own) AS n_rows"), F.expr("count_if(NOT is_own) AS n_plays")
+    )
+    counts = keys.groupBy("table_name").agg(
+        F.expr("count_if(n_rows > 1) AS n_repeated_keys"),
+        F.expr("count_if(n_rows = 0 AND n_plays > 0) AS n_missing_keys"),
+        F.expr("sum(IF(n_rows = 0, n_plays, 0)) AS n_orphan_plays"),
+    )
+    name = F.col("table_name")
+    is_unique = (F.col("n_repeated_keys") == 0) | name.isin(*MAY_REPEAT_KEYS)
+    is_whole = (F.col("n_missing_keys") == 0) | name.isin(*MAY_LACK_KEYS)
+    return counts.withColumn("is_sound", is_unique & is_whole)
+
+
 def incomplete_rows(table: Table, candidates: DataFrame) -> DataFrame:
     """The candidates that break a NOT NULL rule, with the names of the ``missing`` columns."""
     missing = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in table.required))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import json_values
-from playmart.functions.calendar import HOUR_MS, SECOND_MS
+from playmart.functions.calendar import HOUR_MS, to_epoch_ms
 from playmart.operators.joins import lookup
 from playmart.operators.sizing import spread
 from playmart.schemas import REJECTED_LINES, STAGING_EVENTS, STAGING_SONGS
@@ -26,16 +26,10 @@ def rejected_lines(delivery: Delivery) -> DataFrame:
     return json_files.select_numbered(verdicts, feeds.is_bad()).select(*REJECTED_LINES.columns)
 
 
-def _delivered_ms() -> Column:
-    """The arrival in epoch milliseconds, rounded up so that no delay comes out too short."""
-    seconds = F.expr("delivered_at - TIMESTAMP_NTZ '1970-01-01'").cast("decimal(19,6)")
-    return F.ceil(seconds * SECOND_MS).cast("bigint")
-
-
 def file_manifest(delivery: Delivery, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """Per log file: its blank, bad, good and late lines, and the span of its event times."""
     loaded_ts = F.when(feeds.is_good(), F.col("ts"))
-    deadline = _delivered_ms() - late_after_hours * HOUR_MS
+    deadline = to_epoch_ms("delivered_at") - late_after_hours * HOUR_MS
     log_files = delivery.parsed_lines().groupBy("file_path")
     return log_files.agg(
         F.count("*").alias("n_lines"),
@@ -53,7 +47,8 @@ def arrival_delays(delivery: Delivery, waits: Sequence[int] = WAIT_HOURS) -> Dat
 
     Events without a time are left out. A wait for which nothing is known has a null share.
     """
-    timed = delivery.good_events().where("ts IS NOT NULL").withColumn("arrival", _delivered_ms())
+    events = delivery.good_events().where("ts IS NOT NULL")
+    timed = events.withColumn("arrival", to_epoch_ms("delivered_at"))
     outcomes = ", ".join(
         f"struct({hours} AS wait_hours, count_if(ts < arrival - {hours * HOUR_MS}) AS n_late)"
         for hours in waits

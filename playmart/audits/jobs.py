@@ -10,22 +10,16 @@ from pyspark.sql import functions as F
 from playmart.audits import completeness, constraints, feeds, matches
 from playmart.audits.profile import column_changes, key_skew, profile
 from playmart.functions.calendar import start_time
-from playmart.loads.star import fill
+from playmart.loads.star import filled, rebuilt
 from playmart.operators.bags import union_all
 from playmart.operators.ranking import latest_rows
 from playmart.plans import star, updates
-from playmart.plans.plays import counted_plays
-from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING, USERS
+from playmart.plans.fact import StagedFact
+from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING, STAR, USERS
 from playmart.sources.delivery import Delivery
 from playmart.sources.literals import literal_rows
-from playmart.sources.staging import (
-    attach_staging,
-    read_events,
-    read_songs,
-    read_staging,
-    read_table,
-)
-from playmart.sources.warehouse import Warehouse, publish_table
+from playmart.sources.staging import read_events, read_songs, read_staging, read_table
+from playmart.sources.warehouse import publish_table
 
 
 def load_error_report(
@@ -87,10 +81,7 @@ def not_null_violations(
         allowed += [table] * is_clean
 
     if allowed:
-        warehouse = Warehouse(spark, warehouse_dir)
-        attach_staging(warehouse, data_dir, *STAGING, anew=True)
-        fill(warehouse, *allowed)
-        warehouse.publish()
+        rebuilt(spark, data_dir, warehouse_dir, *allowed)
     return literal_rows(
         spark,
         findings,
@@ -121,7 +112,16 @@ def orphan_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     events, songs = read_staging(spark, data_dir)
     dimensions = {USERS: star.user_rows(events), ARTISTS: star.artist_rows(songs)}
     of_event = [F.expr("userid AS user_id"), start_time("ts").alias("start_time")]
-    return constraints.orphans(counted_plays(events, songs, of_event, ["artist_id"]), dimensions)
+    plays = StagedFact.of(events, songs).rows(of_event, ["artist_id"])
+    return constraints.orphans(plays, dimensions)
+
+
+def star_integrity(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Check the keys of the stored star and the fact's links to them, as after a load."""
+    warehouse = filled(spark, data_dir, warehouse_dir, *STAR)
+    return constraints.integrity({table: warehouse.read(table) for table in STAR})
 
 
 def latest_event_per_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,12 @@ def start_time(ms: str) -> Column:
     return _timestamp(F.expr(f"{ms} div {SECOND_MS}"))
 
 
+def to_epoch_ms(timestamp: str) -> Column:
+    """The epoch milliseconds of a timestamp without zone; a fraction counts as a whole one."""
+    seconds = f"CAST({timestamp} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(19, 6))"
+    return F.expr(f"CAST(ceil({seconds} * {SECOND_MS}) AS BIGINT)")
+
+
 def slot_start(ms: str, width_ms: int) -> Column:
     """The timestamp at which the slot begins. ``width_ms`` is a whole number of seconds."""
     return _timestamp(slot(ms, width_ms) * (width_ms // SECOND_MS))

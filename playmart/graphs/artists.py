@@ -11,27 +11,28 @@ from playmart.operators.communities import communities
 from playmart.operators.components import connected_components
 from playmart.operators.joins import lookup
 from playmart.operators.set_similarity import most_similar
-from playmart.plans.plays import SESSION, counted_plays, having
+from playmart.plans.fact import Fact
+from playmart.plans.plays import SESSION, having
 from playmart.sources.scratch import materialize
 
 
-def related_artists(events: DataFrame, songs: DataFrame, limit: int = 10) -> DataFrame:
+def related_artists(fact: Fact, limit: int = 10) -> DataFrame:
     """For each artist, those with the most similar sessions among all that share at least two."""
     session = F.struct(*SESSION).alias("item")
-    heard = counted_plays(having(events, "session_id"), songs, [session], ["artist_id"])
+    heard = fact.where("session_id IS NOT NULL").rows([session], ["artist_id"])
     related = most_similar(heard.selectExpr("artist_id AS owner", "item").distinct(), limit)
     return related.selectExpr(
         "owner AS artist_id", "other AS related_artist_id", "place", "n_shared", "similarity"
     )
 
 
-def artist_communities(events: DataFrame, songs: DataFrame) -> DataFrame:
+def artist_communities(fact: Fact) -> DataFrame:
     """Put each artist heard in a session into a community of artists that are played together.
 
     A community is named after its most linked member. ``inside_share`` is the share of an
     artist's links that stay in its community, null for an artist only ever heard alone.
     """
-    heard = counted_plays(having(events, "session_id"), songs, [*SESSION, "ts"], ["artist_id"])
+    heard = fact.where("session_id IS NOT NULL").rows([*SESSION, "ts"], ["artist_id"])
     first_plays = heard.groupBy(*SESSION, "artist_id").agg(F.min("ts").alias("ts"))
     members = communities(materialize(neighbour_links(first_plays, "artist_id", reach=2)))
     groups = members.groupBy("community").agg(

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.graphs import artists, songs
-from playmart.sources.staging import read_events, read_songs, read_staging
+from playmart.plans.fact import read_fact
+from playmart.sources.staging import read_events, read_songs
 
 
 def song_transitions(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
@@ -20,12 +21,12 @@ def song_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_artists(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """For each artist, the artists most often heard in the same sessions."""
-    return artists.related_artists(*read_staging(spark, data_dir), limit)
+    return artists.related_artists(read_fact(spark, data_dir), limit)
 
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre-like communities of artists from shared sessions, as the catalog has no genres."""
-    return artists.artist_communities(*read_staging(spark, data_dir))
+    return artists.artist_communities(read_fact(spark, data_dir))
 
 
 def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.loads import colocated, daily_summary, incremental, refresh, time_range, upkeep
+from playmart.loads import (
+    colocated,
+    daily_summary,
+    erasure,
+    incremental,
+    refresh,
+    time_range,
+    upkeep,
+)
 from playmart.loads.initial import BAD_LINE_LIMIT, Load
-from playmart.loads.star import LOOKED_UP, fill, fill_if_empty, wide_fact
+from playmart.loads.star import LOOKED_UP, filled, rebuilt, wide_fact
 from playmart.operators.numbering import number_in_order
 from playmart.plans import history, star, updates
 from playmart.plans.plays import all_plays
@@ -41,14 +49,6 @@ from playmart.sources.scratch import materialize, temporary_intermediates
 from playmart.sources.staging import attach_staging, read_events, read_staging
 from playmart.sources.warehouse import Warehouse, publish_table
 
-_BUILT_FROM = {
-    SONGPLAYS: STAGING,
-    USERS: (STAGING_EVENTS,),
-    SONGS: (STAGING_SONGS,),
-    ARTISTS: (STAGING_SONGS,),
-    TIME: STAGING,
-}
-
 
 def reset_warehouse(
     spark: SparkSession, warehouse_dir: str, buckets: int = MIN_BUCKETS
@@ -83,6 +83,14 @@ def unused_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return literal_rows(spark, zip(folders), "folder string")
 
 
+def erase_users(spark: SparkSession, warehouse_dir: str, requests: str) -> DataFrame:
+    """Take the users in a Parquet table of ``user_id`` values out of all published tables."""
+    warehouse = Warehouse.existing(spark, warehouse_dir)
+    report = erasure.erase(warehouse, spark.read.parquet(requests))
+    warehouse.publish()
+    return report
+
+
 def initial_load(
     spark: SparkSession,
     data_dir: str,
@@ -135,39 +143,39 @@ def build_star_schema(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the fact and all dimensions from staging, publish them together and count them."""
-    return upkeep.table_counts(_rebuilt(spark, data_dir, warehouse_dir, *STAR), STAR)
+    return upkeep.table_counts(rebuilt(spark, data_dir, warehouse_dir, *STAR), STAR)
 
 
 def songplays_fact(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Build the fact table: plays matched to songs by title and artist, with a generated key."""
-    return _rebuilt(spark, data_dir, warehouse_dir, SONGPLAYS).read(SONGPLAYS)
+    return rebuilt(spark, data_dir, warehouse_dir, SONGPLAYS).read(SONGPLAYS)
 
 
 def users_dim(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the users dimension from each user's last event, if that is a play."""
-    return _rebuilt(spark, data_dir, warehouse_dir, USERS).read(USERS)
+    return rebuilt(spark, data_dir, warehouse_dir, USERS).read(USERS)
 
 
 def songs_dim(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the songs dimension from the catalog rows that have both ids."""
-    return _rebuilt(spark, data_dir, warehouse_dir, SONGS).read(SONGS)
+    return rebuilt(spark, data_dir, warehouse_dir, SONGS).read(SONGS)
 
 
 def artists_dim(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the artists dimension from each artist's songs of the latest year."""
-    return _rebuilt(spark, data_dir, warehouse_dir, ARTISTS).read(ARTISTS)
+    return rebuilt(spark, data_dir, warehouse_dir, ARTISTS).read(ARTISTS)
 
 
 def time_dim(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the time dimension: the calendar parts of every start time in the fact."""
-    return _rebuilt(spark, data_dir, warehouse_dir, TIME).read(TIME)
+    return rebuilt(spark, data_dir, warehouse_dir, TIME).read(TIME)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the star from its history plus a delivery, and count the rows added and removed."""
-    warehouse = _filled(spark, data_dir, warehouse_dir, *STAR)
+    warehouse = filled(spark, data_dir, warehouse_dir, *STAR)
     report = refresh.refresh(warehouse, Delivery.at(spark, data_dir))
     warehouse.publish()
     return report
@@ -177,7 +185,7 @@ def incremental_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Apply a delivery to the star with upserts and appends, and count what changed."""
-    warehouse = _filled(spark, data_dir, warehouse_dir, *STAR)
+    warehouse = filled(spark, data_dir, warehouse_dir, *STAR)
     report = incremental.apply_delivery(warehouse, Delivery.at(spark, data_dir))
     warehouse.publish()
     return report
@@ -186,13 +194,13 @@ def incremental_load(
 def upsert_users(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Update users from their last delivered play, unless the stored row is newer."""
     changes = star.last_plays(Delivery.at(spark, data_dir).good_events())
-    return _upserted(_filled(spark, data_dir, warehouse_dir, USERS), USERS, changes)
+    return _upserted(filled(spark, data_dir, warehouse_dir, USERS), USERS, changes)
 
 
 def upsert_songs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Update songs from their latest delivered file."""
     changes = updates.delivered_songs(Delivery.at(spark, data_dir).good_songs())
-    return _upserted(_filled(spark, data_dir, warehouse_dir, SONGS), SONGS, changes)
+    return _upserted(filled(spark, data_dir, warehouse_dir, SONGS), SONGS, changes)
 
 
 def upsert_artists(
@@ -200,7 +208,7 @@ def upsert_artists(
 ) -> DataFrame:
     """Update artists from their delivered song of the latest year, unless a later is stored."""
     changes = updates.delivered_artists(Delivery.at(spark, data_dir).good_songs())
-    return _upserted(_filled(spark, data_dir, warehouse_dir, ARTISTS), ARTISTS, changes)
+    return _upserted(filled(spark, data_dir, warehouse_dir, ARTISTS), ARTISTS, changes)
 
 
 @temporary_intermediates()
@@ -208,7 +216,7 @@ def merge_songplays(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Append the delivered plays that the fact lacks, continuing its key, and return them."""
-    warehouse = _filled(spark, data_dir, warehouse_dir, SONGPLAYS)
+    warehouse = filled(spark, data_dir, warehouse_dir, SONGPLAYS)
     delivery = Delivery.at(spark, data_dir)
     new_songs = updates.delivered_songs(delivery.good_songs())
     plays, catalog = run_together(
@@ -226,7 +234,7 @@ def backfill_late_songs(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Add and return the fact rows of past plays whose song has only now been delivered."""
-    warehouse = _filled(spark, data_dir, warehouse_dir, SONGPLAYS)
+    warehouse = filled(spark, data_dir, warehouse_dir, SONGPLAYS)
     new_songs = materialize(updates.delivered_songs(Delivery.at(spark, data_dir).good_songs()))
     recovered = incremental.backfill(warehouse, new_songs)
     warehouse.publish()
@@ -272,7 +280,7 @@ def colocated_song_join(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Listening time per song, from fact and songs tables that share their buckets."""
-    return colocated.listening_time(_filled(spark, data_dir, warehouse_dir, SONGPLAYS, SONGS))
+    return colocated.listening_time(filled(spark, data_dir, warehouse_dir, SONGPLAYS, SONGS))
 
 
 def plays_in_time_range(
@@ -294,7 +302,7 @@ def songplays_wide(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store one flat table of plays and their dimensions, without losing or multiplying plays."""
-    warehouse = _filled(spark, data_dir, warehouse_dir, *LOOKED_UP)
+    warehouse = filled(spark, data_dir, warehouse_dir, *LOOKED_UP)
     return publish_table("songplays_wide", wide_fact(warehouse), warehouse.root)
 
 
@@ -305,36 +313,12 @@ def star_join(
     by: Sequence[str] = ("release_year", "gender", "weekday", "level"),
 ) -> DataFrame:
     """Ad hoc totals from the star: plays and listeners by any columns of ``songplays_wide``."""
-    groups = wide_fact(_filled(spark, data_dir, warehouse_dir, *LOOKED_UP)).groupBy(*by)
+    groups = wide_fact(filled(spark, data_dir, warehouse_dir, *LOOKED_UP)).groupBy(*by)
     return groups.agg(
         F.count("*").alias("n_plays"), F.count_distinct("user_id").alias("n_listeners")
     )
 
 
-def _rebuilt(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, *tables: Table
-) -> Warehouse:
-    """The warehouse after ``tables`` were built anew from the data folder's staging tables."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    for table in tables:
-        attach_staging(warehouse, data_dir, *_BUILT_FROM[table], anew=True)
-    fill(warehouse, *tables)
-    warehouse.publish()
-    return warehouse
-
-
-def _filled(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, *tables: Table
-) -> Warehouse:
-    """The warehouse after those of ``tables`` that it lacked were built."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    for table in tables:
-        attach_staging(warehouse, data_dir, *_BUILT_FROM[table])
-    fill_if_empty(warehouse, *tables)
-    warehouse.publish()
-    return warehouse
-
-
 def _upserted(warehouse: Warehouse, table: Table, changes: DataFrame) -> DataFrame:
     applied = incremental.upsert(warehouse, table, changes)
     warehouse.publish()

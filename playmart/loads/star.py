@@ -1,11 +1,12 @@
-"""Filling the star's tables from the warehouse's staging tables. The caller publishes."""
+"""Filling the star's tables from the warehouse's staging tables."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.numbering import number_rows
 from playmart.operators.sizing import estimated_bytes, is_small
@@ -27,11 +28,20 @@ from playmart.schemas import (
 from playmart.session import run_together
 from playmart.sources.layout import bucket_count, has_label
 from playmart.sources.scratch import materialize, temporary_intermediates
+from playmart.sources.staging import attach_staging
 from playmart.sources.warehouse import Stored, Warehouse
 
 # The dimensions that it takes a join to look up.
 LOOKED_UP = (USERS, SONGS, ARTISTS)
 
+_BUILT_FROM = {
+    SONGPLAYS: STAGING,
+    USERS: (STAGING_EVENTS,),
+    SONGS: (STAGING_SONGS,),
+    ARTISTS: (STAGING_SONGS,),
+    TIME: STAGING,
+}
+
 # Warehouse notes about the fact table.
 NEXT_KEY = "next_songplay_id"
 HAS_MERGED = "has_merged_plays"
@@ -143,6 +153,27 @@ def fill(warehouse: Warehouse, *tables: Table) -> None:
         fill_time(warehouse)
 
 
-def fill_if_empty(warehouse: Warehouse, *tables: Table) -> None:
-    """Build those of ``tables`` that no load has written yet."""
+def rebuilt(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, *tables: Table
+) -> Warehouse:
+    """Build ``tables`` anew from the data folder's staging tables, and publish them."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    attach_staging(warehouse, data_dir, *_sources_of(tables), anew=True)
+    fill(warehouse, *tables)
+    warehouse.publish()
+    return warehouse
+
+
+def filled(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, *tables: Table
+) -> Warehouse:
+    """Build and publish those of ``tables`` that no load has written yet."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    attach_staging(warehouse, data_dir, *_sources_of(tables))
     fill(warehouse, *(table for table in tables if not warehouse.is_filled(table)))
+    warehouse.publish()
+    return warehouse
+
+
+def _sources_of(tables: Sequence[Table]) -> list[Table]:
+    return [staged for staged in STAGING if any(staged in _BUILT_FROM[table] for table in tables)]

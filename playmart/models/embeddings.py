@@ -1,10 +1,10 @@
 """A vector for each song, close to those of the songs that are played around it.
 
-Songs a few places apart in a session are linked by their positive pointwise mutual information,
-the matrix that skip-gram training implicitly factorises (Levy and Goldberg, NIPS 2014). Vectors
-start at random and are multiplied by that matrix several times (Chen et al., "Fast and Accurate
-Network Embeddings via Very Sparse Random Projection", CIKM 2019). Each pass is a join and a sum,
-so unlike Word2Vec no machine has to hold the vectors of the whole catalog.
+Songs a few places apart in a session are linked, by their frequency times their positive pointwise
+mutual information, which is what skip-gram training learns (Levy and Goldberg, NIPS 2014). Vectors
+start at random and are multiplied by the link matrix several times (Chen et al., "Fast and
+Accurate Network Embeddings via Very Sparse Random Projection", CIKM 2019). Each pass is a join and
+a sum, so unlike Word2Vec no machine has to hold the vectors of the whole catalog.
 """
 
 from __future__ import annotations
@@ -16,30 +16,39 @@ from pyspark.sql import functions as F
 
 from playmart.graphs.neighbours import neighbour_links
 from playmart.operators.joins import lookup, repeated_lookup
-from playmart.plans.plays import SESSION, counted_plays, having
+from playmart.operators.sizing import gather
+from playmart.plans.fact import Fact
+from playmart.plans.plays import SESSION
 from playmart.sources.scratch import materialize
 
 DIMENSIONS = 32
 REACH = 3
 PASSES = 4
 
-# Gives a song without informative neighbours a vector of its own, and hardly moves any other.
-_OWN_WEIGHT = 0.01
+# The weight of a song's own vector in each pass, for each unit of its link weight.
+OWN_WEIGHT = 0.25
 
+# Most of the mean vector is removed before each pass, or all songs would drift toward it. Not all
+# of it, which would leave nothing of a lone song.
+CENTRING = 0.99
 
-def song_vectors(events: DataFrame, songs: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+
+def song_vectors(fact: Fact, dimensions: int = DIMENSIONS) -> DataFrame:
     """Per song played in a session: an ``embedding`` of length 1, and its ``n_neighbours``."""
-    plays = counted_plays(having(events, "session_id"), songs, [*SESSION, "ts"], ["song_id"])
+    plays = fact.where("session_id IS NOT NULL").rows([*SESSION, "ts"], ["song_id"])
     links = materialize(neighbour_links(plays.drop("n").distinct(), "song_id", REACH))
     axes = [f"x{axis}" for axis in range(dimensions)]
     degrees = links.groupBy("node").agg(F.sum("weight").alias("degree"))
     random_start = (f"float(hash(node, '{axis}') / 2147483648D) AS {axis}" for axis in axes)
     vectors = materialize(degrees.selectExpr("node", "degree", *random_start))
-    gather = repeated_lookup(materialize(_associations(links, vectors)), vectors, ["other"])
+    associations = materialize(gather(_associations(links, vectors), "node"))
+    meet = repeated_lookup(associations, vectors, ["other"])
 
     length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})")
     for _ in range(PASSES):
-        neighbours = gather(vectors.selectExpr("node AS other", *axes)).groupBy("node")
+        means = vectors.selectExpr(*(f"nvl(avg({axis}), 0) AS {axis}" for axis in axes)).first()
+        centred = (f"float({axis} - {CENTRING * means[axis]:.6e}) AS {axis}" for axis in axes)
+        neighbours = meet(vectors.selectExpr("node AS other", *centred)).groupBy("node")
         sums = neighbours.agg(
             F.expr("count(*) - 1 AS n_neighbours"),
             *(F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes),
@@ -76,6 +85,5 @@ def _associations(links: DataFrame, degrees: DataFrame) -> DataFrame:
     sized = lookup(links, degrees.select("node", "degree"), ["node"])
     others = degrees.selectExpr("node AS other", "degree AS other_degree")
     information = f"greatest(ln(weight / degree * {total} / other_degree), 0)"
-    return lookup(sized, others, ["other"], sample_from=links).selectExpr(
-        "node", "other", f"IF(node = other, {_OWN_WEIGHT}D, {information}) AS weight"
-    )
+    weight = f"IF(node = other, {OWN_WEIGHT}D * (degree + 1), weight * {information}) AS weight"
+    return lookup(sized, others, ["other"], sample_from=links).selectExpr("node", "other", weight)

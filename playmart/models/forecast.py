@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import DAY_MS, epoch_ms, slot
-from playmart.plans.plays import play_totals
+from playmart.plans.fact import Fact
 
 MEMORY_WEEKS = 8
 TRIAL_WEEKS = 4
@@ -31,7 +31,7 @@ class Smoothing:
     offset: float
 
 
-def weekly_plays(events: DataFrame, songs: DataFrame, cut_off: date) -> DataFrame:
+def weekly_plays(fact: Fact, cut_off: date) -> DataFrame:
     """Per artist played before ``cut_off``: ``plays[i]``, those in the week i weeks before it.
 
     ``plays[0]`` is the week that begins at the cut-off, the one to forecast.
@@ -39,7 +39,7 @@ def weekly_plays(events: DataFrame, songs: DataFrame, cut_off: date) -> DataFram
     weeks_ago = (-slot(f"(ts - {epoch_ms(cut_off)})", 7 * DAY_MS)).alias("weeks_ago")
     weeks = range(MEMORY_WEEKS + TRIAL_WEEKS + 1)
     counts = F.array(*(F.expr(f"sum(IF(weeks_ago = {week}, n_plays, 0))") for week in weeks))
-    artists = play_totals(events, songs, [weeks_ago], ["artist_id"]).groupBy("artist_id")
+    artists = fact.coarse_totals([weeks_ago], ["artist_id"]).groupBy("artist_id")
     known = artists.agg(counts.alias("plays"), F.max("weeks_ago").alias("age")).where("age > 0")
     return known.drop("age")
 

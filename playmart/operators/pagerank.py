@@ -9,7 +9,7 @@ from playmart.operators.joins import repeated_lookup
 from playmart.operators.sizing import gather
 from playmart.sources.scratch import materialize
 
-STEPS_PER_CHECK = 7
+STEPS_PER_CHECK = 5
 
 
 def pagerank(
@@ -25,7 +25,7 @@ def pagerank(
         nodes: Stored rows with a distinct ``node``.
         edges: Stored rows of ``source``, ``target`` and a positive ``weight``.
     """
-    scores = materialize(nodes.select("node", F.lit(1.0).alias("x")))
+    scores = materialize(_first_guess(nodes, edges, damping))
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     shares = repeated_lookup(edges, scores, ["source"])(outflow).select(
         "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
@@ -51,3 +51,12 @@ def pagerank(
             return scores.select("node", (F.col("x") / (total or 1)).alias("score"))
         # The total is the slowest part to settle, so it is corrected directly.
         scores = scores.withColumn("x", 1 + (F.col("x") - 1) * (n_nodes / (n_nodes - drift)))
+
+
+def _first_guess(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """Share out what the walk adds to x by incoming weight, which is nearly right for hubs."""
+    weights = edges.selectExpr("target AS node", "weight").union(nodes.selectExpr("node", "0"))
+    inflow = weights.groupBy("node").agg(F.sum("weight").alias("inflow"))
+    nodes_per_weight = weights.selectExpr("try_divide(count_if(weight = 0), sum(weight))").scalar()
+    added = F.col("inflow") * F.zeroifnull(nodes_per_weight) * (damping / (1 - damping))
+    return inflow.select("node", (1 + added).alias("x"))

@@ -1,17 +1,10 @@
-"""Plays, and their match to the catalog by exact title and artist name."""
+"""What counts as a play, and how events name a song and a session."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
-from playmart.operators.sizing import is_small
-from playmart.schemas import SONGS
-from playmart.sources.scratch import materialize
-
 PLAY_PAGE = "NextSong"
 
 # How an event names what was played.
@@ -45,53 +38,3 @@ def by_track(songs: DataFrame, *columns: Column | str) -> DataFrame:
     """Some columns of the catalog, keyed the way events name a song."""
     named = having(songs, "artist_name", "title")
     return named.select(F.expr("artist_name AS artist"), F.expr("title AS song"), *columns)
-
-
-def counted_plays(
-    events: DataFrame,
-    songs: DataFrame,
-    of_event: Sequence[Column | str],
-    of_song: Sequence[Column | str],
-) -> DataFrame:
-    """The fact rows reduced to some columns of their event and song, each standing for ``n`` rows.
-
-    Repeated catalog rows become a weight, so the join does not multiply plays. The result can
-    hold a combination more than once: sum ``n`` over it.
-    """
-    # The time keeps the plays of a hit song distinct, so that salting can spread them.
-    plays = having(user_plays(events), *TRACK).select(*TRACK, *of_event, F.expr("ts AS _salt"))
-    return lookup(plays, _weighted_catalog(songs, of_song), TRACK).drop(*TRACK, "_salt")
-
-
-def play_totals(
-    events: DataFrame,
-    songs: DataFrame,
-    of_event: Sequence[Column | str],
-    of_song: Sequence[Column | str],
-) -> DataFrame:
-    """``n_plays``, the number of fact rows, per song columns and period or place of the event.
-
-    If the catalog is too large to broadcast, plays are counted before they are shuffled. That
-    leaves even a hit song few rows, so ``of_event`` must not tell users apart: for totals by
-    user, apply ``summed`` to ``counted_plays``.
-    """
-    catalog = _weighted_catalog(songs, of_song)
-    plays = having(user_plays(events), *TRACK).select(*TRACK, *of_event)
-    if is_small(catalog):
-        return summed(lookup(plays, catalog, TRACK).drop(*TRACK))
-    counted = plays.groupBy(*plays.columns).agg(F.count("*").alias("_plays"))
-    matched = counted.join(catalog, TRACK).withColumn("n", F.expr("n * _plays"))
-    return summed(matched.drop(*TRACK, "_plays"))
-
-
-def summed(counted: DataFrame) -> DataFrame:
-    """``n_plays``, the sum of ``n``, for each combination of the other columns."""
-    keys = [name for name in counted.columns if name != "n"]
-    return counted.groupBy(*keys).agg(F.sum("n").alias("n_plays"))
-
-
-def _weighted_catalog(songs: DataFrame, of_song: Sequence[Column | str]) -> DataFrame:
-    """Stored unless it is clearly small, because only its true size may allow a broadcast."""
-    entries = by_track(songs.where(SONGS.is_complete()), *of_song)
-    catalog = entries.groupBy(*entries.columns).agg(F.count("*").alias("n"))
-    return catalog if is_small(catalog) else materialize(catalog)

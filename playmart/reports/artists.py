@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.calendar import month_start, utc_date, week_start
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import top_per_group
-from playmart.plans.plays import counted_plays, play_totals
+from playmart.plans.fact import Fact
 from playmart.sources.scratch import materialize
 
 RECENT_DAYS = 7
@@ -29,10 +29,10 @@ def _sum_above(value: Column, period: str) -> Column:
     return F.sum(value).over(Window.partitionBy(period).orderBy(F.desc("n_plays"))) - value
 
 
-def artist_trend(events: DataFrame, songs: DataFrame) -> DataFrame:
+def artist_trend(fact: Fact) -> DataFrame:
     """Per artist and week: plays, share, rank (ties share it) and change on the week before."""
     week = week_start("ts").alias("week_start")
-    weekly = materialize(play_totals(events, songs, [week], ["artist_id"]))
+    weekly = materialize(fact.coarse_totals([week], ["artist_id"]))
     week_plays = F.sum(F.expr("n_plays * n_artists")).over(Window.partitionBy("week_start"))
     standings = _artists_per_count(weekly, "week_start").select(
         "week_start",
@@ -50,12 +50,12 @@ def artist_trend(events: DataFrame, songs: DataFrame) -> DataFrame:
     ).withColumn("play_change", F.expr("n_plays - previous_plays"))
 
 
-def trending_artists(events: DataFrame, songs: DataFrame, size: int = 10) -> DataFrame:
+def trending_artists(fact: Fact, size: int = 10) -> DataFrame:
     """Each day's artists whose last week most exceeds their mean of the four weeks before.
 
     One play is added to both sides of the ratio, so that a newcomer's lift is finite.
     """
-    daily = play_totals(events, songs, [utc_date("ts").alias("play_date")], ["artist_id"])
+    daily = fact.coarse_totals([utc_date("ts").alias("play_date")], ["artist_id"])
     days = Window.partitionBy("artist_id").orderBy(F.unix_date("play_date"))
     recent = F.sum("n_plays").over(days.rangeBetween(1 - RECENT_DAYS, 0))
     both = F.sum("n_plays").over(days.rangeBetween(1 - RECENT_DAYS - USUAL_DAYS, 0))
@@ -67,10 +67,10 @@ def trending_artists(events: DataFrame, songs: DataFrame, size: int = 10) -> Dat
     return chart.select("play_date", "artist_id", "place", "recent_plays", "earlier_plays", "lift")
 
 
-def audience_turnover(events: DataFrame, songs: DataFrame) -> DataFrame:
+def audience_turnover(fact: Fact) -> DataFrame:
     """Per artist and month: new, retained, returned and lost listeners."""
     of_event = ["userid", month_start("ts").alias("month_start")]
-    audience = counted_plays(events, songs, of_event, ["artist_id"]).drop("n").distinct()
+    audience = fact.rows(of_event, ["artist_id"]).drop("n").distinct()
     month_before = F.add_months("month_start", -1)
 
     visits = Window.partitionBy("artist_id", "userid").orderBy("month_start")
@@ -90,9 +90,9 @@ def audience_turnover(events: DataFrame, songs: DataFrame) -> DataFrame:
     return monthly.withColumn("n_lost", F.when(had_audience, lost).otherwise(0))
 
 
-def play_concentration(events: DataFrame, songs: DataFrame) -> DataFrame:
+def play_concentration(fact: Fact) -> DataFrame:
     """Per month: how few artists make up half and four fifths of the plays, and the Gini index."""
-    monthly = play_totals(events, songs, [month_start("ts").alias("month_start")], ["artist_id"])
+    monthly = fact.coarse_totals([month_start("ts").alias("month_start")], ["artist_id"])
     month, plays = Window.partitionBy("month_start"), F.expr("n_plays * n_artists")
     tiers = _artists_per_count(monthly, "month_start").withColumns(
         {
@@ -123,7 +123,7 @@ def play_concentration(events: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
-def origin_map(events: DataFrame, songs: DataFrame, cell_degrees: int = 10) -> DataFrame:
+def origin_map(fact: Fact, cell_degrees: int = 10) -> DataFrame:
     """Plays, artists and listeners per map cell of the artist's home; null if that is unknown."""
     is_valid = F.expr("abs(artist_latitude) <= 90 AND abs(artist_longitude) <= 180")
 
@@ -133,7 +133,7 @@ def origin_map(events: DataFrame, songs: DataFrame, cell_degrees: int = 10) -> D
         return F.when(is_valid, edge).cast("int").alias(f"cell_{axis}")
 
     of_song = [cell("latitude"), cell("longitude"), "artist_id"]
-    plays = counted_plays(events, songs, ["userid"], of_song)
+    plays = fact.rows(["userid"], of_song)
     return plays.groupBy("cell_latitude", "cell_longitude").agg(
         F.sum("n").alias("n_plays"),
         F.count_distinct("artist_id").alias("n_artists"),

@@ -8,45 +8,42 @@ from pyspark.sql import functions as F
 from playmart.functions.calendar import week_start
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import top_overall, top_per_group
-from playmart.plans.plays import counted_plays, play_totals, summed
+from playmart.plans.fact import Fact
 from playmart.plans.star import artist_rows
 from playmart.sources.scratch import materialize
 
 
-def _leaders(
-    totals: DataFrame, key: str, limit: int, events: DataFrame, songs: DataFrame
-) -> DataFrame:
+def _leaders(fact: Fact, totals: DataFrame, key: str, limit: int) -> DataFrame:
     """The ``limit`` rows of ``totals`` with the most plays, with their place and listeners.
 
     Counting plays shuffles a row per key and task, but counting distinct listeners takes a row
     per key and user. So listeners are counted in a second pass, for the leaders alone.
     """
     chart = materialize(top_overall(totals, [F.desc("n_plays"), key], limit))
-    charted = lookup(songs, chart.select(key), [key], "left_semi")
-    plays = counted_plays(events, charted, ["userid"], [key])
+    plays = fact.only(chart.select(key)).rows(["userid"], [key])
     return chart.join(plays.groupBy(key).agg(F.count_distinct("userid").alias("n_listeners")), key)
 
 
-def top_songs(events: DataFrame, songs: DataFrame, limit: int = 100) -> DataFrame:
+def top_songs(fact: Fact, limit: int = 100) -> DataFrame:
     """The most played songs, under the least of the titles they were matched by."""
-    by_title = play_totals(events, songs, [], ["song_id", "title"]).groupBy("song_id")
+    by_title = fact.coarse_totals([], ["song_id", "title"]).groupBy("song_id")
     totals = by_title.agg(F.min("title").alias("title"), F.sum("n_plays").alias("n_plays"))
-    chart = _leaders(totals, "song_id", limit, events, songs)
+    chart = _leaders(fact, totals, "song_id", limit)
     return chart.select("song_id", "place", "title", "n_plays", "n_listeners")
 
 
-def top_artists(events: DataFrame, songs: DataFrame, limit: int = 100) -> DataFrame:
+def top_artists(fact: Fact, limit: int = 100) -> DataFrame:
     """The most played artists, under the least of their names in the artists dimension."""
-    by_song = play_totals(events, songs, [], ["artist_id", "song_id"]).groupBy("artist_id")
+    by_song = fact.coarse_totals([], ["artist_id", "song_id"]).groupBy("artist_id")
     totals = by_song.agg(F.count("*").alias("n_songs"), F.sum("n_plays").alias("n_plays"))
-    names = artist_rows(songs).groupBy("artist_id").agg(F.min("name").alias("name"))
-    named = _leaders(totals, "artist_id", limit, events, songs).join(names, "artist_id", "left")
+    names = artist_rows(fact.songs).groupBy("artist_id").agg(F.min("name").alias("name"))
+    named = _leaders(fact, totals, "artist_id", limit).join(names, "artist_id", "left")
     return named.select("artist_id", "place", "name", "n_plays", "n_listeners", "n_songs")
 
 
-def weekly_song_chart(events: DataFrame, songs: DataFrame, size: int = 40) -> DataFrame:
+def weekly_song_chart(fact: Fact, size: int = 40) -> DataFrame:
     """Each week's most played songs, with last week's place, best place and weeks charted."""
-    weekly = play_totals(events, songs, [week_start("ts").alias("week_start")], ["song_id"])
+    weekly = fact.coarse_totals([week_start("ts").alias("week_start")], ["song_id"])
     chart = top_per_group(weekly, ["week_start"], [F.desc("n_plays"), "song_id"], size)
     so_far = Window.partitionBy("song_id").orderBy("week_start")
     charted_last_week = F.lag("week_start").over(so_far) == F.date_sub("week_start", 7)
@@ -61,10 +58,10 @@ def weekly_song_chart(events: DataFrame, songs: DataFrame, size: int = 40) -> Da
     )
 
 
-def top_songs_by_location(events: DataFrame, songs: DataFrame, size: int = 10) -> DataFrame:
+def top_songs_by_location(fact: Fact, size: int = 10) -> DataFrame:
     """Each listener location's most played songs. ``lift`` is local share over overall share."""
-    located = events.where(F.col("location") != "")
-    local = materialize(play_totals(located, songs, ["location"], ["song_id"]))
+    located = fact.where(F.col("location") != "")
+    local = materialize(located.coarse_totals(["location"], ["song_id"]))
     by_location = local.groupBy("location").agg(F.sum("n_plays").alias("location_plays"))
     by_song = local.groupBy("song_id").agg(F.sum("n_plays").alias("song_plays"))
 
@@ -82,10 +79,9 @@ def top_songs_by_location(events: DataFrame, songs: DataFrame, size: int = 10) -
     )
 
 
-def user_top_artists(events: DataFrame, songs: DataFrame, size: int = 5) -> DataFrame:
+def user_top_artists(fact: Fact, size: int = 5) -> DataFrame:
     """Each user's most played artists, their share of the user's plays and the favourite song."""
-    user = F.expr("userid AS user_id")
-    by_song = summed(counted_plays(events, songs, [user], ["artist_id", "song_id"]))
+    by_song = fact.totals([F.expr("userid AS user_id")], ["artist_id", "song_id"])
     favourite = F.min(F.struct((-F.col("n_plays")).alias("rank"), "song_id"))["song_id"]
     by_artist = materialize(
         by_song.groupBy("user_id", "artist_id").agg(

@@ -1,11 +1,16 @@
-"""Entry points of the reports. Each reads the staging tables of a data folder or warehouse."""
+"""Entry points of the reports.
+
+Each reads a data folder or a warehouse. Reports on fact rows use the warehouse's fact table if
+there is one, and otherwise match the staged plays as they go.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.plans.fact import read_fact
 from playmart.reports import artists, charts, listeners, sessions, subscriptions, usage
-from playmart.sources.staging import read_events, read_staging
+from playmart.sources.staging import read_events
 from playmart.sources.warehouse import Warehouse, publish_table
 
 
@@ -17,68 +22,68 @@ def query_warehouse(spark: SparkSession, warehouse_dir: str, sql: str) -> DataFr
 
 def top_songs(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """The most played songs."""
-    return charts.top_songs(*read_staging(spark, data_dir), limit)
+    return charts.top_songs(read_fact(spark, data_dir), limit)
 
 
 def top_artists(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """The most played artists."""
-    return charts.top_artists(*read_staging(spark, data_dir), limit)
+    return charts.top_artists(read_fact(spark, data_dir), limit)
 
 
 def weekly_song_chart(spark: SparkSession, data_dir: str, size: int = 40) -> DataFrame:
     """A weekly chart of songs with last week's place, best place and weeks on the chart."""
-    return charts.weekly_song_chart(*read_staging(spark, data_dir), size)
+    return charts.weekly_song_chart(read_fact(spark, data_dir), size)
 
 
 def top_songs_by_location(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """The most played songs in each listener location, and how local their success is."""
-    return charts.top_songs_by_location(*read_staging(spark, data_dir), size)
+    return charts.top_songs_by_location(read_fact(spark, data_dir), size)
 
 
 def user_top_artists(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """Each user's most played artists, with their favourite song by each."""
-    return charts.user_top_artists(*read_staging(spark, data_dir), size)
+    return charts.user_top_artists(read_fact(spark, data_dir), size)
 
 
 def artist_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist popularity over time: weekly plays, share, rank and change."""
-    return artists.artist_trend(*read_staging(spark, data_dir))
+    return artists.artist_trend(read_fact(spark, data_dir))
 
 
 def trending_artists(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """For every day, the artists whose last week most exceeds their own usual level."""
-    return artists.trending_artists(*read_staging(spark, data_dir), size)
+    return artists.trending_artists(read_fact(spark, data_dir), size)
 
 
 def artist_audience_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each artist's audience changes by month: new, retained, returned and lost listeners."""
-    return artists.audience_turnover(*read_staging(spark, data_dir))
+    return artists.audience_turnover(read_fact(spark, data_dir))
 
 
 def play_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each month's listening concentrates on a few artists."""
-    return artists.play_concentration(*read_staging(spark, data_dir))
+    return artists.play_concentration(read_fact(spark, data_dir))
 
 
 def artist_origin_map(spark: SparkSession, data_dir: str, cell_degrees: int = 10) -> DataFrame:
     """Plays and listeners by where the artists come from, on a grid for a map."""
-    return artists.origin_map(*read_staging(spark, data_dir), cell_degrees)
+    return artists.origin_map(read_fact(spark, data_dir), cell_degrees)
 
 
 def plays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """When people listen: by hour of the day, on weekdays and at weekends."""
-    return usage.plays_by_hour(*read_staging(spark, data_dir))
+    return usage.plays_by_hour(read_fact(spark, data_dir))
 
 
 def plays_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store dashboard totals for every combination of month, level and listener location."""
-    cube = usage.plays_cube(*read_staging(spark, data_dir))
+    cube = usage.plays_cube(read_fact(spark, data_dir))
     return publish_table("plays_cube", cube, warehouse_dir)
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the catalog is ever played, by decade of release."""
-    return usage.catalog_coverage(*read_staging(spark, data_dir))
+    return usage.catalog_coverage(read_fact(spark, data_dir))
 
 
 def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +93,7 @@ def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listening_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each user listens: plays, sessions and active days."""
-    return listeners.listening_frequency(*read_staging(spark, data_dir))
+    return listeners.listening_frequency(read_fact(spark, data_dir))
 
 
 def active_listeners_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,4 +150,4 @@ def subscription_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def royalty_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's monthly share of the fees, split by all plays or listener by listener."""
-    return subscriptions.royalty_shares(*read_staging(spark, data_dir))
+    return subscriptions.royalty_shares(read_fact(spark, data_dir))

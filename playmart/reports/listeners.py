@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import HOUR_MS, slot, start_time, utc_date, week_start
-from playmart.plans.plays import counted_plays, user_plays
+from playmart.plans.fact import Fact
+from playmart.plans.plays import user_plays
 
 WEEK_DAYS = 7
 MONTH_DAYS = 30
@@ -21,12 +22,12 @@ def _active_days(events: DataFrame) -> DataFrame:
     return days.distinct()
 
 
-def listening_frequency(events: DataFrame, songs: DataFrame) -> DataFrame:
+def listening_frequency(fact: Fact) -> DataFrame:
     """Per user: plays, sessions, active days, and the first and last play."""
     of_event = [F.expr("userid AS user_id"), "session_id", start_time("ts").alias("start_time")]
     day = F.col("start_time").cast("date").alias("day")
     visits = (
-        counted_plays(events, songs, of_event, [])
+        fact.rows(of_event, [])
         .groupBy("user_id", "session_id", day)
         .agg(
             F.sum("n").alias("n"),

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import month_start
 from playmart.operators.joins import lookup
+from playmart.plans.fact import Fact
 from playmart.plans.history import level_changes
-from playmart.plans.plays import counted_plays, having, summed
+from playmart.plans.plays import having
 from playmart.sources.scratch import materialize
 
 OFFER_PAGE = "Plans"
@@ -46,7 +47,7 @@ def subscription_movements(events: DataFrame) -> DataFrame:
     return months.withColumn("net_change", F.expr("n_new_paying + n_upgrades - n_downgrades"))
 
 
-def royalty_shares(events: DataFrame, songs: DataFrame) -> DataFrame:
+def royalty_shares(fact: Fact) -> DataFrame:
     """Per month and artist: their share of the subscription fees under two ways of splitting them.
 
     ``pooled_share`` gives every paid play the same worth, so one tireless account can steer much
@@ -54,8 +55,7 @@ def royalty_shares(events: DataFrame, songs: DataFrame) -> DataFrame:
     """
     month, listener = ["month_start"], ["month_start", "userid"]
     of_event = [month_start("ts").alias("month_start"), "userid"]
-    paid = counted_plays(events.where("level = 'paid'"), songs, of_event, ["artist_id"])
-    heard = materialize(summed(paid))
+    heard = materialize(fact.where("level = 'paid'").totals(of_event, ["artist_id"]))
     listeners = materialize(heard.groupBy(*listener).agg(F.sum("n_plays").alias("own_plays")))
     months = listeners.groupBy(*month).agg(
         F.sum("own_plays").alias("all_plays"), F.count("*").alias("all_fees")

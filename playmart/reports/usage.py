@@ -16,12 +16,13 @@ from playmart.functions.calendar import (
 )
 from playmart.functions.text import client_parts
 from playmart.operators.sequences import with_running_total
-from playmart.plans.plays import all_plays, counted_plays, having, is_play, play_totals
+from playmart.plans.fact import Fact
+from playmart.plans.plays import all_plays, having, is_play
 from playmart.plans.star import song_rows
 from playmart.sources.scratch import materialize
 
 
-def plays_by_hour(events: DataFrame, songs: DataFrame) -> DataFrame:
+def plays_by_hour(fact: Fact) -> DataFrame:
     """Plays, listeners and the paid share per hour of the day, on weekdays and at weekends."""
     of_event = [
         weekday_flag(start_time("ts")).alias("weekday"),
@@ -29,7 +30,7 @@ def plays_by_hour(events: DataFrame, songs: DataFrame) -> DataFrame:
         F.expr("level <=> 'paid' AS is_paid"),
         "userid",
     ]
-    hours = counted_plays(events, songs, of_event, []).groupBy("weekday", "hour")
+    hours = fact.rows(of_event, []).groupBy("weekday", "hour")
     return hours.agg(
         F.sum("n").alias("n_plays"),
         F.count_distinct("userid").alias("n_listeners"),
@@ -37,7 +38,7 @@ def plays_by_hour(events: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
-def plays_cube(events: DataFrame, songs: DataFrame) -> DataFrame:
+def plays_cube(fact: Fact) -> DataFrame:
     """Plays, listeners and songs for every subset of month, level and location.
 
     ``rolled_up`` adds 4 if the month is outside the subset, 2 for the level and 1 for the
@@ -46,7 +47,7 @@ def plays_cube(events: DataFrame, songs: DataFrame) -> DataFrame:
     """
     cell = ["month_start", "level", "location"]
     of_event = [month_start("ts").alias("month_start"), "level", "location", "userid"]
-    plays = counted_plays(events, songs, of_event, ["song_id"])
+    plays = fact.rows(of_event, ["song_id"])
     grains = [[*cell, "userid"], [*cell, "song_id"]]
     members = plays.groupingSets(grains, *cell, "userid", "song_id").agg(F.sum("n").alias("n"))
 
@@ -61,10 +62,10 @@ def plays_cube(events: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
-def catalog_coverage(events: DataFrame, songs: DataFrame) -> DataFrame:
+def catalog_coverage(fact: Fact) -> DataFrame:
     """Per decade of release (0 if unknown): the catalog's songs and how many were ever played."""
-    catalog = song_rows(songs).groupBy("song_id").agg(F.max("year").alias("year"))
-    played = catalog.join(play_totals(events, songs, [], ["song_id"]), "song_id", "left")
+    catalog = song_rows(fact.songs).groupBy("song_id").agg(F.max("year").alias("year"))
+    played = catalog.join(fact.coarse_totals([], ["song_id"]), "song_id", "left")
     decades = played.groupBy(F.expr("IF(year > 0, year - year % 10, 0) AS decade")).agg(
         F.count("*").alias("n_songs"),
         F.count("n_plays").alias("n_played_songs"),

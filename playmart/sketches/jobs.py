@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.plans.fact import read_fact
 from playmart.sketches import listeners, plays
-from playmart.sources.staging import read_events, read_staging
+from playmart.sources.staging import read_events
 from playmart.sources.warehouse import Warehouse
 
 
@@ -14,7 +15,7 @@ def approx_artist_listeners(
 ) -> DataFrame:
     """Store daily listener sketches per artist, and estimate monthly and overall audiences."""
     warehouse = Warehouse(spark, warehouse_dir)
-    daily = listeners.daily_listener_sketches(*read_staging(spark, data_dir))
+    daily = listeners.daily_listener_sketches(read_fact(spark, data_dir))
     stored = warehouse.replace(listeners.DAILY_LISTENERS, daily)
     warehouse.publish()
     return listeners.listeners_by_period(stored.read(spark))
@@ -22,7 +23,7 @@ def approx_artist_listeners(
 
 def approx_similar_listeners(spark: SparkSession, data_dir: str, min_songs: int = 10) -> DataFrame:
     """Pairs of users who play largely the same songs, found without comparing all pairs."""
-    return listeners.similar_listeners(*read_staging(spark, data_dir), min_songs)
+    return listeners.similar_listeners(read_fact(spark, data_dir), min_songs)
 
 
 def approx_heavy_songs(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:

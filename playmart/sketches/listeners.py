@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import utc_date
 from playmart.operators.set_similarity import similar_pairs
-from playmart.plans.plays import counted_plays
+from playmart.plans.fact import Fact
 from playmart.schemas import Table, fields
 
 # 2^14 registers: a standard error of 0.8 percent in at most 16 KiB.
@@ -20,10 +20,10 @@ DAILY_LISTENERS = Table(
 )
 
 
-def daily_listener_sketches(events: DataFrame, songs: DataFrame) -> DataFrame:
+def daily_listener_sketches(fact: Fact) -> DataFrame:
     """Per artist and day: the plays, and a HyperLogLog sketch of the listeners."""
     of_event = ["userid", utc_date("ts").alias("play_date")]
-    days = counted_plays(events, songs, of_event, ["artist_id"]).groupBy("artist_id", "play_date")
+    days = fact.rows(of_event, ["artist_id"]).groupBy("artist_id", "play_date")
     return days.agg(
         F.sum("n").alias("n_plays"), F.hll_sketch_agg("userid", LOG2_REGISTERS).alias("listeners")
     )
@@ -39,9 +39,9 @@ def listeners_by_period(daily: DataFrame) -> DataFrame:
     )
 
 
-def similar_listeners(events: DataFrame, songs: DataFrame, min_songs: int = 10) -> DataFrame:
+def similar_listeners(fact: Fact, min_songs: int = 10) -> DataFrame:
     """Pairs of users who share at least half of the songs that either has played."""
-    played = counted_plays(events, songs, ["userid"], ["song_id"])
+    played = fact.rows(["userid"], ["song_id"])
     sets = played.selectExpr("userid AS owner", "song_id AS item").distinct()
     pairs = similar_pairs(sets, threshold=0.5, min_size=min_songs)
     return pairs.withColumnsRenamed({"owner": "user_a", "other": "user_b"})

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import HOUR_MS, slot_start
 from playmart.operators.ranking import top_per_group
-from playmart.plans.plays import having, play_totals, user_plays
+from playmart.plans.fact import StagedFact
+from playmart.plans.plays import having, user_plays
 from playmart.schemas import Table, fields
 from playmart.sources.layout import has_label, partitions_of
 from playmart.sources.scratch import materialize
@@ -78,7 +79,8 @@ def update_artist_chart(
     day or the day before, and those windows reach into the day after.
     """
     step = slot_start("ts", CHART_STEP_HOURS * HOUR_MS).alias("step_start")
-    arrived = having(play_totals(events, songs, [step], ["artist_id"]), "step_start")
+    fact = StagedFact.of(events, songs)
+    arrived = having(fact.coarse_totals([step], ["artist_id"]), "step_start")
     days = _add_up(warehouse, STEP_PLAYS, arrived, ["step_start", "artist_id"])
 
     def shifted(*offsets: int) -> list[str]:

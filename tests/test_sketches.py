@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from playmart.plans.fact import StagedFact
 from playmart.sketches import jobs, listeners, plays
 from tests.support import defined, event, rows_of, run_sql, settings, staged
 
@@ -27,7 +28,7 @@ def test_estimated_listeners_are_within_five_percent(spark, folder):
 def test_a_daily_summary_stays_small_for_a_huge_audience(spark):
     one_play, songs = staged(spark, [event(ts=0)])
     events = one_play.drop("userid").selectExpr("*", "explode(sequence(1L, 300000L)) AS userid")
-    daily = listeners.daily_listener_sketches(events, songs)
+    daily = listeners.daily_listener_sketches(StagedFact.of(events, songs))
     assert len(daily.first().listeners) < 17 * 2**10
     estimates = dict(rows_of(listeners.listeners_by_period(daily), "period", "est_listeners"))
     assert estimates == pytest.approx({"1970-01": 300_000, "all": 300_000}, rel=0.03)

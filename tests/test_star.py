@@ -3,10 +3,13 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.audits import jobs as audits
 from playmart.loads import jobs
 from playmart.plans import star
+from playmart.schemas import SONGPLAYS
+from playmart.sources.warehouse import Warehouse
 from tests.support import assert_rows, data_folder, event, published, rows_of, song, staged
 
 
@@ -86,3 +89,15 @@ def test_a_strict_insert_is_refused_whole_and_leaves_its_table(spark, tmp_path,
     after = published(spark, warehouse_dir)
     assert after["songplays"] == before["songplays"] and len(after["songplays"]) == 1
     assert len(after["songs"]) == 2
+
+
+def test_the_integrity_check_notices_a_botched_append(spark, tmp_path, warehouse_dir):
+    folder = data_folder(tmp_path, [event(), event(ts=10**13, page="Home")], [song()])
+    assert audits.star_integrity(spark, folder, warehouse_dir).where("is_sound").count() == 5
+
+    warehouse = Warehouse(spark, warehouse_dir)
+    next_day = F.expr("start_time + INTERVAL 1 DAY")
+    warehouse.append(SONGPLAYS, warehouse.read(SONGPLAYS).withColumn("start_time", next_day))
+    warehouse.publish()
+    findings = audits.star_integrity(spark, folder, warehouse_dir).where("NOT is_sound")
+    assert_rows(findings, [("songplays", 1, 0, 0, False), ("time", 0, 1, 1, False)])

@@ -6,7 +6,10 @@ import pytest
 
 from playmart.loads import jobs
 from playmart.loads.daily_summary import DAILY_SUMMARY
+from playmart.reports.jobs import top_songs
+from playmart.schemas import SONGPLAYS
 from playmart.sources.layout import label_of
+from playmart.sources.literals import literal_rows
 from playmart.sources.warehouse import Warehouse
 from tests.support import (
     Stopped,
@@ -139,3 +142,26 @@ def test_only_the_days_that_gain_plays_are_written_again(spark, tmp_path, data_d
 
     assert jobs.restate_late_days(spark, data_dir, warehouse_dir).count() == 0
     assert folders() == after
+
+
+def test_reports_on_a_warehouse_do_not_count_resent_events(spark, data_dir, warehouse_dir):
+    jobs.incremental_load(spark, data_dir, warehouse_dir)
+    assert_rows(top_songs(spark, warehouse_dir), [("S1", 1, "Tune", 3, 1), ("S2", 2, "Late", 1, 1)])
+
+
+def test_erased_users_leave_every_table_and_other_months_stay(spark, tmp_path, warehouse_dir):
+    events = [*STAGED, event(userid=2, ts=ms("2025-02-01")), event(userid=2, ts=None)]
+    folder = data_folder(tmp_path, [*events, event(userid=None)], [song()])
+    jobs.incremental_load(spark, folder, warehouse_dir)
+    january, _ = Warehouse(spark, warehouse_dir).stored(SONGPLAYS).folders
+    requests = str(tmp_path / "requests")
+    literal_rows(spark, zip([2, 2, 99, None]), "user_id bigint").write.parquet(requests)
+
+    expected = [("staging_events", 6, 3), ("songplays", 3, 1), ("users", 2, 1)]
+    expected += [("quarantined_songplays", 2, 1), ("waiting_plays", 1, 1)]
+    assert_rows(jobs.erase_users(spark, warehouse_dir, requests), expected)
+    erased = Warehouse(spark, warehouse_dir)
+    assert erased.stored(SONGPLAYS).folders == (january,)
+
+    jobs.erase_users(spark, warehouse_dir, requests)
+    assert Warehouse(spark, warehouse_dir).version == erased.version
