@@ -66,12 +66,14 @@ def describe_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return upkeep.describe(warehouse, [stored.table for stored in warehouse.tables.values()])
 
 
-def compact_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def compact_warehouse(
+    spark: SparkSession, warehouse_dir: str, small_file_bytes: int = upkeep.SMALL_FILE_BYTES
+) -> DataFrame:
     """Merge the small folders that appends have left, and count them before and after."""
     warehouse = Warehouse.existing(spark, warehouse_dir)
     counts = []
     for name, before in list(warehouse.tables.items()):
-        upkeep.compact(warehouse, before.table)
+        upkeep.compact(warehouse, before.table, small_file_bytes)
         counts.append((name, len(before.folders), len(warehouse.tables[name].folders)))
     warehouse.publish()
     return literal_rows(spark, counts, "table_name string, folders_before int, folders_after int")
@@ -290,11 +292,16 @@ def plays_in_time_range(
     start: datetime = datetime(2024, 12, 28, 18),
     end: datetime = datetime(2025, 1, 4, 6),
 ) -> DataFrame:
-    """Store the fact rows by day and time, then fetch a range from its days' folders alone."""
+    """Fetch a time range of the stored fact rows without reading the rest.
+
+    A warehouse without a fact table first gets the rows in a layout by day.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.replace(time_range.SONGPLAYS_BY_DAY, star.fact_rows(*read_staging(spark, data_dir)))
-    warehouse.publish()
-    return time_range.plays_between(warehouse, start, end)
+    table = SONGPLAYS if warehouse.is_filled(SONGPLAYS) else time_range.SONGPLAYS_BY_DAY
+    if table not in warehouse:
+        warehouse.replace(table, star.fact_rows(*read_staging(spark, data_dir)))
+        warehouse.publish()
+    return time_range.plays_between(warehouse, table, start, end)
 
 
 @temporary_intermediates()

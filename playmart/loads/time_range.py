@@ -1,4 +1,4 @@
-"""The fact rows laid out for time filters: a folder per day, each file in start time order."""
+"""Fetching a time range of fact rows without reading the rest."""
 
 from __future__ import annotations
 
@@ -7,23 +7,29 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.schemas import PLAY_FIELDS, Table
+from playmart.schemas import PLAY_COLUMNS, PLAY_FIELDS, SONGPLAYS, Table
 from playmart.sources.warehouse import Warehouse
 
+# The layout for a warehouse that only serves time filters: a folder per day, and no buckets.
 SONGPLAYS_BY_DAY = Table(
     "songplays_by_day", PLAY_FIELDS, sort_key="start_time", partition="CAST(start_time AS DATE)"
 )
 
 
-def plays_between(warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:
-    """The stored plays from ``start`` up to, but not including, ``end`` (naive UTC times).
+def plays_between(warehouse: Warehouse, table: Table, start: datetime, end: datetime) -> DataFrame:
+    """The plays from ``start`` up to, but not including, ``end`` (naive UTC times).
 
-    The folders of other days are not even listed.
+    ``table`` is ``SONGPLAYS`` or ``SONGPLAYS_BY_DAY``. Folders of other months or days are not
+    even listed, and the time order within each file lets Parquet skip most other rows.
     """
-    first, last = str(start.date()), str((end - timedelta.resolution).date())
-    days = [day for day in warehouse.stored(SONGPLAYS_BY_DAY).partitions if first <= day <= last]
+    if start.tzinfo or end.tzinfo:
+        raise ValueError("give the range in UTC, without a time zone")
+    first = start.date().replace(day=1) if table == SONGPLAYS else start.date()
+    last = (end - timedelta.resolution).date()
+    labels = [day for day in warehouse.stored(table).partitions if str(first) <= day <= str(last)]
     time = F.col("start_time")
-    return warehouse.read(SONGPLAYS_BY_DAY, days).where((time >= _at(start)) & (time < _at(end)))
+    plays = warehouse.read(table, labels).where((time >= _at(start)) & (time < _at(end)))
+    return plays.select(*PLAY_COLUMNS)
 
 
 def _at(moment: datetime) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
@@ -24,9 +25,13 @@ from playmart.schemas import (
 )
 from playmart.sources import files, layout
 from playmart.sources.literals import literal_rows
-from playmart.sources.warehouse import Warehouse
+from playmart.sources.warehouse import Stored, Warehouse
 
 LAST_LOAD = "last_load"
+SMALL_FILE_BYTES = 16 * 2**20
+
+# Each write's folder is named by a UUID. Anything else under the root is not the warehouse's.
+_WRITE_NAME = re.compile(r"/[0-9a-f]{32}$")
 
 # Staging tables have no primary key; these are the ids worth counting.
 _COUNTED_KEYS = {STAGING_EVENTS: "userid", STAGING_SONGS: "song_id"}
@@ -80,18 +85,23 @@ def describe(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     return declarations.join(row_counts(warehouse, tables), "table_name")
 
 
-def compact(warehouse: Warehouse, table: Table) -> None:
-    """Rewrite the parts of ``table`` that appends have spread over several folders."""
+def compact(warehouse: Warehouse, table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
+    """Merge the folders of small files that share a partition. Larger files stay where they are."""
     stored = warehouse.stored(table)
-    table = stored.table
-    if table.partition:
-        n_folders = Counter(layout.label_of(folder) for folder in stored.folders)
-        scattered = [label for label, count in n_folders.items() if count > 1]
-        if scattered:
-            rows = warehouse.read(table, scattered, hidden=True)
-            warehouse.replace_partitions(table, scattered, rows)
-    elif len(stored.folders) > 1:
-        warehouse.replace(table, warehouse.read(table, hidden=True).hint("rebalance"))
+
+    def has_small_files(folder: str) -> bool:
+        n_files, n_bytes = files.content_size(warehouse.spark, folder)
+        return n_bytes < n_files * small_file_bytes
+
+    def with_company(folders: Sequence[str]) -> list[str]:
+        labels = [layout.label_of(folder) if stored.table.partition else "" for folder in folders]
+        n_folders = Counter(labels)
+        return [folder for folder, label in zip(folders, labels) if n_folders[label] > 1]
+
+    scattered = with_company(list(filter(has_small_files, with_company(stored.folders))))
+    if scattered:
+        rows = Stored(stored.table, tuple(scattered)).read(warehouse.spark, hidden=True)
+        warehouse.replace_folders(table, scattered, rows.hint("rebalance"))
 
 
 def unused_folders(warehouse: Warehouse) -> list[str]:
@@ -100,12 +110,15 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
     They hold earlier versions and unfinished writes. Removing them is left to the storage's
     retention policy, which can know that no reader or load still needs them.
     """
-    used = {
-        folder.partition(f"/{layout.PARTITION}=")[0]
-        for stored in warehouse.tables.values()
-        for folder in stored.folders
-    }
     spark, root = warehouse.spark, warehouse.root
+    used = {folder for stored in warehouse.tables.values() for folder in stored.folders}
+    partly_used = {folder.rpartition(f"/{layout.PARTITION}=")[0] for folder in used}
     tables = [f"{root}/{name}" for name in files.list_names(spark, root) if name[0] != "_"]
-    written = [f"{table}/{name}" for table in tables for name in files.list_names(spark, table)]
-    return [folder for folder in written if folder not in used]
+    writes = [f"{table}/{name}" for table in tables for name in files.list_names(spark, table)]
+    return [
+        folder
+        for write in writes
+        if _WRITE_NAME.search(write)
+        for folder in (layout.partition_folders(spark, write) if write in partly_used else [write])
+        if folder not in used
+    ]

@@ -28,7 +28,7 @@ def top_songs(fact: Fact, limit: int = 100) -> DataFrame:
     """The most played songs, under the least of the titles they were matched by."""
     by_title = fact.coarse_totals([], ["song_id", "title"]).groupBy("song_id")
     totals = by_title.agg(F.min("title").alias("title"), F.sum("n_plays").alias("n_plays"))
-    chart = _leaders(fact, totals, "song_id", limit)
+    chart = _leaders(fact, totals, "song_id", limit).orderBy("place").limit(limit)
     return chart.select("song_id", "place", "title", "n_plays", "n_listeners")
 
 
@@ -38,7 +38,8 @@ def top_artists(fact: Fact, limit: int = 100) -> DataFrame:
     totals = by_song.agg(F.count("*").alias("n_songs"), F.sum("n_plays").alias("n_plays"))
     names = artist_rows(fact.songs).groupBy("artist_id").agg(F.min("name").alias("name"))
     named = _leaders(fact, totals, "artist_id", limit).join(names, "artist_id", "left")
-    return named.select("artist_id", "place", "name", "n_plays", "n_listeners", "n_songs")
+    chart = named.orderBy("place").limit(limit)
+    return chart.select("artist_id", "place", "name", "n_plays", "n_listeners", "n_songs")
 
 
 def weekly_song_chart(fact: Fact, size: int = 40) -> DataFrame:

@@ -44,6 +44,11 @@ class Stored:
         """The labels of the partitions that hold rows."""
         return sorted({layout.label_of(folder) for folder in self.folders})
 
+    def folders_of(self, partitions: Collection[str]) -> tuple[str, ...]:
+        """The folders of the partitions with these labels."""
+        wanted = set(partitions)
+        return tuple(folder for folder in self.folders if layout.label_of(folder) in wanted)
+
     def read(self, spark: SparkSession, hidden: bool = False) -> DataFrame:
         """The rows in the folders, with the bookkeeping columns if ``hidden``."""
         if self.folders:
@@ -56,6 +61,8 @@ class Stored:
 class Warehouse:
     """The latest version of a warehouse, plus this object's own unpublished changes.
 
+    Several threads may write through one object as long as they write different tables.
+
     Args:
         root: The warehouse's folder; by default a new one in the shared checkpoint folder.
         branch: The series of versions to follow. Readers follow the default one; a long load
@@ -98,10 +105,8 @@ class Warehouse:
         self, table: Table, partitions: Collection[str] | None = None, hidden: bool = False
     ) -> DataFrame:
         """The rows of ``table`` or of some of its partitions; none if it does not exist yet."""
-        folders = self.stored(table).folders
-        if partitions is not None:
-            wanted = set(partitions)
-            folders = tuple(folder for folder in folders if layout.label_of(folder) in wanted)
+        stored = self.stored(table)
+        folders = stored.folders if partitions is None else stored.folders_of(partitions)
         return Stored(table, folders).read(self.spark, hidden)
 
     def create_views(self) -> None:
@@ -130,15 +135,18 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> Stored:
         """Add ``rows`` to ``table``, in the layout it already has."""
-        stored = self.stored(table)
-        return self._write(stored.table, rows, stored.folders)
+        return self.replace_folders(table, (), rows)
 
     def replace_partitions(
         self, table: Table, partitions: Collection[str], rows: DataFrame
     ) -> Stored:
         """Swap the content of some partitions for ``rows``."""
-        stored, replaced = self.stored(table), set(partitions)
-        kept = [folder for folder in stored.folders if layout.label_of(folder) not in replaced]
+        return self.replace_folders(table, self.stored(table).folders_of(partitions), rows)
+
+    def replace_folders(self, table: Table, folders: Collection[str], rows: DataFrame) -> Stored:
+        """Swap the content of some of the table's folders for ``rows``."""
+        stored, replaced = self.stored(table), set(folders)
+        kept = [folder for folder in stored.folders if folder not in replaced]
         return self._write(stored.table, rows, kept)
 
     def append_where(

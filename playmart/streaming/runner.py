@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.sources import files
 from playmart.sources.scratch import temporary_intermediates
 from playmart.sources.warehouse import Warehouse
 
@@ -30,7 +31,9 @@ def start(
 
     It ends when it has caught up or, given an interval such as '5 minutes', keeps running.
     """
-    last_batch = f"last_batch_of_{name}"
+    last_batch, checkpoint = f"last_batch_of_{name}", f"{warehouse.root}/_streams/{name}"
+    if last_batch in warehouse.notes and not files.exists(warehouse.spark, checkpoint):
+        raise FileNotFoundError(f"without {checkpoint} it is unknown which files were applied")
 
     @temporary_intermediates()
     def commit(batch: DataFrame, batch_no: int) -> None:
@@ -42,7 +45,7 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = source.writeStream.foreachBatch(commit).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
+    return writer.option("checkpointLocation", checkpoint).start()
 
 
 def run(

@@ -2,7 +2,7 @@
 
 import pytest
 
-from playmart.loads.jobs import songplays_fact
+from playmart.loads.jobs import plays_in_time_range, songplays_fact
 from playmart.reports import jobs as reports
 from tests.awkward import awkward_tables
 from tests.support import assert_same_table, data_folder, defined, final_plan
@@ -42,3 +42,10 @@ def test_a_report_on_ids_reads_the_fact_alone(spark, folders):
     chart = reports.weekly_song_chart(spark, folders[1])
     assert all("/songplays/" in name for name in chart.inputFiles())
     assert "Join" not in final_plan(chart)
+
+
+def test_a_time_range_comes_from_the_months_of_the_stored_fact(spark, folders):
+    plays = plays_in_time_range(spark, *folders)
+    months = {name.split("/")[-2] for name in plays.inputFiles()}
+    assert months == {"part=2024-12-01", "part=2025-01-01"}
+    assert_same_table(plays, defined(folders[0], "plays_in_time_range"))

@@ -1,6 +1,7 @@
 """Batch boundaries, arrival order, stops and restarts do not change what a stream stores."""
 
 import os
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -81,6 +82,15 @@ def test_a_batch_replayed_after_it_was_published_is_skipped(
     assert jobs.stream_songplays(spark, folder, warehouse_dir).count() == 1
 
 
+def test_a_stream_refuses_to_resume_without_its_checkpoint(spark, tmp_path, warehouse_dir):
+    folder = data_folder(tmp_path, [event()])
+    jobs.stream_dedupe_events(spark, folder, warehouse_dir)
+    without = shutil.ignore_patterns("_streams")
+    copy = shutil.copytree(warehouse_dir, tmp_path / "copy", ignore=without)
+    with pytest.raises(FileNotFoundError, match="_streams"):
+        jobs.stream_dedupe_events(spark, folder, str(copy))
+
+
 def test_later_batches_meet_the_catalog_as_it_is_then(spark, tmp_path, warehouse_dir):
     folder = data_folder(tmp_path, [event(song="New")], [song()])
     jobs.stream_songplays(spark, folder, warehouse_dir)

@@ -15,7 +15,15 @@ from playmart.session import run_together
 from playmart.sources import layout, scratch
 from playmart.sources.literals import literal_rows
 from playmart.sources.warehouse import Warehouse, WriteConflict
-from tests.support import assert_rows, assert_same_table, defined, final_plan, published, rows_of
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    defined,
+    final_plan,
+    published,
+    rows_of,
+    settings,
+)
 
 LEFT = Table("left", (Field("id", "int", required=True), Field("name", "string")))
 RIGHT = Table("right", LEFT.fields)
@@ -80,6 +88,14 @@ def test_partitions_are_read_and_replaced_on_their_own(spark):
     assert len(set(before.folders) & set(warehouse.stored(SPLIT).folders)) == 2
 
 
+def test_a_very_large_partition_is_written_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("playmart.operators.sizing.SPREAD_BYTES", 0)
+    copies = spark.range(0, 80_000, numPartitions=8).selectExpr("1 AS id", "'x' AS name")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        stored = Warehouse(spark).replace(SPLIT, copies)
+    assert len(stored.folders) == 1 and len(stored.read(spark).inputFiles()) == 8
+
+
 def test_a_copy_of_a_warehouse_reads_its_own_files(spark, tmp_path, warehouse_dir):
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.replace(SPLIT, rows(spark, 1, 11))
@@ -98,9 +114,14 @@ def test_compaction_merges_folders_and_keeps_rows(spark, warehouse_dir):
     before = ids(spark, warehouse_dir)
     assert jobs.unused_folders(spark, warehouse_dir).count() == 0
 
+    nothing_small = jobs.compact_warehouse(spark, warehouse_dir, small_file_bytes=1)
+    assert_rows(nothing_small, [("left", 3, 3), ("split", 4, 4)])
     assert_rows(jobs.compact_warehouse(spark, warehouse_dir), [("left", 3, 1), ("split", 4, 2)])
     assert ids(spark, warehouse_dir) == before
-    assert jobs.unused_folders(spark, warehouse_dir).count() == 5
+
+    Path(warehouse_dir, "exports", "report").mkdir(parents=True)
+    unused = [folder for (folder,) in rows_of(jobs.unused_folders(spark, warehouse_dir))]
+    assert len(unused) == 6 and sum(folder.endswith("/part=0") for folder in unused) == 1
 
 
 def test_reset_empties_the_seven_tables_and_no_other(spark, awkward, warehouse_dir):
