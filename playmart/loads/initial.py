@@ -1,7 +1,8 @@
 """The load from raw JSON to the star schema, which can be stopped and resumed.
 
 Finished tables are recorded on a side branch of the warehouse that is named after the delivery.
-Readers see them only when all are finished and the delivery is within its error limits.
+Readers see them only when all are finished and the delivery is within its error limits. What a
+stopped run had written of an unfinished table is recorded nowhere, and so never read.
 """
 
 from __future__ import annotations

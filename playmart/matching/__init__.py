@@ -1 +1 @@
-"""Tolerant matching of plays to catalog songs."""
+"""Tolerant matching: plays to songs, songs to each other, and guests to users."""

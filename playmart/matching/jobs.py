@@ -1,11 +1,11 @@
-"""Entry points of the tolerant song matches."""
+"""Entry points of the tolerant matches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.matching import songs
-from playmart.sources.staging import read_staging
+from playmart.matching import guests, recordings, songs
+from playmart.sources.staging import read_events, read_songs, read_staging
 
 
 def best_song_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +16,17 @@ def best_song_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_song_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the catalog song for plays whose title is misspelled."""
     return songs.proposed_matches(*read_staging(spark, data_dir))
+
+
+def duplicate_songs(
+    spark: SparkSession, data_dir: str, tolerance_seconds: float = recordings.TOLERANCE_SECONDS
+) -> DataFrame:
+    """Song ids that repeat another's recording, and so multiply its plays in the fact."""
+    return recordings.duplicate_songs(read_songs(spark, data_dir), tolerance_seconds)
+
+
+def guest_play_owners(
+    spark: SparkSession, data_dir: str, within_minutes: int = guests.WITHIN_MINUTES
+) -> DataFrame:
+    """Propose the listener for plays without a user, which the fact has to quarantine."""
+    return guests.likely_owners(read_events(spark, data_dir), within_minutes)

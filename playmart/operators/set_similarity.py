@@ -54,15 +54,15 @@ def most_similar(
         return top_lists(_shared_counts(sized))
 
     pairs = materialize(_shared_counts(lookup(sized, crowds, ["item"], "left_anti", members)))
-    bars = top_lists(pairs).where(F.col("place") == limit).select("owner", "similarity")
+    first_lists = materialize(top_lists(pairs))
     in_crowds = materialize(lookup(sized, crowds, ["item"], sample_from=members))
-    needed = F.greatest(_share_of_size(F.col("similarity")), F.lit(min_shared))
-    probes = _rarest_items(lookup(in_crowds, bars, ["owner"], "left"), needed)
-    contenders = _smallest_of_their_kind(in_crowds, limit + 1, min_shared)
-    further = _meet(probes, contenders).select(*_SIZED_PAIR, F.lit(0).alias("n_shared"))
+    affected = in_crowds.select("owner").distinct()
 
-    candidates = materialize(_sum_shared(pairs.unionByName(further)))
-    return top_lists(_sum_shared(candidates.unionByName(_count_shared(candidates, in_crowds))))
+    known = lookup(pairs, affected, ["owner"], "left_semi")
+    further = _met_in_crowds(in_crowds, first_lists, limit, min_shared)
+    candidates = materialize(_sum_shared(known.unionByName(further)))
+    revised = top_lists(_sum_shared(candidates.unionByName(_count_shared(candidates, in_crowds))))
+    return first_lists.join(affected, "owner", "left_anti").unionByName(revised)
 
 
 def similar_pairs(
@@ -113,6 +113,17 @@ def _shared_counts(sized: DataFrame) -> DataFrame:
     return counts.selectExpr(f"{both_ways} AS ({', '.join(_SIZED_PAIR)})", "n_shared")
 
 
+def _met_in_crowds(
+    in_crowds: DataFrame, first_lists: DataFrame, limit: int, min_shared: int
+) -> DataFrame:
+    """Every pair that could enter a top list on crowded items alone, as yet uncounted."""
+    bars = first_lists.where(F.col("place") == limit).select("owner", "similarity")
+    needed = F.greatest(_share_of_size(F.col("similarity")), F.lit(min_shared))
+    probes = _rarest_items(lookup(in_crowds, bars, ["owner"], "left"), needed)
+    contenders = _smallest_of_their_kind(in_crowds, limit + 1, min_shared)
+    return _meet(probes, contenders).select(*_SIZED_PAIR, F.lit(0).alias("n_shared"))
+
+
 def _smallest_of_their_kind(members: DataFrame, n: int, min_items: int) -> DataFrame:
     """Among the owners that have the very same items here, keep the ``n`` of the least ``size``.
 

@@ -77,9 +77,7 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualified(spark, root or new_folder(spark, "warehouse"))
         self.branch = branch
-        names = files.list_names(spark, f"{self.root}/_versions/{branch}")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self.version = max(numbers, default=0)
+        self.version = 0
         self.refresh()
 
     @classmethod
@@ -169,8 +167,13 @@ class Warehouse:
 
     def refresh(self) -> None:
         """Move to the latest version and forget unpublished changes."""
-        while files.exists(self.spark, self._version_file(self.version + 1)):
-            self.version += 1
+        # Versions are numbered without gaps, so a few probes find the last of very many.
+        stride = 1
+        while stride:
+            if files.exists(self.spark, self._version_file(self.version + stride)):
+                self.version, stride = self.version + stride, 2 * stride
+            else:
+                stride //= 2
         content = {"tables": {}, "notes": {}}
         if self.version:
             content = json.loads(files.read_text(self.spark, self._version_file(self.version)))

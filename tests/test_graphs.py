@@ -10,6 +10,7 @@ import pytest
 from playmart.graphs import artists, jobs
 from playmart.operators.components import connected_components
 from playmart.operators.pagerank import pagerank
+from playmart.plans.fact import StagedFact
 from playmart.sources.literals import literal_rows
 from tests.genres import genre_listening, genre_of
 from tests.support import assert_rows, defined, event, rows_of, song, staged
@@ -57,7 +58,7 @@ def test_communities_recover_planted_genres(spark):
     events, songs = genre_listening()
     events += [event(artist="Solo", userid=-1), event(artist="Unheard", session_id=None)]
     songs += [song(artist_id=name, artist_name=name) for name in ("Solo", "Unheard")]
-    found = rows_of(artists.artist_communities(*staged(spark, events, songs)))
+    found = rows_of(artists.artist_communities(StagedFact.of(*staged(spark, events, songs))))
 
     found.remove(("Solo", "Solo", 1, None))
     assert len(found) == len({row["artist_id"] for row in songs}) - 2

@@ -70,6 +70,14 @@ def test_writers_may_overlap_unless_they_change_the_same_table(spark, warehouse_
     assert ids(spark, warehouse_dir) == {"left": [1], "right": [2]}
 
 
+def test_the_latest_version_is_found_however_many_there_are(spark):
+    writer = Warehouse(spark)
+    for version in range(1, 20):
+        writer.notes["count"] = version
+        writer.publish()
+        assert Warehouse(spark, writer.root).notes == {"count": version}
+
+
 def test_a_null_in_a_required_column_fails_the_whole_write(spark):
     warehouse = Warehouse(spark)
     with pytest.raises(Exception, match="left.id must not be null"):
