@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.text import canonical
@@ -10,6 +10,7 @@ from playmart.operators.edit_distance import close_pairs
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import least_row
 from playmart.operators.sequences import with_nearest
+from playmart.operators.sizing import spread
 from playmart.plans.plays import TRACK, all_plays, by_track, having, user_plays
 from playmart.schemas import SONGS
 from playmart.session import run_together
@@ -18,15 +19,10 @@ from playmart.sources.scratch import materialize
 _SPELLING = ["is_cleaned", "spelt_artist", "spelt_song"]
 
 
-def _in_both_spellings(tracks: DataFrame) -> DataFrame:
-    """Each row twice: with its artist and song as they are, and in canonical form."""
-
-    def spelling(*values):
-        return F.struct(*(F.lit(value).alias(name) for value, name in zip(values, _SPELLING)))
-
-    exact = spelling(False, F.col("artist"), F.col("song"))
-    cleaned = spelling(True, canonical("artist"), canonical("song"))
-    return materialize(tracks.select("*", F.inline(F.array(exact, cleaned))))
+def _spelling(is_cleaned: Column) -> dict[str, Column]:
+    """The columns of ``_SPELLING``: the artist and song as they are, or in canonical form."""
+    names = (F.when(is_cleaned, canonical(name)).otherwise(F.col(name)) for name in TRACK)
+    return dict(zip(_SPELLING, (is_cleaned, *names)))
 
 
 def best_matches(events: DataFrame, songs: DataFrame) -> DataFrame:
@@ -41,13 +37,8 @@ def best_matches(events: DataFrame, songs: DataFrame) -> DataFrame:
     tracks = having(plays, *TRACK).select(*TRACK, "length").distinct()
     ids = F.struct("song_id", "artist_id").alias("ids")
     catalog = by_track(songs.where(SONGS.is_complete()), F.expr("duration AS length"), ids)
-    sought, offered = run_together(
-        events.sparkSession, lambda: _in_both_spellings(tracks), lambda: _in_both_spellings(catalog)
-    )
+    winners = materialize(_winners(tracks, catalog).select(played, "is_cleaned", "ids"))
 
-    nearest = with_nearest(sought, offered, _SPELLING, F.floor("length"), "length", "ids")
-    found = having(nearest, "ids").select(played, "is_cleaned", "ids")
-    winners = materialize(least_row(found, ["played"]))
     kind = F.expr("IF(ids IS NULL, 'none', IF(is_cleaned, 'cleaned', 'exact'))")
     keyed = plays.select(F.expr("userid AS user_id"), "session_id", "ts", played)
     return lookup(keyed, winners, ["played"], "left").select(
@@ -55,6 +46,29 @@ def best_matches(events: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
+def _winners(tracks: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The ``ids`` of the best song for each of ``tracks`` that has one.
+
+    A track is sought as it is spelt if the catalog has that spelling, and otherwise in canonical
+    form. Most have a single song on offer; only for the rest are durations compared.
+    """
+    twice = spread(catalog, *TRACK).withColumn("is_cleaned", F.expr("explode(array(false, true))"))
+    known = catalog.select(*TRACK).distinct().withColumn("is_known", F.lit(True))
+    compared = tracks.join(known, TRACK, "left")
+    offered, sought = run_together(
+        tracks.sparkSession,
+        lambda: materialize(twice.withColumns(_spelling(F.col("is_cleaned")))),
+        lambda: materialize(compared.withColumns(_spelling(F.isnull("is_known")))),
+    )
+
+    offers = offered.groupBy(*_SPELLING).agg(F.min("ids").alias("least"), F.count("*").alias("n"))
+    found = materialize(lookup(sought, offers, _SPELLING))
+    contested = found.where("n > 1")
+    rivals = lookup(offered, contested.select(*_SPELLING).distinct(), _SPELLING, "left_semi")
+    decided = with_nearest(contested, rivals, _SPELLING, F.floor("length"), "length", "ids")
+    return found.where("n = 1").withColumn("ids", F.col("least")).unionByName(decided)
+
+
 def proposed_matches(events: DataFrame, songs: DataFrame) -> DataFrame:
     """For each unmatched artist and song, the artist's closest title within two edits."""
     played = having(all_plays(events), *TRACK).groupBy(*TRACK).agg(F.count("*").alias("n_plays"))

@@ -26,11 +26,7 @@ REACH = 3
 PASSES = 4
 
 # The weight of a song's own vector in each pass, for each unit of its link weight.
-OWN_WEIGHT = 0.25
-
-# Most of the mean vector is removed before each pass, or all songs would drift toward it. Not all
-# of it, which would leave nothing of a lone song.
-CENTRING = 0.99
+OWN_WEIGHT = 0.1
 
 
 def song_vectors(fact: Fact, dimensions: int = DIMENSIONS) -> DataFrame:
@@ -46,9 +42,7 @@ def song_vectors(fact: Fact, dimensions: int = DIMENSIONS) -> DataFrame:
 
     length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})")
     for _ in range(PASSES):
-        means = vectors.selectExpr(*(f"nvl(avg({axis}), 0) AS {axis}" for axis in axes)).first()
-        centred = (f"float({axis} - {CENTRING * means[axis]:.6e}) AS {axis}" for axis in axes)
-        neighbours = meet(vectors.selectExpr("node AS other", *centred)).groupBy("node")
+        neighbours = meet(vectors.selectExpr("node AS other", *axes)).groupBy("node")
         sums = neighbours.agg(
             F.expr("count(*) - 1 AS n_neighbours"),
             *(F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes),
