@@ -41,6 +41,7 @@ def song_vectors(fact: Fact, dimensions: int = DIMENSIONS) -> DataFrame:
     meet = repeated_lookup(associations, vectors, ["other"])
 
     length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})")
+    # The passes stay in one plan, so that they share a single shuffle of the links.
     for _ in range(PASSES):
         neighbours = meet(vectors.selectExpr("node AS other", *axes)).groupBy("node")
         sums = neighbours.agg(
@@ -49,7 +50,6 @@ def song_vectors(fact: Fact, dimensions: int = DIMENSIONS) -> DataFrame:
         )
         unit = (f"float({axis} / length) AS {axis}" for axis in axes)
         vectors = sums.withColumn("length", length).selectExpr("node", "n_neighbours", *unit)
-        vectors = materialize(vectors)
     return vectors.select(
         F.expr("node AS song_id"), F.array(*axes).alias("embedding"), "n_neighbours"
     )

@@ -2,6 +2,8 @@
 
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -91,13 +93,28 @@ def test_a_stream_refuses_to_resume_without_its_checkpoint(spark, tmp_path, ware
         jobs.stream_dedupe_events(spark, folder, str(copy))
 
 
-def test_later_batches_meet_the_catalog_as_it_is_then(spark, tmp_path, warehouse_dir):
-    folder = data_folder(tmp_path, [event(song="New")], [song()])
-    jobs.stream_songplays(spark, folder, warehouse_dir)
-    add_rows(tmp_path, STAGING_SONGS, [song(song_id="S2", title="New")])
-    add_rows(tmp_path, STAGING_EVENTS, [event(song="New", userid=2)])
-    fact = jobs.stream_songplays(spark, folder, warehouse_dir)
-    assert rows_of(fact, "user_id", "song_id") == [(2, "S2")]
+def test_a_running_stream_meets_the_catalog_as_it_is_then(spark, tmp_path, warehouse_dir):
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while Warehouse(spark, warehouse_dir).version < number:
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    folder = data_folder(tmp_path / "data", [event(song="New")], [song()])
+    data_folder(tmp_path / "next", [event(song="New", userid=2)], [song(song_id="S2", title="New")])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_songplays, spark, folder, warehouse_dir, "1 second")
+        try:
+            wait_for_batch(1)
+            for table in (STAGING_SONGS, STAGING_EVENTS):
+                # A link makes the file appear whole, as a running stream needs.
+                (new,) = (tmp_path / "next" / f"{table.name}.parquet").iterdir()
+                os.link(new, tmp_path / "data" / new.parent.name / new.name)
+            wait_for_batch(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "user_id", "song_id") == [(2, "S2")]
 
 
 def test_a_removed_user_is_not_brought_back_by_an_older_play(spark, tmp_path, warehouse_dir):

@@ -163,7 +163,8 @@ def test_a_hit_song_is_not_read_by_one_task(big_spark, samples, warehouse_dir):
     one_play = warehouse.read(SONGPLAYS).where("songplay_id = 0").drop("songplay_id")
     warehouse.append(SONGPLAYS, one_play.selectExpr("*", "explode(sequence(1, 90000)) songplay_id"))
     skewed = colocated.listening_time(warehouse, hot_bucket_bytes=0)
-    assert "Bucketed: true" not in final_plan(skewed).partition("Exchange")[2]
+    before_shuffle = final_plan(skewed).partition("Exchange")[2]
+    assert "partial_count" in before_shuffle and "Bucketed: true" not in before_shuffle
     assert sum(n for (n,) in rows_of(skewed, "n_plays")) == warehouse.read(SONGPLAYS).count()
 
 
