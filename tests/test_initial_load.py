@@ -116,4 +116,10 @@ def test_the_same_delivery_loads_again_after_a_reset(spark, delivery_dir, wareho
     before = published(spark, warehouse_dir)
     jobs.reset_warehouse(spark, warehouse_dir)
     jobs.initial_load(spark, delivery_dir, warehouse_dir)
-    assert published(spark, warehouse_dir) == before
+    after = published(spark, warehouse_dir)
+
+    # Keys start from 0 again, but which play gets which is open.
+    old_plays, new_plays = before.pop("songplays"), after.pop("songplays")
+    assert sorted(play[0] for play in new_plays) == list(range(8))
+    assert sorted(play[1:] for play in new_plays) == sorted(play[1:] for play in old_plays)
+    assert after == before
