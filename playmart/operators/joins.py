@@ -8,23 +8,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.sizing import is_small
+from playmart.operators.sizing import is_small, seems_small
 from playmart.sources.literals import literal_rows
 
 SAMPLE_FRACTION = 0.01
-MAX_HOT_KEYS = 1000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each key that would overfill a shuffle partition to the parts it needs.
 
+    A hot key fills over half a partition, so there are fewer than twice as many as partitions.
     The answer comes from a sample. It decides only where rows are joined, never which.
     """
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hashes = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=1)
-    heaviest = hashes.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
+    heaviest = hashes.rollup("key").count().orderBy(F.desc("count")).limit(2 * n_partitions)
     counts = dict(heaviest.collect())
     total = counts.pop(None, 0)
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     loads = {key: n_partitions * count / total for key, count in counts.items() if count > 1}
     return {key: math.ceil(4 * load) for key, load in loads.items() if load > 0.5}
 
@@ -49,7 +49,7 @@ def salted_join(
     every_part = F.explode(F.sequence(F.lit(0), n_parts - 1))
     split = with_parts(rows).select(*rows.columns, own_part.alias("_part"))
     copied = with_parts(table).select(*table.columns, every_part.alias("_part"))
-    return split.join(copied, [*keys, "_part"], how).drop("_part")
+    return split.join(copied.hint("merge"), [*keys, "_part"], how).drop("_part")
 
 
 def lookup(
@@ -79,7 +79,10 @@ def repeated_lookup(
     if is_small(like):
         return lambda table: rows.join(F.broadcast(table), list(keys), how)
     sampled = rows if sample_from is None else sample_from
-    hot = {} if is_small(sampled.select(*keys)) else hot_keys(sampled, keys)
+    hot = {} if seems_small(sampled.select(*keys)) else hot_keys(sampled, keys)
+    if seems_small(like):
+        # It is larger than it seems, and Spark would broadcast it on its own.
+        return lambda table: salted_join(rows, table.hint("merge"), keys, hot, how)
     return lambda table: salted_join(rows, table, keys, hot, how)
 
 

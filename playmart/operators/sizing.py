@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import re
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 # Spark would give input up to this size to only a task or two.
 SPREAD_BYTES = 16 * 2**20
 
+# In memory, a broadcast may be this many times the session's limit, which is meant for files.
+MAX_EXPANSION = 8
+
 _UNITS = ["", "k", "m", "g", "t", "p"]
 
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain('cost')`` shows: close for files, far too high after a join."""
@@ -24,11 +31,33 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** _UNITS.index(unit)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the session's limit for broadcast joins."""
+def seems_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate, which starts from compressed files, allows a broadcast."""
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` may be broadcast. Those that seem small are measured, once per object."""
+    if not seems_small(rows):
+        return False
+    if rows not in _measured:
+        _measured[rows] = unpacked_bytes(rows)
+    return _measured[rows] <= MAX_EXPANSION * broadcast_limit(rows.sparkSession)
+
+
+def unpacked_bytes(rows: DataFrame) -> int:
+    """About the memory that ``rows`` take: eight bytes per value, plus its content if longer."""
+    widths = ["8L"]
+    for number, field in enumerate(rows.schema):
+        widths.append("8L")
+        if isinstance(field.dataType, StringType | BinaryType):
+            widths.append(f"nvl(octet_length(c{number}), 0)")
+        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+            widths.append(f"nvl(octet_length(CAST(c{number} AS STRING)), 0)")
+    numbered = rows.toDF(*(f"c{number}" for number in range(len(rows.columns))))
+    return numbered.coalesce(1).selectExpr(f"sum({' + '.join(widths)})").collect()[0][0] or 0
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal ``rows`` out to all cores before costly work, if they fill too few scan tasks.
 

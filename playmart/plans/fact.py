@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from playmart.functions.calendar import to_epoch_ms
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import least_row
-from playmart.operators.sizing import is_small
+from playmart.operators.sizing import is_small, seems_small
 from playmart.plans.plays import TRACK, by_track, having, user_plays
 from playmart.schemas import SONGPLAYS, SONGS, STAGING_SONGS
 from playmart.sources.scratch import materialize
@@ -94,7 +94,7 @@ class StagedFact(Fact):
         """Stored unless it is clearly small, because only its true size may allow a broadcast."""
         entries = by_track(self.songs.where(SONGS.is_complete()), *of_song)
         catalog = entries.groupBy(*entries.columns).agg(F.count("*").alias("n"))
-        return catalog if is_small(catalog) else materialize(catalog)
+        return catalog if seems_small(catalog) else materialize(catalog)
 
     def _matched(self, of_event: Columns, catalog: DataFrame) -> DataFrame:
         # The time keeps the plays of a hit song distinct, so that salting can spread them.
