@@ -6,17 +6,19 @@ not change, so a task that is run again after an executor is lost gives the same
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.sources.literals import literal_rows
+from playmart.operators.sequences import with_running_total
 from playmart.sources.scratch import materialize
 
-# At 16 bytes per file, the offsets of this many files take 64 MiB.
-MAX_BROADCAST_FILES = 2**22
+# At about 128 bytes per file, the offsets of this many files take 128 MiB.
+MAX_BROADCAST_FILES = 2**20
+
+# The task and the file number in a name such as part-00012-<job>-c000.snappy.parquet.
+_FILE_NAME = r"part-(\d+)-.*[-.]c(\d+)\."
 
 
 def number_rows(stored: DataFrame, name: str, first: int = 0) -> tuple[DataFrame, int]:
@@ -24,25 +26,16 @@ def number_rows(stored: DataFrame, name: str, first: int = 0) -> tuple[DataFrame
 
     ``stored`` must scan whole files of one write, as the result of ``materialize`` does.
     """
-    file_name = F.col("_metadata.file_name")
-    sizes = stored.groupBy(file_name.alias("file")).count()
-    sizes = sizes.select("file", F.xxhash64("file"), "count").collect()
-
-    offsets, next_number = {}, first
-    for _, file_hash, n_rows in sorted(sizes, key=lambda size: _write_order(size.file)):
-        offsets[file_hash] = next_number
-        next_number += n_rows
-    if len(offsets) < len(sizes):
-        raise RuntimeError("two file names have the same hash; run the job again")
-
-    starts = literal_rows(stored.sparkSession, offsets.items(), "_file bigint, _start bigint")
-    if len(offsets) <= MAX_BROADCAST_FILES:
-        starts = F.broadcast(starts)
-    indexed = stored.select(
-        "*", F.xxhash64(file_name).alias("_file"), F.col("_metadata.row_index").alias("_index")
-    )
+    indexed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
+    n_rows, n_files = indexed.selectExpr("count(*)", "count_if(_index = 0)").collect()[0]
+
+    task, file = (F.regexp_extract("_file", _FILE_NAME, group).cast("long") for group in (1, 2))
+    sizes = indexed.groupBy("_file").count().withColumn("_order", F.struct(task, file))
+    ends = with_running_total(sizes, [], F.shiftright(task, 10), "_order", F.col("count"), "_end")
+    starts = ends.selectExpr("_file", f"{first} + _end - count AS _start")
+    starts = starts.hint("broadcast" if n_files <= MAX_BROADCAST_FILES else "merge")
     number = F.expr("_start + _index").alias(name)
-    return indexed.join(starts, "_file").select(number, *stored.columns), next_number
+    return indexed.join(starts, "_file").select(number, *stored.columns), first + n_rows
 
 
 def number_in_order(
@@ -57,9 +50,3 @@ def number_in_order(
     tie_breaker = F.hash("_metadata.file_name", "_metadata.row_index")
     ordered = stored.withColumn("_tie", tie_breaker).orderBy(*order, "_tie").drop("_tie")
     return number_rows(materialize(ordered), name, first)[0]
-
-
-def _write_order(file_name: str) -> tuple[int, int]:
-    """The task and file number in a name such as ``part-00012-<job>-c000.snappy.parquet``."""
-    task, file = re.fullmatch(r"part-(\d+)-.*[-.]c(\d+)\..*", file_name).groups()
-    return int(task), int(file)
