@@ -28,6 +28,9 @@ PASSES = 4
 # The weight of a song's own vector in each pass, for each unit of its link weight.
 OWN_WEIGHT = 0.1
 
+# The similarity that a song gains in a queue for being played beside e times as many others.
+POPULARITY_WEIGHT = 0.1
+
 
 def song_vectors(fact: Fact, dimensions: int = DIMENSIONS) -> DataFrame:
     """Per song played in a session: an ``embedding`` of length 1, and its ``n_neighbours``."""
@@ -62,15 +65,19 @@ def cosine(first: Column | str, second: Column | str) -> Column:
 
 
 def continue_queue(vectors: DataFrame, queue: Sequence[str], size: int = 10) -> DataFrame:
-    """The songs outside ``queue`` with the greatest mean ``similarity`` to the songs in it."""
+    """The songs outside ``queue`` that are likeliest to come next, by their ``score``.
+
+    Vectors have popularity divided out, so it is added to the mean similarity to the queue.
+    """
     is_queued = F.col("song_id").isin(list(queue))
     queued = [row.embedding for row in vectors.where(is_queued).collect()]
     if not queued:
         raise ValueError("no song of the queue has a vector")
     centre = F.lit([sum(values) / len(queued) for values in zip(*queued)])
     others = vectors.where(~is_queued)
-    scored = others.select("song_id", cosine("embedding", centre).alias("similarity"))
-    return scored.orderBy(F.desc("similarity"), "song_id").limit(size)
+    score = cosine("embedding", centre) + POPULARITY_WEIGHT * F.log1p("n_neighbours")
+    scored = others.select("song_id", score.alias("score"))
+    return scored.orderBy(F.desc("score"), "song_id").limit(size)
 
 
 def _associations(links: DataFrame, degrees: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """A forecast of each artist's plays in the coming week.
 
-The forecast is an exponentially weighted mean of the artist's recent weeks, less a small offset:
+The forecast is an exponentially weighted mean of all the artist's weeks, less a small offset:
 for rare events the median, which minimises absolute error, lies below the mean. The decay and
 the offset are those that would have forecast the last few weeks best.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import product
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from playmart.functions.calendar import DAY_MS, epoch_ms, slot
 from playmart.plans.fact import Fact
 
-MEMORY_WEEKS = 8
 TRIAL_WEEKS = 4
 DECAYS = (0.7, 0.8, 0.6, 0.9, 0.45, 0.3, 0.0)
 OFFSETS = (0.0, 0.2, 0.4, 0.6)
@@ -32,40 +32,30 @@ class Smoothing:
 
 
 def weekly_plays(fact: Fact, cut_off: date) -> DataFrame:
-    """Per artist played before ``cut_off``: ``plays[i]``, those in the week i weeks before it.
-
-    ``plays[0]`` is the week that begins at the cut-off, the one to forecast.
-    """
+    """Each artist's ``n_plays`` by ``weeks_ago``. Week 0 begins at ``cut_off`` and is forecast."""
     weeks_ago = (-slot(f"(ts - {epoch_ms(cut_off)})", 7 * DAY_MS)).alias("weeks_ago")
-    weeks = range(MEMORY_WEEKS + TRIAL_WEEKS + 1)
-    counts = F.array(*(F.expr(f"sum(IF(weeks_ago = {week}, n_plays, 0))") for week in weeks))
-    artists = fact.coarse_totals([weeks_ago], ["artist_id"]).groupBy("artist_id")
-    known = artists.agg(counts.alias("plays"), F.max("weeks_ago").alias("age")).where("age > 0")
-    return known.drop("age")
+    return fact.coarse_totals([weeks_ago], ["artist_id"])
 
 
 def fit(weekly: DataFrame) -> Smoothing:
     """The smoothing with the least absolute error on the last weeks before the cut-off."""
-    trials = weekly.selectExpr(f"explode(sequence(1, {TRIAL_WEEKS})) AS week", "plays")
-    every = ", ".join(_mean_sql(decay, "week") for decay in DECAYS)
-    means = trials.selectExpr("plays[week] AS actual", f"posexplode(array({every})) AS (no, mean)")
+    trials = _weighted_means(weekly, DECAYS, range(1, TRIAL_WEEKS + 1)).groupBy("decay")
     errors = (F.expr(f"sum(abs(greatest(mean - {offset}, 0) - actual))") for offset in OFFSETS)
-    by_decay = {no: rest for no, *rest in means.groupBy("no").agg(*errors).collect()}
+    by_decay = {decay: dict(zip(OFFSETS, rest)) for decay, *rest in trials.agg(*errors).collect()}
     if not by_decay:
         return Smoothing(DECAYS[0], OFFSETS[0])
-    grid = product(range(len(DECAYS)), range(len(OFFSETS)))
-    decay_no, offset_no = min(grid, key=lambda at: float(f"{by_decay[at[0]][at[1]]:.9g}"))
-    return Smoothing(DECAYS[decay_no], OFFSETS[offset_no])
+    grid = (Smoothing(*choice) for choice in product(DECAYS, OFFSETS))
+    return min(grid, key=lambda at: float(f"{by_decay[at.decay][at.offset]:.9g}"))
 
 
 def forecast(weekly: DataFrame, smoothing: Smoothing) -> DataFrame:
-    """Per artist: last week's plays, the forecast, and the plays that then came."""
-    mean = _mean_sql(smoothing.decay, "0")
-    return weekly.selectExpr(
+    """Per artist played before week 0: last week's plays, the forecast, and those that came."""
+    means = _weighted_means(weekly, [smoothing.decay], [0])
+    return means.where("has_history").selectExpr(
         "artist_id",
-        "plays[1] AS last_week_plays",
-        f"greatest({mean} - {smoothing.offset}, 0) AS forecast_plays",
-        "plays[0] AS actual_plays",
+        "previous AS last_week_plays",
+        f"greatest(mean - {smoothing.offset}, 0) AS forecast_plays",
+        "actual AS actual_plays",
     )
 
 
@@ -77,8 +67,27 @@ def relative_error(forecasts: DataFrame) -> float | None:
     ).first()[0]
 
 
-def _mean_sql(decay: float, week: str) -> str:
-    """The weighted mean of the weeks before ``plays[week]``."""
-    weights = [decay**age for age in range(MEMORY_WEEKS)]
-    shares = enumerate((weight / sum(weights) for weight in weights), start=1)
-    return " + ".join(f"{share:.15e} * plays[{week} + {age}]" for age, share in shares)
+def _weighted_means(weekly: DataFrame, decays: Sequence[float], weeks: Sequence[int]) -> DataFrame:
+    """Per artist, ``decay`` and ``week``: its ``actual`` plays and the ``mean`` of all before it.
+
+    Every week in which anyone was played counts, with no plays for the artists who were not.
+    """
+    trial = ["decay", "week"]
+    grid = ", ".join(f"({decay}D, {week})" for decay, week in product(decays, weeks))
+
+    def aged(rows: DataFrame) -> DataFrame:
+        tried = rows.selectExpr("*", f"inline(array({grid})) AS (decay, week)")
+        dated = tried.withColumn("age", F.expr("weeks_ago - week")).where("age >= 0")
+        return dated.withColumn("weight", F.expr("IF(age = 0, 0, pow(decay, age - 1))"))
+
+    calendar = aged(weekly.select("weeks_ago").distinct()).groupBy(*trial)
+    weights = F.broadcast(calendar.agg(F.sum("weight").alias("all_weights")))
+    artists = aged(weekly).groupBy("artist_id", *trial)
+    sums = artists.agg(
+        F.expr("sum(weight * n_plays) AS weighted"),
+        F.expr("sum(IF(age = 0, n_plays, 0)) AS actual"),
+        F.expr("sum(IF(age = 1, n_plays, 0)) AS previous"),
+        F.expr("max(age) > 0 AS has_history"),
+    )
+    mean = F.coalesce(F.try_divide("weighted", "all_weights"), F.lit(0.0))
+    return sums.join(weights, trial).withColumn("mean", mean)

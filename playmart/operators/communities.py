@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import lookup, repeated_lookup
 from playmart.sources.scratch import materialize
 
-# If all nodes moved at once, neighbours could swap their labels for ever.
+# If all nodes moved at once, neighbours could swap their labels for ever. So only a share moves,
+# which shrinks whenever this many sweeps have not been enough.
 MOVING_SHARE = 0.75
+PATIENCE = 20
 
 
-def communities(edges: DataFrame, tolerance: float = 0.005, max_sweeps: int = 30) -> DataFrame:
+def communities(edges: DataFrame, tolerance: float = 0.005, max_sweeps: int = 500) -> DataFrame:
     """Each ``node`` with its ``community``, its link weight ``degree`` and the part ``inside``.
 
     Args:
         edges: Stored rows of ``node``, ``other`` and ``weight``, each link in both directions,
             plus a link of weight 0 from every node to itself.
         tolerance: The search ends when all wanted moves together would add less modularity.
+        max_sweeps: A search that has not ended after this many sweeps raises ``RuntimeError``.
     """
     degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
     labels = materialize(degrees.withColumn("community", F.col("node")))
@@ -37,11 +40,12 @@ def communities(edges: DataFrame, tolerance: float = 0.005, max_sweeps: int = 30
         ties = ties.agg(F.sum("weight").alias("tie")).withColumnRenamed("community", "candidate")
         choices = materialize(_choices(lookup(ties, labels, ["node"], sample_from=edges), total))
         if 2 * (choices.agg(F.sum("gain")).first()[0] or 0) / total < tolerance:
-            break
-        moves = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(100)) < 100 * MOVING_SHARE
+            return choices.select("node", "community", "degree", "inside")
+        share = MOVING_SHARE / (1 + sweep // PATIENCE)
+        moves = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(100)) < 100 * share
         chosen = F.when(moves, F.col("best")).otherwise(F.col("community"))
         labels = choices.select("node", "degree", chosen.alias("community"))
-    return choices.select("node", "community", "degree", "inside")
+    raise RuntimeError(f"the communities have not settled after {max_sweeps} sweeps")
 
 
 def _choices(ties: DataFrame, total: int) -> DataFrame:

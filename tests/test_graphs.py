@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from playmart.graphs import artists, jobs
+from playmart.operators.communities import communities
 from playmart.operators.components import connected_components
 from playmart.operators.pagerank import pagerank
 from playmart.plans.fact import StagedFact
@@ -67,3 +68,9 @@ def test_communities_recover_planted_genres(spark):
     for artist, community, size, inside_share in found:
         assert genre_of(artist) == genre_of(community)
         assert size == sizes[community] and inside_share > 0.5
+
+
+def test_a_search_for_communities_that_has_not_settled_raises(spark):
+    ring = [(node, (node + step) % 40, abs(step)) for node in range(40) for step in (-1, 0, 1)]
+    with pytest.raises(RuntimeError, match="not settled after 1 sweeps"):
+        communities(literal_rows(spark, ring, "node int, other int, weight int"), max_sweeps=1)

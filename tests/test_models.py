@@ -2,11 +2,15 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
-from playmart.models import jobs
+from playmart.models import embeddings, forecast, jobs, recommend
+from playmart.plans.fact import read_fact
+from playmart.sources.literals import literal_rows
+from playmart.sources.scratch import materialize
 from tests.awkward import awkward_tables
 from tests.genres import N_GENRES, genre_listening, genre_of
 from tests.support import assert_rows, data_folder, defined, event, ms, published, rows_of
@@ -69,6 +73,32 @@ def test_lists_are_as_full_as_the_unplayed_songs_allow(big_spark, awkward):
     assert_full_lists(recommended, songs_by_user(awkward)[0], 30)
 
 
+def test_lists_equal_scoring_every_song_over_all_links(spark, samples):
+    model = recommend.Recommender.train(read_fact(spark, str(samples / "sf0.01")))
+    links, tastes, played = defaultdict(dict), defaultdict(Counter), defaultdict(set)
+    for artist, linked, chance in rows_of(model.links):
+        links[artist][linked] = chance
+    for row in model.history.collect():
+        tastes[row.user_id][row.artist_id] += row.interest
+        played[row.user_id].add(row.song_id)
+    songs = rows_of(model.entries.where("NOT is_overall"), "song_id", "artist_id", "audience")
+    totals = dict(rows_of(model.charts, "artist_id", "total"))
+    assert max(map(len, links.values())) > 3 * recommend.STRONG_LINKS
+
+    expected, overall = [], recommend.POPULARITY_WEIGHT / totals[""]
+    for user, taste in tastes.items():
+        pulls, in_all = Counter(), taste.total()
+        for artist, interest in taste.items():
+            pulls.update({to: chance * interest / in_all for to, chance in links[artist].items()})
+        scores = [
+            (overall + pulls[artist] / totals[artist]) * audience
+            for song_id, artist, audience in songs
+            if song_id not in played[user]
+        ]
+        expected += [(user, *entry) for entry in enumerate(sorted(scores)[:-11:-1], 1)]
+    assert_rows(model.recommend().drop("song_id"), expected)
+
+
 def test_recommendations_follow_the_users_own_genre(spark, genres):
     picks = rows_of(jobs.recommend_songs(spark, genres), "user_id", "song_id")
     assert np.mean([genre_of(song_id) == user % N_GENRES for user, song_id in picks]) > 0.95
@@ -126,6 +156,14 @@ def test_the_forecast_beats_repeating_last_week(spark, sample, warehouse_dir):
     assert ratio < 1 and (forecast >= 0).all()
 
 
+def test_a_week_counts_for_the_forecast_however_old_it_is(spark):
+    rows = [("steady", week, 2) for week in range(-1, 31)] + [("old", 13, 1000), ("new", 0, 5)]
+    weekly = literal_rows(spark, rows, "artist_id string, weeks_ago long, n_plays long")
+    faded = 1000 * 0.5**12 / sum(0.5**age for age in range(30))
+    forecasts = forecast.forecast(weekly, forecast.Smoothing(decay=0.5, offset=0.0))
+    assert_rows(forecasts, [("steady", 2, 2.0, 2), ("old", 0, faded, 0)])
+
+
 @pytest.mark.parametrize(
     ("job", "cut_off", "outcome"),
     [
@@ -178,6 +216,27 @@ def test_songs_lie_nearest_to_their_own_genre_and_continue_a_queue(spark, genres
         jobs.continue_queue(spark, warehouse_dir, ["unknown"])
 
 
+def test_a_queue_is_continued_better_than_by_the_most_played_songs(spark, sample):
+    stored = materialize(embeddings.song_vectors(read_fact(spark, sample).where(f"ts < {MARCH}")))
+    ids, vectors, n_neighbours = map(np.array, zip(*rows_of(stored)))
+    number, prior = {song_id: no for no, song_id in enumerate(ids)}, np.log1p(n_neighbours)
+
+    def continued(song_id: str) -> set[str]:
+        scores = vectors @ vectors[number[song_id]] + embeddings.POPULARITY_WEIGHT * prior
+        scores[number[song_id]] = -np.inf
+        return set(ids[scores.argpartition(-10)[-10:]])
+
+    plays = rows_of(defined(sample, "matched_plays"), "userid", "session_id", "ts", "song_id")
+    chart = [song_id for song_id, _ in Counter(p[3] for p in plays if p[2] < MARCH).most_common(11)]
+    assert dict(rows_of(embeddings.continue_queue(stored, chart[:1]))).keys() == continued(chart[0])
+
+    in_march = sorted({play for play in plays if play[1] is not None and play[2] >= MARCH})
+    steps = [(a[3], b[3]) for a, b in pairwise(in_march) if a[:2] == b[:2] and a[3] != b[3]]
+    steps = [(first, then) for first, then in steps[::5] if first in number]
+    popular_hits = sum(then in [hit for hit in chart if hit != first][:10] for first, then in steps)
+    assert sum(then in continued(first) for first, then in steps) > 1.2 * popular_hits
+
+
 def test_every_song_heard_in_a_session_gets_a_unit_vector(big_spark, awkward):
     plays = rows_of(defined(awkward, "fact_rows"), "song_id", "session_id")
     ids, vectors, _ = zip(*rows_of(jobs.song_embeddings(big_spark, awkward, dimensions=8)))
