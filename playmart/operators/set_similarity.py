@@ -9,11 +9,14 @@ items share one among all but the k - 1 most common of each (prefix filtering; C
 
 from __future__ import annotations
 
+from random import Random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.bags import union_all
 from playmart.operators.joins import lookup
-from playmart.operators.numbering import number_in_order
+from playmart.operators.numbering import number_in_order, number_rows
 from playmart.operators.ranking import top_per_group
 from playmart.session import run_together
 from playmart.sources.scratch import materialize
@@ -25,6 +28,7 @@ BANDS = 72
 HASHES_PER_BAND = 4
 
 _BANDS_AT_ONCE = 8
+_SKETCH_ORDERS = 8
 _PAIR = ["owner", "other"]
 _SIZED_PAIR = [*_PAIR, "size", "other_size"]
 
@@ -34,9 +38,9 @@ def most_similar(
 ) -> DataFrame:
     """Each ``owner``'s exact top list: ``other``, ``place``, ``n_shared`` and ``similarity``.
 
-    Items with at most ``crowded`` owners give every owner a first top list. Its last similarity
-    tells how many items a further owner would have to share, and so which of the crowded items,
-    if any, must still be searched.
+    Items with at most ``crowded`` owners, and owners whose crowded items look alike, give every
+    owner a first top list. Its last similarity is the bar for any further owner, and tells which
+    crowded items must still be searched. These are counted as bitmaps, 64 to a row.
     """
     members = materialize(members)
     sizes, crowds = run_together(
@@ -54,15 +58,29 @@ def most_similar(
         return top_lists(_shared_counts(sized))
 
     pairs = materialize(_shared_counts(lookup(sized, crowds, ["item"], "left_anti", members)))
-    first_lists = materialize(top_lists(pairs))
-    in_crowds = materialize(lookup(sized, crowds, ["item"], sample_from=members))
-    affected = in_crowds.select("owner").distinct()
+    numbered, _ = number_rows(crowds, "item_no")
+    in_crowds = lookup(sized, materialize(numbered), ["item"], sample_from=members).drop("item")
+    in_crowds = materialize(in_crowds.withColumnRenamed("item_no", "item"))
+    bitmaps = materialize(
+        in_crowds.groupBy("owner", "size", F.expr("item div 64 AS item")).agg(
+            F.expr("bit_or(shiftleft(1L, int(item % 64))) AS bits")
+        )
+    )
+    sketches = materialize(
+        bitmaps.groupBy("owner", "size").agg(
+            F.sum(F.bit_count("bits")).alias("n_items"), F.bit_xor("bits").alias("sketch")
+        )
+    )
 
-    known = lookup(pairs, affected, ["owner"], "left_semi")
-    further = _met_in_crowds(in_crowds, first_lists, limit, min_shared)
-    candidates = materialize(_sum_shared(known.unionByName(further)))
-    revised = top_lists(_sum_shared(candidates.unionByName(_count_shared(candidates, in_crowds))))
-    return first_lists.join(affected, "owner", "left_anti").unionByName(revised)
+    known = lookup(pairs, sketches, ["owner"], "left_semi")
+    seeds = materialize(_sum_shared(known.unionByName(_alike_sketches(sketches, limit))))
+    counted = materialize(_sum_shared(seeds.unionByName(_count_shared(seeds, bitmaps))))
+    bars = top_lists(counted).where(F.col("place") == limit).selectExpr("owner", "similarity bar")
+    profiles = materialize(sketches.join(bars, "owner", "left").fillna({"bar": 0.0}))
+    met = _met_in_crowds(in_crowds, profiles, limit, min_shared)
+    further = materialize(met.distinct().join(seeds, _PAIR, "left_anti"))
+    unaffected = lookup(pairs, sketches, ["owner"], "left_anti")
+    return top_lists(union_all([unaffected, counted, _count_shared(further, bitmaps)]))
 
 
 def similar_pairs(
@@ -72,23 +90,28 @@ def similar_pairs(
 
     Candidates come from MinHash bands that are tuned for thresholds from 0.5 up (Broder, "On the
     resemblance and containment of documents", 1997). Each candidate is then counted exactly.
+    The result is the true pairs that share a band; ``crowded`` decides only how they are found.
     """
     members = materialize(members)
     banded = materialize(_bands(members).where(F.col("size") >= min_size))
     crowds = materialize(_count_by(banded, "item", "crowd").where("crowd > 1"))
     full = crowds.where(F.col("crowd") > crowded)
 
+    sizes_allow = F.least("size", "other_size") / F.greatest("size", "other_size") >= threshold
+    is_wanted = F.expr("owner < other") & sizes_allow
     calm = lookup(banded, crowds.where(F.col("crowd") <= crowded), ["item"], "left_semi")
     candidates = calm.join(_as_other(calm), "item").select(*_SIZED_PAIR)
     if not full.isEmpty():
         owners = lookup(banded, full, ["item"], "left_semi").select("owner", "size").distinct()
         sets = materialize(lookup(members, owners, ["owner"]))
         sets = lookup(sets, _count_by(sets, "item", "crowd"), ["item"])
-        rarest = _rarest_items(sets, _share_of_size(F.lit(threshold)))
-        candidates = candidates.unionByName(_meet(rarest, rarest).select(*_SIZED_PAIR))
+        is_rare = F.col("rest") >= _share_of_size(F.lit(threshold))
+        rarest = materialize(_with_rest(sets).where(is_rare))
+        met = lookup(rarest, _as_other(rarest), ["item"]).where(is_wanted).select(*_SIZED_PAIR)
+        sharing_a_band = _count_shared(materialize(met.distinct()), banded)
+        candidates = candidates.unionByName(sharing_a_band.drop("n_shared"))
 
-    sizes_allow = F.least("size", "other_size") / F.greatest("size", "other_size") >= threshold
-    candidates = materialize(candidates.where(F.expr("owner < other") & sizes_allow).distinct())
+    candidates = materialize(candidates.where(is_wanted).distinct())
     scored = _with_similarity(_count_shared(candidates, members))
     return scored.where(F.col("similarity") >= threshold)
 
@@ -101,10 +124,6 @@ def _as_other(sized: DataFrame) -> DataFrame:
     return sized.selectExpr("item", "owner AS other", "size AS other_size")
 
 
-def _meet(probes: DataFrame, sized: DataFrame) -> DataFrame:
-    return lookup(probes, _as_other(sized), ["item"]).where("owner != other")
-
-
 def _shared_counts(sized: DataFrame) -> DataFrame:
     """Count shared items by pairing the owners of each. Only for items with few owners."""
     pairs = sized.join(_as_other(sized).hint("merge"), "item").where("owner < other")
@@ -113,28 +132,56 @@ def _shared_counts(sized: DataFrame) -> DataFrame:
     return counts.selectExpr(f"{both_ways} AS ({', '.join(_SIZED_PAIR)})", "n_shared")
 
 
+def _alike_sketches(sketches: DataFrame, limit: int) -> DataFrame:
+    """For every owner some others with similar sketches: its neighbours in a few sort orders."""
+    orders = [Random(turn).sample(range(64), 64) for turn in range(_SKETCH_ORDERS)]
+    listed = ", ".join(f"array{tuple(order)}" for order in orders)
+    turned = sketches.selectExpr("*", f"posexplode(array({listed})) AS (turn, places)")
+    key = "aggregate(places, 0L, (key, place) -> shiftleft(key, 1) | getbit(sketch, place)) AS key"
+    keyed = turned.selectExpr("owner", "size", "turn", key)
+    ordered = number_in_order(keyed, ["turn", "key", "size"], "position")
+    blocks = ordered.selectExpr("owner", "size", f"position div {limit + 2} AS item")
+    pairs = blocks.join(_as_other(blocks), "item").where("owner != other")
+    return pairs.select(*_SIZED_PAIR, F.lit(0).alias("n_shared"))
+
+
 def _met_in_crowds(
-    in_crowds: DataFrame, first_lists: DataFrame, limit: int, min_shared: int
+    in_crowds: DataFrame, profiles: DataFrame, limit: int, min_shared: int
 ) -> DataFrame:
-    """Every pair that could enter a top list on crowded items alone, as yet uncounted."""
-    bars = first_lists.where(F.col("place") == limit).select("owner", "similarity")
-    needed = F.greatest(_share_of_size(F.col("similarity")), F.lit(min_shared))
-    probes = _rarest_items(lookup(in_crowds, bars, ["owner"], "left"), needed)
-    contenders = _smallest_of_their_kind(in_crowds, limit + 1, min_shared)
-    return _meet(probes, contenders).select(*_SIZED_PAIR, F.lit(0).alias("n_shared"))
+    """Every pair that could reach its owner's ``bar`` on crowded items alone.
+
+    From their rarest common item on, two sets share at most what is left of either (Xiao et al.,
+    WWW 2008), and they differ in at least as many items as their sketches do in bits (Sandes et
+    al., "Bitmap Filter", 2020). The join tests both bounds, and emits only the pairs that pass.
+    """
+    placed = lookup(_with_rest(in_crowds), profiles.drop("size"), ["owner"], sample_from=in_crowds)
+    placed = materialize(placed.where(F.col("rest") >= min_shared))
+    probes = placed.where(F.col("rest") >= _share_of_size(F.col("bar")))
+
+    lowest = probes.groupBy("item").agg(F.min("bar").alias("lowest_bar"))
+    contenders = _smallest_of_their_kind(in_crowds, limit + 1)
+    others = lookup(lookup(placed, contenders, ["owner"], "left_semi"), lowest, ["item"])
+    others = others.where(F.col("rest") >= _share_of_size(F.col("lowest_bar"))).selectExpr(
+        "item", "owner AS other", "size AS other_size", "struct(rest, n_items, sketch) AS theirs"
+    )
+    most = (
+        "least(rest, theirs.rest,"
+        " (n_items + theirs.n_items - bit_count(sketch ^ theirs.sketch)) div 2)"
+    )
+    could_place = f"{most} >= {min_shared} AND {most} / (size + other_size - {most}) >= bar"
+    met = lookup(probes, materialize(others), ["item"]).where(f"owner != other AND {could_place}")
+    return met.select(*_SIZED_PAIR)
 
 
-def _smallest_of_their_kind(members: DataFrame, n: int, min_items: int) -> DataFrame:
-    """Among the owners that have the very same items here, keep the ``n`` of the least ``size``.
+def _smallest_of_their_kind(members: DataFrame, n: int) -> DataFrame:
+    """Among the owners that have the very same items here, the ``n`` of the least ``size``.
 
     Through these items, the others are less similar to anyone than those ``n``, or lose the tie.
     Equal sets are recognised by a checksum of 128 bits.
     """
     checksum = "struct(bit_xor(xxhash64(0, item)), bit_xor(xxhash64(1, item))) AS kind"
-    owners = members.groupBy("owner", "size").agg(F.expr(checksum), F.count("*").alias("n_items"))
-    enough = owners.where(F.col("n_items") >= min_items)
-    smallest = top_per_group(enough, ["kind"], ["size", "owner"], n).select("owner")
-    return lookup(members, smallest, ["owner"], "left_semi")
+    owners = members.groupBy("owner", "size").agg(F.expr(checksum))
+    return top_per_group(owners, ["kind"], ["size", "owner"], n).select("owner")
 
 
 def _sum_shared(pairs: DataFrame) -> DataFrame:
@@ -142,15 +189,20 @@ def _sum_shared(pairs: DataFrame) -> DataFrame:
 
 
 def _count_shared(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Count the shared items of given pairs, by seeking the smaller set's items in the larger."""
+    """Count the shared items of given pairs, by seeking the smaller set's items in the larger.
+
+    A row of ``members`` with ``bits`` stands for one item per bit that is set.
+    """
+    bits = "bits" if "bits" in members.columns else "1L"
     sides = pairs.selectExpr(
         *_SIZED_PAIR,
         "IF(size <= other_size, owner, other) AS smaller",
         "IF(size <= other_size, other, owner) AS larger",
     )
-    sought = lookup(members.selectExpr("owner AS smaller", "item"), sides, ["smaller"])
-    found = sought.join(members.selectExpr("owner AS larger", "item"), ["larger", "item"])
-    return found.groupBy(*_SIZED_PAIR).agg(F.count("*").alias("n_shared"))
+    sought = lookup(members.selectExpr("owner smaller", "item", f"{bits} own"), sides, ["smaller"])
+    larger = members.selectExpr("owner AS larger", "item", f"{bits} AS theirs")
+    found = sought.join(larger, ["larger", "item"]).groupBy(*_SIZED_PAIR)
+    return found.agg(F.expr("sum(bit_count(own & theirs)) AS n_shared"))
 
 
 def _with_similarity(pairs: DataFrame) -> DataFrame:
@@ -163,13 +215,14 @@ def _share_of_size(share: Column) -> Column:
     return F.ceil(share * F.col("size") * (1 - 1e-12))
 
 
-def _rarest_items(members: DataFrame, needed: Column) -> DataFrame:
-    """Each owner's rows except the ``needed - 1`` with the greatest ``crowd``."""
-    members = members.select("owner", "size", "item", "crowd", needed.alias("needed"))
-    numbered = number_in_order(members, ["owner", "crowd", "item"], "position")
+def _with_rest(members: DataFrame) -> DataFrame:
+    """Add ``rest``: how many of its owner's items a row heads when the rarest come first."""
+    members = members.select("owner", "size", "item", "crowd")
+    numbered = materialize(number_in_order(members, ["owner", "crowd", "item"], "position"))
     ends = numbered.groupBy("owner").agg(F.max("position").alias("end"))
-    rarest = lookup(numbered, materialize(ends), ["owner"]).where("end - position >= needed - 1")
-    return materialize(rarest.select("owner", "size", "item"))
+    return lookup(numbered, ends, ["owner"]).selectExpr(
+        "owner", "size", "item", "end - position + 1 AS rest"
+    )
 
 
 def _bands(members: DataFrame) -> DataFrame:

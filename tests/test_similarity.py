@@ -1,11 +1,13 @@
 """The similarity joins against comparing all pairs, with and without crowded groups."""
 
+from collections import defaultdict
 from functools import cache
 from itertools import permutations
 from random import Random
 
 import pytest
 
+from playmart.operators import set_similarity
 from playmart.operators.edit_distance import close_pairs
 from playmart.operators.set_similarity import most_similar, similar_pairs
 from playmart.sources.literals import literal_rows
@@ -61,19 +63,35 @@ def all_pairs(sets) -> list[tuple]:
     ]
 
 
+def top_lists(sets, limit: int) -> list[tuple]:
+    best = defaultdict(list)
+    for pair in sorted(all_pairs(sets), key=lambda pair: (-pair[3], pair[1])):
+        best[pair[0]] += [pair] * (pair[2] >= 2)
+    return [(*pair, place) for own in best.values() for place, pair in enumerate(own[:limit], 1)]
+
+
 @pytest.mark.parametrize("crowded", [1, 8, 1000])
 def test_top_lists_are_exact_however_crowded_the_items(spark, sets, crowded):
-    expected, pairs = [], sorted(all_pairs(sets), key=lambda pair: (-pair[3], pair[1]))
-    for owner in sets:
-        best = [pair for pair in pairs if pair[0] == owner and pair[2] >= 2][:4]
-        expected += [(*pair, place) for place, pair in enumerate(best, 1)]
-    assert_rows(most_similar(members(spark, sets), limit=4, crowded=crowded), expected)
+    assert_rows(most_similar(members(spark, sets), limit=4, crowded=crowded), top_lists(sets, 4))
+
+
+def test_items_that_hold_half_of_all_owners_give_few_candidates(spark, monkeypatch):
+    random, n_candidates, count_shared = Random(5), [], set_similarity._count_shared
+    sets = {owner: {item for item in range(16) if random.random() < 0.5} for owner in range(500)}
+
+    def counting(pairs, rows):
+        n_candidates.append(pairs.count())
+        return count_shared(pairs, rows)
+
+    monkeypatch.setattr(set_similarity, "_count_shared", counting)
+    assert_rows(most_similar(members(spark, sets), limit=10), top_lists(sets, 10))
+    assert sum(n_candidates) < 100 * len(sets)
 
 
-@pytest.mark.parametrize("crowded", [2, 1000])
-def test_similar_pairs_are_true_and_nearly_complete(spark, sets, crowded):
+def test_similar_pairs_are_true_nearly_complete_and_the_same_however_crowded(spark, sets):
     large = {owner: items for owner, items in sets.items() if len(items) >= 5}
     true_pairs = {pair for pair in all_pairs(large) if pair[0] < pair[1] and pair[3] >= 0.5}
-    found = rows_of(similar_pairs(members(spark, sets), min_size=5, crowded=crowded))
+    found = rows_of(similar_pairs(members(spark, sets), min_size=5, crowded=1000))
     assert len(set(found)) == len(found) and set(found) <= true_pairs
     assert len(found) >= 0.97 * len(true_pairs) > 50
+    assert rows_of(similar_pairs(members(spark, sets), min_size=5, crowded=2)) == found
