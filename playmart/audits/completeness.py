@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,25 +64,32 @@ def lost_events(events: DataFrame) -> DataFrame:
     return days.withColumn("lost_share", F.expr("n_lost / n_sent"))
 
 
-def daily_volumes(events: DataFrame, alarm_factor: float = ALARM_FACTOR) -> DataFrame:
+def daily_volumes(
+    events: DataFrame, first_day: date, last_day: date, alarm_factor: float = ALARM_FACTOR
+) -> DataFrame:
     """Each day's events against the median of the same weekday in the four weeks before.
 
-    The ``verdict`` is 'low' or 'high' beyond ``alarm_factor``, else 'normal', or 'unknown' if
-    none of those days had events. A day without any event is listed if it should have had some.
+    Every day from ``first_day`` to ``last_day`` should have events. Its ``verdict`` is 'missing'
+    without any, 'low' or 'high' beyond ``alarm_factor``, 'unknown' if none of the earlier days
+    had events, and else 'normal'. Any other day is listed only if it has events, as 'unexpected'.
     """
     days = having(events, "ts").groupBy(utc_date("ts").alias("day"))
-    counts = materialize(days.agg(F.count("*").alias("n")))
+    counts = days.agg(F.count("*").alias("n"))
+    calendar = events.sparkSession.range((last_day - first_day).days + 1)
+    expected = calendar.selectExpr(f"date_add(DATE '{first_day}', int(id))", "0", "0")
     echoes = counts.selectExpr("*", f"explode(sequence(0, {USUAL_WEEKS})) AS weeks_ago")
-    compared = echoes.groupBy(F.expr("date_add(day, 7 * weeks_ago) AS event_date")).agg(
-        F.expr("sum(IF(weeks_ago = 0, n, 0)) AS n_events"),
+    dates = echoes.union(expected).groupBy(F.expr("date_add(day, 7 * weeks_ago) AS event_date"))
+    compared = dates.agg(
+        F.expr("sum(IF(weeks_ago = 0, n, NULL)) AS n_events"),
         F.expr("median(IF(weeks_ago > 0, n, NULL)) AS usual_events"),
     )
     n_events, usual = F.col("n_events"), F.col("usual_events")
     verdict = (
-        F.when(usual.isNull(), "unknown")
+        F.when(~F.col("event_date").between(first_day, last_day), "unexpected")
+        .when(n_events == 0, "missing")
+        .when(usual.isNull(), "unknown")
         .when(n_events * alarm_factor < usual, "low")
         .when(n_events > usual * alarm_factor, "high")
         .otherwise("normal")
     )
-    last_day = counts.agg(F.max("day")).scalar()
-    return compared.where(F.col("event_date") <= last_day).withColumn("verdict", verdict)
+    return having(compared, "n_events").withColumn("verdict", verdict)

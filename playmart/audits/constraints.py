@@ -98,6 +98,17 @@ def integrity(star: dict[Table, DataFrame]) -> DataFrame:
     return counts.withColumn("is_sound", is_unique & is_whole)
 
 
+def width_overruns(table: Table, rows: DataFrame) -> DataFrame:
+    """Per text column: its declared ``width``, its longest value and how many exceed it, in bytes."""
+    columns = ", ".join(
+        f"struct('{table.name}' AS table_name, '{name}' AS column_name, {width} AS width,"
+        f" max(octet_length({name})) AS max_bytes,"
+        f" count_if(octet_length({name}) > {width}) AS n_too_long)"
+        for name, width in ((field.name, field.width) for field in table.fields if field.width)
+    )
+    return rows.selectExpr(f"array({columns}) AS columns").select(F.inline("columns"))
+
+
 def incomplete_rows(table: Table, candidates: DataFrame) -> DataFrame:
     """The candidates that break a NOT NULL rule, with the names of the ``missing`` columns."""
     missing = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in table.required))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from playmart.audits import completeness, constraints, feeds, matches
 from playmart.audits.profile import column_changes, key_skew, profile
 from playmart.functions.calendar import start_time
-from playmart.loads.star import filled, rebuilt
+from playmart.loads.star import LOOKED_UP, current_fact, filled, rebuilt
 from playmart.operators.bags import union_all
 from playmart.operators.ranking import latest_rows
 from playmart.plans import star, updates
@@ -124,6 +125,15 @@ def star_integrity(
     return constraints.integrity({table: warehouse.read(table) for table in STAR})
 
 
+def overlong_values(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Check the star's texts against their declared widths, which staged history may exceed."""
+    warehouse = filled(spark, data_dir, warehouse_dir, *LOOKED_UP)
+    tables = {SONGPLAYS: current_fact(warehouse), **{t: warehouse.read(t) for t in LOOKED_UP}}
+    return union_all(constraints.width_overruns(table, rows) for table, rows in tables.items())
+
+
 def latest_event_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each user did last, which decides whether and how often they appear in users."""
     events = read_events(spark, data_dir)
@@ -180,7 +190,12 @@ def lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_volume_check(
-    spark: SparkSession, data_dir: str, alarm_factor: float = completeness.ALARM_FACTOR
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2024, 12, 1),
+    last_day: date = date(2025, 3, 31),
+    alarm_factor: float = completeness.ALARM_FACTOR,
 ) -> DataFrame:
     """Each day's number of events against its usual level, to catch missing or doubled loads."""
-    return completeness.daily_volumes(read_events(spark, data_dir), alarm_factor)
+    events = read_events(spark, data_dir)
+    return completeness.daily_volumes(events, first_day, last_day, alarm_factor)

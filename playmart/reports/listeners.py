@@ -103,9 +103,34 @@ def listening_streaks(events: DataFrame) -> DataFrame:
 
 
 def shared_accounts(events: DataFrame, min_sessions: int = 3) -> DataFrame:
-    """The users who have played in ``min_sessions`` or more sessions within one clock hour."""
-    hours = user_plays(events).groupBy(F.expr("userid AS user_id"), slot("ts", HOUR_MS))
-    activity = hours.agg(F.count("*").alias("n"), F.count_distinct("session_id").alias("sessions"))
+    """The users who have played in ``min_sessions`` or more sessions within any 60 minutes.
+
+    ``crowded_hours`` counts the clock hours in which a play ends such a span. Within a clock hour,
+    a session counts from its first play on, and before that until 60 minutes after its last play
+    of the hour before. So only those two plays are put in order, hour by hour.
+    """
+    hour = slot("ts", HOUR_MS).alias("hour")
+    visits = user_plays(events).groupBy(F.expr("userid AS user_id"), "session_id", hour)
+    into_hour = F.pmod("ts", F.lit(HOUR_MS))
+    spans = visits.agg(
+        F.count("*").alias("n"), F.min(into_hour).alias("first"), F.max(into_hour).alias("last")
+    )
+    twice = "stack(2, hour, n, first, NULL, hour + 1, 0L, NULL, last) AS (hour, n, since, until)"
+    carried = spans.selectExpr("user_id", "session_id", twice)
+    present = carried.groupBy("user_id", "hour", "session_id").agg(
+        F.sum("n").alias("n"), F.max("since").alias("since"), F.max("until").alias("until")
+    )
+    changes = present.selectExpr(
+        "user_id",
+        "hour",
+        "session_id",
+        """stack(3, -1L, nvl2(until, 1, 0), 0L, least(until, since), nvl2(until, -1, 0), 0L,
+                 since, nvl2(since, 1, 0), n) AS (moment, change, n)""",
+    )
+    so_far = Window.partitionBy("user_id", "hour").orderBy("moment")
+    counted = changes.withColumn("open", F.sum(F.expr("nvl2(session_id, change, 0)")).over(so_far))
+    hours = counted.where("n > 0").groupBy("user_id", "hour")
+    activity = hours.agg(F.sum("n").alias("n"), F.max("open").alias("sessions"))
     users = activity.groupBy("user_id").agg(
         F.sum("n").alias("n_plays"),
         F.count("*").alias("active_hours"),

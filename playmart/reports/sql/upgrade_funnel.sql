@@ -6,7 +6,8 @@ WITH dated AS (
 free AS (
     SELECT *, EXISTS (
         FROM dated AS later
-        WHERE later.userid = event.userid AND later.month_start = event.month_start
+        WHERE later.userid = event.userid
+          AND later.month_start <= event.month_start + INTERVAL 1 MONTH
           AND later.ts > event.ts AND later.level = 'paid'
     ) AS pays_later
     FROM dated AS event

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import month_start
@@ -16,7 +16,10 @@ OFFER_PAGE = "Plans"
 
 
 def upgrade_funnel(events: DataFrame, offer_page: str = OFFER_PAGE) -> DataFrame:
-    """Per month: free users, those of them who saw the offer, and those who then paid."""
+    """Per month: free users, those of them who saw the offer, and those who then paid.
+
+    A payment counts if it comes after the offer, in the same month or the next.
+    """
     is_free = F.col("level") == "free"
     dated = having(events, "userid", "ts").withColumn("month_start", month_start("ts"))
     users = dated.groupBy("month_start", "userid").agg(
@@ -24,8 +27,11 @@ def upgrade_funnel(events: DataFrame, offer_page: str = OFFER_PAGE) -> DataFrame
         F.min(F.when(is_free & (F.col("page") == offer_page), F.col("ts"))).alias("first_offer"),
         F.expr("max(IF(level = 'paid', ts, NULL)) AS last_paid"),
     )
+    month_no = F.year("month_start") * 12 + F.month("month_start")
+    two_months = Window.partitionBy("userid").orderBy(month_no).rangeBetween(0, 1)
     funnel = (
-        users.where("was_free")
+        users.withColumn("last_paid", F.max("last_paid").over(two_months))
+        .where("was_free")
         .groupBy("month_start")
         .agg(
             F.count("*").alias("n_free"),
