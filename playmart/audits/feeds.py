@@ -101,7 +101,8 @@ def key_drift(delivery: Delivery) -> DataFrame:
 
     key = F.col("json_key")
     totals = counts.where(key.isNull()).select("feed", F.col("n_present").alias("n_objects"))
-    bound_in_events = F.when(F.col("feed") == "events", key.isin(delivery.log_keys))
+    event_keys = [feeds.steps_of(path)[0] for path in delivery.log_keys]
+    bound_in_events = F.when(F.col("feed") == "events", key.isin(event_keys))
     return lookup(counts.where(key.isNotNull()), totals, ["feed"]).select(
         "feed",
         "json_key",

@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ANY_KEYS = MapType(StringType(), VariantType())
 _END_KEY = "playmart_end_of_text"
+_MARK = "playmart_bare_number"
 
 # The JSON number grammar, and the part of it that a DECIMAL(38, 18) can be cast from exactly.
 _DIGITS = r"\A-?(0|[1-9][0-9]*)"
@@ -29,6 +30,10 @@ _INTEGER = _DIGITS + r"\z"
 _NUMBER = _DIGITS + r"(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _DECIMAL = _DIGITS + r"(\.[0-9]{1,18}+0*)?([eE][+-]?0*[0-9]{1,2})?\z"
 
+_BEYOND_DOUBLE = r"[0-9]([0-9.]{16}|[eE]-[0-9]{3})"
+# All from the last match up to the next number with a fraction or exponent, and that number.
+_NEXT_FRACTION = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)([0-9.eE+-]++)'
+
 
 def is_blank(text: str) -> Column:
     """True for text that is empty or only white space."""
@@ -64,14 +69,35 @@ def _only_object(text: str, shape: DataType) -> Column:
     return F.transform(F.array(parsed), unwrap)[0]
 
 
-def with_all_digits(value: str, text: str, key: str) -> Column:
-    """Restore the digits that a bare number such as ``9007199254740993.0`` lost as a double.
+def may_be_respelled(value: str, text: str, column_type: str) -> str:
+    """SQL: whether it matters for a column that ``values_as_text`` reads fractions as doubles.
 
-    ``value`` is what ``values_as_text`` found under ``key``. Only affected texts are parsed again.
+    Text must keep a number's spelling. For an integer, only digits beyond a double's reach count.
     """
-    is_rounded = F.expr(f"right({value}, 3) IN ('E15', 'E16', 'E17', 'E18')")
-    exact = F.from_json(text, _ANY_KEYS, _STRICT)[key].cast("string")
-    return F.coalesce(F.when(is_rounded, exact), value)
+    if column_type == "double":
+        return "false"
+    if column_type == "string":
+        return rf"""{value} RLIKE r'\A(-?[0-9]+\.[0-9]|"-?Infinity|[\[{{])'"""
+    is_large = f"right({value}, 3) IN ('E15', 'E16', 'E17', 'E18')"
+    return f"contains({value}, '.') AND ({is_large} OR {text} RLIKE r'{_BEYOND_DOUBLE}')"
+
+
+def values_as_spelled(text: str, keys: Sequence[str]) -> Column:
+    """The values of ``keys`` in a well-formed object, bare fractions as text between marks."""
+    quoted = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_MARK}$2{_MARK}"')
+    return F.from_json(quoted, StructType([StructField(key, StringType()) for key in keys]))
+
+
+def without_marks(value: Column) -> Column:
+    """A value from ``values_as_spelled`` as it stood in the text."""
+    return F.regexp_replace(value, f'"?{_MARK}"?', "")
+
+
+def member(value: Column, step: str | int) -> Column:
+    """What the JSON text ``value`` holds under a key or at an array position, as text."""
+    if isinstance(step, int):
+        return F.get(F.from_json(value, ArrayType(StringType()), _STRICT), step)
+    return F.from_json(value, MapType(StringType(), StringType()), _STRICT)[step]
 
 
 def as_double(value: str) -> Column:

@@ -1,38 +1,49 @@
-"""Joining the stored fact and songs tables bucket by bucket."""
+"""Joining the stored fact and songs tables without redistributing either."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.schemas import SONGPLAYS, SONGS, Table
-from playmart.sources import layout
+from playmart.schemas import SONGPLAYS, SONGS
+from playmart.sources.layout import is_hit
 from playmart.sources.warehouse import Warehouse
 
-HOT_BUCKET_BYTES = 256 * 2**20
+Step = Callable[[DataFrame], DataFrame]
 
 
-def read_colocated(warehouse: Warehouse, table: Table, hot_bucket_bytes: int) -> DataFrame:
-    """Read a bucketed table one bucket per task, unless a hit song has overfilled a bucket.
+def join_songs(warehouse: Warehouse, of_plays: Step, per_song: Step) -> DataFrame:
+    """Left-join ``of_plays`` of the fact to ``per_song`` of songs, which has one row per id.
 
-    In that case it is read in even splits. Grouping by song then shuffles each task's totals,
-    but still none of the table's rows.
+    Ordinary songs are joined bucket by bucket. The plays of hit songs, which would overfill their
+    buckets, are stored apart and read in even splits; the rows of those few songs are broadcast.
     """
-    spark, stored, plain = warehouse.spark, warehouse.stored(table), warehouse.read(table)
-    if not stored.folders or layout.has_oversized_bucket(
-        spark, stored.table, stored.folders, hot_bucket_bytes
-    ):
-        return plain
-    return layout.read_bucketed(spark, stored.table, stored.folders)
+    spark, fact = warehouse.spark, warehouse.stored(SONGPLAYS)
+    ordinary, hits = fact.split_off_hits()
+    songs = warehouse.stored(SONGS).read_laid_out(spark)
+    plays = of_plays(ordinary.read_laid_out(spark))
+    joined = per_song(songs).hint("merge").join(plays, "song_id", "right")
+    if not hits.folders:
+        return joined
+    hit_songs = F.broadcast(per_song(songs.where(is_hit(fact.table))))
+    return joined.unionByName(of_plays(hits.read(spark)).join(hit_songs, "song_id", "left"))
+
+
+def listening_time(warehouse: Warehouse) -> DataFrame:
+    """Plays and seconds played per song. Both sides are grouped first, as song ids can repeat."""
 
+    def totals(plays: DataFrame) -> DataFrame:
+        return plays.groupBy("song_id").agg(
+            F.count("*").alias("n_plays"), F.expr("count_if(level = 'paid') AS n_paid_plays")
+        )
 
-def listening_time(warehouse: Warehouse, hot_bucket_bytes: int = HOT_BUCKET_BYTES) -> DataFrame:
-    """Plays and seconds played per song. Both sides are grouped first, as song ids can repeat."""
-    plays = read_colocated(warehouse, SONGPLAYS, hot_bucket_bytes).groupBy("song_id")
-    songs = read_colocated(warehouse, SONGS, hot_bucket_bytes).groupBy("song_id")
-    totals = plays.agg(
-        F.count("*").alias("n_plays"), F.count_if(F.col("level") == "paid").alias("n_paid_plays")
+    def details(songs: DataFrame) -> DataFrame:
+        return songs.groupBy("song_id").agg(
+            F.min("title").alias("title"), F.max("duration").alias("duration")
+        )
+
+    return join_songs(warehouse, totals, details).withColumn(
+        "play_seconds", F.expr("n_plays * duration")
     )
-    details = songs.agg(F.min("title").alias("title"), F.max("duration").alias("duration"))
-    joined = details.hint("merge").join(totals, "song_id", "right")
-    return joined.withColumn("play_seconds", F.col("n_plays") * F.col("duration"))

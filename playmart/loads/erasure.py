@@ -8,53 +8,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.loads.upkeep import row_counts
-from playmart.operators.joins import lookup
-from playmart.schemas import Table
+from playmart.operators.bags import unseen_rows
+from playmart.schemas import ERASED_USERS, Table
 from playmart.session import run_together
+from playmart.sources.erased import only_erased, owner, without_erased
 from playmart.sources.layout import partitions_of
 from playmart.sources.scratch import materialize, temporary_intermediates
 from playmart.sources.warehouse import Warehouse
 
-USER_COLUMNS = ("user_id", "userid")
-
 
 @temporary_intermediates()
 def erase(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    """Drop the rows of each ``user_id`` in ``requests`` from every table that has a user column.
+    """Drop the rows of each ``user_id`` in ``requests`` from every table that names users.
+
+    The ids are remembered, so that later loads and streams keep these users out. A rejected line
+    that is too broken to say whose it is loses its text, but keeps its place and reason.
 
     Only tables and partitions that hold such rows are written again. Returns per table the
-    ``rows_before`` and the ``rows_erased``. The raw text of rejected lines is not searched, and
-    the files of earlier versions stay until the storage's retention policy removes them.
+    ``rows_before`` and the ``rows_erased``. The files of earlier versions stay until the
+    storage's retention policy removes them.
     """
-    users = materialize(requests.select("user_id").distinct())
-    user_columns = {
-        stored.table: column
-        for stored in warehouse.tables.values()
-        for column in USER_COLUMNS
-        if column in stored.table.columns
-    }
-    if not user_columns:
+    declared = (stored.table for stored in warehouse.tables.values())
+    tables = [table for table in declared if owner(table.columns) is not None]
+    if not tables:
         raise ValueError(f"no table of {warehouse.root} has a user column")
-
-    before = row_counts(warehouse, list(user_columns)).withColumnRenamed("n_rows", "rows_before")
-    removals = (
-        partial(_erase_from, warehouse, table, users.toDF(column))
-        for table, column in user_columns.items()
-    )
-    run_together(warehouse.spark, *removals)
-    both = before.join(row_counts(warehouse, list(user_columns)), "table_name")
+    asked = requests.where("user_id IS NOT NULL").selectExpr("bigint(user_id) AS erased_id")
+    new_ids = materialize(unseen_rows(asked, warehouse.read(ERASED_USERS)))
+    if not new_ids.isEmpty():
+        warehouse.append(ERASED_USERS, new_ids)
+
+    before = row_counts(warehouse, tables).withColumnRenamed("n_rows", "rows_before")
+    run_together(warehouse.spark, *(partial(_erase_from, warehouse, table) for table in tables))
+    both = before.join(row_counts(warehouse, tables), "table_name")
     return both.withColumn("rows_erased", F.expr("rows_before - n_rows")).drop("n_rows")
 
 
-def _erase_from(warehouse: Warehouse, table: Table, users: DataFrame) -> None:
+def _erase_from(warehouse: Warehouse, table: Table) -> None:
+    rows = warehouse.read(table)
+    affected, cleared = only_erased(warehouse, rows), {}
+    if "line_text" in table.columns:
+        is_known = owner(table.columns).isNotNull()
+        affected = affected.union(rows.where(~is_known & F.isnotnull("line_text")))
+        cleared = {"line_text": F.when(is_known, F.col("line_text"))}
+
     def others(partitions: list[str] | None = None) -> DataFrame:
-        rows = warehouse.read(table, partitions, hidden=True)
-        return lookup(rows, users, users.columns, "left_anti")
+        stored = warehouse.read(table, partitions, hidden=True)
+        return without_erased(warehouse, stored).withColumns(cleared)
 
-    theirs = lookup(warehouse.read(table), users, users.columns, "left_semi")
     if table.partition:
-        affected = partitions_of(table, theirs)
-        if affected:
-            warehouse.replace_partitions(table, affected, others(affected))
-    elif not theirs.isEmpty():
+        if partitions := partitions_of(table, affected):
+            warehouse.replace_partitions(table, partitions, others(partitions))
+    elif not affected.isEmpty():
         warehouse.replace(table, others())

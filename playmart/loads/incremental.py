@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.loads.staging import stage_delivery
-from playmart.loads.star import HAS_MERGED, append_songplays, split_candidates
+from playmart.functions.calendar import utc_date_sql
+from playmart.loads import staging
+from playmart.loads.star import FIRST_STREAMED_KEY, HAS_MERGED, append_songplays, split_candidates
 from playmart.operators.bags import stack_tables, unseen_rows
 from playmart.operators.joins import absent_from, lookup, narrowed
+from playmart.operators.ranking import least_row
 from playmart.plans import star, updates
-from playmart.plans.plays import all_plays, user_plays
+from playmart.plans.plays import user_plays
 from playmart.schemas import (
     ARTISTS,
+    MATCHED_COLUMNS,
+    PLAY_COLUMNS,
     QUARANTINED_SONGPLAYS,
     SONGPLAYS,
     SONGS,
@@ -25,13 +29,15 @@ from playmart.schemas import (
 )
 from playmart.session import run_together
 from playmart.sources.delivery import Delivery
-from playmart.sources.layout import partitions_of
+from playmart.sources.layout import has_label, partition_label
 from playmart.sources.scratch import materialize, temporary_intermediates
 from playmart.sources.warehouse import Warehouse
 
 # A delivered fact row that agrees with a stored one in these columns is a resent play.
 SAME_PLAY = ["start_time", "user_id", "session_id", "song_id"]
 
+_PLAY_DAY = "CAST(start_time AS DATE)"
+
 
 def upsert(warehouse: Warehouse, table: Table, changes: DataFrame) -> DataFrame:
     """Let each row of ``changes``, at most one per key, replace all stored rows of its key.
@@ -61,48 +67,95 @@ def with_actions(warehouse: Warehouse, table: Table, applied: DataFrame) -> Data
 
 
 @temporary_intermediates()
-def merge_plays(warehouse: Warehouse, plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Append the distinct fact rows of ``plays`` that are not stored yet, and return them."""
-    complete, incomplete = split_candidates(star.pair_with_songs(plays, catalog).distinct())
-    new_faults = unseen_rows(incomplete, warehouse.read(QUARANTINED_SONGPLAYS))
-    appended, _ = run_together(
-        warehouse.spark,
-        lambda: append_songplays(warehouse, _not_yet_stored(warehouse, complete)),
-        lambda: warehouse.append(QUARANTINED_SONGPLAYS, new_faults),
-    )
+def merge_plays(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """Append and return the distinct fact rows of ``events`` that are not stored yet.
+
+    Pairs that break NOT NULL are quarantined, and plays without a song wait for it.
+    """
+    catalog = warehouse.read(STAGING_SONGS)
+    candidates = star.fact_candidates(events, catalog, *MATCHED_COLUMNS)
+    plays = user_plays(events).select(*WAITING_PLAYS.columns)
+
+    def append_matched() -> DataFrame:
+        complete, incomplete = split_candidates(least_row(candidates, PLAY_COLUMNS))
+        return run_together(
+            warehouse.spark,
+            lambda: append_songplays(warehouse, not_yet_stored(warehouse, complete)),
+            lambda: quarantine_unseen(warehouse, incomplete),
+        )[0]
+
+    def keep_unmatched() -> None:
+        known = _on_same_days(warehouse, WAITING_PLAYS, plays, utc_date_sql("ts"))
+        warehouse.append(WAITING_PLAYS, unseen_rows(star.unmatched(plays, catalog), known))
+
     warehouse.notes[HAS_MERGED] = True
-    return appended
+    return run_together(warehouse.spark, append_matched, keep_unmatched)[0]
 
 
-def _not_yet_stored(warehouse: Warehouse, plays: DataFrame) -> DataFrame:
+def quarantine_unseen(warehouse: Warehouse, incomplete: DataFrame) -> None:
+    """Add those of some materialized rows that are not in quarantine yet."""
+    known = _on_same_days(warehouse, QUARANTINED_SONGPLAYS, incomplete, _PLAY_DAY)
+    warehouse.append(QUARANTINED_SONGPLAYS, unseen_rows(incomplete, known))
+
+
+def not_yet_stored(warehouse: Warehouse, plays: DataFrame, among: str = "true") -> DataFrame:
     """Those of some materialized fact rows that are no resent play, materialized in turn.
 
-    Only the months that they fall into are read.
+    Args:
+        among: A condition on the stored rows that count.
     """
-    same_months = warehouse.read(SONGPLAYS, partitions_of(SONGPLAYS, plays))
-    return materialize(absent_from(plays, narrowed(same_months, plays, "start_time"), SAME_PLAY))
+    known = _on_same_days(warehouse, SONGPLAYS, plays, _PLAY_DAY).where(among)
+    return materialize(absent_from(plays, narrowed(known, plays, "start_time"), SAME_PLAY))
+
 
+def _on_same_days(warehouse: Warehouse, table: Table, rows: DataFrame, day: str) -> DataFrame:
+    """A table by months on the days of ``rows``: no other month is read, or other day shuffled."""
+    places = rows.selectExpr(f"string({table.partition})", f"string({day})").distinct().collect()
+    months, days = ([partition_label(place[part]) for place in places] for part in (0, 1))
+    return warehouse.read(table, months).where(has_label(day, days))
 
-def waiting_plays(warehouse: Warehouse) -> DataFrame:
-    """The plays that have no fact row for want of a song; taken from staging the first time."""
+
+def _open_waiting_list(warehouse: Warehouse, before: Warehouse) -> None:
+    """The first time, list the plays that had no song in the staging tables of ``before``."""
     if WAITING_PLAYS not in warehouse:
-        plays = user_plays(warehouse.read(STAGING_EVENTS)).select(*WAITING_PLAYS.columns)
-        warehouse.replace(WAITING_PLAYS, star.unmatched(plays, warehouse.read(STAGING_SONGS)))
-    return warehouse.read(WAITING_PLAYS)
+        plays = user_plays(before.read(STAGING_EVENTS)).select(*WAITING_PLAYS.columns)
+        warehouse.replace(WAITING_PLAYS, star.unmatched(plays, before.read(STAGING_SONGS)))
+
+
+def take_songs(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    """Bring the staged catalog up to date, and return the delivery's good song records."""
+    if SONGPLAYS in warehouse and warehouse.is_filled(STAGING_EVENTS):
+        _open_waiting_list(warehouse, warehouse)
+    records = staging.screen_songs(warehouse, delivery)
+    staging.update_catalog(warehouse, warehouse.read(STAGING_SONGS), records)
+    return records
+
+
+def merge_delivery(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    """Stage a delivery and carry it into the fact alone. Returns the appended rows."""
+    _open_waiting_list(warehouse, warehouse)
+    events, _ = run_together(
+        warehouse.spark,
+        lambda: staging.stage_events(warehouse, delivery),
+        lambda: take_songs(warehouse, delivery),
+    )
+    return merge_plays(warehouse, events)
 
 
 @temporary_intermediates()
-def backfill(warehouse: Warehouse, new_songs: DataFrame) -> DataFrame:
-    """Move the waiting plays that ``new_songs`` match into the fact, and return their rows."""
-    waiting = waiting_plays(warehouse)
-    pairs = materialize(star.pair_with_songs(waiting, new_songs).where(SONGPLAYS.is_complete()))
-    if warehouse.notes.get(HAS_MERGED):
-        # A waiting play may have been sent again since, and merged when its song was known.
-        pairs = _not_yet_stored(warehouse, pairs)
+def backfill(warehouse: Warehouse) -> DataFrame:
+    """Move the waiting plays that the catalog now matches into the fact, and return their rows."""
+    waiting = warehouse.read(WAITING_PLAYS)
+    songs = warehouse.read(STAGING_SONGS).where(SONGS.is_complete())
+    pairs = star.pair_with_songs(waiting, songs, *MATCHED_COLUMNS).where(SONGPLAYS.is_complete())
+    pairs = materialize(pairs)
+    if warehouse.notes.keys() & {HAS_MERGED, FIRST_STREAMED_KEY}:
+        # A waiting play may have been sent again since, and stored when its song was known.
+        pairs = not_yet_stored(warehouse, pairs)
     recovered, _ = run_together(
         warehouse.spark,
         lambda: append_songplays(warehouse, pairs),
-        lambda: warehouse.replace(WAITING_PLAYS, star.unmatched(waiting, new_songs)),
+        lambda: warehouse.replace(WAITING_PLAYS, star.unmatched(waiting, songs)),
     )
     return recovered
 
@@ -110,21 +163,17 @@ def backfill(warehouse: Warehouse, new_songs: DataFrame) -> DataFrame:
 def apply_delivery(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Stage a delivery and carry it into all five tables. Returns per table what changed."""
     before = warehouse.snapshot()
-    waiting = waiting_plays(warehouse)
-    events, song_records = stage_delivery(warehouse, delivery)
-    catalog = warehouse.read(STAGING_SONGS)
-
-    def keep_unmatched() -> None:
-        plays = star.unmatched(user_plays(events).select(*WAITING_PLAYS.columns), catalog)
-        warehouse.append(WAITING_PLAYS, unseen_rows(plays, waiting))
-
-    users, songs, artists, *_ = run_together(
+    (events, song_records), _ = run_together(
+        warehouse.spark,
+        lambda: staging.stage_delivery(warehouse, delivery),
+        lambda: _open_waiting_list(warehouse, before),
+    )
+    users, songs, artists, _ = run_together(
         warehouse.spark,
         lambda: upsert(warehouse, USERS, star.last_plays(events)),
         lambda: upsert(warehouse, SONGS, updates.delivered_songs(song_records)),
         lambda: upsert(warehouse, ARTISTS, updates.delivered_artists(song_records)),
-        lambda: merge_plays(warehouse, all_plays(events), catalog),
-        keep_unmatched,
+        lambda: merge_plays(warehouse, events),
     )
     return _changes(before, warehouse, {USERS: users, SONGS: songs, ARTISTS: artists})
 

@@ -21,7 +21,9 @@ from playmart.loads import staging, star
 from playmart.loads.upkeep import LAST_LOAD, row_counts, table_counts
 from playmart.schemas import (
     ARTISTS,
+    ERASED_USERS,
     KEPT_OUT_OF,
+    LOADED_SONG_FILES,
     SONGPLAYS,
     SONGS,
     STAGING,
@@ -33,8 +35,8 @@ from playmart.schemas import (
     Table,
 )
 from playmart.session import results_in_order
-from playmart.sources import files
 from playmart.sources.delivery import Delivery
+from playmart.sources.lineage import start_over
 from playmart.sources.literals import literal_rows
 from playmart.sources.warehouse import Warehouse
 
@@ -77,7 +79,7 @@ class Load:
         self.warehouse = Warehouse(delivery.spark, warehouse_dir)
         self.progress = Warehouse(delivery.spark, self.warehouse.root, self._branch())
         if self.progress.notes.get("refused"):
-            # Files may have been repaired since, even if their size is the same.
+            # The error limit may have been raised since, and a repair may have kept a file's time.
             self.progress.tables.clear()
             self.progress.notes.clear()
         self.run_no = max(self.finished.values(), default=0) + 1
@@ -129,23 +131,25 @@ class Load:
         return steps.join(row_counts(self.progress, self.tables), "table_name")
 
     def _branch(self) -> str:
-        """A name that stays the same until the delivery changes or another load is published."""
+        """A name that stays the same until a delivered file or a table loaded from them changes."""
         sources = []
         if STAGING_EVENTS in self.tables:
             sources += [self.delivery.logs, self.delivery.path_list]
         if STAGING_SONGS in self.tables:
             sources += [self.delivery.songs]
-        sizes = {path: files.content_size(self.delivery.spark, path) for path in sources}
-        work = json.dumps([[table.name for table in self.tables], sizes])
+        work = json.dumps([[t.name for t in self.tables], self.delivery.fingerprint(*sources)])
         fingerprint = sha256(work.encode()).hexdigest()[:16]
 
         last_load = self.warehouse.notes.get(LAST_LOAD, "")
         if last_load.endswith(fingerprint):
-            return last_load
+            loaded = Warehouse(self.warehouse.spark, self.warehouse.root, last_load)
+            if all(loaded.stored(t) == self.warehouse.stored(t) for t in self.tables):
+                return last_load
         return f"load-{self.warehouse.notes.get(_N_LOADS, 0) + 1}-{fingerprint}"
 
     def _build(self, table: Table, work: Warehouse) -> dict:
         """Write ``table`` and its bookkeeping tables, and return their stored forms by name."""
+        work.tables[ERASED_USERS.name] = self.warehouse.stored(ERASED_USERS)
         earlier = set(work.tables)
         if table == STAGING_EVENTS:
             staging.append_events(work, self.delivery.log_lines, self.delivery.log_keys)
@@ -173,9 +177,17 @@ class Load:
         warnings.warn(f"nothing published: {'; '.join(complaints)}; {where}", LoadRefused, 3)
 
     def _publish(self) -> None:
-        notes = self.warehouse.notes
-        self.warehouse.tables.update(self.progress.tables)
-        notes.update({LAST_LOAD: self.progress.branch, _N_LOADS: notes.get(_N_LOADS, 0) + 1})
+        warehouse, notes = self.warehouse, self.warehouse.notes
+        for table in self.tables:
+            start_over(warehouse, table)
         if SONGPLAYS in self.tables:
-            star.restart_fact(self.warehouse, next_key=self.progress.read(SONGPLAYS).count())
-        self.warehouse.publish()
+            warehouse.tables.update(self.progress.tables)
+            star.restart_fact(warehouse, next_key=self.progress.read(SONGPLAYS).count())
+        else:
+            # The star has not seen this delivery, so a later load must not skip it.
+            with staging.leaving_pending(warehouse):
+                warehouse.tables.update(self.progress.tables)
+            if STAGING_SONGS in self.tables:
+                warehouse.drop(LOADED_SONG_FILES)
+        notes.update({LAST_LOAD: self.progress.branch, _N_LOADS: notes.get(_N_LOADS, 0) + 1})
+        warehouse.publish()

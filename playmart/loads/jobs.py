@@ -19,6 +19,7 @@ from playmart.loads import (
     erasure,
     incremental,
     refresh,
+    staging,
     time_range,
     upkeep,
 )
@@ -26,13 +27,12 @@ from playmart.loads.initial import BAD_LINE_LIMIT, Load
 from playmart.loads.star import LOOKED_UP, filled, rebuilt, wide_fact
 from playmart.operators.numbering import number_in_order
 from playmart.plans import history, star, updates
-from playmart.plans.plays import all_plays
 from playmart.schemas import (
     ARTISTS,
     MIN_BUCKETS,
     PLAY_COLUMNS,
-    PLAY_SOURCE,
     SONGPLAYS,
+    SONGPLAYS_BY_DAY,
     SONGS,
     STAGING,
     STAGING_EVENTS,
@@ -42,10 +42,10 @@ from playmart.schemas import (
     USERS,
     Table,
 )
-from playmart.session import run_together
 from playmart.sources.delivery import Delivery
+from playmart.sources.erased import without_erased
 from playmart.sources.literals import literal_rows
-from playmart.sources.scratch import materialize, temporary_intermediates
+from playmart.sources.scratch import temporary_intermediates
 from playmart.sources.staging import attach_staging, read_events, read_staging
 from playmart.sources.warehouse import Warehouse, publish_table
 
@@ -195,22 +195,26 @@ def incremental_load(
 
 def upsert_users(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Update users from their last delivered play, unless the stored row is newer."""
-    changes = star.last_plays(Delivery.at(spark, data_dir).good_events())
-    return _upserted(filled(spark, data_dir, warehouse_dir, USERS), USERS, changes)
+    warehouse = filled(spark, data_dir, warehouse_dir, USERS)
+    needed = ["page", "ts", "userid", "firstname", "lastname", "gender", "level"]
+    events = staging.screen_events(warehouse, Delivery.at(spark, data_dir), needed)
+    return _upserted(warehouse, USERS, star.last_plays(events))
 
 
 def upsert_songs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Update songs from their latest delivered file."""
-    changes = updates.delivered_songs(Delivery.at(spark, data_dir).good_songs())
-    return _upserted(filled(spark, data_dir, warehouse_dir, SONGS), SONGS, changes)
+    """Update songs, and the catalog that plays are matched to, from each song's latest file."""
+    warehouse = filled(spark, data_dir, warehouse_dir, SONGS)
+    records = incremental.take_songs(warehouse, Delivery.at(spark, data_dir))
+    return _upserted(warehouse, SONGS, updates.delivered_songs(records))
 
 
 def upsert_artists(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Update artists from their delivered song of the latest year, unless a later is stored."""
-    changes = updates.delivered_artists(Delivery.at(spark, data_dir).good_songs())
-    return _upserted(filled(spark, data_dir, warehouse_dir, ARTISTS), ARTISTS, changes)
+    warehouse = filled(spark, data_dir, warehouse_dir, ARTISTS)
+    records = staging.screen_songs(warehouse, Delivery.at(spark, data_dir))
+    return _upserted(warehouse, ARTISTS, updates.delivered_artists(records))
 
 
 @temporary_intermediates()
@@ -219,14 +223,7 @@ def merge_songplays(
 ) -> DataFrame:
     """Append the delivered plays that the fact lacks, continuing its key, and return them."""
     warehouse = filled(spark, data_dir, warehouse_dir, SONGPLAYS)
-    delivery = Delivery.at(spark, data_dir)
-    new_songs = updates.delivered_songs(delivery.good_songs())
-    plays, catalog = run_together(
-        spark,
-        lambda: materialize(all_plays(delivery.good_events()).select(*PLAY_SOURCE)),
-        lambda: updates.current_catalog(warehouse.read(STAGING_SONGS), materialize(new_songs)),
-    )
-    appended = incremental.merge_plays(warehouse, plays, catalog)
+    appended = incremental.merge_delivery(warehouse, Delivery.at(spark, data_dir))
     warehouse.publish()
     return appended
 
@@ -237,8 +234,8 @@ def backfill_late_songs(
 ) -> DataFrame:
     """Add and return the fact rows of past plays whose song has only now been delivered."""
     warehouse = filled(spark, data_dir, warehouse_dir, SONGPLAYS)
-    new_songs = materialize(updates.delivered_songs(Delivery.at(spark, data_dir).good_songs()))
-    recovered = incremental.backfill(warehouse, new_songs)
+    incremental.take_songs(warehouse, Delivery.at(spark, data_dir))
+    recovered = incremental.backfill(warehouse)
     warehouse.publish()
     return recovered.select(*PLAY_COLUMNS)
 
@@ -253,7 +250,9 @@ def restate_late_days(
         attach_staging(warehouse, data_dir, STAGING_EVENTS)
         daily_summary.build_summary(warehouse, warehouse.read(STAGING_EVENTS))
         warehouse.publish()
-    changes = daily_summary.restate_summary(warehouse, Delivery.at(spark, data_dir).good_events())
+    needed = ["page", *daily_summary.SUMMARISED_PLAYS.columns]
+    events = staging.screen_events(warehouse, Delivery.at(spark, data_dir), needed)
+    changes = daily_summary.restate_summary(warehouse, events)
     warehouse.publish()
     return changes
 
@@ -297,9 +296,10 @@ def plays_in_time_range(
     A warehouse without a fact table first gets the rows in a layout by day.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    table = SONGPLAYS if warehouse.is_filled(SONGPLAYS) else time_range.SONGPLAYS_BY_DAY
+    table = SONGPLAYS if warehouse.is_filled(SONGPLAYS) else SONGPLAYS_BY_DAY
     if table not in warehouse:
-        warehouse.replace(table, star.fact_rows(*read_staging(spark, data_dir)))
+        plays = star.fact_rows(*read_staging(spark, data_dir))
+        warehouse.replace(table, without_erased(warehouse, plays))
         warehouse.publish()
     return time_range.plays_between(warehouse, table, start, end)
 

@@ -1,31 +1,39 @@
-"""Copying a delivery's JSON records into the staging tables."""
+"""Copying a delivery's JSON records into the staging tables, and setting the bad ones aside."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
+from playmart.operators.joins import absent_from, lookup
 from playmart.plans import updates
 from playmart.schemas import (
     KEPT_OUT_OF,
     LOADED_LOGS,
     LOADED_SONG_FILES,
+    PENDING_EVENTS,
+    SONGPLAYS,
     STAGING_EVENTS,
     STAGING_SONGS,
+    USERS,
     Table,
 )
 from playmart.session import run_together
 from playmart.sources import feeds
 from playmart.sources.delivery import Delivery
+from playmart.sources.erased import blank_erased, without_erased
 from playmart.sources.json_files import with_line_numbers
+from playmart.sources.scratch import materialize
 from playmart.sources.warehouse import Warehouse
 
 
-def append_events(warehouse: Warehouse, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+def append_events(warehouse: Warehouse, lines: DataFrame, keys: Sequence[feeds.Key]) -> DataFrame:
     """Stage the good log lines and keep the bad ones with their reason. Returns the good ones."""
-    return _append(warehouse, feeds.parse_log_lines(lines, keys), STAGING_EVENTS, LOADED_LOGS)
+    parsed = blank_erased(warehouse, feeds.parse_log_lines(lines, keys))
+    return _append(warehouse, parsed, STAGING_EVENTS, LOADED_LOGS)
 
 
 def append_songs(warehouse: Warehouse, song_files: DataFrame) -> DataFrame:
@@ -33,44 +41,111 @@ def append_songs(warehouse: Warehouse, song_files: DataFrame) -> DataFrame:
     return _append(warehouse, feeds.parse_song_files(song_files), STAGING_SONGS, LOADED_SONG_FILES)
 
 
-def not_yet_loaded(warehouse: Warehouse, records: DataFrame, loaded: Table) -> DataFrame:
-    """The ``records`` of the files that no earlier load has taken."""
-    if not warehouse.is_filled(loaded):
-        return records
-    return lookup(records, warehouse.read(loaded), loaded.columns, "left_anti")
+def screen_events(warehouse: Warehouse, delivery: Delivery, columns: Sequence[str]) -> DataFrame:
+    """Some ``columns`` of a delivery's good events. Only its bad lines are stored."""
+    unused = [name for name in STAGING_EVENTS.columns if name not in columns]
+    parsed = blank_erased(warehouse, delivery.parsed_lines()).drop(*unused)
+    return _screen(warehouse, parsed, STAGING_EVENTS)
+
+
+def screen_songs(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    """A delivery's good song records. Only its bad files are stored."""
+    return _screen(warehouse, feeds.parse_song_files(delivery.song_files), STAGING_SONGS)
+
+
+def stage_events(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    """All good events of a delivery. Those of new files are staged, and left pending."""
+    parsed = materialize(blank_erased(warehouse, delivery.parsed_lines()))
+    with leaving_pending(warehouse):
+        _append(warehouse, not_in_files(warehouse, parsed, LOADED_LOGS), STAGING_EVENTS, LOADED_LOGS)
+    return parsed.where(feeds.is_good())
+
+
+@contextmanager
+def leaving_pending(warehouse: Warehouse) -> Iterator[None]:
+    """Note the events staged within the block, so that the next delivery takes them to the star."""
+    earlier = set(warehouse.stored(STAGING_EVENTS).folders)
+    yield
+    added = [folder for folder in warehouse.stored(STAGING_EVENTS).folders if folder not in earlier]
+    if added and (warehouse.is_filled(SONGPLAYS) or warehouse.is_filled(USERS)):
+        warehouse.create(PENDING_EVENTS, [*warehouse.stored(PENDING_EVENTS).folders, *added])
+
+
+def update_catalog(warehouse: Warehouse, catalog: DataFrame, song_records: DataFrame) -> None:
+    """Stage ``catalog`` with each delivered song in place of the rows of its id."""
+    delivered = updates.delivered_songs(song_records)
+    warehouse.replace(STAGING_SONGS, updates.current_catalog(catalog, delivered))
 
 
 def stage_delivery(warehouse: Warehouse, delivery: Delivery) -> tuple[DataFrame, DataFrame]:
-    """Add a delivery to filled staging tables, and return its good events and song records.
+    """Add a delivery to staging, and return the events and song records that the star lacks.
 
     Events are appended, while a delivered song replaces the staged rows of its id. Files that an
-    earlier load has taken are skipped.
+    earlier load has taken are skipped, but pending events are returned with the new ones.
     """
 
     def add_events() -> DataFrame:
-        lines = not_yet_loaded(warehouse, delivery.log_lines, LOADED_LOGS)
-        return append_events(warehouse, lines, delivery.log_keys)
-
-    def update_catalog() -> DataFrame:
-        catalog = warehouse.read(STAGING_SONGS)
-        song_files = not_yet_loaded(warehouse, delivery.song_files, LOADED_SONG_FILES)
-        records = append_songs(warehouse, song_files)
-        delivered = updates.delivered_songs(records)
-        warehouse.replace(STAGING_SONGS, updates.current_catalog(catalog, delivered))
+        lines = _not_yet_loaded(warehouse, LOADED_LOGS, delivery.log_files, delivery.log_lines_of)
+        return append_events(warehouse, lines, delivery.log_keys).select(*STAGING_EVENTS.columns)
+
+    def add_songs() -> DataFrame:
+        catalog, offered = warehouse.read(STAGING_SONGS), delivery.song_files
+        new = _not_yet_loaded(warehouse, LOADED_SONG_FILES, lambda: offered, offered.where)
+        records = append_songs(warehouse, new)
+        update_catalog(warehouse, catalog, records)
         return records
 
-    events, song_records = run_together(warehouse.spark, add_events, update_catalog)
+    events, song_records = run_together(warehouse.spark, add_events, add_songs)
+    events = events.union(warehouse.read(PENDING_EVENTS))
+    warehouse.drop(PENDING_EVENTS)
     return events, song_records
 
 
+def not_in_files(warehouse: Warehouse, records: DataFrame, listed: Table) -> DataFrame:
+    """The ``records`` of the files that the table ``listed`` does not name."""
+    if not warehouse.is_filled(listed):
+        return records
+    return lookup(records, warehouse.read(listed), listed.columns, "left_anti")
+
+
+def _not_yet_loaded(
+    warehouse: Warehouse,
+    loaded: Table,
+    list_files: Callable[[], DataFrame],
+    read_files: Callable[[Column], DataFrame],
+) -> DataFrame:
+    """The records of the files that no load has taken. Files older than all these stay closed."""
+    if not warehouse.is_filled(loaded):
+        return read_files(F.lit(True))
+    ledger, file = warehouse.read(loaded), loaded.columns
+    new_files = list_files().select(*file).distinct().join(ledger, file, "left_anti")
+    oldest = new_files.agg(F.min("delivered_at").cast("string")).first()[0]
+    is_recent = F.col("delivered_at") >= F.lit(oldest).cast("timestamp_ntz")
+    return lookup(read_files(is_recent), ledger.where(is_recent), file, "left_anti")
+
+
 def _append(warehouse: Warehouse, parsed: DataFrame, table: Table, loaded: Table) -> DataFrame:
     """Read and parse the records once; all bookkeeping is derived from what that pass stored."""
     good, others = warehouse.append_where(table, parsed, feeds.is_good())
     records = good.unionByName(others)
-    bad = with_line_numbers(others.where(feeds.is_bad()), among=records)
     run_together(
         warehouse.spark,
-        lambda: warehouse.append(KEPT_OUT_OF[table], bad),
+        lambda: _reject(warehouse, table, others, among=records),
         lambda: warehouse.append(loaded, records.select(*loaded.columns).distinct()),
     )
     return good
+
+
+def _screen(warehouse: Warehouse, parsed: DataFrame, table: Table) -> DataFrame:
+    records = materialize(parsed)
+    _reject(warehouse, table, records, among=records)
+    return records.where(feeds.is_good())
+
+
+def _reject(warehouse: Warehouse, table: Table, records: DataFrame, among: DataFrame) -> None:
+    """Keep the bad ones of some stored ``records``, unless another job has done so."""
+    rejected = KEPT_OUT_OF[table]
+    bad = with_line_numbers(records.where(feeds.is_bad()), among).select(*rejected.columns)
+    if warehouse.is_filled(rejected):
+        bad = absent_from(bad, warehouse.read(rejected), rejected.columns[:-1])
+    warehouse.append(rejected, without_erased(warehouse, bad))

@@ -8,11 +8,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.loads.colocated import join_songs
 from playmart.operators.numbering import number_rows
-from playmart.operators.sizing import estimated_bytes, is_small
+from playmart.operators.sizing import estimated_bytes
 from playmart.plans import star
 from playmart.schemas import (
     ARTISTS,
+    MATCHED_COLUMNS,
+    PENDING_EVENTS,
+    PLAY_COLUMNS,
     QUARANTINED_SONGPLAYS,
     QUARANTINED_SONGS,
     SONGPLAYS,
@@ -26,7 +30,8 @@ from playmart.schemas import (
     Table,
 )
 from playmart.session import run_together
-from playmart.sources.layout import bucket_count, has_label
+from playmart.sources.layout import bucket_count, find_hits, in_months
+from playmart.sources.lineage import start_over
 from playmart.sources.scratch import materialize, temporary_intermediates
 from playmart.sources.staging import attach_staging
 from playmart.sources.warehouse import Stored, Warehouse
@@ -45,25 +50,37 @@ _BUILT_FROM = {
 # Warehouse notes about the fact table.
 NEXT_KEY = "next_songplay_id"
 HAS_MERGED = "has_merged_plays"
+FIRST_STREAMED_KEY = "first_streamed_songplay_id"
 
 
 def restart_fact(warehouse: Warehouse, next_key: int = 0) -> None:
-    """Forget what was recorded about a fact table that is being replaced."""
-    warehouse.drop(WAITING_PLAYS)
-    warehouse.notes.pop(HAS_MERGED, None)
+    """Forget the notes about a fact table that is being replaced."""
+    for note in (HAS_MERGED, FIRST_STREAMED_KEY):
+        warehouse.notes.pop(note, None)
     warehouse.notes[NEXT_KEY] = next_key
 
 
-def with_shared_buckets(warehouse: Warehouse, table: Table) -> Table:
-    """``table`` with a bucket count that suits the staged data, the same for fact and songs."""
-    n_bytes = max(estimated_bytes(warehouse.read(staged)) for staged in STAGING)
-    return replace(table, buckets=bucket_count(n_bytes))
+def create_bucketed(warehouse: Warehouse, tables: Sequence[Table], n_bytes: int) -> None:
+    """Make the fact, songs or both anew, and see to it that the two have one bucket count.
+
+    A fact that stays decides. Otherwise the count grows to suit ``n_bytes`` of input, and songs
+    that stay are written again if it has changed.
+    """
+    buckets = warehouse.stored(SONGPLAYS).table.buckets
+    if SONGPLAYS in tables or not warehouse.is_filled(SONGPLAYS):
+        buckets = max(buckets, warehouse.stored(SONGS).table.buckets, bucket_count(n_bytes))
+    for table in (SONGPLAYS, SONGS):
+        is_outdated = table in warehouse and warehouse.stored(table).table.buckets != buckets
+        if is_outdated and table not in tables and warehouse.is_filled(table):
+            warehouse.replace(replace(table, buckets=buckets), warehouse.read(table))
+        elif is_outdated or table in tables:
+            warehouse.create(replace(table, buckets=buckets))
 
 
 def split_candidates(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Compute candidate fact rows once; return those that meet NOT NULL and those that do not."""
     stored = materialize(candidates.withColumn("ok", SONGPLAYS.is_complete().cast("int")), "ok")
-    return stored.where("ok = 1").drop("ok"), stored.where("ok = 0").drop("ok")
+    return stored.where("ok = 1").drop("ok"), stored.where("ok = 0").select(*PLAY_COLUMNS)
 
 
 def append_songplays(warehouse: Warehouse, stored_rows: DataFrame) -> DataFrame:
@@ -74,14 +91,21 @@ def append_songplays(warehouse: Warehouse, stored_rows: DataFrame) -> DataFrame:
     appended = _append_numbered(warehouse, stored_rows)
     rows = appended.read(warehouse.spark)
     if TIME in warehouse:
-        in_same_months = has_label(SONGPLAYS.partition, appended.partitions)
+        in_same_months = in_months("start_time", appended.partitions)
         warehouse.append(TIME, star.time_rows(rows, warehouse.read(TIME).where(in_same_months)))
     return rows
 
 
 def _append_numbered(warehouse: Warehouse, stored_rows: DataFrame) -> Stored:
-    first = warehouse.notes.get(NEXT_KEY, 0)
-    numbered, next_key = number_rows(stored_rows, SONGPLAYS.primary_key, first)
+    """The first rows of a fact table decide which songs are its hits."""
+    table, first = warehouse.stored(SONGPLAYS).table, warehouse.notes.get(NEXT_KEY, 0)
+
+    def choose_hits() -> None:
+        if not warehouse.is_filled(SONGPLAYS):
+            warehouse.create(replace(table, hits=find_hits(table, stored_rows)))
+
+    number = partial(number_rows, stored_rows, SONGPLAYS.primary_key, first)
+    (numbered, next_key), _ = run_together(warehouse.spark, number, choose_hits)
     appended = warehouse.append(SONGPLAYS, numbered)
     warehouse.notes[NEXT_KEY] = next_key
     return appended
@@ -89,10 +113,9 @@ def _append_numbered(warehouse: Warehouse, stored_rows: DataFrame) -> Stored:
 
 @temporary_intermediates()
 def fill_songplays(warehouse: Warehouse) -> None:
-    """Rebuild the fact table with keys from 0, and quarantine the pairs that break NOT NULL."""
-    candidates = star.fact_candidates(warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS))
-    complete, incomplete = split_candidates(candidates)
-    warehouse.create(with_shared_buckets(warehouse, SONGPLAYS))
+    """Fill the empty fact table with keys from 0, and quarantine the pairs that break NOT NULL."""
+    events, songs = map(warehouse.read, STAGING)
+    complete, incomplete = split_candidates(star.fact_candidates(events, songs, *MATCHED_COLUMNS))
     restart_fact(warehouse)
     run_together(
         warehouse.spark,
@@ -107,11 +130,11 @@ def fill_users(warehouse: Warehouse) -> None:
 
 
 def fill_songs(warehouse: Warehouse) -> None:
-    """Rebuild the songs dimension, and quarantine the catalog rows that lack an id."""
+    """Fill the empty songs dimension, and quarantine the catalog rows that lack an id."""
     staged = warehouse.read(STAGING_SONGS)
     run_together(
         warehouse.spark,
-        lambda: warehouse.replace(with_shared_buckets(warehouse, SONGS), star.song_rows(staged)),
+        lambda: warehouse.append(SONGS, star.song_rows(staged)),
         lambda: warehouse.replace(QUARANTINED_SONGS, staged.where(~SONGS.is_complete())),
     )
 
@@ -129,12 +152,15 @@ def current_fact(warehouse: Warehouse) -> DataFrame:
 
 
 def wide_fact(warehouse: Warehouse) -> DataFrame:
-    """``current_fact`` with the attributes of the stored dimensions."""
-    fact, dimensions = current_fact(warehouse), [warehouse.read(table) for table in LOOKED_UP]
-    if not warehouse.is_filled(SONGPLAYS) and not all(map(is_small, dimensions)):
-        # The search for each dimension's hot keys would otherwise match the plays again.
-        fact = materialize(fact)
-    return star.wide_rows(fact, *dimensions)
+    """``current_fact`` with the attributes of the stored dimensions, none of which shuffles it."""
+    users, songs, artists = map(warehouse.read, LOOKED_UP)
+    if warehouse.is_filled(SONGPLAYS):
+        of_song = partial(star.attributes, SONGS)
+        plays = join_songs(warehouse, lambda fact: fact.select(*star.WIDE_PLAY_COLUMNS), of_song)
+        described = star.with_attributes(plays, ARTISTS, artists)
+    else:
+        described = star.described_fact_rows(*map(warehouse.read, STAGING), songs, artists)
+    return star.wide_rows(described, users)
 
 
 def fill_time(warehouse: Warehouse) -> None:
@@ -146,10 +172,17 @@ _FILLERS = {SONGPLAYS: fill_songplays, USERS: fill_users, SONGS: fill_songs, ART
 
 
 def fill(warehouse: Warehouse, *tables: Table) -> None:
-    """Rebuild some star tables side by side. Only time waits, because it reads the fact."""
+    """Rebuild some star tables side by side. Time waits for the fact, and is rebuilt with it."""
+    for table in tables:
+        start_over(warehouse, table)
+    if SONGPLAYS in tables and USERS in tables:
+        warehouse.drop(PENDING_EVENTS)
+    if bucketed := [table for table in tables if table.bucket_key]:
+        n_bytes = max(estimated_bytes(warehouse.read(staged)) for staged in STAGING)
+        create_bucketed(warehouse, bucketed, n_bytes)
     independent = [partial(_FILLERS[table], warehouse) for table in tables if table != TIME]
     run_together(warehouse.spark, *independent)
-    if TIME in tables:
+    if TIME in tables or (SONGPLAYS in tables and TIME in warehouse):
         fill_time(warehouse)
 
 

@@ -7,14 +7,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.schemas import PLAY_COLUMNS, PLAY_FIELDS, SONGPLAYS, Table
+from playmart.schemas import PLAY_COLUMNS, SONGPLAYS, Table
 from playmart.sources.warehouse import Warehouse
 
-# The layout for a warehouse that only serves time filters: a folder per day, and no buckets.
-SONGPLAYS_BY_DAY = Table(
-    "songplays_by_day", PLAY_FIELDS, sort_key="start_time", partition="CAST(start_time AS DATE)"
-)
-
 
 def plays_between(warehouse: Warehouse, table: Table, start: datetime, end: datetime) -> DataFrame:
     """The plays from ``start`` up to, but not including, ``end`` (naive UTC times).

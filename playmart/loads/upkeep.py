@@ -10,12 +10,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.calendar import to_epoch_ms
 from playmart.loads.star import restart_fact
 from playmart.operators.bags import stack_tables
 from playmart.schemas import (
     KEPT_OUT_OF,
-    LOADED_LOGS,
-    LOADED_SONG_FILES,
     MIN_BUCKETS,
     STAGING,
     STAGING_EVENTS,
@@ -24,6 +23,7 @@ from playmart.schemas import (
     Table,
 )
 from playmart.sources import files, layout
+from playmart.sources.lineage import start_over
 from playmart.sources.literals import literal_rows
 from playmart.sources.warehouse import Stored, Warehouse
 
@@ -39,11 +39,10 @@ _COUNTED_KEYS = {STAGING_EVENTS: "userid", STAGING_SONGS: "song_id"}
 
 def reset(warehouse: Warehouse, buckets: int = MIN_BUCKETS) -> None:
     """Drop the staging and star tables with their bookkeeping, and create the seven anew."""
-    for table in (*STAGING, *STAR, *KEPT_OUT_OF.values(), LOADED_LOGS, LOADED_SONG_FILES):
-        warehouse.drop(table)
     restart_fact(warehouse)
     warehouse.notes.pop(LAST_LOAD, None)
     for table in (*STAGING, *STAR):
+        start_over(warehouse, table)
         warehouse.create(replace(table, buckets=buckets))
 
 
@@ -53,19 +52,27 @@ def table_counts(
     """Per table: ``n_rows``, ``n_keys`` (distinct keys) and the rows that were kept out of it."""
     parts = []
     for table in tables:
-        key = table.primary_key or _COUNTED_KEYS[table]
-        parts.append((table.name, warehouse.read(table).selectExpr("true", f"string({key})")))
+        parts.append((table.name, warehouse.read(table).select(F.lit(True), *_key_parts(table))))
         if table in KEPT_OUT_OF:
             kept_out = warehouse.read(KEPT_OUT_OF[table])
-            parts.append((table.name, kept_out.selectExpr("false", "NULL")))
-    rows = stack_tables(parts, "is_kept boolean, key string")
+            parts.append((table.name, kept_out.selectExpr("false", "NULL", "NULL")))
+    rows = stack_tables(parts, "is_kept boolean, number bigint, text string")
     return rows.groupBy("table_name").agg(
         F.count_if("is_kept").alias("n_rows"),
-        F.count_distinct("key").alias("n_keys"),
+        F.count_distinct("number", "text").alias("n_keys"),
         F.count_if(~F.col("is_kept")).alias(kept_out_as),
     )
 
 
+def _key_parts(table: Table) -> tuple[Column, Column]:
+    """The counted key as a number and a text, so that numbers are not shuffled as digits."""
+    key = table.primary_key or _COUNTED_KEYS[table]
+    key_type = next(field.type for field in table.fields if field.name == key)
+    if key_type == "string":
+        return F.lit(0), F.col(key)
+    return to_epoch_ms(key) if key_type == "timestamp_ntz" else F.col(key), F.lit("")
+
+
 def row_counts(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     """Per table: ``n_rows``. No column is read."""
     parts = [(table.name, warehouse.read(table).selectExpr("true")) for table in tables]
@@ -98,7 +105,11 @@ def compact(warehouse: Warehouse, table: Table, small_file_bytes: int = SMALL_FI
         n_folders = Counter(labels)
         return [folder for folder, label in zip(folders, labels) if n_folders[label] > 1]
 
-    scattered = with_company(list(filter(has_small_files, with_company(stored.folders))))
+    scattered = [
+        folder
+        for part in stored.split_off_hits()
+        for folder in with_company(list(filter(has_small_files, with_company(part.folders))))
+    ]
     if scattered:
         rows = Stored(stored.table, tuple(scattered)).read(warehouse.spark, hidden=True)
         warehouse.replace_folders(table, scattered, rows.hint("rebalance"))

@@ -8,11 +8,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.sizing import is_small, seems_small
+from playmart.operators.bags import union_all
+from playmart.operators.sizing import is_small, seems_small, unpacked_bytes
 from playmart.sources.literals import literal_rows
+from playmart.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
 
+# How much of a replicated table is in memory at once.
+SLICE_BYTES = 128 * 2**20
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each key that would overfill a shuffle partition to the parts it needs.
@@ -86,6 +91,28 @@ def repeated_lookup(
     return lambda table: salted_join(rows, table, keys, hot, how)
 
 
+def lookup_in_place(rows: DataFrame, table: DataFrame, key: str, like: DataFrame) -> DataFrame:
+    """Left-join a ``table`` with one row per ``key`` by broadcasts alone, whatever its size.
+
+    One that is too large for that is broadcast slice by slice. ``rows`` are then first stored in
+    a folder per slice, which takes no shuffle either, so that each is still read only once.
+
+    Args:
+        like: Rows at least as large as ``table`` that are cheap to measure.
+    """
+    n_slices = math.ceil(unpacked_bytes(like) / SLICE_BYTES)
+    if n_slices <= 1:
+        return rows.join(F.broadcast(table), key, "left")
+    number = F.pmod(F.xxhash64(key), F.lit(n_slices))
+    sides = [materialize(side.withColumn("_slice", number), "_slice") for side in (rows, table)]
+
+    def joined(own: int) -> DataFrame:
+        left, right = (side.where(F.col("_slice") == own).drop("_slice") for side in sides)
+        return materialize(left.join(F.broadcast(right), key, "left"))
+
+    return union_all(map(joined, range(n_slices)))
+
+
 def narrowed(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Those of ``stored``, or more, that share their ``key`` with one of ``rows``; nulls too.
 

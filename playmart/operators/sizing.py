@@ -41,7 +41,7 @@ def is_small(rows: DataFrame) -> bool:
     if not seems_small(rows):
         return False
     if rows not in _measured:
-        _measured[rows] = unpacked_bytes(rows)
+        _measured[rows] = unpacked_bytes(rows.coalesce(1))
     return _measured[rows] <= MAX_EXPANSION * broadcast_limit(rows.sparkSession)
 
 
@@ -55,7 +55,7 @@ def unpacked_bytes(rows: DataFrame) -> int:
         elif isinstance(field.dataType, ArrayType | MapType | StructType):
             widths.append(f"nvl(octet_length(CAST(c{number} AS STRING)), 0)")
     numbered = rows.toDF(*(f"c{number}" for number in range(len(rows.columns))))
-    return numbered.coalesce(1).selectExpr(f"sum({' + '.join(widths)})").collect()[0][0] or 0
+    return numbered.selectExpr(f"sum({' + '.join(widths)})").collect()[0][0] or 0
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

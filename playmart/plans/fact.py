@@ -1,7 +1,8 @@
 """The fact rows as input to reports and models, whether they are stored or not.
 
 An analysis names the columns it needs: ``of_event`` from ``userid``, ``session_id``, ``ts``,
-``level``, ``location`` and ``useragent``, and ``of_song`` from the columns of the catalog.
+``level``, ``location`` and ``useragent``, and ``of_song`` from ``song_id``, ``artist_id``, ``title``,
+``artist_latitude`` and ``artist_longitude``.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import to_epoch_ms
 from playmart.operators.joins import lookup
-from playmart.operators.ranking import least_row
 from playmart.operators.sizing import is_small, seems_small
 from playmart.plans.plays import TRACK, by_track, having, user_plays
 from playmart.schemas import SONGPLAYS, SONGS, STAGING_SONGS
@@ -25,14 +25,13 @@ from playmart.sources.warehouse import Warehouse
 
 Columns = Sequence[Column | str]
 
-_IDS = ["song_id", "artist_id"]
-
 
 def read_fact(spark: SparkSession, data_dir: str) -> Fact:
     """The published fact table if ``data_dir`` is a warehouse with one, else what staging gives."""
     warehouse = Warehouse(spark, data_dir)
     if warehouse.is_filled(SONGPLAYS):
-        return StoredFact.of(warehouse.read(SONGPLAYS), warehouse.read(STAGING_SONGS))
+        plays = warehouse.read(SONGPLAYS, hidden=True)
+        return StoredFact.of(plays, warehouse.read(STAGING_SONGS))
     return StagedFact.of(*read_staging(spark, data_dir))
 
 
@@ -105,8 +104,7 @@ class StagedFact(Fact):
 class StoredFact(Fact):
     """The warehouse's fact table, with all that merges and backfills have made of it.
 
-    Its times are whole seconds. A question about ids needs no join; other song columns come from
-    the least catalog row with a play's ids.
+    Its times are whole seconds. Each row has the columns of its own song, so nothing is joined.
     """
 
     @classmethod
@@ -119,25 +117,7 @@ class StoredFact(Fact):
         return replace(self, plays=lookup(self.plays, ids, ids.columns, "left_semi"))
 
     def rows(self, of_event: Columns, of_song: Columns) -> DataFrame:
-        plays = self.plays.select(*of_event, *_IDS, F.expr("1L AS n"))
-        return self._with_song_columns(plays, of_song)
-
-    def coarse_totals(self, of_event: Columns, of_song: Columns) -> DataFrame:
-        """If the catalog is needed, the plays are counted before they meet it."""
-        if _are_ids(of_song):
-            return self.totals(of_event, of_song)
-        counted = self.plays.groupBy(*of_event, *_IDS).agg(F.count("*").alias("n"))
-        return _summed(self._with_song_columns(counted, of_song))
-
-    def _with_song_columns(self, plays: DataFrame, of_song: Columns) -> DataFrame:
-        own = [name for name in plays.columns if name not in (*_IDS, "n")]
-        if not _are_ids(of_song):
-            plays = lookup(plays, least_row(self.songs, _IDS), _IDS, "left", self.plays)
-        return plays.select(*own, *of_song, "n")
-
-
-def _are_ids(of_song: Columns) -> bool:
-    return all(isinstance(column, str) and column in _IDS for column in of_song)
+        return self.plays.select(*of_event, *of_song, F.expr("1L AS n"))
 
 
 def _summed(rows: DataFrame) -> DataFrame:

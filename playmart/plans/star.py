@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import calendar_parts, start_time
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, lookup_in_place
 from playmart.operators.ranking import greatest_row, latest_rows, least_row
 from playmart.plans.plays import TRACK, all_plays, by_track, is_play, user_plays
-from playmart.schemas import ARTISTS, PLAY_COLUMNS, PLAY_SOURCE, SONGPLAYS, SONGS, USERS
+from playmart.schemas import ARTISTS, PLAY_COLUMNS, PLAY_SOURCE, SONGPLAYS, SONGS, USERS, Table
+from playmart.sources.scratch import materialize
 
 # Staging columns that the star knows by another name.
 EVENT_NAMES = {
@@ -25,17 +26,29 @@ ARTIST_NAMES = {
     "artist_longitude": "longitude",
 }
 
+# What the flat table takes from each dimension.
+_ATTRIBUTES = {
+    USERS: ("gender", "level AS current_level"),
+    SONGS: ("title", "year AS release_year"),
+    ARTISTS: ("name AS artist_name", "location AS artist_location"),
+}
+WIDE_PLAY_COLUMNS = ["start_time", "user_id", "song_id", "artist_id", "level"]
+
 
-def pair_with_songs(plays: DataFrame, songs: DataFrame) -> DataFrame:
+def pair_with_songs(plays: DataFrame, songs: DataFrame, *of_song: str) -> DataFrame:
     """A row in the fact's shape for each play and catalog row of the same title and artist."""
-    pairs = lookup(plays.select(*PLAY_SOURCE), by_track(songs, "song_id", "artist_id"), TRACK)
-    timed = pairs.withColumn("start_time", start_time("ts"))
-    return timed.withColumnsRenamed(EVENT_NAMES).select(*PLAY_COLUMNS)
+    return _paired(plays, by_track(songs, "song_id", "artist_id", *of_song))
+
 
+def _paired(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    timed = lookup(plays.select(*PLAY_SOURCE), catalog, TRACK).withColumn("ts", start_time("ts"))
+    named = timed.withColumnsRenamed({**EVENT_NAMES, "ts": "start_time"})
+    return named.select(*PLAY_COLUMNS, *catalog.drop(*TRACK, *PLAY_COLUMNS).columns)
 
-def fact_candidates(events: DataFrame, songs: DataFrame) -> DataFrame:
+
+def fact_candidates(events: DataFrame, songs: DataFrame, *of_song: str) -> DataFrame:
     """All pairs of a play and a matching catalog row, before the NOT NULL rules are applied."""
-    return pair_with_songs(all_plays(events), songs)
+    return pair_with_songs(all_plays(events), songs, *of_song)
 
 
 def fact_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
@@ -95,31 +108,33 @@ def time_rows(fact: DataFrame, known: DataFrame | None = None) -> DataFrame:
     return times.withColumns(calendar_parts("start_time"))
 
 
-def wide_rows(fact: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """One flat row per fact row, with attributes of all four dimensions.
+def attributes(table: Table, rows: DataFrame) -> DataFrame:
+    """What the flat table shows of a dimension: since keys can repeat, each key's least row."""
+    key = table.primary_key
+    return least_row(rows.select(*table.columns), [key]).selectExpr(key, *_ATTRIBUTES[table])
+
+
+def with_attributes(plays: DataFrame, table: Table, rows: DataFrame) -> DataFrame:
+    """Look up the ``attributes`` of a replicated dimension. The plays are never shuffled."""
+    return lookup_in_place(plays, attributes(table, rows), table.primary_key, like=rows)
 
-    Dimension keys can repeat or be missing, so each dimension is first cut to its least row per
-    key and then outer-joined. Time attributes follow from the start time and need no join.
+
+def described_fact_rows(
+    events: DataFrame, catalog: DataFrame, songs: DataFrame, artists: DataFrame
+) -> DataFrame:
+    """``fact_rows`` with song and artist ``attributes``, joined to the catalog before the plays."""
+    entries = by_track(catalog.where(SONGS.is_complete()), "song_id", "artist_id")
+    described = entries.join(attributes(SONGS, songs), "song_id", "left")
+    described = lookup(described, attributes(ARTISTS, artists), ["artist_id"], "left", entries)
+    return _paired(all_plays(events), materialize(described)).where(SONGPLAYS.is_complete())
+
+
+def wide_rows(described: DataFrame, users: DataFrame) -> DataFrame:
+    """Complete fact rows that have their song and artist ``attributes`` to the flat table.
+
+    A key that a dimension lacks gives nulls. Time attributes follow from the start time.
     """
-    attributes = [
-        (songs, SONGS, ["title", "year AS release_year"]),
-        (users, USERS, ["gender", "level AS current_level"]),
-        (artists, ARTISTS, ["name AS artist_name", "location AS artist_location"]),
-    ]
-    kept = ["start_time", "user_id", "song_id", "artist_id", "level"]
-    wide = fact.select(*kept)
-    for rows, table, wanted in attributes:
-        key = [table.primary_key]
-        unique = least_row(rows.select(*table.columns), key).selectExpr(*key, *wanted)
-        wide = lookup(wide, unique, key, "left", sample_from=fact)
-    return wide.withColumns(calendar_parts("start_time")).select(
-        *kept,
-        "gender",
-        "current_level",
-        "title",
-        "release_year",
-        "artist_name",
-        "artist_location",
-        "hour",
-        "weekday",
-    )
+    wide = with_attributes(described.drop("session_id", "location", "user_agent"), USERS, users)
+    looked_up = [column.split()[-1] for columns in _ATTRIBUTES.values() for column in columns]
+    timed = wide.withColumns(calendar_parts("start_time"))
+    return timed.select(*WIDE_PLAY_COLUMNS, *looked_up, "hour", "weekday")

@@ -6,18 +6,33 @@ there is one, and otherwise match the staged plays as they go.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.loads.star import filled
 from playmart.plans.fact import read_fact
-from playmart.reports import artists, charts, listeners, sessions, subscriptions, usage
+from playmart.reports import adhoc, artists, charts, listeners, sessions, subscriptions, usage
+from playmart.schemas import SONGPLAYS, SONGS
 from playmart.sources.staging import read_events
 from playmart.sources.warehouse import Warehouse, publish_table
 
 
 def query_warehouse(spark: SparkSession, warehouse_dir: str, sql: str) -> DataFrame:
-    """Answer an ad hoc question in Spark SQL over one version of the published tables."""
-    Warehouse.existing(spark, warehouse_dir).create_views()
-    return spark.sql(sql)
+    """Answer an ad hoc question in Spark SQL over one version of the published tables.
+
+    A filter on ``songplays.play_month`` skips the other months, and ``ordinary_songplays`` joins
+    to ``songs`` without a shuffle; ``hit_songplays`` holds the remaining plays.
+    """
+    return adhoc.ask(Warehouse.existing(spark, warehouse_dir), sql)
+
+
+def listening_by_decade(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, since: date = date.min
+) -> DataFrame:
+    """Plays and hours per month and decade of release, asked of the stored star in SQL."""
+    warehouse = filled(spark, data_dir, warehouse_dir, SONGPLAYS, SONGS)
+    return adhoc.ask(warehouse, adhoc.LISTENING_BY_DECADE, since=str(since.replace(day=1)))
 
 
 def top_songs(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:

@@ -7,6 +7,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.calendar import utc_date_sql
+
 REPLICATED = "all"
 MIN_BUCKETS = 8
 
@@ -28,8 +30,9 @@ class Table:
     Attributes:
         primary_key: Declared for readers and audits, but not enforced.
         distribution: The column that rows are bucketed by, or ``REPLICATED`` for a dimension
-            that joins copy to every executor for as long as it is small enough.
+            that joins copy to every executor, in slices if it is large.
         buckets: The number of buckets of a bucketed table.
+        hits: The values that would overfill their bucket. Their rows are stored apart.
         sort_key: The column that orders the rows of each file.
         partition: A SQL expression. Rows that agree on it share folders, which can be read
             or replaced without touching the rest of the table.
@@ -42,6 +45,7 @@ class Table:
     primary_key: str | None = None
     distribution: str | None = None
     buckets: int = MIN_BUCKETS
+    hits: tuple[str, ...] = ()
     sort_key: str | None = None
     partition: str | None = None
     hidden: tuple[Field, ...] = ()
@@ -56,7 +60,8 @@ class Table:
         """Invert ``dataclasses.asdict``."""
         declared = tuple(Field(**field) for field in values["fields"])
         hidden = tuple(Field(**field) for field in values["hidden"])
-        return cls(**{**values, "fields": declared, "hidden": hidden})
+        hits = tuple(values.get("hits", ()))
+        return cls(**{**values, "fields": declared, "hidden": hidden, "hits": hits})
 
     @property
     def columns(self) -> list[str]:
@@ -152,6 +157,7 @@ SONGPLAYS = Table(
     distribution="song_id",
     sort_key="start_time",
     partition="trunc(CAST(start_time AS DATE), 'month')",
+    hidden=fields(title="string", artist_latitude="double", artist_longitude="double"),
 )
 
 USERS = Table(
@@ -216,6 +222,24 @@ STAR = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 PLAY_FIELDS = SONGPLAYS.fields[1:]
 PLAY_COLUMNS = SONGPLAYS.columns[1:]
 
+# What a fact row remembers of its own catalog row, as other rows may have the same ids.
+MATCHED_COLUMNS = [field.name for field in SONGPLAYS.hidden]
+
+# The layout for a warehouse that only serves time filters: a folder per day, and no buckets.
+SONGPLAYS_BY_DAY = Table(
+    "songplays_by_day", PLAY_FIELDS, sort_key="start_time", partition="CAST(start_time AS DATE)"
+)
+
+# A stream's last event of each user, also if it is no play, so that older plays change nothing.
+LAST_EVENTS = Table(
+    "last_events",
+    (*USERS.fields, *fields(is_play="boolean", as_of="bigint")),
+    partition="pmod(hash(user_id), 16)",
+)
+
+# The users who have asked to be forgotten.
+ERASED_USERS = Table("erased_users", fields(erased_id="bigint"))
+
 # A delivery once its files are packed into tables.
 _FILE_PATH = Field("file_path", "string")
 _LINE_NO = Field("line_no", "bigint")
@@ -229,12 +253,18 @@ LOG_PATHS = Table("log_paths", (Field("path_no", "bigint"), Field("json_path", "
 # The delivered files that a staging table already holds.
 LOADED_LOGS = Table("loaded_logs", (_FILE_PATH, _DELIVERED_AT))
 LOADED_SONG_FILES = Table("loaded_song_files", (_FILE_PATH, _DELIVERED_AT))
+LOGS_BEFORE_STREAM = replace(LOADED_LOGS, name="logs_before_stream")
+
+# The staged events that have yet to reach a filled star.
+PENDING_EVENTS = replace(STAGING_EVENTS, name="pending_events")
 
 # Records and rows that a load keeps out of its tables.
 _FAULT = (Field("reason", "string"), Field("column_name", "string"))
 REJECTED_LINES = Table("rejected_lines", (_FILE_PATH, _LINE_NO, *_FAULT, _LINE_TEXT))
 REJECTED_FILES = Table("rejected_files", (_FILE_PATH, *_FAULT, _FILE_TEXT))
-QUARANTINED_SONGPLAYS = Table("quarantined_songplays", _nullable(PLAY_FIELDS))
+QUARANTINED_SONGPLAYS = Table(
+    "quarantined_songplays", _nullable(PLAY_FIELDS), partition=SONGPLAYS.partition
+)
 QUARANTINED_SONGS = Table("quarantined_songs", _nullable(SONGS.fields))
 KEPT_OUT_OF = {
     STAGING_EVENTS: REJECTED_LINES,
@@ -246,5 +276,7 @@ KEPT_OUT_OF = {
 # All that a fact row takes from its event, and the plays that no catalog song matches yet.
 PLAY_SOURCE = ["artist", "song", "ts", "userid", "level", "session_id", "location", "useragent"]
 WAITING_PLAYS = Table(
-    "waiting_plays", tuple(field for field in STAGING_EVENTS.fields if field.name in PLAY_SOURCE)
+    "waiting_plays",
+    tuple(field for field in STAGING_EVENTS.fields if field.name in PLAY_SOURCE),
+    partition=f"trunc({utc_date_sql('ts')}, 'month')",
 )

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import json
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playmart.operators.bags import union_all
 from playmart.schemas import LOG_LINES, LOG_PATHS, SONG_FILES, STAGING_EVENTS, Table
 from playmart.sources import feeds, files, json_files
 from playmart.sources.staging import follow_parquet, stream_reader, table_path
 
-_TOP_LEVEL_PATH = re.compile(r"""\$(?:\['(.*)'\]|\["(.*)"\]|\.(\w+))""")
+_PATH_STEP = re.compile(r"""\['(.*?)'\]|\["(.*?)"\]|\.(\w+)|\[(\d+)\]""")
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,7 @@ class Delivery:
     logs: str
     path_list: str
     songs: str
+    _listings: dict[str, DataFrame] = field(default_factory=dict, init=False, compare=False)
 
     @classmethod
     def at(
@@ -59,8 +62,8 @@ class Delivery:
         )
 
     @cached_property
-    def log_keys(self) -> list[str]:
-        """The JSON key of each event column, in column order."""
+    def log_keys(self) -> list[feeds.Key]:
+        """The JSON key or nested path of each event column, in column order."""
         if _is_packed(self.path_list):
             rows = self.spark.read.schema(LOG_PATHS.ddl).parquet(self.path_list).collect()
             paths = [path for _, path in sorted(rows)]
@@ -73,9 +76,20 @@ class Delivery:
     @cached_property
     def log_lines(self) -> DataFrame:
         """One row per log line: ``file_path``, ``delivered_at``, ``line_text`` and its place."""
+        return self.log_lines_of(F.lit(True))
+
+    def log_lines_of(self, is_wanted: Column) -> DataFrame:
+        """The ``log_lines`` of the files whose path and time meet a condition."""
+        if _is_packed(self.logs):
+            return self.spark.read.schema(LOG_LINES.ddl).parquet(self.logs).where(is_wanted)
+        lines = json_files.read_log_files(self.spark.read, self.logs)
+        return json_files.with_positions(lines.where(is_wanted))
+
+    def log_files(self) -> DataFrame:
+        """The ``file_path`` and ``delivered_at`` of the log files, from no more than a listing."""
         if _is_packed(self.logs):
-            return self.spark.read.schema(LOG_LINES.ddl).parquet(self.logs)
-        return json_files.with_positions(json_files.read_log_files(self.spark.read, self.logs))
+            return self.log_lines.drop("line_no", "line_text")
+        return json_files.whole_texts(self._listing(self.logs)).drop("file_text")
 
     @cached_property
     def song_files(self) -> DataFrame:
@@ -83,7 +97,21 @@ class Delivery:
         if _is_packed(self.songs):
             return self.spark.read.schema(SONG_FILES.ddl).parquet(self.songs)
         # The files are tiny, and so are the scan's tasks. Each would write a file of its own.
-        return json_files.read_song_files(self.spark.read, self.songs).hint("rebalance")
+        return json_files.whole_texts(self._listing(self.songs)).hint("rebalance")
+
+    def fingerprint(self, *locations: str) -> str:
+        """A checksum of the path, length and modification time of every file of some parts."""
+        code = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+        codes = union_all(self._listing(part).selectExpr(f"{code} AS code") for part in locations)
+        gathered = codes.coalesce(self.spark.sparkContext.defaultParallelism)
+        return str(tuple(gathered.selectExpr("count(*)", "bit_xor(code)").collect()[0]))
+
+    def _listing(self, location: str) -> DataFrame:
+        if location not in self._listings:
+            if not files.exists(self.spark, location):
+                raise FileNotFoundError(f"the delivery lacks {location}")
+            self._listings[location] = json_files.list_files(self.spark.read, location)
+        return self._listings[location]
 
     def follow_logs(self) -> DataFrame:
         """The log lines as a stream that takes up new files."""
@@ -95,7 +123,7 @@ class Delivery:
         """The song files as a stream that takes up new ones."""
         if _is_packed(self.songs):
             return follow_parquet(self.spark, self.songs, SONG_FILES)
-        return json_files.read_song_files(stream_reader(self.spark), self.songs)
+        return json_files.whole_texts(json_files.list_files(stream_reader(self.spark), self.songs))
 
     def parsed_lines(self) -> DataFrame:
         """Every log line with its verdict."""
@@ -114,8 +142,11 @@ def _is_packed(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def _key_of(json_path: str) -> str:
-    match = _TOP_LEVEL_PATH.fullmatch(json_path)
-    if not match or "][" in json_path:
-        raise ValueError(f"not the path of a top-level key: {json_path}")
-    return match.group(match.lastindex)
+def _key_of(json_path: str) -> feeds.Key:
+    found = list(_PATH_STEP.finditer(json_path))
+    if not found or "$" + "".join(step[0] for step in found) != json_path:
+        raise ValueError(f"not a path of keys and array positions: {json_path}")
+    steps = tuple(int(step[4]) if step[4] else step[step.lastindex] for step in found)
+    if isinstance(steps[0], int):
+        raise ValueError(f"a path must begin with a key: {json_path}")
+    return steps if len(steps) > 1 else steps[0]

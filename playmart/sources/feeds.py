@@ -15,6 +15,7 @@ an empty string in a number column gives null.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from playmart.functions import json_values
 from playmart.operators.sizing import spread
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, Field, Table
 
+# A top-level key, or a path of keys and array positions.
+Key = str | tuple[str | int, ...]
+
 
 def is_good() -> Column:
     """True for a parsed record that can be loaded."""
@@ -39,7 +43,7 @@ def is_bad() -> Column:
     return F.expr("reason IS NOT NULL AND reason != 'blank'")
 
 
-def parse_log_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+def parse_log_lines(lines: DataFrame, keys: Sequence[Key]) -> DataFrame:
     """Parse ``line_text``. The i-th key fills the i-th event column; over-long text is a fault."""
     return _parse(lines, "line_text", STAGING_EVENTS, keys, check_widths=True)
 
@@ -57,27 +61,29 @@ def cut_to_widths(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns({name: F.expr(f"left({name}, {n})") for name, n in widths.items()})
 
 
+def steps_of(key: Key) -> tuple[str | int, ...]:
+    """A top-level key, followed by the keys and array positions below it, if any."""
+    return (key,) if isinstance(key, str) else key
+
+
 def _parse(
-    records: DataFrame, text: str, table: Table, keys: Sequence[str], check_widths: bool
+    records: DataFrame, text: str, table: Table, keys: Sequence[Key], check_widths: bool
 ) -> DataFrame:
     source = [name for name in records.columns if name != text]
-    # Values are named by position, since Spark would confuse keys that differ only in case.
-    raw_names = {key: f"_raw_{number}" for number, key in enumerate(keys)}
-    raw = _with_raw_values(spread(records, *source), text, raw_names)
+    paths = {field: steps_of(key) for field, key in zip(table.fields, keys, strict=True)}
+    raw = _with_raw_values(spread(records, *source), text, paths)
 
-    exact, typed = {}, {}
+    typed = {}
     faults = [_fault("_is_blank", "blank"), _fault("_is_malformed", "malformed")]
-    for field, key in zip(table.fields, keys, strict=True):
-        name, value = field.name, raw_names[key]
+    for field in table.fields:
+        name, value = field.name, f"_raw_{field.name}"
         typed[name] = _typed(field, value)
-        if field.type == "bigint":
-            exact[value] = json_values.with_all_digits(value, text, key)
         if field.type != "string":
             faults.append(_fault(f"{value} != '' AND {name} IS NULL", "bad_number", name))
         elif check_widths:
             faults.append(_fault(f"octet_length({name}) > {field.width}", "too_long", name))
     first_fault = F.expr(f"CASE {' '.join(faults)} END")
-    judged = raw.withColumns(exact).withColumns(typed).withColumn("_fault", first_fault)
+    judged = raw.withColumns(typed).withColumn("_fault", first_fault)
 
     verdict = f"_fault.reason, _fault.column_name, IF(_fault IS NULL, NULL, {text}) AS {text}"
     record = f"struct({', '.join(table.columns)}, {verdict})"
@@ -86,15 +92,36 @@ def _parse(
     return judged.selectExpr(*source, f"inline(array({record}))")
 
 
-def _with_raw_values(records: DataFrame, text: str, raw_names: Mapping[str, str]) -> DataFrame:
-    """Add each key's value as text, under its raw name, and whether there is an object at all."""
-    objects = records.withColumn("_object", json_values.values_as_text(text, list(raw_names)))
-    return objects.select(
+def _with_raw_values(records: DataFrame, text: str, paths: Mapping[Field, tuple]) -> DataFrame:
+    """Add each field's value as text, and whether there is an object at all.
+
+    The few records in which the parser may have changed a number are parsed a second time.
+    """
+    # Values are named by position, since Spark would confuse keys that differ only in case.
+    names = {key: f"_key_{number}" for number, (key, *_) in enumerate(paths.values())}
+    objects = records.withColumn("_object", json_values.values_as_text(text, list(names)))
+    found = objects.select(
         *records.columns,
         json_values.is_blank(text).alias("_is_blank"),
         F.expr("_object IS NULL AS _is_malformed"),
-        F.expr(f"inline(array(_object)) AS ({', '.join(raw_names.values())}, _spare)"),
+        F.expr(f"inline(array(_object)) AS ({', '.join(names.values())}, _spare)"),
+    )
+    doubts = (
+        json_values.may_be_respelled(names[key], text, "string" if below else field.type)
+        for field, (key, *below) in paths.items()
     )
+    by_position = f"struct<{', '.join(f'{name} string' for name in names.values())}>"
+    again = json_values.values_as_spelled(text, list(names)).cast(by_position)
+    found = found.withColumn("_spelled", F.when(F.expr(" OR ".join(doubts)), again))
+
+    def value(key: str, *below: str | int) -> Column:
+        first, second = (
+            reduce(json_values.member, below, F.col(prefix + names[key]))
+            for prefix in ("", "_spelled.")
+        )
+        return F.nvl2("_spelled", json_values.without_marks(second), first)
+
+    return found.withColumns({f"_raw_{field.name}": value(*path) for field, path in paths.items()})
 
 
 def _typed(field: Field, value: str) -> Column:

@@ -27,10 +27,14 @@ def read_log_files(reader: DataFrameReader | DataStreamReader, folder: str) -> D
     )
 
 
-def read_song_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Each file below ``folder``: ``file_path``, ``delivered_at``, ``file_text``."""
-    contents = reader.load(folder, "binaryFile", _WHOLE_FILE, recursiveFileLookup=True)
-    return contents.select(*_origin(), F.expr("CAST(content AS STRING) AS file_text"))
+def list_files(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+    """A row for each file at or below ``location``. A file is opened only for its ``content``."""
+    return reader.load(location, "binaryFile", _WHOLE_FILE, recursiveFileLookup=True)
+
+
+def whole_texts(listing: DataFrame) -> DataFrame:
+    """Each listed file: ``file_path``, ``delivered_at``, ``file_text``."""
+    return listing.select(*_origin(), F.expr("CAST(content AS STRING) AS file_text"))
 
 
 def is_numbered(records: DataFrame) -> bool:

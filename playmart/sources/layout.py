@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from hashlib import sha256
 from uuid import uuid4
 
@@ -16,6 +17,8 @@ from playmart.sources import files
 PARTITION = "part"
 BYTES_PER_BUCKET = 2 * 2**30
 MAX_BUCKETS = 2**14
+# Fewer rows than this are not worth files of their own, whatever their share.
+MIN_HIT_ROWS = 256
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -26,6 +29,24 @@ def bucket_count(n_bytes: int) -> int:
     return min(max(wanted, MIN_BUCKETS), MAX_BUCKETS)
 
 
+def find_hits(table: Table, rows: DataFrame) -> tuple[str, ...]:
+    """The bucket keys that alone fill over half a mean bucket: fewer than two per bucket."""
+    heaviest = rows.rollup(table.bucket_key).count().orderBy(F.desc("count"))
+    counts = dict(heaviest.limit(2 * table.buckets).collect())
+    limit = max(counts.pop(None, 0) / table.buckets / 2, MIN_HIT_ROWS)
+    return tuple(sorted(key for key, count in counts.items() if count > limit))
+
+
+def is_hit(table: Table) -> Column:
+    """True for the rows whose bucket key is one of the table's hits; it must have some."""
+    return F.expr(f"{table.bucket_key} IN ({', '.join(map(_quoted, table.hits))})")
+
+
+def hit_table(table: Table) -> Table:
+    """How the rows of the hits of ``table`` are stored: alike, but without buckets."""
+    return replace(table, name=f"hit_{table.name}", distribution=None, hits=())
+
+
 def partition_label(value: object) -> str:
     """How a date or number appears in the name of its partition's folder."""
     return _NULL_PARTITION if value is None else str(value)
@@ -49,6 +70,17 @@ def has_label(partition: str, labels: Sequence[str]) -> Column:
     return F.expr(f"{label} IN ({', '.join(map(_quoted, labels))})" if labels else "false")
 
 
+def in_months(time: str, labels: Sequence[str]) -> Column:
+    """True at least for the times in these months, as ranges that reach a Parquet scan."""
+
+    def bound(label: str, months_later: int) -> str:
+        day = f"add_months(try_cast({_quoted(label)} AS DATE), {months_later})"
+        return f"coalesce(try_cast({day} AS TIMESTAMP_NTZ), {time})"
+
+    ranges = (f"{time} >= {bound(label, 0)} AND {time} <= {bound(label, 1)}" for label in labels)
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def partition_folders(spark: SparkSession, folder: str) -> list[str]:
     """The subfolders that a partitioned write made in ``folder``."""
     names = files.list_names(spark, folder)
@@ -94,36 +126,27 @@ def _checked(table: Table, field: Field) -> str:
     return f"{value} AS `{field.name}`"
 
 
-def read_bucketed(spark: SparkSession, table: Table, folders: Sequence[str]) -> DataFrame:
-    """Read a bucketed table so that joins and grouping on its bucket key need no shuffle.
+def read_registered(spark: SparkSession, table: Table, folders: Sequence[str]) -> DataFrame:
+    """Read folders so that Spark knows their buckets, and their labels in the column ``part``.
 
     Spark learns about buckets only from its catalog, so the folders are registered as the
     partitions of an external table. They never change, so the entry is named after them.
     """
     entry = f"playmart_{table.name}_{sha256(' '.join(folders).encode()).hexdigest()[:32]}"
+    buckets = f"CLUSTERED BY ({table.bucket_key}) INTO {table.buckets} BUCKETS"
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {entry} ({table.ddl}, folder_no int) USING parquet "
-        f"PARTITIONED BY (folder_no) CLUSTERED BY ({table.bucket_key}) "
-        f"INTO {table.buckets} BUCKETS LOCATION {_quoted(folders[0])}"
+        f"CREATE TABLE IF NOT EXISTS {entry} ({table.ddl}, {PARTITION} string, folder_no int) "
+        f"USING parquet PARTITIONED BY ({PARTITION}, folder_no) "
+        f"{buckets if table.bucket_key else ''} LOCATION {_quoted(folders[0])}"
     )
+    labels = [label_of(folder) if table.partition else "all" for folder in folders]
     partitions = " ".join(
-        f"PARTITION (folder_no = {number}) LOCATION {_quoted(folder)}"
-        for number, folder in enumerate(folders)
+        f"PARTITION ({PARTITION} = {_quoted(labels[no])}, folder_no = {no}) LOCATION {_quoted(path)}"
+        for no, path in enumerate(folders)
     )
     spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {partitions}")
-    return spark.table(entry).select(*table.columns)
+    return spark.table(entry).select(*table.columns, *[PARTITION] * bool(table.partition))
 
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def has_oversized_bucket(
-    spark: SparkSession, table: Table, folders: Sequence[str], min_bytes: int
-) -> bool:
-    """Whether some bucket exceeds both ``min_bytes`` and twice the mean. Reads file sizes only."""
-    listing = spark.read.format("binaryFile").load(list(folders))
-    bucket = F.regexp_extract("path", r"_(\d+)\.[^/]*\z", 1)
-    sizes = listing.groupBy(bucket).agg(F.sum("length").alias("n_bytes"))
-    largest, total = sizes.agg(F.max("n_bytes"), F.sum("n_bytes")).first()
-    return largest is not None and largest > max(min_bytes, 2 * total / table.buckets)

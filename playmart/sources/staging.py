@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, Table
+from playmart.schemas import ERASED_USERS, STAGING_EVENTS, STAGING_SONGS, Table
 from playmart.sources import files
+from playmart.sources.erased import without_erased
+from playmart.sources.lineage import BOOKKEEPING, start_over
 from playmart.sources.warehouse import Stored, Warehouse
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
@@ -66,16 +68,30 @@ def follow_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_staging(warehouse: Warehouse, data_dir: str, *tables: Table, anew: bool = False) -> None:
-    """Let the warehouse use a data folder's ``tables`` in place, if it lacks them or ``anew``."""
+    """Let the warehouse use a data folder's ``tables`` in place, if it lacks them or ``anew``.
+
+    The record of loaded and rejected files goes with a table: the old one is forgotten, and that
+    of another warehouse is taken over. If users have been erased, the events are copied instead.
+    """
+    spark = warehouse.spark
     for table in tables:
         if warehouse.is_filled(table) and not anew:
             continue
         path = table_path(data_dir, table)
-        if files.exists(warehouse.spark, path):
-            warehouse.create(table, [path])
+        if files.exists(spark, path):
+            taken = {table: [path]}
+        elif table in warehouse and not anew and table not in Warehouse(spark, data_dir):
+            continue
+        elif (source := _warehouse_with(spark, data_dir, table)).root == warehouse.root:
+            continue
         else:
-            source = _warehouse_with(warehouse.spark, data_dir, table)
-            warehouse.create(table, source.stored(table).folders)
+            taken = {own: source.stored(own).folders for own in (table, *BOOKKEEPING[table])}
+
+        start_over(warehouse, table)
+        for own, folders in taken.items():
+            warehouse.create(own, folders)
+        if table == STAGING_EVENTS and warehouse.is_filled(ERASED_USERS):
+            warehouse.replace(table, without_erased(warehouse, warehouse.read(table, hidden=True)))
 
 
 def _warehouse_with(spark: SparkSession, data_dir: str, table: Table) -> Warehouse:

@@ -57,6 +57,23 @@ class Stored:
             rows = literal_rows(spark, [], self.table.ddl)
         return rows if hidden else rows.drop(*(field.name for field in self.table.hidden))
 
+    def split_off_hits(self) -> tuple[Stored, Stored]:
+        """The folders in the table's own layout, and those with the rows of its hits."""
+        hit_table = layout.hit_table(self.table)
+        apart = {folder for folder in self.folders if hit_table.name in folder.split("/")[-3:]}
+        ordinary = tuple(folder for folder in self.folders if folder not in apart)
+        return Stored(self.table, ordinary), Stored(hit_table, tuple(sorted(apart)))
+
+    def read_laid_out(self, spark: SparkSession) -> DataFrame:
+        """The rows with their buckets known to Spark, and their partition's label as ``part``.
+
+        Of a table with hits, read each side of ``split_off_hits`` instead.
+        """
+        if self.folders:
+            return layout.read_registered(spark, self.table, self.folders)
+        label = {layout.PARTITION: F.lit("")} if self.table.partition else {}
+        return self.read(spark).withColumns(label)
+
 
 class Warehouse:
     """The latest version of a warehouse, plus this object's own unpublished changes.
@@ -107,11 +124,6 @@ class Warehouse:
         folders = stored.folders if partitions is None else stored.folders_of(partitions)
         return Stored(table, folders).read(self.spark, hidden)
 
-    def create_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its own name, as of this version."""
-        for name, stored in self.tables.items():
-            stored.read(self.spark).createOrReplaceTempView(name)
-
     def snapshot(self) -> Warehouse:
         """A copy that later changes to this object do not affect, nor the reverse."""
         snapshot = copy(self)
@@ -139,6 +151,8 @@ class Warehouse:
         self, table: Table, partitions: Collection[str], rows: DataFrame
     ) -> Stored:
         """Swap the content of some partitions for ``rows``."""
+        if self.stored(table).table.partition != table.partition:
+            raise ValueError(f"{table.name} is not stored in partitions of {table.partition}")
         return self.replace_folders(table, self.stored(table).folders_of(partitions), rows)
 
     def replace_folders(self, table: Table, folders: Collection[str], rows: DataFrame) -> Stored:
@@ -199,7 +213,12 @@ class Warehouse:
                 )
 
     def _write(self, table: Table, rows: DataFrame, kept: Sequence[str]) -> Stored:
-        written = layout.write_rows(table, rows, self._new_folder(table))
+        written = []
+        if table.hits:
+            apart, is_hit = layout.hit_table(table), layout.is_hit(table)
+            written += layout.write_rows(apart, rows.where(is_hit), self._new_folder(apart))
+            rows = rows.where(~is_hit)
+        written += layout.write_rows(table, rows, self._new_folder(table))
         self.tables[table.name] = Stored(table, (*kept, *written))
         _log.info("wrote %d folder(s) of %s", len(written), table.name)
         return Stored(table, tuple(written))

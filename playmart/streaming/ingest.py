@@ -9,13 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import start_time, utc_date_sql
-from playmart.loads.staging import append_events
+from playmart.loads.staging import append_events, leaving_pending, not_in_files
 from playmart.operators.bags import unseen_rows
 from playmart.operators.joins import lookup, narrowed
 from playmart.plans.plays import TRACK, by_track, having, user_plays
-from playmart.schemas import SONG_FILES, SONGS, STAGING_EVENTS, Table, fields
+from playmart.schemas import (
+    LOADED_LOGS,
+    LOGS_BEFORE_STREAM,
+    SONG_FILES,
+    SONGS,
+    STAGING_EVENTS,
+    Table,
+    fields,
+)
 from playmart.session import run_together
 from playmart.sources import feeds
+from playmart.sources.erased import without_erased
 from playmart.sources.json_files import select_numbered, with_positions
 from playmart.sources.layout import partitions_of
 from playmart.sources.warehouse import Warehouse
@@ -42,9 +51,16 @@ JOINED_PLAYS = Table(
 )
 
 
-def load_lines(warehouse: Warehouse, lines: DataFrame, keys: Sequence[str]) -> None:
-    """Append good log lines to the staging table and bad ones to the rejected lines."""
-    append_events(warehouse, with_positions(lines), keys)
+def load_lines(warehouse: Warehouse, lines: DataFrame, keys: Sequence[feeds.Key]) -> None:
+    """Append good log lines to the staging table and bad ones to the rejected lines.
+
+    Every line gets its number. Files that batch loads had staged before are left out.
+    """
+    if LOGS_BEFORE_STREAM not in warehouse:
+        warehouse.create(LOGS_BEFORE_STREAM, warehouse.stored(LOADED_LOGS).folders)
+    numbered = select_numbered(with_positions(lines), F.lit(True))
+    with leaving_pending(warehouse):
+        append_events(warehouse, not_in_files(warehouse, numbered, LOGS_BEFORE_STREAM), keys)
 
 
 def keep_first_copies(warehouse: Warehouse, events: DataFrame) -> None:
@@ -57,7 +73,10 @@ def keep_first_copies(warehouse: Warehouse, events: DataFrame) -> None:
 
 
 def join_late_songs(
-    warehouse: Warehouse, records: DataFrame, keys: Sequence[str], max_wait: timedelta = MAX_WAIT
+    warehouse: Warehouse,
+    records: DataFrame,
+    keys: Sequence[feeds.Key],
+    max_wait: timedelta = MAX_WAIT,
 ) -> None:
     """Pair plays with the songs delivered before them or at most ``max_wait`` after.
 
@@ -65,9 +84,14 @@ def join_late_songs(
     later of its two sides: new plays meet all songs, and new songs meet the earlier plays.
     """
     spark, earlier = warehouse.spark, warehouse.snapshot()
+
+    def keep_plays() -> DataFrame:
+        plays = without_erased(warehouse, _arrived_plays(records, keys))
+        return warehouse.append(ARRIVED_PLAYS, plays).read(spark)
+
     new_plays, new_songs = run_together(
         spark,
-        lambda: warehouse.append(ARRIVED_PLAYS, _arrived_plays(records, keys)).read(spark),
+        keep_plays,
         lambda: warehouse.append(ARRIVED_SONGS, _arrived_songs(records)).read(spark),
     )
     pairs = lookup(new_plays, warehouse.read(ARRIVED_SONGS), TRACK)
@@ -83,7 +107,7 @@ def join_late_songs(
     warehouse.append(JOINED_PLAYS, in_time.withColumn("wait_seconds", seconds))
 
 
-def _arrived_plays(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _arrived_plays(records: DataFrame, keys: Sequence[feeds.Key]) -> DataFrame:
     lines = with_positions(having(records, "line_text").drop("file_text"))
     unused = set(STAGING_EVENTS.columns) - {*TRACK, "page", "userid", "ts"}
     events = select_numbered(feeds.parse_log_lines(lines, keys).drop(*unused), feeds.is_good())

@@ -13,9 +13,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.operators.sizing import estimated_bytes
 from playmart.schemas import SONGPLAYS, STAGING_EVENTS, USERS
 from playmart.sources.delivery import Delivery
-from playmart.sources.staging import follow_events, read_songs
+from playmart.sources.staging import follow_events, read_songs, read_staging
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import dashboards, ingest, spells, star
 from playmart.streaming.runner import BatchHandler, run
@@ -24,13 +25,11 @@ from playmart.streaming.runner import BatchHandler, run
 def stream_load_events(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Stage log lines as they arrive, each exactly once; bad lines are set aside.
-
-    Staged rows name their file. They have a ``line_no`` too if the delivery is packed.
-    """
+    """Stage log lines as they arrive, each exactly once; bad lines are set aside."""
     delivery = Delivery.at(spark, data_dir)
     handler = partial(ingest.load_lines, keys=delivery.log_keys)
-    warehouse = run("load_events", delivery.follow_logs(), warehouse_dir, handler, every)
+    lines = delivery.follow_logs()
+    warehouse = run("load_events", lines, warehouse_dir, handler, every, STAGING_EVENTS)
     staged = warehouse.read(STAGING_EVENTS, hidden=True)
     return staged.select("file_path", "line_no", *STAGING_EVENTS.columns)
 
@@ -59,8 +58,9 @@ def stream_songplays(
 ) -> DataFrame:
     """Keep the fact and time tables growing from a stream of events and the stored catalog."""
     events = follow_events(spark, data_dir)
-    handler = _with_catalog(star.grow_fact, data_dir)
-    return run("songplays", events, warehouse_dir, handler, every).read(SONGPLAYS)
+    n_bytes = max(map(estimated_bytes, read_staging(spark, data_dir)))
+    handler = _with_catalog(partial(star.grow_fact, n_bytes=n_bytes), data_dir)
+    return run("songplays", events, warehouse_dir, handler, every, SONGPLAYS).read(SONGPLAYS)
 
 
 def stream_users_dim(
@@ -68,7 +68,7 @@ def stream_users_dim(
 ) -> DataFrame:
     """Keep the users dimension current from events that may arrive out of order."""
     events = follow_events(spark, data_dir)
-    return run("users", events, warehouse_dir, star.update_users, every).read(USERS)
+    return run("users", events, warehouse_dir, star.update_users, every, USERS).read(USERS)
 
 
 def stream_hourly_plays(

@@ -13,9 +13,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.schemas import Table
 from playmart.sources import files
+from playmart.sources.erased import without_erased
+from playmart.sources.lineage import generation
 from playmart.sources.scratch import temporary_intermediates
-from playmart.sources.warehouse import Warehouse
+from playmart.sources.warehouse import Warehouse, WriteConflict
 
 BatchHandler = Callable[[Warehouse, DataFrame], None]
 
@@ -26,20 +29,33 @@ def start(
     warehouse: Warehouse,
     handle_batch: BatchHandler,
     every: str | None = None,
+    feeds: Table | None = None,
 ) -> StreamingQuery:
     """Start or resume the stream ``name``, which alone uses the ``warehouse`` object from now on.
 
     It ends when it has caught up or, given an interval such as '5 minutes', keeps running.
+
+    Args:
+        feeds: The stream's table, if a reset or a batch load can make that start over. The stream
+            then starts over too, with a new checkpoint; one that is running at the time fails.
     """
-    last_batch, checkpoint = f"last_batch_of_{name}", f"{warehouse.root}/_streams/{name}"
+
+    def series() -> str:
+        number = generation(warehouse, feeds) if feeds else 0
+        return f"{name}-{number}" if number else name
+
+    own = series()
+    last_batch, checkpoint = f"last_batch_of_{own}", f"{warehouse.root}/_streams/{own}"
     if last_batch in warehouse.notes and not files.exists(warehouse.spark, checkpoint):
         raise FileNotFoundError(f"without {checkpoint} it is unknown which files were applied")
 
     @temporary_intermediates()
     def commit(batch: DataFrame, batch_no: int) -> None:
         warehouse.refresh()
+        if series() != own:
+            raise WriteConflict(f"{feeds.name} has started over; start the stream again")
         if batch_no > warehouse.notes.get(last_batch, -1):
-            handle_batch(warehouse, batch)
+            handle_batch(warehouse, without_erased(warehouse, batch))
             warehouse.notes[last_batch] = batch_no
             warehouse.publish()
 
@@ -54,8 +70,9 @@ def run(
     warehouse_dir: str | None,
     handle_batch: BatchHandler,
     every: str | None = None,
+    feeds: Table | None = None,
 ) -> Warehouse:
     """``start`` the stream, wait for its end and return the warehouse."""
     warehouse = Warehouse(source.sparkSession, warehouse_dir)
-    start(name, source, warehouse, handle_batch, every).awaitTermination()
+    start(name, source, warehouse, handle_batch, every, feeds).awaitTermination()
     return warehouse

@@ -5,51 +5,77 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.loads.star import append_songplays, split_candidates, with_shared_buckets
+from playmart.loads.incremental import not_yet_stored, quarantine_unseen
+from playmart.loads.star import (
+    FIRST_STREAMED_KEY,
+    NEXT_KEY,
+    append_songplays,
+    create_bucketed,
+    split_candidates,
+)
+from playmart.operators.bags import union_all
 from playmart.operators.ranking import latest_rows
 from playmart.plans import star
-from playmart.schemas import QUARANTINED_SONGPLAYS, SONGPLAYS, TIME, USERS, Table, fields
+from playmart.schemas import (
+    LAST_EVENTS,
+    MATCHED_COLUMNS,
+    QUARANTINED_SONGPLAYS,
+    SONGPLAYS,
+    TIME,
+    USERS,
+)
 from playmart.session import run_together
 from playmart.sources.layout import partitions_of
 from playmart.sources.scratch import materialize
 from playmart.sources.warehouse import Warehouse
 
-USER_SHARDS = 16
+SHARDED_USERS = replace(USERS, partition=LAST_EVENTS.partition)
 
-_SHARD = f"pmod(hash(user_id), {USER_SHARDS})"
-SHARDED_USERS = replace(USERS, partition=_SHARD)
 
-# Also holds users whose last event is no play, so that an older play cannot bring them back.
-LAST_EVENTS = Table(
-    "last_events", (*USERS.fields, *fields(is_play="boolean", as_of="bigint")), partition=_SHARD
-)
+def grow_fact(warehouse: Warehouse, events: DataFrame, songs: DataFrame, n_bytes: int) -> None:
+    """Append the fact rows of ``events`` and their unseen start times; quarantine the rest.
+
+    Plays that batch loads had stored before the stream began are not added again.
+
+    Args:
+        n_bytes: The size of the whole input, by which a new fact table is bucketed.
+    """
+    if not warehouse.is_filled(SONGPLAYS):
+        create_bucketed(warehouse, [SONGPLAYS], n_bytes)
+        warehouse.create(TIME)
+    elif TIME not in warehouse:
+        warehouse.replace(TIME, star.time_rows(warehouse.read(SONGPLAYS)))
+    first_key = warehouse.notes.setdefault(FIRST_STREAMED_KEY, warehouse.notes.get(NEXT_KEY, 0))
+    complete, incomplete = split_candidates(star.fact_candidates(events, songs, *MATCHED_COLUMNS))
 
+    def quarantine() -> None:
+        if first_key:
+            quarantine_unseen(warehouse, incomplete)
+        else:
+            warehouse.append(QUARANTINED_SONGPLAYS, incomplete)
 
-def grow_fact(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -> None:
-    """Append the fact rows of ``events`` and their unseen start times; quarantine the rest."""
-    for table in (with_shared_buckets(warehouse, SONGPLAYS), TIME):
-        if table not in warehouse:
-            warehouse.create(table)
-    complete, incomplete = split_candidates(star.fact_candidates(events, songs))
-    run_together(
-        warehouse.spark,
-        lambda: append_songplays(warehouse, complete),
-        lambda: warehouse.append(QUARANTINED_SONGPLAYS, incomplete),
-    )
+    if first_key:
+        complete = not_yet_stored(warehouse, complete, among=f"songplay_id < {first_key}")
+    run_together(warehouse.spark, lambda: append_songplays(warehouse, complete), quarantine)
 
 
 def update_users(warehouse: Warehouse, events: DataFrame) -> None:
     """Apply ``events`` to the users table, rewriting the shards of their users.
 
     A newer play replaces a user's rows, a newer event of another page removes them, a tied play
-    that differs adds a row, and an older event changes nothing.
+    that differs adds a row, and an older event changes nothing. That goes for rows of batch
+    loads too.
     """
-    if LAST_EVENTS not in warehouse:
+    if not warehouse.is_filled(USERS):
         warehouse.create(SHARDED_USERS)
+    elif not warehouse.stored(USERS).table.partition:
+        warehouse.replace(SHARDED_USERS, warehouse.read(USERS, hidden=True))
     arrived = materialize(star.last_events(events))
     shards = partitions_of(LAST_EVENTS, arrived)
-    contenders = warehouse.read(LAST_EVENTS, shards).unionByName(arrived)
+    listeners = warehouse.read(USERS, shards, hidden=True).withColumn("is_play", F.lit(True))
+    contenders = union_all([arrived, warehouse.read(LAST_EVENTS, shards), listeners])
     latest = latest_rows(contenders, "user_id", "as_of")
     stored = warehouse.replace_partitions(LAST_EVENTS, shards, latest).read(warehouse.spark)
     warehouse.replace_partitions(SHARDED_USERS, shards, stored.where("is_play"))

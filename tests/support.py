@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import cache
@@ -14,6 +15,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from playmart.definitions import read_definitions
@@ -222,3 +224,15 @@ def settings(spark, values: dict[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def started_together(request, spark, test, check):
+    """For a fixture: start ``check`` for all selected cases of ``test``, a few at a time.
+
+    A small job leaves most cores idle. Yields the futures by the ids of the cases.
+    """
+    cases = [item.callspec for item in request.session.items if item.function is test]
+    with ThreadPoolExecutor(5) as pool:
+        target = inheritable_thread_target(spark)(check)
+        yield {case.id: pool.submit(target, **case.params) for case in cases}
+        pool.shutdown(cancel_futures=True)

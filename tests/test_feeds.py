@@ -52,6 +52,7 @@ def test_integers_must_be_whole_and_in_range(spark):
     good = {"7": 7, '"7"': 7, "7.0": 7, "0.7e1": 7, "-0": 0, '""': None, "null": None}
     good |= {"9007199254740993.0": 2**53 + 1, str(2**63 - 1): 2**63 - 1}
     bad = ["7.5", "7.000000000000001", str(2**63), "1e30", '"x"', '" 7"', '"+7"', "true", "[7]"]
+    bad += ["1743465600000.0001", "7.00000000000000000001", '"7.00000000000000000001"', "1e-400"]
     expected = good | dict.fromkeys([*bad, '{"a": 1, "a": 2}', '"null"'], "bad_number")
     assert outcomes(spark, "userId", "userid", expected) == expected
 
@@ -71,6 +72,24 @@ def test_text_is_unescaped_and_other_values_load_as_their_json(spark):
     assert outcomes(spark, "song", "song", expected) == expected
 
 
+def test_a_bare_number_keeps_its_spelling_in_a_text_column(spark):
+    spellings = ["1.50", "12345678.5", "1e400", "-1E+3", "-0.0", r'[1.10,{"a\"2.0":2e0},"3.0",4]']
+    assert outcomes(spark, "song", "song", spellings) == {text: text for text in spellings}
+
+    line = r'{"x": {"level": 2.0}, "auth": "a\\\" 1.0", "level": 1e3, "ts": 5.0, "length": 1.50}'
+    (row,) = parse_lines(spark, [line])
+    assert (row.reason, row.level, row.auth, row.ts, row.length) == (None, "1e3", r'a\" 1.0', 5, 1.5)
+
+
+def test_paths_may_lead_into_objects_and_arrays(spark, tmp_path):
+    lines = ['{"track": {"by": ["Ann", 2.50]}, "user": {"id": 7.0}}', '{"track": 1, "user": []}']
+    folder = raw_folder(tmp_path, log_file(lines))
+    paths = ["$.track.by[0]", "$['track'][\"by\"][1]", *["$.absent"] * 15, "$['user']['id']"]
+    (tmp_path / "log_paths.json").write_text(json.dumps({"jsonpaths": paths}))
+    loaded = loads.load_staging_events(spark, folder).select("artist", "auth", "userid")
+    assert_rows(loaded, [("Ann", "2.50", 7), (None, None, None)])
+
+
 def test_event_widths_count_bytes(spark):
     expected = {'"abcd"': "abcd", '"éé"': "éé", '"abcde"': "too_long", '"ééa"': "too_long"}
     assert outcomes(spark, "level", "level", expected) == expected
@@ -160,7 +179,7 @@ def test_large_raw_logs_are_parsed_once_and_not_shuffled(spark, tmp_path, monkey
     assert len(re.findall(r"from_json\(ArrayType", plan)) == 1
 
 
-@pytest.mark.parametrize("paths", [["$['ts']"], ["$['a']['b']"] * 18, ["ts"] * 18])
+@pytest.mark.parametrize("paths", [["$['ts']"], ["$.a[*]"] * 18, ["$[0]"] * 18, ["ts"] * 18])
 def test_an_unusable_path_list_is_refused(spark, tmp_path, paths):
     folder = raw_folder(tmp_path)
     (tmp_path / "log_paths.json").write_text(json.dumps({"jsonpaths": paths}))

@@ -159,3 +159,16 @@ def test_the_nearest_option_wins_and_unknown_distances_come_last(spark):
     offered = literal_rows(spark, options, "key int, at double, choice int")
     result = sequences.with_nearest(rows, offered, ["key"], tens(), "at", "choice")
     assert_rows(result, [nearest(*row) for row in sought])
+
+
+def test_a_table_that_only_compresses_well_is_not_broadcast(spark):
+    table = materialize(spark.range(30_000_000).selectExpr("7L AS key", "repeat('x', 80) AS text"))
+    assert sizing.seems_small(table) and not sizing.is_small(table)
+    joined = joins.lookup(skewed(spark), table, ["key"], "left")
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    rows = spark.range(6_000_000).selectExpr("id % 1200 AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert len(joins.hot_keys(rows, ["key"])) == 1200

@@ -30,9 +30,11 @@ def test_users_take_one_scan_and_are_combined_before_the_shuffle(spark, folder):
 
 def test_small_dimensions_are_looked_up_without_moving_the_fact(spark, folder):
     events, songs = read_staging(spark, folder)
-    dimensions = (star.user_rows(events), star.song_rows(songs), star.artist_rows(songs))
-    plan = final_plan(star.wide_rows(star.fact_rows(events, songs), *dimensions))
-    assert re.findall(r"\w+Join", plan) == ["BroadcastHashJoin"] * 4
+    described = star.described_fact_rows(
+        events, songs, star.song_rows(songs), star.artist_rows(songs)
+    )
+    plan = final_plan(star.wide_rows(described, star.user_rows(events)))
+    assert re.findall(r"\w+Join", plan) == ["BroadcastHashJoin"] * 2
     assert "Exchange" not in plan.partition("FileScan")[0]
 
 

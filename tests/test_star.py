@@ -97,7 +97,8 @@ def test_the_integrity_check_notices_a_botched_append(spark, tmp_path, warehouse
 
     warehouse = Warehouse(spark, warehouse_dir)
     next_day = F.expr("start_time + INTERVAL 1 DAY")
-    warehouse.append(SONGPLAYS, warehouse.read(SONGPLAYS).withColumn("start_time", next_day))
+    fact = warehouse.read(SONGPLAYS, hidden=True)
+    warehouse.append(SONGPLAYS, fact.withColumn("start_time", next_day))
     warehouse.publish()
     findings = audits.star_integrity(spark, folder, warehouse_dir).where("NOT is_sound")
     assert_rows(findings, [("songplays", 1, 0, 0, False), ("time", 0, 1, 1, False)])

@@ -5,15 +5,18 @@ import pytest
 from playmart.loads.jobs import plays_in_time_range, songplays_fact
 from playmart.reports import jobs as reports
 from tests.awkward import awkward_tables
-from tests.support import assert_same_table, data_folder, defined, final_plan
+from tests.support import assert_same_table, data_folder, defined, event, final_plan, song
 
 
 @pytest.fixture(scope="module")
 def folders(spark, tmp_path_factory) -> tuple[str, str]:
-    """Data with whole seconds and unique song ids, of which the fact keeps all, and its star."""
+    """Data with whole seconds, which is all that the fact keeps of a time, and its star."""
     tables = awkward_tables()
     events = [row | {"ts": row["ts"] and row["ts"] // 1000 * 1000} for row in tables["events"]]
-    songs = {row["song_id"]: row for row in tables["songs"]}.values()
+    # One pair of ids on two rows, of which the greater is the one played.
+    songs = [*tables["songs"], song(song_id="Z", title="Alpha", artist_latitude=0.0)]
+    songs += [song(song_id="Z", title="Zed", artist_latitude=50.0, artist_longitude=50.0)]
+    events += [event(song="Zed")]
     data_dir = data_folder(tmp_path_factory.mktemp("data"), events, songs)
     warehouse_dir = str(tmp_path_factory.mktemp("warehouse"))
     songplays_fact(spark, data_dir, warehouse_dir)

@@ -148,7 +148,8 @@ def test_raw_log_files_are_staged_as_they_arrive(spark, tmp_path, warehouse_dir)
     # The second line is cut off on purpose.
     raw_folder(tmp_path / "raw", log_file(["", '{"ts":', event(ts=2)], "logs/2025/05/b.json"))
 
-    assert rows_of(jobs.stream_load_events(spark, folder, warehouse_dir), "ts") == [(1,), (2,)]
+    staged = jobs.stream_load_events(spark, folder, warehouse_dir)
+    assert rows_of(staged, "ts", "line_no") == [(1, 1), (2, 3)]
     (rejected,) = published(spark, warehouse_dir)["rejected_lines"]
     assert rejected[0].endswith("logs/2025/05/b.json") and rejected[1:3] == (2, "malformed")
 

@@ -158,7 +158,7 @@ def test_erased_users_leave_every_table_and_other_months_stay(spark, tmp_path, w
     literal_rows(spark, zip([2, 2, 99, None]), "user_id bigint").write.parquet(requests)
 
     expected = [("staging_events", 6, 3), ("songplays", 3, 1), ("users", 2, 1)]
-    expected += [("quarantined_songplays", 2, 1), ("waiting_plays", 1, 1)]
+    expected += [("quarantined_songplays", 2, 1), ("waiting_plays", 1, 1), ("rejected_lines", 0, 0)]
     assert_rows(jobs.erase_users(spark, warehouse_dir, requests), expected)
     erased = Warehouse(spark, warehouse_dir)
     assert erased.stored(SONGPLAYS).folders == (january,)

@@ -9,21 +9,13 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from playmart.loads import colocated, jobs
+from playmart.loads import jobs
 from playmart.schemas import SONGPLAYS, STAGING, STAR, Field, Table, fields
 from playmart.session import run_together
 from playmart.sources import layout, scratch
 from playmart.sources.literals import literal_rows
 from playmart.sources.warehouse import Warehouse, WriteConflict
-from tests.support import (
-    assert_rows,
-    assert_same_table,
-    defined,
-    final_plan,
-    published,
-    rows_of,
-    settings,
-)
+from tests.support import assert_rows, final_plan, published, rows_of, settings
 
 LEFT = Table("left", (Field("id", "int", required=True), Field("name", "string")))
 RIGHT = Table("right", LEFT.fields)
@@ -95,6 +87,10 @@ def test_partitions_are_read_and_replaced_on_their_own(spark):
     assert rows_of(warehouse.read(SPLIT, ["1"]), "id") == [(13,)]
     assert len(set(before.folders) & set(warehouse.stored(SPLIT).folders)) == 2
 
+    warehouse.replace(Table(SPLIT.name, SPLIT.fields), rows(spark, 11))
+    with pytest.raises(ValueError, match="not stored in partitions"):
+        warehouse.replace_partitions(SPLIT, ["1"], rows(spark, 13))
+
 
 def test_a_very_large_partition_is_written_by_several_tasks(spark, monkeypatch):
     monkeypatch.setattr("playmart.operators.sizing.SPREAD_BYTES", 0)
@@ -153,21 +149,6 @@ def test_fact_and_songs_join_without_a_shuffle(big_spark, awkward):
     assert "SortMergeJoin" in plan and "Exchange" not in plan
 
 
-def test_a_hit_song_is_not_read_by_one_task(big_spark, samples, warehouse_dir):
-    folder = str(samples / "sf0.001")
-    jobs.colocated_song_join(big_spark, folder, warehouse_dir)
-    warehouse = Warehouse(big_spark, warehouse_dir)
-    balanced = colocated.listening_time(warehouse, hot_bucket_bytes=0)
-    assert_same_table(balanced, defined(folder, "colocated_song_join"))
-
-    one_play = warehouse.read(SONGPLAYS).where("songplay_id = 0").drop("songplay_id")
-    warehouse.append(SONGPLAYS, one_play.selectExpr("*", "explode(sequence(1, 90000)) songplay_id"))
-    skewed = colocated.listening_time(warehouse, hot_bucket_bytes=0)
-    before_shuffle = final_plan(skewed).partition("Exchange")[2]
-    assert "partial_count" in before_shuffle and "Bucketed: true" not in before_shuffle
-    assert sum(n for (n,) in rows_of(skewed, "n_plays")) == warehouse.read(SONGPLAYS).count()
-
-
 def test_a_time_range_reads_only_its_days_from_ordered_files(spark, samples):
     start, end = datetime(2025, 1, 10, 12), datetime(2025, 1, 12)
     plays = jobs.plays_in_time_range(spark, str(samples / "sf0.01"), start=start, end=end)
