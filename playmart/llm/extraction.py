@@ -25,8 +25,8 @@ FURNITURE_WORDS = frozenset(
     "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
     "share sidebar social sponsor sponsored subscribe widget".split()
 )
-# Words that make a class describe the layout around an element, as in "has-sidebar".
-LAYOUT_WORDS = frozenset("has layout no with without".split())
+# Words that make a class say something else than what the element is, as in "has-sidebar".
+QUALIFIERS = frozenset("category has layout no tag with without".split())
 
 # The share of its ratios that a path passes on per step of the tag tree.
 NEAR_SHARE, FAR_SHARE = 0.93, 0.15
@@ -98,7 +98,7 @@ def _regions(steps: list[Step]) -> tuple[list[bool], list[bool]]:
     in_article, is_furniture = [False], [False]
     for parent, tag, names in steps[1:]:
         phrases = [set(re.findall("[a-z]+", name)) for name in names]
-        words = set().union(*(phrase for phrase in phrases if not phrase & LAYOUT_WORDS))
+        words = set().union(*(phrase for phrase in phrases if not phrase & QUALIFIERS))
         is_page_header = "header" in (tag, *words) and not in_article[parent]
         is_marked = tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS) or is_page_header
         holds_content = tag in ("html", "body", "main")

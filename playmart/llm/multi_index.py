@@ -84,7 +84,7 @@ def build_index(vectors: DataFrame, sample_size: int = 20_000, cell_rows: int =
 
 def cells_by_distance(query: np.ndarray, codebooks: Codebooks) -> Iterator[int]:
     """Every cell, nearest first. The heap holds only the frontier of the two sorted halves."""
-    distances = [-(codebook @ half) for codebook, half in zip(codebooks, _halves(query), strict=True)]
+    distances = [-(book @ half) for book, half in zip(codebooks, _halves(query), strict=True)]
     rows, columns = (np.argsort(side, kind="stable").tolist() for side in distances)
     down, across = (np.sort(side).tolist() for side in distances)
     frontier = [(down[0] + across[0], 0, 0)]

@@ -62,7 +62,7 @@ def pack_pieces(
     placements = plan_packing(counts, capacity)
     plan = literal_rows(spark, placements, ", ".join(f"{name} long" for name in Placement._fields))
     plan = plan.hint("broadcast" if len(placements) <= MAX_BROADCAST_PLACEMENTS else "merge")
-    placed = _ranked(stored, key).join(plan, "length").withColumn("nth", F.expr("rank - first_rank"))
+    placed = _ranked(stored, key).join(plan, "length").selectExpr("*", "rank - first_rank AS nth")
     return placed.where("nth >= 0 AND nth < n_pieces").select(
         "row.*",
         F.expr("first_sequence + nth div per_sequence").alias("sequence_id"),

@@ -46,14 +46,15 @@ def read_archives(
     n_splits = F.ceil(F.col("length") / split_bytes).alias("n_splits")
     files = listing.select(F.col("_metadata.file_path").alias("file"), n_splits)
     in_all, at_most = (n or 1 for n in files.agg(F.sum("n_splits"), F.max("n_splits")).first())
+    n_tasks = min(in_all, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     splits = files.select("file", F.explode(F.expr("sequence(0, n_splits - 1)")).alias("split"))
     scan = partial(_candidates, split_bytes=split_bytes)
-    candidates = splits.repartition(in_all).mapInArrow(scan, from_arrow_schema(_CANDIDATE))
+    candidates = splits.repartition(n_tasks).mapInArrow(scan, from_arrow_schema(_CANDIDATE))
     starts = files.select("file", F.lit(0).cast("long").alias("offset"))
     entries = _reachable(starts, materialize(candidates), at_most)
     read = partial(_records, split_bytes=split_bytes, allow_damage=allow_damage)
-    return entries.repartition(in_all).mapInArrow(read, from_arrow_schema(_RECORD))
+    return entries.repartition(n_tasks).mapInArrow(read, from_arrow_schema(_RECORD))
 
 
 def index_captures(records: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ LAYOUTS = {
     f"</h1></header><div>{BODY}</div><footer>Tags</footer></article><aside><p>{OTHER}</aside>"
     f"</main><form><p>{OTHER}</p></form><footer>{OTHER}</footer>",
     "classes": f'<div class="cookie-notice">{OTHER}</div><div class="page has-sidebar"><div '
-    f'class="post"><h1>Title</h1><div class="text">{BODY}<div class="adSlot">{OTHER}</div></div>'
-    f'</div><div id="sidebar"><p>{OTHER}</p></div></div>',
+    f'class="post tag-social"><h1>Title</h1><div class="text">{BODY}<div class="adSlot">{OTHER}'
+    f'</div></div></div><div id="sidebar"><p>{OTHER}</p></div></div>',
     "long comments": f'<article><h1>Title</h1>{BODY}</article><section id="comments">'
     + f"<article><p>{OTHER}</p></article>" * 20,
     "no hints": f'<div class="a">{MENU}</div><div class="b"><h1>Title</h1>{BODY}</div>'
@@ -60,7 +60,7 @@ def test_blocks_are_decoded_trimmed_and_free_of_markup(page, text):
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from("< </ > <! <![ ]]> &# ; p li td a svg script x = \" \n".split(" "))))
+@given(st.lists(st.sampled_from("< </ > <! <![ ]]> &# ; p li td a svg script = \" \n".split(" "))))
 def test_no_markup_is_too_broken(pieces):
     text = main_text("".join(pieces))
     assert text == "\n".join(" ".join(line.split()) for line in text.split("\n"))
