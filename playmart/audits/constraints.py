@@ -99,7 +99,7 @@ def integrity(star: dict[Table, DataFrame]) -> DataFrame:
 
 
 def width_overruns(table: Table, rows: DataFrame) -> DataFrame:
-    """Per text column: its declared ``width``, its longest value and how many exceed it, in bytes."""
+    """Per text column: its ``width``, its longest value and how many exceed it, in bytes."""
     columns = ", ".join(
         f"struct('{table.name}' AS table_name, '{name}' AS column_name, {width} AS width,"
         f" max(octet_length({name})) AS max_bytes,"

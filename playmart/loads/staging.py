@@ -56,8 +56,9 @@ def screen_songs(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
 def stage_events(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """All good events of a delivery. Those of new files are staged, and left pending."""
     parsed = materialize(blank_erased(warehouse, delivery.parsed_lines()))
+    new = not_in_files(warehouse, parsed, LOADED_LOGS)
     with leaving_pending(warehouse):
-        _append(warehouse, not_in_files(warehouse, parsed, LOADED_LOGS), STAGING_EVENTS, LOADED_LOGS)
+        _append(warehouse, new, STAGING_EVENTS, LOADED_LOGS)
     return parsed.where(feeds.is_good())
 
 

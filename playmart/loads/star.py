@@ -26,7 +26,6 @@ from playmart.schemas import (
     STAGING_SONGS,
     TIME,
     USERS,
-    WAITING_PLAYS,
     Table,
 )
 from playmart.session import run_together

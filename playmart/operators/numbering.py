@@ -26,7 +26,7 @@ def number_rows(stored: DataFrame, name: str, first: int = 0) -> tuple[DataFrame
 
     ``stored`` must scan whole files of one write, as the result of ``materialize`` does.
     """
-    indexed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
+    indexed = stored.selectExpr("*", "_metadata.file_name _file", "_metadata.row_index _index")
     n_rows, n_files = indexed.selectExpr("count(*)", "count_if(_index = 0)").collect()[0]
 
     task, file = (F.regexp_extract("_file", _FILE_NAME, group).cast("long") for group in (1, 2))

@@ -1,8 +1,8 @@
 """The fact rows as input to reports and models, whether they are stored or not.
 
 An analysis names the columns it needs: ``of_event`` from ``userid``, ``session_id``, ``ts``,
-``level``, ``location`` and ``useragent``, and ``of_song`` from ``song_id``, ``artist_id``, ``title``,
-``artist_latitude`` and ``artist_longitude``.
+``level``, ``location`` and ``useragent``, and ``of_song`` from ``song_id``, ``artist_id``,
+``title``, ``artist_latitude`` and ``artist_longitude``.
 """
 
 from __future__ import annotations

@@ -101,10 +101,10 @@ class Delivery:
 
     def fingerprint(self, *locations: str) -> str:
         """A checksum of the path, length and modification time of every file of some parts."""
-        code = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
-        codes = union_all(self._listing(part).selectExpr(f"{code} AS code") for part in locations)
-        gathered = codes.coalesce(self.spark.sparkContext.defaultParallelism)
-        return str(tuple(gathered.selectExpr("count(*)", "bit_xor(code)").collect()[0]))
+        listed = union_all(self._listing(part).select("_metadata.*") for part in locations)
+        checksum = "bit_xor(xxhash64(file_path, file_size, file_modification_time))"
+        gathered = listed.coalesce(self.spark.sparkContext.defaultParallelism)
+        return str(tuple(gathered.selectExpr("count(*)", checksum).collect()[0]))
 
     def _listing(self, location: str) -> DataFrame:
         if location not in self._listings:

@@ -139,9 +139,9 @@ def read_registered(spark: SparkSession, table: Table, folders: Sequence[str]) -
         f"USING parquet PARTITIONED BY ({PARTITION}, folder_no) "
         f"{buckets if table.bucket_key else ''} LOCATION {_quoted(folders[0])}"
     )
-    labels = [label_of(folder) if table.partition else "all" for folder in folders]
+    labels = [_quoted(label_of(folder) if table.partition else "all") for folder in folders]
     partitions = " ".join(
-        f"PARTITION ({PARTITION} = {_quoted(labels[no])}, folder_no = {no}) LOCATION {_quoted(path)}"
+        f"PARTITION ({PARTITION} = {labels[no]}, folder_no = {no}) LOCATION {_quoted(path)}"
         for no, path in enumerate(folders)
     )
     spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {partitions}")

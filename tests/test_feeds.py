@@ -78,7 +78,8 @@ def test_a_bare_number_keeps_its_spelling_in_a_text_column(spark):
 
     line = r'{"x": {"level": 2.0}, "auth": "a\\\" 1.0", "level": 1e3, "ts": 5.0, "length": 1.50}'
     (row,) = parse_lines(spark, [line])
-    assert (row.reason, row.level, row.auth, row.ts, row.length) == (None, "1e3", r'a\" 1.0', 5, 1.5)
+    assert row.reason is None
+    assert (row.level, row.auth, row.ts, row.length) == ("1e3", r'a\" 1.0', 5, 1.5)
 
 
 def test_paths_may_lead_into_objects_and_arrays(spark, tmp_path):
