@@ -64,7 +64,8 @@ def count_grams(examples: DataFrame, n_groups: int) -> DataFrame:
     texts = examples.select(text_bytes().alias("text"), "group")
     uses = texts.mapInArrow(count, ", ".join(f"{name} long" for name in names))
     sums = (F.sum(F.expr(f"if(group = {group}, n, 0)")) for group in range(n_groups))
-    return uses.groupBy("gram", "tail").agg(F.array(*sums).alias("counts"))
+    counts = F.array(*(F.least(total, F.lit(2**31 - 1)).cast("int") for total in sums))
+    return uses.groupBy("gram", "tail").agg(counts.alias("counts"))
 
 
 def estimate(grams: np.ndarray, tails: np.ndarray, counts: np.ndarray) -> list[Level]:
