@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.automaton import ItemAutomaton, Span, merge_spans
+from playmart.llm.automaton import ItemAutomaton, Span
 from playmart.llm.texts import per_batch, text_bytes, text_of, unpack_row
 from playmart.operators.joins import lookup
 from playmart.sources.scratch import materialize
@@ -27,7 +27,7 @@ OMISSION = "[…]"
 _NORMALISED = bytes(
     byte if byte >= 0x80 or chr(byte).isalnum() else ord(" ") for byte in range(256)
 ).lower()
-_SPANS = "array<struct<start_word int, end_word int>>"
+_SPANS = "array<struct<start_word int, end_word int, start_byte int, end_byte int>>"
 _MATCH = f"struct<n_words long, longest_match int, spans {_SPANS}, item_ids array<string>>"
 
 
@@ -37,9 +37,9 @@ def find_contamination(
     """Add to each row of ``docs`` what its ``text`` shares with ``items`` (``item_id``, ``text``).
 
     A window is ``window`` consecutive words of an item, or the whole of a shorter item. The new
-    columns replace any of the same name: ``n_words``, ``spans`` (the half-open word ranges that
-    windows cover), ``n_hit`` (the words in them), ``item_ids`` (of the windows found, sorted as
-    strings) and ``longest_match`` (the longest run of an item that ends in a window, else 0).
+    columns replace any of the same name: ``n_words``, ``spans`` (the half-open ranges of words and
+    bytes that windows cover), ``n_hit`` (the words in them), ``item_ids`` (of the windows found,
+    sorted as strings) and ``longest_match`` (the longest run of an item that ends in a window).
 
     Null texts have no words, an item without words matches nothing, a null ``item_id`` is the
     empty string, and items that share an id count as one. Each row of ``docs`` is scanned whole
@@ -65,17 +65,14 @@ def remove_contamination(
     A document goes altogether if spans cover more than ``max_coverage`` of its words. Clean rows,
     those with null or empty texts among them, and all other columns are returned unchanged.
     """
-
-    @F.arrow_udf("binary")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        found = ([tuple(span.values()) for span in row] for row in spans.to_pylist())
-        return pa.array(map(_without_spans, texts.to_pylist(), found), pa.binary())
-
     matched = _with_matches(docs, items, window, part_bytes)
     kept = matched.where(F.col("n_hit") <= max_coverage * F.col("n_words"))
-    is_hit, text = F.col("n_hit") > 0, F.col("row.text")
-    cleaned = cut(F.when(is_hit, text).otherwise("").cast("binary"), "spans").cast("string")
-    return unpack_row(kept, {"text": F.when(is_hit, cleaned).otherwise(text)})
+    text = F.col("row.text")
+    starts = F.array_prepend(F.col("spans.end_byte"), 0)
+    ends = F.array_append(F.col("spans.start_byte"), F.octet_length(text))
+    between = F.zip_with(starts, ends, lambda a, b: text.cast("binary").substr(a + 1, b - a))
+    cleaned = F.array_join(between.cast("array<string>"), OMISSION)
+    return unpack_row(kept, {"text": F.when(F.col("n_hit") > 0, cleaned).otherwise(text)})
 
 
 def _with_matches(docs: DataFrame, items: DataFrame, window: int, part_bytes: int) -> DataFrame:
@@ -106,7 +103,7 @@ def _scan(items: DataFrame, window: int) -> Column:
         def match(text: bytes) -> tuple:
             words = _words(text)
             spans, item_ids, longest = automaton.scan(words)
-            return len(words), longest, spans, sorted(item_ids)
+            return len(words), longest, _with_bytes(text, spans), sorted(item_ids)
 
         return lambda texts: [match(text.as_py()) for text in texts]
 
@@ -115,12 +112,6 @@ def _scan(items: DataFrame, window: int) -> Column:
 
 def _merged_with(matched: DataFrame, docs: DataFrame, scans: list[Column]) -> DataFrame:
     """Add the findings of further scans, of which only the hits are stored."""
-
-    @F.arrow_udf(_SPANS)
-    def merge(spans: pa.Array) -> pa.Array:
-        rows = spans.to_pylist()
-        return pa.array([merge_spans(tuple(s.values()) for s in row) for row in rows], spans.type)
-
     digest = F.sha2(text_bytes(), 256).alias("digest")
     hits = (docs.select(digest, s.alias("match")).where("size(match.spans) > 0") for s in scans)
     further = reduce(DataFrame.union, map(materialize, hits)).groupBy("digest")
@@ -131,7 +122,7 @@ def _merged_with(matched: DataFrame, docs: DataFrame, scans: list[Column]) -> Da
         "row",
         "n_words",
         F.greatest("longest_match", F.array_max("more.longest_match")).alias("longest_match"),
-        merge(F.concat("spans", F.flatten("more.spans"))).alias("spans"),
+        _joined_spans(F.concat("spans", F.flatten("more.spans"))).alias("spans"),
         F.sort_array(F.array_union("item_ids", F.flatten("more.item_ids"))).alias("item_ids"),
     )
 
@@ -140,8 +131,23 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_NORMALISED).split()
 
 
-def _without_spans(text: bytes, spans: list[Span]) -> bytes:
+def _with_bytes(text: bytes, spans: list[Span]) -> list[tuple[int, int, int, int]]:
+    """Spans of words, each with the range of bytes that it covers."""
+    if not spans:
+        return []
     bounds = [word.span() for word in re.finditer(b"[^ ]+", text.translate(_NORMALISED))]
-    starts = [0, *(bounds[end - 1][1] for _, end in spans)]
-    ends = [*(bounds[start][0] for start, _ in spans), len(text)]
-    return OMISSION.encode().join(text[start:end] for start, end in zip(starts, ends, strict=True))
+    return [(start, end, bounds[start][0], bounds[end - 1][1]) for start, end in spans]
+
+
+def _joined_spans(spans: Column) -> Column:
+    """The spans in order, with those that overlap or touch joined."""
+
+    def add(joined: Column, span: Column) -> Column:
+        last = F.try_element_at(joined, F.lit(-1))
+        longer = last.withField("end_word", span.end_word).withField("end_byte", span.end_byte)
+        extended = F.array_append(F.slice(joined, 1, F.size(joined) - 1), longer)
+        touching = F.when(span.end_word > last.end_word, extended).otherwise(joined)
+        apart = F.array_append(joined, span)
+        return F.when(span.start_word <= last.end_word, touching).otherwise(apart)
+
+    return F.aggregate(F.sort_array(spans), F.array().cast(_SPANS), add)
