@@ -90,7 +90,9 @@ def drop_near_duplicates(
     """
     roots = _roots(_nodes(_fingerprints(docs, shingle_size)), radius, max_bucket)
     keepers = roots.where("node = root").select("node.document")
-    rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
+    # With keys of the very same type, one shuffle serves both the window and the join.
+    key = document_key().cast(keepers.schema["document"].dataType)
+    rows = docs.select(key.alias("document"), F.struct("*").alias("row"))
     distinct = top_per_group(rows, ["document"], ["document"], 1)
     return distinct.join(keepers, "document", "left_semi").select("row.*")
 
