@@ -47,7 +47,7 @@ def score_quality(docs: DataFrame, log_odds: Column, host: Column, path: Column)
 
     Args:
         log_odds: The document classifier's evidence, such as ``QualityModel.log_odds()``, which
-            reads a null text as empty. It is computed twice, so that no text need be stored.
+            rejects null and empty texts. It is computed twice, so that no text is stored.
     """
     site = [host.cast("string").alias("host"), F.nvl(path.cast("string"), F.lit("")).alias("path")]
     evidence = F.coalesce(log_odds, F.lit(0.0)).alias("log_odds")

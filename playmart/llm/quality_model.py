@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame
 from playmart.llm.texts import per_text
 from playmart.llm.training import fit_logistic, labelled_sample
 
+# A text without words has nothing to learn from, whatever the labels or its site may say.
+BLANK_LOG_ODDS = -30.0
+
 _SENTENCE_MARKS = b".,;:?'\"()-"
 _CHARACTER_KINDS = (
     ascii_uppercase.encode(),
@@ -48,7 +51,7 @@ def text_features(text: bytes) -> list[float]:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Weights of the ``text_features``, and the range in which each was seen."""
+    """Weights of the ``text_features``, and the range seen of each, to which it is clipped."""
 
     intercept: float
     weights: np.ndarray
@@ -56,9 +59,11 @@ class QualityModel:
     greatest: np.ndarray
 
     def log_odds(self) -> Column:
-        """The log-odds that a row's ``text`` is good. Features are not extrapolated."""
+        """The log-odds that a row's ``text`` is good; ``BLANK_LOG_ODDS`` if it is null or blank."""
 
         def judge(text: bytes) -> float:
+            if not text.strip():
+                return BLANK_LOG_ODDS
             features = np.clip(text_features(text), self.least, self.greatest)
             return self.intercept + float(features @ self.weights)
 
@@ -68,10 +73,10 @@ class QualityModel:
 def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> QualityModel:
     """Learn from the ``text`` of ``docs`` and the 0/1 ``quality`` of ``labels``, by ``doc_id``.
 
-    At most ``max_examples`` documents are learnt from; see ``labelled_sample``. Without any, all
-    texts have even odds.
+    At most ``max_examples`` documents are learnt from; see ``labelled_sample``. Blank ones are
+    left out. Without any others, every text with words has even odds.
     """
-    sample = labelled_sample(docs, labels, "quality", max_examples)
+    sample = labelled_sample(docs, labels, "quality", max_examples).where(r"text RLIKE r'\S'")
     table = sample.select("label", per_text(text_features, "array<double>").alias("x")).toArrow()
     zeros = np.zeros(len(text_features(b"")))
     if not len(table):

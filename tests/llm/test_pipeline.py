@@ -45,7 +45,7 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, folder):
     docs = read_table(spark, folder, "documents")
     expected, columns = docs.collect(), docs.dtypes
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (name, stage), planted in zip(filters, (TOXIC, JUNK, [COPY, LONG], [ITEM_COPY])):
+    for (name, stage), planted in zip(filters, (TOXIC, [*JUNK, BLANK], [COPY, LONG], [ITEM_COPY])):
         docs = materialize(stage(spark, docs, folder))
         expected = [row for row in expected if row.doc_id not in planted]
         if name == "near_duplicates":

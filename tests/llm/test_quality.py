@@ -70,7 +70,7 @@ def test_odd_rows_get_a_score_and_keep_their_columns(big_spark):
     found = {row.doc_id: row for row in scored}
     assert all(0 <= row.quality == found[row.doc_id].quality <= 1 for row in scored)
     assert found[None].quality == pytest.approx(found[None].text_quality)
-    assert found[None].quality > 0.5 > found[91].quality
+    assert found[None].quality > 0.5 > found[91].quality > found[90].quality
 
 
 def test_without_examples_the_odds_are_even(spark):
