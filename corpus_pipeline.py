@@ -30,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are likelier bad than good. Without a source, the text decides."""
+    """Drop documents that are blank or likelier bad than good. With no source, text decides."""
     model = fit_quality(docs, tables.read_table(spark, sf_dir, "labels"))
     rows = _with_row(docs, "text", "source", "lang")
     scored = score_quality(rows, model.log_odds(), *tables.document_site())
