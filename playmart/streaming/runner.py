@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.loads.upkeep import compact
 from playmart.schemas import Table
 from playmart.sources import files
 from playmart.sources.erased import without_erased
@@ -22,6 +23,9 @@ from playmart.sources.warehouse import Warehouse, WriteConflict
 
 BatchHandler = Callable[[Warehouse, DataFrame], None]
 
+# Every batch adds folders, so after this many the small ones of its tables are merged.
+BATCHES_PER_COMPACTION = 64
+
 
 def start(
     name: str,
@@ -55,7 +59,11 @@ def start(
         if series() != own:
             raise WriteConflict(f"{feeds.name} has started over; start the stream again")
         if batch_no > warehouse.notes.get(last_batch, -1):
+            before = set(warehouse.tables.values())
             handle_batch(warehouse, without_erased(warehouse, batch))
+            if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
+                for changed in set(warehouse.tables.values()) - before:
+                    compact(warehouse, changed.table)
             warehouse.notes[last_batch] = batch_no
             warehouse.publish()
 

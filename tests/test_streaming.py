@@ -84,6 +84,14 @@ def test_a_batch_replayed_after_it_was_published_is_skipped(
     assert jobs.stream_songplays(spark, folder, warehouse_dir).count() == 1
 
 
+def test_a_stream_merges_small_folders_at_intervals(spark, tmp_path, warehouse_dir, monkeypatch):
+    monkeypatch.setattr("playmart.streaming.runner.BATCHES_PER_COMPACTION", 2)
+    for ts in (1, 2):
+        folder = data_folder(tmp_path, [event(ts=ts)])
+        events = jobs.stream_dedupe_events(spark, folder, warehouse_dir)
+    assert rows_of(events, "ts") == [(1,), (2,)] and len(events.inputFiles()) == 1
+
+
 def test_a_stream_refuses_to_resume_without_its_checkpoint(spark, tmp_path, warehouse_dir):
     folder = data_folder(tmp_path, [event()])
     jobs.stream_dedupe_events(spark, folder, warehouse_dir)
