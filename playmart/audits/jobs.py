@@ -19,8 +19,8 @@ from playmart.plans.fact import StagedFact
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING, STAR, USERS
 from playmart.sources.delivery import Delivery
 from playmart.sources.literals import literal_rows
+from playmart.sources.results import publish_table
 from playmart.sources.staging import read_events, read_songs, read_staging, read_table
-from playmart.sources.warehouse import publish_table
 
 
 def load_error_report(

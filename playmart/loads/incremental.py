@@ -127,7 +127,7 @@ def take_songs(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     if SONGPLAYS in warehouse and warehouse.is_filled(STAGING_EVENTS):
         _open_waiting_list(warehouse, warehouse)
     records = staging.screen_songs(warehouse, delivery)
-    staging.update_catalog(warehouse, warehouse.read(STAGING_SONGS), records)
+    staging.update_catalog(warehouse, records)
     return records
 
 

@@ -45,9 +45,10 @@ from playmart.schemas import (
 from playmart.sources.delivery import Delivery
 from playmart.sources.erased import without_erased
 from playmart.sources.literals import literal_rows
+from playmart.sources.results import publish_table
 from playmart.sources.scratch import temporary_intermediates
 from playmart.sources.staging import attach_staging, read_events, read_staging
-from playmart.sources.warehouse import Warehouse, publish_table
+from playmart.sources.warehouse import Warehouse
 
 
 def reset_warehouse(

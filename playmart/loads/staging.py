@@ -72,9 +72,9 @@ def leaving_pending(warehouse: Warehouse) -> Iterator[None]:
         warehouse.create(PENDING_EVENTS, [*warehouse.stored(PENDING_EVENTS).folders, *added])
 
 
-def update_catalog(warehouse: Warehouse, catalog: DataFrame, song_records: DataFrame) -> None:
-    """Stage ``catalog`` with each delivered song in place of the rows of its id."""
-    delivered = updates.delivered_songs(song_records)
+def update_catalog(warehouse: Warehouse, song_records: DataFrame) -> None:
+    """Stage each delivered song in place of the rows of its id."""
+    catalog, delivered = warehouse.read(STAGING_SONGS), updates.delivered_songs(song_records)
     warehouse.replace(STAGING_SONGS, updates.current_catalog(catalog, delivered))
 
 
@@ -90,11 +90,15 @@ def stage_delivery(warehouse: Warehouse, delivery: Delivery) -> tuple[DataFrame,
         return append_events(warehouse, lines, delivery.log_keys).select(*STAGING_EVENTS.columns)
 
     def add_songs() -> DataFrame:
-        catalog, offered = warehouse.read(STAGING_SONGS), delivery.song_files
+        offered = delivery.song_files
         new = _not_yet_loaded(warehouse, LOADED_SONG_FILES, lambda: offered, offered.where)
-        records = append_songs(warehouse, new)
-        update_catalog(warehouse, catalog, records)
-        return records
+        records = materialize(feeds.parse_song_files(new))
+        run_together(
+            warehouse.spark,
+            lambda: update_catalog(warehouse, records.where(feeds.is_good())),
+            lambda: _keep_books(warehouse, records, records, STAGING_SONGS, LOADED_SONG_FILES),
+        )
+        return records.where(feeds.is_good())
 
     events, song_records = run_together(warehouse.spark, add_events, add_songs)
     events = events.union(warehouse.read(PENDING_EVENTS))
@@ -128,13 +132,19 @@ def _not_yet_loaded(
 def _append(warehouse: Warehouse, parsed: DataFrame, table: Table, loaded: Table) -> DataFrame:
     """Read and parse the records once; all bookkeeping is derived from what that pass stored."""
     good, others = warehouse.append_where(table, parsed, feeds.is_good())
-    records = good.unionByName(others)
+    _keep_books(warehouse, good.unionByName(others), others, table, loaded)
+    return good
+
+
+def _keep_books(
+    warehouse: Warehouse, records: DataFrame, suspects: DataFrame, table: Table, loaded: Table
+) -> None:
+    """Note the files of some stored ``records``, and the bad ones, which are among ``suspects``."""
     run_together(
         warehouse.spark,
-        lambda: _reject(warehouse, table, others, among=records),
+        lambda: _reject(warehouse, table, suspects, among=records),
         lambda: warehouse.append(loaded, records.select(*loaded.columns).distinct()),
     )
-    return good
 
 
 def _screen(warehouse: Warehouse, parsed: DataFrame, table: Table) -> DataFrame:

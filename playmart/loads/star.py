@@ -29,7 +29,7 @@ from playmart.schemas import (
     Table,
 )
 from playmart.session import run_together
-from playmart.sources.layout import bucket_count, find_hits, in_months
+from playmart.sources.layout import bucket_count, find_hits, in_months, partitions_of
 from playmart.sources.lineage import start_over
 from playmart.sources.scratch import materialize, temporary_intermediates
 from playmart.sources.staging import attach_staging
@@ -87,12 +87,18 @@ def append_songplays(warehouse: Warehouse, stored_rows: DataFrame) -> DataFrame:
 
     If the warehouse has a time dimension, it gains the start times that it lacks.
     """
-    appended = _append_numbered(warehouse, stored_rows)
-    rows = appended.read(warehouse.spark)
-    if TIME in warehouse:
-        in_same_months = in_months("start_time", appended.partitions)
-        warehouse.append(TIME, star.time_rows(rows, warehouse.read(TIME).where(in_same_months)))
-    return rows
+
+    def append_times() -> None:
+        if warehouse.is_filled(TIME):
+            in_same_months = in_months("start_time", partitions_of(SONGPLAYS, stored_rows))
+            known = warehouse.read(TIME).where(in_same_months)
+            warehouse.append(TIME, star.time_rows(stored_rows, known))
+        elif TIME in warehouse:
+            warehouse.append(TIME, star.time_rows(stored_rows))
+
+    append_plays = partial(_append_numbered, warehouse, stored_rows)
+    appended, _ = run_together(warehouse.spark, append_plays, append_times)
+    return appended.read(warehouse.spark)
 
 
 def _append_numbered(warehouse: Warehouse, stored_rows: DataFrame) -> Stored:

@@ -7,10 +7,9 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import to_epoch_ms
 from playmart.loads.star import restart_fact
 from playmart.operators.bags import stack_tables
 from playmart.schemas import (
@@ -70,7 +69,8 @@ def _key_parts(table: Table) -> tuple[Column, Column]:
     key_type = next(field.type for field in table.fields if field.name == key)
     if key_type == "string":
         return F.lit(0), F.col(key)
-    return to_epoch_ms(key) if key_type == "timestamp_ntz" else F.col(key), F.lit("")
+    seconds = f"CAST({key} - TIMESTAMP_NTZ '1970-01-01' AS BIGINT)"
+    return F.expr(seconds if key_type == "timestamp_ntz" else key), F.lit("")
 
 
 def row_counts(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import to_epoch_ms
-from playmart.operators.joins import lookup
-from playmart.operators.sizing import is_small, seems_small
+from playmart.operators.joins import lookup, repeated_lookup
+from playmart.operators.sizing import is_small
 from playmart.plans.plays import TRACK, by_track, having, user_plays
 from playmart.schemas import SONGPLAYS, SONGS, STAGING_SONGS
 from playmart.sources.scratch import materialize
@@ -63,16 +63,22 @@ class Fact(ABC):
         return self.totals(of_event, of_song)
 
 
+@dataclass(frozen=True)
 class StagedFact(Fact):
     """Plays that are matched to the catalog as each question is asked.
 
     Repeated catalog rows become a weight, so the join does not multiply plays.
+
+    Attributes:
+        all_songs: The catalog before ``only`` narrowed it, whose size bounds that of any part.
     """
 
+    all_songs: DataFrame
+
     @classmethod
     def of(cls, events: DataFrame, songs: DataFrame) -> StagedFact:
         """The fact that two staging tables give."""
-        return cls(having(user_plays(events), *TRACK), songs)
+        return cls(having(user_plays(events), *TRACK), songs, songs)
 
     def only(self, ids: DataFrame) -> Fact:
         return replace(self, songs=lookup(self.songs, ids, ids.columns, "left_semi"))
@@ -83,7 +89,7 @@ class StagedFact(Fact):
     def coarse_totals(self, of_event: Columns, of_song: Columns) -> DataFrame:
         """If the plays must be shuffled, they are counted first, which leaves a hit few rows."""
         catalog = self._catalog(of_song)
-        if is_small(catalog):
+        if is_small(self.all_songs) or is_small(catalog):
             return _summed(self._matched(of_event, catalog))
         counted = self.plays.groupBy(*TRACK, *of_event).agg(F.count("*").alias("_plays"))
         matched = counted.join(catalog, TRACK).withColumn("n", F.expr("n * _plays"))
@@ -93,12 +99,13 @@ class StagedFact(Fact):
         """Stored unless it is clearly small, because only its true size may allow a broadcast."""
         entries = by_track(self.songs.where(SONGS.is_complete()), *of_song)
         catalog = entries.groupBy(*entries.columns).agg(F.count("*").alias("n"))
-        return catalog if seems_small(catalog) else materialize(catalog)
+        return catalog if is_small(self.all_songs) else materialize(catalog)
 
     def _matched(self, of_event: Columns, catalog: DataFrame) -> DataFrame:
         # The time keeps the plays of a hit song distinct, so that salting can spread them.
         plays = self.plays.select(*TRACK, *of_event, F.expr("ts AS _time"))
-        return lookup(plays, catalog, TRACK).drop(*TRACK, "_time")
+        like = self.all_songs if is_small(self.all_songs) else catalog
+        return repeated_lookup(plays, like, TRACK)(catalog).drop(*TRACK, "_time")
 
 
 class StoredFact(Fact):

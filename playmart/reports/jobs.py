@@ -14,8 +14,9 @@ from playmart.loads.star import filled
 from playmart.plans.fact import read_fact
 from playmart.reports import adhoc, artists, charts, listeners, sessions, subscriptions, usage
 from playmart.schemas import SONGPLAYS, SONGS
+from playmart.sources.results import publish_table
 from playmart.sources.staging import read_events
-from playmart.sources.warehouse import Warehouse, publish_table
+from playmart.sources.warehouse import Warehouse
 
 
 def query_warehouse(spark: SparkSession, warehouse_dir: str, sql: str) -> DataFrame:

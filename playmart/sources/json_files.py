@@ -50,28 +50,35 @@ def with_positions(records: DataFrame) -> DataFrame:
 
 
 def with_line_numbers(records: DataFrame, among: DataFrame) -> DataFrame:
-    """Turn the positions of some ``records`` into a ``line_no``, from 1 in each file.
+    """Turn the positions of a few ``records`` into a ``line_no``, from 1 in each file.
 
     Args:
         among: All lines of their files. Both must be read from the same stored rows, because
             positions differ from one scan of the raw files to the next.
     """
+    return records if is_numbered(records) else _numbered(records.join(_shifts(among), _BLOCK))
+
+
+def select_numbered(records: DataFrame, condition: Column) -> DataFrame:
+    """The ``records`` that meet ``condition``, with their ``line_no``. Pass all lines of a file."""
     if is_numbered(records):
-        return records
-    blocks = among.groupBy(*_BLOCK).agg(
+        return records.where(condition)
+    stored = materialize(records)
+    return _numbered(lookup(stored.where(condition), materialize(_shifts(stored)), _BLOCK))
+
+
+def _shifts(lines: DataFrame) -> DataFrame:
+    """Per block, what has to be added to a position to give the line number."""
+    blocks = lines.groupBy(*_BLOCK).agg(
         F.count("*").alias("n_lines"), F.max("position").alias("last_position")
     )
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("block"))
-    shifts = blocks.select(*_BLOCK, (last_line_no - F.col("last_position")).alias("shift"))
-    shifted = lookup(records, materialize(shifts), _BLOCK)
-    numbered = shifted.withColumn("line_no", F.expr("position + shift"))
-    return numbered.drop("block", "position", "shift")
+    return blocks.select(*_BLOCK, (last_line_no - F.col("last_position")).alias("shift"))
 
 
-def select_numbered(records: DataFrame, condition: Column) -> DataFrame:
-    """The ``records`` that meet ``condition``, with their ``line_no``. Pass all lines of a file."""
-    stored = records if is_numbered(records) else materialize(records)
-    return with_line_numbers(stored.where(condition), among=stored)
+def _numbered(shifted: DataFrame) -> DataFrame:
+    numbered = shifted.withColumn("line_no", F.expr("position + shift"))
+    return numbered.drop("block", "position", "shift")
 
 
 def _origin() -> list[Column]:

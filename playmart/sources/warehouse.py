@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.schemas import Table
+from playmart.session import run_together
 from playmart.sources import files, layout
 from playmart.sources.literals import literal_rows
 from playmart.sources.scratch import new_folder
@@ -213,12 +214,18 @@ class Warehouse:
                 )
 
     def _write(self, table: Table, rows: DataFrame, kept: Sequence[str]) -> Stored:
-        written = []
+        def write(laid_out: Table, part: DataFrame) -> list[str]:
+            return layout.write_rows(laid_out, part, self._new_folder(laid_out))
+
         if table.hits:
-            apart, is_hit = layout.hit_table(table), layout.is_hit(table)
-            written += layout.write_rows(apart, rows.where(is_hit), self._new_folder(apart))
-            rows = rows.where(~is_hit)
-        written += layout.write_rows(table, rows, self._new_folder(table))
+            ordinary, hits = run_together(
+                self.spark,
+                lambda: write(table, rows.where(~layout.is_hit(table))),
+                lambda: write(layout.hit_table(table), rows.where(layout.is_hit(table))),
+            )
+            written = ordinary + hits
+        else:
+            written = write(table, rows)
         self.tables[table.name] = Stored(table, (*kept, *written))
         _log.info("wrote %d folder(s) of %s", len(written), table.name)
         return Stored(table, tuple(written))
@@ -251,11 +258,3 @@ def _merge(base: dict, ours: dict, theirs: dict) -> dict:
             raise WriteConflict(f"{name} was changed by another writer")
     untouched = {name: value for name, value in theirs.items() if name not in changed}
     return untouched | {name: value for name, value in ours.items() if name in changed}
-
-
-def publish_table(name: str, rows: DataFrame, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish ``rows`` as the whole of a plain table and return them as stored."""
-    warehouse = Warehouse(rows.sparkSession, warehouse_dir)
-    stored = warehouse.replace(Table.like(name, rows), rows)
-    warehouse.publish()
-    return stored.read(warehouse.spark)

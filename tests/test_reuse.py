@@ -135,6 +135,7 @@ def test_an_erased_user_leaves_rejected_lines_and_stays_out(spark, tmp_path, war
     jobs.build_star_schema(spark, folder, warehouse_dir)
     jobs.incremental_load(spark, late, warehouse_dir)
     streams.stream_users_dim(spark, folder, warehouse_dir)
+    assert rows_of(jobs.user_level_history(spark, folder, warehouse_dir), "user_id") == [(1,)]
     assert listeners(spark, warehouse_dir) == [1]
     assert stored(spark, warehouse_dir, "rejected_lines", "line_no") == [(3,)]
     assert "Secret" not in str(published(spark, warehouse_dir))
