@@ -40,6 +40,8 @@ _PROBE = pa.schema(
     ]
 )
 
+_QUERIES_AT_ONCE = 256
+
 _log = logging.getLogger(__name__)
 
 
@@ -49,8 +51,8 @@ def nearest_neighbours(
     k: int = 20,
     recall: float = 0.96,
     calibration_queries: int = 200,
-    shard_rows: int = 4096,
-    block_queries: int = 1024,
+    shard_rows: int = 16_384,
+    block_queries: int = 4096,
 ) -> DataFrame:
     """The ``k`` entries found with the largest inner product for each of ``queries``.
 
@@ -78,7 +80,10 @@ def nearest_neighbours(
     )
 
     def rerank(visiting: pa.Table, entries: pa.Table) -> pa.Table:
-        return _rerank(visiting, entries, k)
+        by_cell = entries.sort_by("cell")
+        starts = range(0, len(visiting), _QUERIES_AT_ONCE) if len(entries) else ()
+        hits = (_rerank(visiting.slice(start, _QUERIES_AT_ONCE), by_cell, k) for start in starts)
+        return pa.concat_tables([_HIT.empty_table(), *hits])
 
     met = visitors.groupBy("shard", "block").cogroup(residents.groupBy("shard", "block"))
     best = _best(met.applyInArrow(rerank, from_arrow_schema(_HIT)), k)
@@ -154,14 +159,13 @@ def _probes(index: MultiIndex, queries: DataFrame, budget: int, shard_rows: int)
             repeated = [[value] * len(visits) for value in (query["vec_id"], vector)]
             yield pa.record_batch([list(visits), *repeated, list(visits.values())], schema=_PROBE)
 
-    return queries.mapInArrow(traverse, from_arrow_schema(_PROBE))
+    # A query is a small row but much work, so the size of their files says little about tasks.
+    n_tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return queries.repartition(n_tasks).mapInArrow(traverse, from_arrow_schema(_PROBE))
 
 
 def _rerank(probes: pa.Table, entries: pa.Table, k: int) -> pa.Table:
-    """Score each cell of a shard against the queries that visit it."""
-    if not len(probes) or not len(entries):
-        return _HIT.empty_table()
-    entries = entries.sort_by("cell")
+    """Score each cell of a shard, which is sorted by cell, against the queries that visit it."""
     queries, vectors = as_matrix(probes["query"]), as_matrix(entries["embedding"])
     visits = probes["cells"].combine_chunks()
     visited = visits.flatten().to_numpy()
