@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.ranking import top_per_group
 from playmart.sources.scratch import materialize
 
 Codebooks = tuple[np.ndarray, np.ndarray]
@@ -38,6 +39,11 @@ class MultiIndex:
         """The length of the indexed vectors."""
         return sum(codebook.shape[1] for codebook in self.codebooks)
 
+    def with_first_copies(self, n: int) -> MultiIndex:
+        """The index with, of each group of equal vectors, only the ``n`` of the least ids."""
+        first = top_per_group(self.entries, ["cell", "embedding"], ["vec_id"], n)
+        return _stored_index(first.drop("place"), self.codebooks)
+
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """The ``vec_id`` and ``embedding`` of the rows that take part in a search, one per id.
@@ -75,11 +81,7 @@ def build_index(vectors: DataFrame, sample_size: int = 20_000, cell_rows: int =
         first, second = _halves(as_matrix(embeddings))
         return pa.array(_nearest(first, left) * len(right) + _nearest(second, right), pa.int32())
 
-    entries = materialize(usable.withColumn("cell", cell_of("embedding")))
-    counts = entries.groupBy("cell").count().toArrow()
-    cell_sizes = np.zeros(n_centroids**2, np.int64)
-    cell_sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-    return MultiIndex(entries, (left, right), cell_sizes)
+    return _stored_index(usable.withColumn("cell", cell_of("embedding")), (left, right))
 
 
 def cells_by_distance(query: np.ndarray, codebooks: Codebooks) -> Iterator[int]:
@@ -109,6 +111,14 @@ def as_matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
 
 
+def _stored_index(entries: DataFrame, codebooks: Codebooks) -> MultiIndex:
+    stored = materialize(entries)
+    counts = stored.groupBy("cell").count().toArrow()
+    cell_sizes = np.zeros(math.prod(map(len, codebooks)), np.int64)
+    cell_sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+    return MultiIndex(stored, codebooks, cell_sizes)
+
+
 def _halves(vectors: np.ndarray) -> list[np.ndarray]:
     return np.array_split(vectors, 2, axis=-1)
 

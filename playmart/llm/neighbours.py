@@ -65,6 +65,8 @@ def nearest_neighbours(
         recall: The share of their true neighbours that ``calibration_queries`` must find.
         shard_rows: The entries that a task holds at once, against ``block_queries`` queries.
     """
+    # Equal vectors tie, so after the query's own and k more, no further copy can be in any list.
+    index = index.with_first_copies(k + 1)
     queries = materialize(usable_vectors(queries).where(F.size("embedding") == index.dimension))
     sample = sample_vectors(queries, calibration_queries)
     budget = max(calibrate_budget(index, sample, k, recall), k + 1)

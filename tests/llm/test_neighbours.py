@@ -42,7 +42,7 @@ def test_recall_on_the_sample(spark, samples):
     assert recall(found, vectors, range(0, len(rows), 20), 20) >= 0.9
 
 
-def test_clusters_need_few_cells_and_a_third_of_copies_spans_shards(spark):
+def test_clusters_need_few_cells_and_a_third_of_copies_is_searched_as_a_few(spark):
     random = np.random.default_rng(2)
     centres = random.normal(size=(40, 9)) * random.uniform(0.7, 1.3, (40, 1))
     vectors = centres[random.integers(40, size=3000)] + random.normal(0, 0.1, (3000, 9))
@@ -52,9 +52,10 @@ def test_clusters_need_few_cells_and_a_third_of_copies_spans_shards(spark):
     index, queries = build_index(table, sample_size=1500), table.where("vec_id % 10 = 0")
 
     assert index.cell_sizes.sum() == 3000
+    assert index.with_first_copies(6).cell_sizes.sum() == 2006
     assert calibrate_budget(index, queries.where("vec_id % 3 > 0").toArrow(), 5, 0.8) < 600
     found = nearest_neighbours(
-        index, queries, k=5, calibration_queries=100, shard_rows=256, block_queries=32
+        index, queries, k=5, calibration_queries=100, shard_rows=64, block_queries=32
     )
     assert recall(rows_of(found), vectors, range(0, 3000, 10), 5) >= 0.9
 
