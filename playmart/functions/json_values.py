@@ -30,7 +30,10 @@ _INTEGER = _DIGITS + r"\z"
 _NUMBER = _DIGITS + r"(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _DECIMAL = _DIGITS + r"(\.[0-9]{1,18}+0*)?([eE][+-]?0*[0-9]{1,2})?\z"
 
-_BEYOND_DOUBLE = r"[0-9]([0-9.]{16}|[eE]-[0-9]{3})"
+# How the parser writes a double, an array or an object, and the characters these can begin with.
+_DOUBLE_OR_NESTED = r'\A(-?[0-9]+\.[0-9]|"-?Infinity|[\[{])'
+_FIRST_CODES = tuple(b'0123456789-"[{')
+_BEYOND_DOUBLE = r":\s*+-?+(?:[0-9.]{17}|[0-9.]++[eE]-[0-9]{3})"
 # All from the last match up to the next number with a fraction or exponent, and that number.
 _NEXT_FRACTION = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)([0-9.eE+-]++)'
 
@@ -77,7 +80,7 @@ def may_be_respelled(value: str, text: str, column_type: str) -> str:
     if column_type == "double":
         return "false"
     if column_type == "string":
-        return rf"""{value} RLIKE r'\A(-?[0-9]+\.[0-9]|"-?Infinity|[\[{{])'"""
+        return f"ascii({value}) IN {_FIRST_CODES} AND {value} RLIKE r'{_DOUBLE_OR_NESTED}'"
     is_large = f"right({value}, 3) IN ('E15', 'E16', 'E17', 'E18')"
     return f"contains({value}, '.') AND ({is_large} OR {text} RLIKE r'{_BEYOND_DOUBLE}')"
 

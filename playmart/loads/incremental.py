@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import utc_date_sql
+from playmart.functions.calendar import start_time, utc_date_sql
 from playmart.loads import staging
 from playmart.loads.star import FIRST_STREAMED_KEY, HAS_MERGED, append_songplays, split_candidates
 from playmart.operators.bags import stack_tables, unseen_rows
 from playmart.operators.joins import absent_from, lookup, narrowed
 from playmart.operators.ranking import least_row
 from playmart.plans import star, updates
-from playmart.plans.plays import user_plays
+from playmart.plans.plays import all_plays, user_plays
 from playmart.schemas import (
     ARTISTS,
     MATCHED_COLUMNS,
@@ -75,12 +75,18 @@ def merge_plays(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     catalog = warehouse.read(STAGING_SONGS)
     candidates = star.fact_candidates(events, catalog, *MATCHED_COLUMNS)
     plays = user_plays(events).select(*WAITING_PLAYS.columns)
+    times = all_plays(events).select(start_time("ts").alias("start_time"))
 
     def append_matched() -> DataFrame:
-        complete, incomplete = split_candidates(least_row(candidates, PLAY_COLUMNS))
+        same_days = _on_same_days(warehouse, SONGPLAYS, times, _PLAY_DAY)
+        stored = narrowed(same_days, times, "start_time")
+        # With the flag, a pair that breaks NOT NULL stays even if it resembles a stored play.
+        sides = (rows.withColumn("ok", SONGPLAYS.is_complete()) for rows in (candidates, stored))
+        new = absent_from(*sides, [*SAME_PLAY, "ok"]).drop("ok")
+        complete, incomplete = split_candidates(least_row(new, PLAY_COLUMNS))
         return run_together(
             warehouse.spark,
-            lambda: append_songplays(warehouse, not_yet_stored(warehouse, complete)),
+            lambda: append_songplays(warehouse, complete),
             lambda: quarantine_unseen(warehouse, incomplete),
         )[0]
 

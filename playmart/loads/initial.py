@@ -34,7 +34,7 @@ from playmart.schemas import (
     USERS,
     Table,
 )
-from playmart.session import results_in_order
+from playmart.session import results_in_order, run_together
 from playmart.sources.delivery import Delivery
 from playmart.sources.lineage import start_over
 from playmart.sources.literals import literal_rows
@@ -160,15 +160,15 @@ class Load:
         return {name: stored for name, stored in work.tables.items() if name not in earlier}
 
     def _complaints(self) -> list[str]:
-        complaints = []
-        for table, limit in self.limits.items():
-            if table not in self.tables:
-                continue
+        def complaint(table: Table) -> str | None:
             rejected = self.progress.read(KEPT_OUT_OF[table])
-            n_bad, first_file = rejected.agg(F.count("*"), F.min("file_path")).first()
-            if n_bad >= limit:
-                complaints.append(f"{n_bad} bad records for {table.name}, first in {first_file}")
-        return complaints
+            n_bad, first_file = rejected.selectExpr("count(*)", "min(file_path)").collect()[0]
+            if n_bad < self.limits[table]:
+                return None
+            return f"{n_bad} bad records for {table.name}, first in {first_file}"
+
+        checks = (partial(complaint, table) for table in self.limits if table in self.tables)
+        return list(filter(None, run_together(self.progress.spark, *checks)))
 
     def _refuse(self, complaints: list[str]) -> None:
         self.progress.notes["refused"] = True

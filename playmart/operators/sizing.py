@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from weakref import WeakKeyDictionary
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
@@ -16,8 +17,6 @@ MAX_EXPANSION = 8
 
 _UNITS = ["", "k", "m", "g", "t", "p"]
 
-_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain('cost')`` shows: close for files, far too high after a join."""
@@ -37,22 +36,36 @@ def seems_small(rows: DataFrame) -> bool:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` may be broadcast. Those that seem small are measured, once per object."""
-    if not seems_small(rows):
+    """Whether ``rows`` may be broadcast. Those that seem small are measured.
+
+    The figure is remembered by plan and size, as loops and streams ask about the same rows often.
+    """
+    estimate, limit = estimated_bytes(rows), broadcast_limit(rows.sparkSession)
+    if estimate > limit:
         return False
-    if rows not in _measured:
-        _measured[rows] = unpacked_bytes(rows.coalesce(1))
-    return _measured[rows] <= MAX_EXPANSION * broadcast_limit(rows.sparkSession)
+    return _measure(_Measurable(rows.semanticHash(), estimate, rows)) <= MAX_EXPANSION * limit
+
+
+@dataclass(frozen=True)
+class _Measurable:
+    plan_hash: int
+    estimate: int
+    rows: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=32)
+def _measure(measurable: _Measurable) -> int:
+    return unpacked_bytes(measurable.rows.coalesce(1))
 
 
 def unpacked_bytes(rows: DataFrame) -> int:
     """About the memory that ``rows`` take: eight bytes per value, plus its content if longer."""
     widths = ["8L"]
-    for number, field in enumerate(rows.schema):
+    for number, column in enumerate(rows.schema):
         widths.append("8L")
-        if isinstance(field.dataType, StringType | BinaryType):
+        if isinstance(column.dataType, StringType | BinaryType):
             widths.append(f"nvl(octet_length(c{number}), 0)")
-        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+        elif isinstance(column.dataType, ArrayType | MapType | StructType):
             widths.append(f"nvl(octet_length(CAST(c{number} AS STRING)), 0)")
     numbered = rows.toDF(*(f"c{number}" for number in range(len(rows.columns))))
     return numbered.selectExpr(f"sum({' + '.join(widths)})").collect()[0][0] or 0

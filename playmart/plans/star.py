@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import calendar_parts, start_time
-from playmart.operators.joins import lookup, lookup_in_place
+from playmart.operators.joins import lookup, lookup_in_place, repeated_lookup
 from playmart.operators.ranking import greatest_row, latest_rows, least_row
 from playmart.plans.plays import TRACK, all_plays, by_track, is_play, user_plays
 from playmart.schemas import ARTISTS, PLAY_COLUMNS, PLAY_SOURCE, SONGPLAYS, SONGS, USERS, Table
@@ -58,7 +58,7 @@ def fact_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 def unmatched(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """The plays that name no catalog row."""
-    return lookup(plays, by_track(songs).distinct(), TRACK, "left_anti")
+    return repeated_lookup(plays, by_track(songs), TRACK, "left_anti")(by_track(songs).distinct())
 
 
 def last_events(events: DataFrame) -> DataFrame:
@@ -125,7 +125,8 @@ def described_fact_rows(
     """``fact_rows`` with song and artist ``attributes``, joined to the catalog before the plays."""
     entries = by_track(catalog.where(SONGS.is_complete()), "song_id", "artist_id")
     described = entries.join(attributes(SONGS, songs), "song_id", "left")
-    described = lookup(described, attributes(ARTISTS, artists), ["artist_id"], "left", entries)
+    meet_artists = repeated_lookup(described, artists, ["artist_id"], "left", sample_from=entries)
+    described = meet_artists(attributes(ARTISTS, artists))
     return _paired(all_plays(events), materialize(described)).where(SONGPLAYS.is_complete())
 
 

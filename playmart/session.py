@@ -17,6 +17,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load or micro-batch generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Plans are rendered for the event log at every adaptive step, and each sort zeroes a page.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "2m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
