@@ -14,7 +14,7 @@ import re
 import numpy as np
 from pyspark.sql import DataFrame
 
-from playmart.llm.html_blocks import CONTAINER_TAGS, Block, Step, split_blocks
+from playmart.llm.html_blocks import CONTAINER_TAGS, HEADING_TAGS, Block, Step, split_blocks
 from playmart.llm.texts import per_text
 
 # Elements, and words in classes, ids and roles, by which pages mark what surrounds an article.
@@ -27,6 +27,9 @@ FURNITURE_WORDS = frozenset(
 )
 # Words that make a class say something else than what the element is, as in "has-sidebar".
 QUALIFIERS = frozenset("category has layout no tag with without".split())
+# Elements that pages wrap their whole content in, and words that mark the top of a page instead.
+WRAPPER_TAGS = frozenset("article div form section".split())
+HEADER_WORDS = frozenset("banner header masthead".split())
 
 # The share of its ratios that a path passes on per step of the tag tree.
 NEAR_SHARE, FAR_SHARE = 0.93, 0.15
@@ -56,11 +59,15 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.35) -> DataFrame:
 def main_text(html: str, threshold: float = 0.35) -> str:
     """The blocks of one page whose tag paths score as content."""
     steps, blocks = split_blocks(html)
-    in_article, is_furniture = _regions(steps)
+    in_article, is_furniture = _regions(steps, wrappers=set())
+    if all(is_furniture[path] for path, step in enumerate(steps) if step.tag in ("article", "h1")):
+        _, is_furniture = _regions(steps, _wrappers(steps, blocks))
     blocks = [block for block in blocks if not is_furniture[block.path]]
     if not blocks:
         return ""
     ratios, unlinked_share = _path_ratios(blocks, len(steps))
+    # An article's headings often link to themselves.
+    unlinked_share[np.logical_and(in_article, [step.tag in HEADING_TAGS for step in steps])] = 1
     smoothed = _smooth(ratios, steps, in_article)
     fused = smoothed.prod(axis=1) ** (1 / smoothed.shape[1]) * unlinked_share
     fused[in_article] *= MARKED_WEIGHT
@@ -93,14 +100,32 @@ def _smooth(ratios: np.ndarray, steps: list[Step], in_article: list[bool]) -> np
     return smoothed
 
 
-def _regions(steps: list[Step]) -> tuple[list[bool], list[bool]]:
+def _wrappers(steps: list[Step], blocks: list[Block]) -> set[int]:
+    """The paths that hold a headline and most of the page's unlinked text.
+
+    If a page has no article elsewhere, these are no furniture, whatever they are called: think of
+    a form around the whole page, or of a "content-sidebar-wrap".
+    """
+    chars, has_headline = [0] * len(steps), [step.tag == "h1" for step in steps]
+    for block in blocks:
+        chars[block.path] += len(block.text) - block.link_chars
+    for path in range(len(steps) - 1, 0, -1):
+        chars[steps[path].parent] += chars[path]
+        has_headline[steps[path].parent] |= has_headline[path]
+    possible = (path for path, step in enumerate(steps) if step.tag in WRAPPER_TAGS)
+    return {path for path in possible if has_headline[path] and 2 * chars[path] > chars[0]}
+
+
+def _regions(steps: list[Step], wrappers: set[int]) -> tuple[list[bool], list[bool]]:
     """For each path, whether the markup declares it part of the article, or of the furniture."""
     in_article, is_furniture = [False], [False]
-    for parent, tag, names in steps[1:]:
+    for path, (parent, tag, names) in enumerate(steps[1:], 1):
         phrases = [set(re.findall("[a-z]+", name)) for name in names]
         words = set().union(*(phrase for phrase in phrases if not phrase & QUALIFIERS))
         is_page_header = "header" in (tag, *words) and not in_article[parent]
         is_marked = tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS) or is_page_header
+        if path in wrappers and not words & HEADER_WORDS:
+            is_marked = False
         holds_content = tag in ("html", "body", "main")
         in_article.append(in_article[parent] or tag == "article")
         is_furniture.append((is_furniture[parent] or is_marked) and not holds_content)

@@ -12,9 +12,10 @@ CONTAINER_TAGS = frozenset(
     "article aside body center details dialog div fieldset footer form header html main menu nav "
     "td".split()
 )
-BLOCK_TAGS = CONTAINER_TAGS | frozenset(
-    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li ol p "
-    "pre section summary table tbody tfoot th thead tr ul".split()
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCK_TAGS = (CONTAINER_TAGS | HEADING_TAGS).union(
+    "address blockquote caption dd dl dt figcaption figure hgroup hr li ol p pre section summary "
+    "table tbody tfoot th thead tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNREAD_TAGS = frozenset(
@@ -32,6 +33,9 @@ IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
+# Classes of adverts that stand within a line of text.
+ADVERT_CLASSES = frozenset("ad ads advert advertisement sponsored".split())
+
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -112,11 +116,16 @@ class _BlockParser(HTMLParser):
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         _, block_tag, path, is_hidden = self._stack[-1]
+        if tag in HEADING_TAGS and re.search("[-_]", attributes.get("id", "")):
+            # Such an id is the heading's own words, as in "related-work", and names no region.
+            del attributes["id"]
         if tag in BLOCK_TAGS:
             names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
             names = re.sub(r"\d+|(?<=[a-z])(?=[A-Z])", "-", names).lower()
             step = Step(path, tag, tuple(names.split()))
             block_tag, path = tag, self.paths.setdefault(step, len(self.paths))
+        elif not ADVERT_CLASSES.isdisjoint(attributes.get("class", "").lower().split()):
+            is_hidden = True
         if tag in UNREAD_TAGS:
             block_tag, is_hidden = tag, True
         if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):

@@ -32,6 +32,13 @@ LAYOUTS = {
     '<div class="c"><p>Buy now, and save!</p></div><div class="d">© 2020, a firm.</div>',
     "table": f'<table><tr><td class="l">{MENU}<td><h1>Title</h1>{BODY}<tr><td class="z">Imprint.',
     "inside a form": f"<form><div>Log in</div><main><h1>Title</h1>{BODY}</main></form>",
+    "all in one form": f"<form><nav>{MENU}</nav><div><h1>Title</h1>{BODY}</div></form>",
+    "misleading wrapper": f'<div class="content-sidebar-wrap"><article class="comments-open"><h1>'
+    f'Title</h1>{BODY}</article><div class="sidebar"><h1>More</h1><p>{OTHER}</p></div></div>',
+    "headed comments": f'<div><h1>Title</h1>{BODY}</div><div id="comments"><h1>Replies</h1>'
+    + f"<p>{OTHER}</p>" * 20,
+    "linked headings": '<article><h1><a href="/this">Title</a></h1>'
+    + BODY.replace("<h2>Part", '<h2 id="related-part"><a href="#related-part">Part</a>'),
 }
 
 
@@ -51,9 +58,11 @@ def test_the_article_is_found_in_any_layout(layout):
         ('<div class="ad">Buy, buy, buy.</div><article></article><footer>End.</footer>', ""),
         (f'<div class="ad">{OTHER}</div><article><h1>a</h1><p>b</article>', "a\nb"),
         ("plain text", "plain text"),
+        ('<p>a <span class="ad">Buy!</span> <span class="comment">b</span>', "a b"),
+        ('<div class="masthead"><h1>A site without content</h1></div>', ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_blocks_are_decoded_trimmed_and_free_of_markup(page, text):
     assert main_text(page) == text
