@@ -2,14 +2,15 @@
 
 Texts and items are normalised alike: A-Z are lowered, and ASCII characters other than letters and
 digits part the words. The items go to the texts, so the corpus is read and not shuffled. A
-benchmark too large for one automaton is split, at the price of one more scan per part.
+benchmark too large for one automaton is split, and its further parts see only the texts that a
+sieve of their windows lets through.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.automaton import ItemAutomaton, Span
+from playmart.llm.sieve import may_hold_window
 from playmart.llm.texts import per_batch, text_bytes, text_of, unpack_row
 from playmart.operators.joins import lookup
 from playmart.sources.scratch import materialize
@@ -24,6 +26,9 @@ from playmart.sources.scratch import materialize
 # Stands where a passage was. It counts as a word, so the words around it form no new run.
 OMISSION = "[…]"
 
+# A sieve takes about 1.3 times the text of its parts, and at most 4 times.
+PARTS_PER_SIEVE = 24
+
 _NORMALISED = bytes(
     byte if byte >= 0x80 or chr(byte).isalnum() else ord(" ") for byte in range(256)
 ).lower()
@@ -83,11 +88,12 @@ def _with_matches(docs: DataFrame, items: DataFrame, window: int, part_bytes: in
     n_bytes = items.select(F.sum(F.expr("octet_length(item_id) + octet_length(text)"))).first()[0]
     n_parts = math.ceil((n_bytes or 1) / part_bytes)
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
-    first, *others = (_scan(items.where(part == number), window) for number in range(n_parts))
+    first, *others = (items.where(part == number) for number in range(n_parts))
 
-    matched = docs.select(F.struct("*").alias("row"), first.alias("match")).select("row", "match.*")
+    match = _scan(first, window).alias("match")
+    matched = docs.select(F.struct("*").alias("row"), match).select("row", "match.*")
     if others:
-        matched = _merged_with(matched, docs, others)
+        matched = _merged_with(matched, docs, _further_hits(docs, others, window))
     sizes = F.transform("spans", lambda span: span["end_word"] - span["start_word"])
     n_hit = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
     return matched.withColumn("n_hit", n_hit)
@@ -110,14 +116,27 @@ def _scan(items: DataFrame, window: int) -> Column:
     return per_batch(prepare, _MATCH)
 
 
-def _merged_with(matched: DataFrame, docs: DataFrame, scans: list[Column]) -> DataFrame:
-    """Add the findings of further scans, of which only the hits are stored."""
-    digest = F.sha2(text_bytes(), 256).alias("digest")
-    hits = (docs.select(digest, s.alias("match")).where("size(match.spans) > 0") for s in scans)
-    further = reduce(DataFrame.union, map(materialize, hits)).groupBy("digest")
+def _further_hits(docs: DataFrame, parts: list[DataFrame], window: int) -> Iterator[DataFrame]:
+    """For each of the benchmark's ``parts``, the ``digest`` and ``match`` of the texts it hits."""
+    for start in range(0, len(parts), PARTS_PER_SIEVE):
+        sifted = parts[start : start + PARTS_PER_SIEVE]
+        is_suspect = may_hold_window(reduce(DataFrame.union, sifted), window, _words)
+        suspects = materialize(docs.select("text").where(is_suspect).distinct())
+        for items in sifted:
+            scanned = suspects.select(_digest(), _scan(items, window).alias("match"))
+            yield materialize(scanned.where("size(match.spans) > 0"))
+
+
+def _digest(text: str = "text") -> Column:
+    return F.sha2(text_bytes(text), 256).alias("digest")
+
+
+def _merged_with(matched: DataFrame, docs: DataFrame, hits: Iterator[DataFrame]) -> DataFrame:
+    """Add the findings of ``_further_hits``."""
+    further = reduce(DataFrame.union, hits).groupBy("digest")
     further = further.agg(F.collect_set("match").alias("more"))
-    keyed = matched.withColumn("digest", F.sha2(text_bytes("row.text"), 256))
-    both = lookup(keyed, materialize(further), ["digest"], "left", docs.select(digest))
+    keyed = matched.withColumn("digest", _digest("row.text"))
+    both = lookup(keyed, materialize(further), ["digest"], "left", docs.select(_digest()))
     return both.withColumn("more", F.coalesce("more", F.array())).select(
         "row",
         "n_words",

@@ -10,6 +10,7 @@ from playmart.llm import jobs
 from playmart.llm.automaton import ItemAutomaton
 from playmart.llm.decontamination import find_contamination, remove_contamination
 from playmart.llm.definitions import CONTAMINATION_REPORT
+from playmart.llm.sieve import may_hold_window
 from playmart.sources.literals import literal_rows
 from tests.llm.support import documents, prose, run_corpus_sql, with_clashing_columns
 from tests.support import assert_rows, assert_same_table, final_plan, rows_of
@@ -72,6 +73,15 @@ def test_odd_rows_equal_comparing_every_window(spark, part_bytes):
     assert_rows(found.select(*columns), [expected(*row) for row in rows])
 
 
+@pytest.mark.parametrize("texts", [["a b c a b", "d d", "", "c c c"], [], [""]], ids=range(3))
+def test_the_sieve_lets_exactly_the_texts_with_a_window_through(spark, texts):
+    random, items = Random(2), [(str(number), text.split()) for number, text in enumerate(texts)]
+    rows = [(n, " ".join(random.choices("abcd", k=n % 9))) for n in range(300)]
+    is_suspect = may_hold_window(literal_rows(spark, enumerate(texts), ITEM), 3, bytes.split)
+    expected = [row for row in rows if compared(row[1].split(), items, 3)[0]]
+    assert_rows(documents(spark, rows).where(is_suspect), expected)
+
+
 def test_passages_are_cut_copies_go_and_clean_documents_stay_as_they_are(spark):
     items = literal_rows(spark, [(1, "one two three four"), (2, "é left right")], ITEM)
     clean = [(1, None), (2, ""), (3, " One two,\n\nfour. "), (3, " One two,\n\nfour. ")]
