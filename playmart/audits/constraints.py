@@ -99,14 +99,36 @@ def integrity(star: dict[Table, DataFrame]) -> DataFrame:
 
 
 def width_overruns(table: Table, rows: DataFrame) -> DataFrame:
-    """Per text column: its ``width``, its longest value and how many exceed it, in bytes."""
+    """Per text column: its ``width``, its values, and how many exceed it in bytes and characters.
+
+    ``table_fits`` says whether all values of all columns fit. One pass serves the whole table.
+    """
     columns = ", ".join(
         f"struct('{table.name}' AS table_name, '{name}' AS column_name, {width} AS width,"
-        f" max(octet_length({name})) AS max_bytes,"
-        f" count_if(octet_length({name}) > {width}) AS n_too_long)"
-        for name, width in ((field.name, field.width) for field in table.fields if field.width)
+        f" count({name}) AS n_values,"
+        f" count_if(octet_length({name}) > {width}) AS n_too_long,"
+        f" count_if(length({name}) > {width}) AS n_over_chars,"
+        f" max(octet_length({name})) AS max_bytes)"
+        for name, width in table.widths.items()
     )
-    return rows.selectExpr(f"array({columns}) AS columns").select(F.inline("columns"))
+    measured = rows.selectExpr(f"array({columns}) AS columns")
+    return measured.selectExpr("inline(columns)", "array_max(columns.n_too_long) = 0 AS table_fits")
+
+
+def values_beyond_width(table: Table, rows: DataFrame) -> DataFrame:
+    """Each text with more UTF-8 bytes than its column's width, and the primary key of its row.
+
+    The row's ``user_id``, if it has one, comes along so that erasing a user reaches the value.
+    """
+    widths = table.widths.items()
+    cells = ", ".join(f"'{name}', {width}, {name}" for name, width in widths)
+    unfit = rows.where(" OR ".join(f"octet_length({name}) > {width}" for name, width in widths))
+    return unfit.selectExpr(
+        f"'{table.name}' AS table_name",
+        f"string({table.primary_key}) AS key_value",
+        "user_id" if "user_id" in table.columns else "bigint(NULL) AS user_id",
+        f"stack({len(widths)}, {cells}) AS (column_name, width, value)",
+    ).where("octet_length(value) > width")
 
 
 def incomplete_rows(table: Table, candidates: DataFrame) -> DataFrame:

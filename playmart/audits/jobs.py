@@ -131,7 +131,23 @@ def overlong_values(
     """Check the star's texts against their declared widths, which staged history may exceed."""
     warehouse = filled(spark, data_dir, warehouse_dir, *LOOKED_UP)
     tables = {SONGPLAYS: current_fact(warehouse), **{t: warehouse.read(t) for t in LOOKED_UP}}
-    return union_all(constraints.width_overruns(table, rows) for table, rows in tables.items())
+    found = union_all(constraints.width_overruns(table, rows) for table, rows in tables.items())
+    return found.select("table_name", "column_name", "width", "max_bytes", "n_too_long")
+
+
+def star_width_violations(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store each text of the star that is too long for its column, and say which tables fit.
+
+    The values go to the table ``width_violations`` with their column and key. The star stays as is.
+    """
+    audited = (SONGPLAYS, *LOOKED_UP)
+    warehouse = filled(spark, data_dir, warehouse_dir, *audited)
+    stored = list(map(warehouse.read, audited))
+    values = union_all(map(constraints.values_beyond_width, audited, stored))
+    publish_table("width_violations", values.hint("rebalance"), warehouse.root)
+    return union_all(map(constraints.width_overruns, audited, stored))
 
 
 def latest_event_per_user(spark: SparkSession, data_dir: str) -> DataFrame:

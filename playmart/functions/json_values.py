@@ -103,6 +103,19 @@ def member(value: Column, step: str | int) -> Column:
     return F.from_json(value, MapType(StringType(), StringType()), _STRICT)[step]
 
 
+def passes_through_string(text: str, key: str, below: Sequence[str | int]) -> Column:
+    """Whether a path meets a string before its end, which ``member`` might take for JSON."""
+    value = F.from_json(text, StructType([StructField(key, VariantType())]))[key]
+    passed = [value]
+    for step in below[:-1]:
+        if isinstance(step, int):
+            value = F.get(value.try_cast(ArrayType(VariantType())), step)
+        else:
+            value = value.try_cast(_ANY_KEYS)[step]
+        passed.append(value)
+    return F.array_contains(F.array(*map(F.schema_of_variant, passed)), "STRING").eqNullSafe(True)
+
+
 def as_double(value: str) -> Column:
     """The finite number that the text spells in JSON, else null."""
     number = f"TRY_CAST({value} AS DOUBLE)"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,20 +41,28 @@ SAME_PLAY = ["start_time", "user_id", "session_id", "song_id"]
 _PLAY_DAY = "CAST(start_time AS DATE)"
 
 
-def upsert(warehouse: Warehouse, table: Table, changes: DataFrame) -> DataFrame:
+def upsert(
+    warehouse: Warehouse, table: Table, changes: DataFrame, seen: DataFrame | None = None
+) -> DataFrame:
     """Let each row of ``changes``, at most one per key, replace all stored rows of its key.
 
     If the table records how recent its rows are, a change older than the stored rows is
     discarded. Returns the applied keys, with ``action`` 'inserted' or 'replaced'.
+
+    Args:
+        seen: Keys with ``as_of`` values, the greatest of which stands in for the stored one.
     """
     key = table.primary_key
     stored = warehouse.read(table, hidden=True)
     recency = F.col("as_of") if "as_of" in stored.columns else F.lit(0)
-    known = stored.groupBy(key).agg(F.max(recency).alias("_stored"))
-    is_new = F.isnull("_stored")
+    latest = F.max(recency).alias("_stored")
+    known = stored.groupBy(key).agg(latest, F.lit(True).alias("_is_known"))
+    if seen is not None:
+        known = known.drop("_stored").join(seen.groupBy(key).agg(latest), key, "left")
+    is_new = F.isnull("_is_known")
     applied = materialize(
         changes.join(known, key, "left")
-        .where(is_new | (recency >= F.col("_stored")))
+        .where(F.isnull("_stored") | (recency >= F.col("_stored")))
         .select(*stored.columns, F.when(is_new, "inserted").otherwise("replaced").alias("action"))
     )
     kept = lookup(stored, applied.select(key), [key], "left_anti")
@@ -67,34 +77,36 @@ def with_actions(warehouse: Warehouse, table: Table, applied: DataFrame) -> Data
 
 
 @temporary_intermediates()
-def merge_plays(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+def append_new_plays(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Append and return the distinct fact rows of ``events`` that are not stored yet.
 
-    Pairs that break NOT NULL are quarantined, and plays without a song wait for it.
+    Pairs that break NOT NULL are quarantined.
     """
-    catalog = warehouse.read(STAGING_SONGS)
-    candidates = star.fact_candidates(events, catalog, *MATCHED_COLUMNS)
-    plays = user_plays(events).select(*WAITING_PLAYS.columns)
+    candidates = star.fact_candidates(events, warehouse.read(STAGING_SONGS), *MATCHED_COLUMNS)
     times = all_plays(events).select(start_time("ts").alias("start_time"))
+    stored = narrowed(_on_same_days(warehouse, SONGPLAYS, times, _PLAY_DAY), times, "start_time")
+    # With the flag, a pair that breaks NOT NULL stays even if it resembles a stored play.
+    sides = (rows.withColumn("ok", SONGPLAYS.is_complete()) for rows in (candidates, stored))
+    new = absent_from(*sides, [*SAME_PLAY, "ok"]).drop("ok")
+    complete, incomplete = split_candidates(least_row(new, PLAY_COLUMNS))
+    warehouse.notes[HAS_MERGED] = True
+    return run_together(
+        warehouse.spark,
+        lambda: append_songplays(warehouse, complete),
+        lambda: quarantine_unseen(warehouse, incomplete),
+    )[0]
+
 
-    def append_matched() -> DataFrame:
-        same_days = _on_same_days(warehouse, SONGPLAYS, times, _PLAY_DAY)
-        stored = narrowed(same_days, times, "start_time")
-        # With the flag, a pair that breaks NOT NULL stays even if it resembles a stored play.
-        sides = (rows.withColumn("ok", SONGPLAYS.is_complete()) for rows in (candidates, stored))
-        new = absent_from(*sides, [*SAME_PLAY, "ok"]).drop("ok")
-        complete, incomplete = split_candidates(least_row(new, PLAY_COLUMNS))
-        return run_together(
-            warehouse.spark,
-            lambda: append_songplays(warehouse, complete),
-            lambda: quarantine_unseen(warehouse, incomplete),
-        )[0]
+def merge_plays(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """``append_new_plays``, and let the plays without a song wait for it."""
 
     def keep_unmatched() -> None:
+        plays = user_plays(events).select(*WAITING_PLAYS.columns)
         known = _on_same_days(warehouse, WAITING_PLAYS, plays, utc_date_sql("ts"))
-        warehouse.append(WAITING_PLAYS, unseen_rows(star.unmatched(plays, catalog), known))
+        unmatched = star.unmatched(plays, warehouse.read(STAGING_SONGS))
+        warehouse.append(WAITING_PLAYS, unseen_rows(unmatched, known))
 
-    warehouse.notes[HAS_MERGED] = True
+    append_matched = partial(append_new_plays, warehouse, events)
     return run_together(warehouse.spark, append_matched, keep_unmatched)[0]
 
 

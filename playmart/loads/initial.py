@@ -61,6 +61,7 @@ class Load:
     Args:
         tables: The tables to fill. They replace the published ones.
         bad_line_limit: The number of bad log lines at which the load is refused.
+        bad_file_limit: The same for song files.
 
     Attributes:
         progress: The finished tables and the rejected records, also if the load is refused.
@@ -72,10 +73,11 @@ class Load:
         warehouse_dir: str | None = None,
         tables: Sequence[Table] = (*STAGING, *STAR),
         bad_line_limit: int = BAD_LINE_LIMIT,
+        bad_file_limit: int = BAD_FILE_LIMIT,
     ):
         self.delivery = delivery
         self.tables = tables
-        self.limits = {STAGING_EVENTS: bad_line_limit, STAGING_SONGS: BAD_FILE_LIMIT}
+        self.limits = {STAGING_EVENTS: bad_line_limit, STAGING_SONGS: bad_file_limit}
         self.warehouse = Warehouse(delivery.spark, warehouse_dir)
         self.progress = Warehouse(delivery.spark, self.warehouse.root, self._branch())
         if self.progress.notes.get("refused"):

@@ -8,17 +8,21 @@ that needs tables which the warehouse lacks first builds them from the folder's
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.loads import (
+    backlog,
     colocated,
+    compaction,
     daily_summary,
     erasure,
     incremental,
+    nested,
     refresh,
+    retraction,
     staging,
     time_range,
     upkeep,
@@ -68,16 +72,22 @@ def describe_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def compact_warehouse(
-    spark: SparkSession, warehouse_dir: str, small_file_bytes: int = upkeep.SMALL_FILE_BYTES
+    spark: SparkSession,
+    warehouse_dir: str,
+    target_file_bytes: int = compaction.TARGET_FILE_BYTES,
+    tables: Sequence[str] = (),
 ) -> DataFrame:
-    """Merge the small folders that appends have left, and count them before and after."""
+    """Merge the small files that appends have left, keeping every row, key and layout.
+
+    A file is small under half of ``target_file_bytes``. Without ``tables``, all are compacted.
+    """
     warehouse = Warehouse.existing(spark, warehouse_dir)
-    counts = []
-    for name, before in list(warehouse.tables.items()):
-        upkeep.compact(warehouse, before.table, small_file_bytes)
-        counts.append((name, len(before.folders), len(warehouse.tables[name].folders)))
+    if unknown := set(tables) - warehouse.tables.keys():
+        raise ValueError(f"{warehouse_dir} has no table {min(unknown)}")
+    chosen = [warehouse.tables[name].table for name in dict.fromkeys(tables) or warehouse.tables]
+    report = compaction.compact_tables(warehouse, chosen, target_file_bytes)
     warehouse.publish()
-    return literal_rows(spark, counts, "table_name string, folders_before int, folders_after int")
+    return report
 
 
 def unused_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -94,6 +104,26 @@ def erase_users(spark: SparkSession, warehouse_dir: str, requests: str) -> DataF
     return report
 
 
+def catch_up_deliveries(
+    spark: SparkSession, warehouse_dir: str, deliveries: Sequence[str]
+) -> DataFrame:
+    """Apply a backlog of delivery folders in order, letting plays wait for songs that come later.
+
+    Returns the rows of each table of the star, and the waiting plays, after each delivery. Files
+    that are loaded already are skipped, so a repeated run loses and doubles nothing.
+    """
+    warehouse = Warehouse.existing(spark, warehouse_dir)
+    return backlog.catch_up(warehouse, [Delivery.at(spark, folder) for folder in deliveries])
+
+
+def retract_delivery(spark: SparkSession, warehouse_dir: str, day: date) -> DataFrame:
+    """Take the files delivered on one day back out of an initial load, keeping all other keys."""
+    warehouse = Warehouse.existing(spark, warehouse_dir)
+    report = retraction.retract(warehouse, day)
+    warehouse.publish()
+    return report
+
+
 def initial_load(
     spark: SparkSession,
     data_dir: str,
@@ -142,6 +172,21 @@ def load_staging_songs(
     return load.run().progress.read(STAGING_SONGS)
 
 
+@temporary_intermediates()
+def load_nested_fields(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    event_fields: Sequence[str] = nested.EVENT_FIELDS,
+    song_fields: Sequence[str] = nested.SONG_FIELDS,
+) -> DataFrame:
+    """Load fields inside nested JSON objects and arrays, each declared as 'NAME TYPE PATH'."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    rows = nested.load_fields(warehouse, Delivery.at(spark, data_dir), event_fields, song_fields)
+    warehouse.publish()
+    return rows
+
+
 def build_star_schema(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -73,9 +73,10 @@ def leaving_pending(warehouse: Warehouse) -> Iterator[None]:
 
 
 def update_catalog(warehouse: Warehouse, song_records: DataFrame) -> None:
-    """Stage each delivered song in place of the rows of its id."""
+    """Stage each delivered song in place of the rows of its id. Rows then name no file."""
     catalog, delivered = warehouse.read(STAGING_SONGS), updates.delivered_songs(song_records)
-    warehouse.replace(STAGING_SONGS, updates.current_catalog(catalog, delivered))
+    current = updates.current_catalog(catalog, delivered)
+    warehouse.replace(STAGING_SONGS, current.withColumn("file_path", F.lit(None)))
 
 
 def stage_delivery(warehouse: Warehouse, delivery: Delivery) -> tuple[DataFrame, DataFrame]:

@@ -213,5 +213,10 @@ def filled(
     return warehouse
 
 
+def dimensions_of(staged: Sequence[Table]) -> list[Table]:
+    """The looked-up dimensions that are built from any of some staging tables."""
+    return [table for table in LOOKED_UP if set(_BUILT_FROM[table]) & set(staged)]
+
+
 def _sources_of(tables: Sequence[Table]) -> list[Table]:
     return [staged for staged in STAGING if any(staged in _BUILT_FROM[table] for table in tables)]

@@ -1,9 +1,8 @@
-"""Resetting, describing, counting and compacting a warehouse."""
+"""Resetting, describing and counting a warehouse."""
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -24,10 +23,9 @@ from playmart.schemas import (
 from playmart.sources import files, layout
 from playmart.sources.lineage import start_over
 from playmart.sources.literals import literal_rows
-from playmart.sources.warehouse import Stored, Warehouse
+from playmart.sources.warehouse import Warehouse
 
 LAST_LOAD = "last_load"
-SMALL_FILE_BYTES = 16 * 2**20
 
 # Each write's folder is named by a UUID. Anything else under the root is not the warehouse's.
 _WRITE_NAME = re.compile(r"/[0-9a-f]{32}$")
@@ -92,29 +90,6 @@ def describe(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     return declarations.join(row_counts(warehouse, tables), "table_name")
 
 
-def compact(warehouse: Warehouse, table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
-    """Merge the folders of small files that share a partition. Larger files stay where they are."""
-    stored = warehouse.stored(table)
-
-    def has_small_files(folder: str) -> bool:
-        n_files, n_bytes = files.content_size(warehouse.spark, folder)
-        return n_bytes < n_files * small_file_bytes
-
-    def with_company(folders: Sequence[str]) -> list[str]:
-        labels = [layout.label_of(folder) if stored.table.partition else "" for folder in folders]
-        n_folders = Counter(labels)
-        return [folder for folder, label in zip(folders, labels) if n_folders[label] > 1]
-
-    scattered = [
-        folder
-        for part in stored.split_off_hits()
-        for folder in with_company(list(filter(has_small_files, with_company(part.folders))))
-    ]
-    if scattered:
-        rows = Stored(stored.table, tuple(scattered)).read(warehouse.spark, hidden=True)
-        warehouse.replace_folders(table, scattered, rows.hint("rebalance"))
-
-
 def unused_folders(warehouse: Warehouse) -> list[str]:
     """The data folders that this version of the warehouse does not refer to.
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.schemas import SONGPLAYS, SONGS
-from playmart.sources.layout import PARTITION
+from playmart.sources.layout import PARTITION, catalog_entry
+from playmart.sources.pruning import months_needed
 from playmart.sources.warehouse import Stored, Warehouse
 
 LISTENING_BY_DECADE = """
@@ -27,31 +28,57 @@ WHERE play_month >= CAST(:since AS DATE)
 GROUP BY ALL
 """
 
+ARTIST_AUDIENCES = """
+SELECT a.name AS artist_name, s.year AS release_year, u.gender, t.weekday, count(*) AS n_joined,
+       count(DISTINCT p.songplay_id) AS n_plays, count(DISTINCT p.user_id) AS n_listeners
+FROM songplays p
+JOIN songs s ON p.song_id = s.song_id
+JOIN artists a ON p.artist_id = a.artist_id
+JOIN users u ON p.user_id = u.user_id
+JOIN time t ON p.start_time = t.start_time
+WHERE p.start_time >= CAST(:since AS TIMESTAMP_NTZ) AND p.start_time < CAST(:until AS TIMESTAMP_NTZ)
+GROUP BY ALL
+"""
+
 # View names belong to the whole session, and another thread may ask another warehouse.
 _NAMING = Lock()
 
 
 def ask(warehouse: Warehouse, sql: str, **parameters: object) -> DataFrame:
-    """Answer ``sql`` with every table of this version as a temporary view of its name.
+    """Answer the query ``sql`` with every table of this version as a temporary view of its name.
 
-    ``songplays`` gains the column ``play_month``; a filter on it opens only those months. It is
-    the union of ``hit_songplays``, the plays of the few songs too popular for one bucket, and
-    ``ordinary_songplays``, which joins to ``songs`` on ``song_id`` without a shuffle.
+    ``songplays`` joins to ``songs`` on ``song_id`` without a shuffle, and only the months that the
+    query's bounds on ``start_time`` allow are opened. Its rows are also offered in two parts, each
+    with a ``play_month``: ``hit_songplays``, the plays of the few songs too popular for one bucket,
+    read in even splits, and ``ordinary_songplays``. A statement that is no query fails to parse.
     """
-    spark = warehouse.spark
+    spark, fact = warehouse.spark, warehouse.stored(SONGPLAYS)
+    # Only a query may stand in parentheses, so nothing can be written or dropped from here.
+    query = f"(\n{sql.strip().rstrip(';')}\n)"
 
     def with_month(stored: Stored) -> DataFrame:
         month = F.col(PARTITION).try_cast("date").alias("play_month")
         return stored.read_laid_out(spark).select(*SONGPLAYS.columns, month)
 
+    def answer_from(folders: tuple[str, ...]) -> DataFrame:
+        plays = Stored(fact.table, folders).read_laid_out(spark)
+        plays.drop(PARTITION).createOrReplaceTempView(SONGPLAYS.name)
+        return spark.sql(query, parameters)
+
     views = {name: stored.read(spark) for name, stored in warehouse.tables.items()}
     if SONGS in warehouse:
         views[SONGS.name] = warehouse.stored(SONGS).read_laid_out(spark)
     if SONGPLAYS in warehouse:
-        ordinary, hits = map(with_month, warehouse.stored(SONGPLAYS).split_off_hits())
+        ordinary, hits = map(with_month, fact.split_off_hits())
         views |= {"ordinary_songplays": ordinary, "hit_songplays": hits}
-        views[SONGPLAYS.name] = ordinary.union(hits)
+        views[SONGPLAYS.name] = fact.read_laid_out(spark).drop(PARTITION)
     with _NAMING:
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
-        return spark.sql(sql, parameters)
+        answer = spark.sql(query, parameters)
+        entry = catalog_entry(fact.table, fact.folders)
+        needed = fact.folders_of(months_needed(answer, entry, SONGPLAYS.sort_key, fact.partitions))
+        if needed != fact.folders:
+            answer = answer_from(needed)
+            views[SONGPLAYS.name].createOrReplaceTempView(SONGPLAYS.name)
+        return answer

@@ -6,14 +6,14 @@ there is one, and otherwise match the staged plays as they go.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.loads.star import filled
 from playmart.plans.fact import read_fact
 from playmart.reports import adhoc, artists, charts, listeners, sessions, subscriptions, usage
-from playmart.schemas import SONGPLAYS, SONGS
+from playmart.schemas import SONGPLAYS, SONGS, STAR
 from playmart.sources.results import publish_table
 from playmart.sources.staging import read_events
 from playmart.sources.warehouse import Warehouse
@@ -22,12 +22,28 @@ from playmart.sources.warehouse import Warehouse
 def query_warehouse(spark: SparkSession, warehouse_dir: str, sql: str) -> DataFrame:
     """Answer an ad hoc question in Spark SQL over one version of the published tables.
 
-    A filter on ``songplays.play_month`` skips the other months, and ``ordinary_songplays`` joins
-    to ``songs`` without a shuffle; ``hit_songplays`` holds the remaining plays.
+    Bounds on ``songplays.start_time`` skip the other months, and ``songplays`` joins to ``songs``
+    without a shuffle. Statements that write are refused.
     """
     return adhoc.ask(Warehouse.existing(spark, warehouse_dir), sql)
 
 
+def artist_audiences(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    start: datetime = datetime(2025, 1, 20),
+    end: datetime = datetime(2025, 2, 17),
+) -> DataFrame:
+    """Who played each artist's releases in a time range, asked of all five stored tables in SQL.
+
+    As in any plain join, a key that a dimension repeats multiplies ``n_joined``, and a play whose
+    user or artist is missing is left out. ``n_plays`` and ``n_listeners`` count distinct ids.
+    """
+    warehouse = filled(spark, data_dir, warehouse_dir, *STAR)
+    return adhoc.ask(warehouse, adhoc.ARTIST_AUDIENCES, since=str(start), until=str(end))
+
+
 def listening_by_decade(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, since: date = date.min
 ) -> DataFrame:

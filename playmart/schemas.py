@@ -84,6 +84,10 @@ class Table:
     def required(self) -> list[str]:
         return [field.name for field in self.fields if field.required]
 
+    @property
+    def widths(self) -> dict[str, int]:
+        return {field.name: field.width for field in self.fields if field.width}
+
     def is_complete(self) -> Column:
         """True for rows that meet every NOT NULL rule."""
         return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.required) or "true")
@@ -138,6 +142,7 @@ STAGING_SONGS = Table(
         Field("duration", "double"),
         Field("year", "int"),
     ),
+    hidden=fields(file_path="string"),
 )
 
 SONGPLAYS = Table(

@@ -71,7 +71,7 @@ class Delivery:
             paths = json.loads(files.read_text(self.spark, self.path_list))["jsonpaths"]
         if len(paths) != len(STAGING_EVENTS.fields):
             raise ValueError(f"need {len(STAGING_EVENTS.fields)} paths, found {len(paths)}")
-        return [_key_of(path) for path in paths]
+        return [key_of(path) for path in paths]
 
     @cached_property
     def log_lines(self) -> DataFrame:
@@ -142,7 +142,8 @@ def _is_packed(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def _key_of(json_path: str) -> feeds.Key:
+def key_of(json_path: str) -> feeds.Key:
+    """The keys and array positions of a path such as ``$.album['tags'][0]``."""
     found = list(_PATH_STEP.finditer(json_path))
     if not found or "$" + "".join(step[0] for step in found) != json_path:
         raise ValueError(f"not a path of keys and array positions: {json_path}")

@@ -45,20 +45,19 @@ def is_bad() -> Column:
 
 def parse_log_lines(lines: DataFrame, keys: Sequence[Key]) -> DataFrame:
     """Parse ``line_text``. The i-th key fills the i-th event column; over-long text is a fault."""
-    return _parse(lines, "line_text", STAGING_EVENTS, keys, check_widths=True)
+    return parse(lines, "line_text", STAGING_EVENTS, keys, check_widths=True)
 
 
 def parse_song_files(song_files: DataFrame, cut: bool = True) -> DataFrame:
     """Parse ``file_text``. Keys fill the columns of the same name; text is cut to its width."""
-    keys = STAGING_SONGS.columns
-    parsed = _parse(song_files, "file_text", STAGING_SONGS, keys, check_widths=False)
+    parsed = parse(song_files, "file_text", STAGING_SONGS, STAGING_SONGS.columns)
     return cut_to_widths(parsed, STAGING_SONGS) if cut else parsed
 
 
 def cut_to_widths(rows: DataFrame, table: Table) -> DataFrame:
     """Keep as many code points of each text as its column's declared width."""
-    widths = {field.name: field.width for field in table.fields if field.width}
-    return rows.withColumns({name: F.expr(f"left({name}, {n})") for name, n in widths.items()})
+    cut = {name: F.expr(f"left({name}, {width})") for name, width in table.widths.items()}
+    return rows.withColumns(cut)
 
 
 def steps_of(key: Key) -> tuple[str | int, ...]:
@@ -66,9 +65,10 @@ def steps_of(key: Key) -> tuple[str | int, ...]:
     return (key,) if isinstance(key, str) else key
 
 
-def _parse(
-    records: DataFrame, text: str, table: Table, keys: Sequence[Key], check_widths: bool
+def parse(
+    records: DataFrame, text: str, table: Table, keys: Sequence[Key], check_widths: bool = False
 ) -> DataFrame:
+    """Parse the column ``text``. The i-th key fills the i-th column of ``table``."""
     source = [name for name in records.columns if name != text]
     paths = {field: steps_of(key) for field, key in zip(table.fields, keys, strict=True)}
     raw = _with_raw_values(spread(records, *source), text, paths)
@@ -119,7 +119,11 @@ def _with_raw_values(records: DataFrame, text: str, paths: Mapping[Field, tuple]
             reduce(json_values.member, below, F.col(prefix + names[key]))
             for prefix in ("", "_spelled.")
         )
-        return F.nvl2("_spelled", json_values.without_marks(second), first)
+        reached = F.nvl2("_spelled", json_values.without_marks(second), first)
+        if not below:
+            return reached
+        is_blocked = json_values.passes_through_string(text, key, below)
+        return F.when(F.isnotnull(names[key]) & ~is_blocked, reached)
 
     return found.withColumns({f"_raw_{field.name}": value(*path) for field, path in paths.items()})
 

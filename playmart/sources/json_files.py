@@ -27,7 +27,7 @@ def read_log_files(reader: DataFrameReader | DataStreamReader, folder: str) -> D
     )
 
 
-def list_files(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+def list_files(reader: DataFrameReader | DataStreamReader, location: str | list[str]) -> DataFrame:
     """A row for each file at or below ``location``. A file is opened only for its ``content``."""
     return reader.load(location, "binaryFile", _WHOLE_FILE, recursiveFileLookup=True)
 

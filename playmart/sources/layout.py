@@ -15,6 +15,8 @@ from playmart.schemas import MIN_BUCKETS, Field, Table
 from playmart.sources import files
 
 PARTITION = "part"
+# Rows with this column are already dealt out to the tasks that are to write them.
+TASK = "_task"
 BYTES_PER_BUCKET = 2 * 2**30
 MAX_BUCKETS = 2**14
 # Fewer rows than this are not worth files of their own, whatever their share.
@@ -43,8 +45,8 @@ def is_hit(table: Table) -> Column:
 
 
 def hit_table(table: Table) -> Table:
-    """How the rows of the hits of ``table`` are stored: alike, but without buckets."""
-    return replace(table, name=f"hit_{table.name}", distribution=None, hits=())
+    """How the rows of the hits of ``table`` are stored: alike, but in folders of their own."""
+    return replace(table, name=f"hit_{table.name}", hits=())
 
 
 def partition_label(value: object) -> str:
@@ -93,7 +95,7 @@ def write_rows(table: Table, rows: DataFrame, folder: str) -> list[str]:
     A null in a required column fails the whole write. A very large partition or bucket is
     written by several tasks.
     """
-    spark = rows.sparkSession
+    spark, is_dealt = rows.sparkSession, TASK in rows.columns
     rows = rows.selectExpr(*(_checked(table, field) for field in table.stored_fields))
     partitioning = [PARTITION] if table.partition else []
     ordering = [table.sort_key] if table.sort_key else []
@@ -101,8 +103,9 @@ def write_rows(table: Table, rows: DataFrame, folder: str) -> list[str]:
         rows = rows.withColumn(PARTITION, F.expr(table.partition))
 
     if table.bucket_key:
-        bucket = F.expr(f"pmod(hash({table.bucket_key}), {table.buckets})")
-        rows = gather(rows.withColumn("_bucket", bucket), *partitioning, "_bucket")
+        if not is_dealt:
+            bucket = F.expr(f"pmod(hash({table.bucket_key}), {table.buckets})")
+            rows = gather(rows.withColumn("_bucket", bucket), *partitioning, "_bucket")
         writer = rows.drop("_bucket").write.bucketBy(table.buckets, table.bucket_key)
         # Spark buckets only through its catalog. Dropping the external entry keeps the files.
         entry = f"playmart_{table.name}_{uuid4().hex}"
@@ -111,7 +114,7 @@ def write_rows(table: Table, rows: DataFrame, folder: str) -> list[str]:
         )
         spark.sql(f"DROP TABLE {entry}")
     else:
-        if partitioning:
+        if partitioning and not is_dealt:
             rows = gather(rows, *partitioning)
         if ordering:
             rows = rows.sortWithinPartitions(*partitioning, *ordering)
@@ -126,13 +129,18 @@ def _checked(table: Table, field: Field) -> str:
     return f"{value} AS `{field.name}`"
 
 
+def catalog_entry(table: Table, folders: Sequence[str]) -> str:
+    """The name that some folders are registered under. They never change, so it is made of them."""
+    return f"playmart_{table.name}_{sha256(' '.join(folders).encode()).hexdigest()[:32]}"
+
+
 def read_registered(spark: SparkSession, table: Table, folders: Sequence[str]) -> DataFrame:
     """Read folders so that Spark knows their buckets, and their labels in the column ``part``.
 
     Spark learns about buckets only from its catalog, so the folders are registered as the
-    partitions of an external table. They never change, so the entry is named after them.
+    partitions of an external table.
     """
-    entry = f"playmart_{table.name}_{sha256(' '.join(folders).encode()).hexdigest()[:32]}"
+    entry = catalog_entry(table, folders)
     buckets = f"CLUSTERED BY ({table.bucket_key}) INTO {table.buckets} BUCKETS"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {entry} ({table.ddl}, {PARTITION} string, folder_no int) "

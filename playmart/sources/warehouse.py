@@ -12,7 +12,7 @@ import json
 import logging
 from collections.abc import Collection, Sequence
 from copy import copy
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,8 +59,8 @@ class Stored:
         return rows if hidden else rows.drop(*(field.name for field in self.table.hidden))
 
     def split_off_hits(self) -> tuple[Stored, Stored]:
-        """The folders in the table's own layout, and those with the rows of its hits."""
-        hit_table = layout.hit_table(self.table)
+        """The folders to be read by bucket, and those of the hits, to be read in even splits."""
+        hit_table = replace(layout.hit_table(self.table), distribution=None)
         apart = {folder for folder in self.folders if hit_table.name in folder.split("/")[-3:]}
         ordinary = tuple(folder for folder in self.folders if folder not in apart)
         return Stored(self.table, ordinary), Stored(hit_table, tuple(sorted(apart)))
@@ -68,7 +68,7 @@ class Stored:
     def read_laid_out(self, spark: SparkSession) -> DataFrame:
         """The rows with their buckets known to Spark, and their partition's label as ``part``.
 
-        Of a table with hits, read each side of ``split_off_hits`` instead.
+        Hits make their buckets large. To avoid that, read each side of ``split_off_hits``.
         """
         if self.folders:
             return layout.read_registered(spark, self.table, self.folders)

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.loads.upkeep import compact
+from playmart.loads.compaction import compact
 from playmart.schemas import Table
 from playmart.sources import files
 from playmart.sources.erased import without_erased

@@ -4,11 +4,12 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.errors import ParseException
 
 from playmart.loads import jobs
 from playmart.loads.star import wide_fact
 from playmart.operators import joins
-from playmart.reports.jobs import listening_by_decade, query_warehouse
+from playmart.reports.jobs import artist_audiences, listening_by_decade, query_warehouse
 from playmart.schemas import SONGPLAYS, SONGS, TIME
 from playmart.sources import layout
 from playmart.sources.warehouse import Warehouse
@@ -25,6 +26,10 @@ def folders(big_spark, samples, tmp_path_factory) -> tuple[str, str]:
     return data_dir, warehouse_dir
 
 
+def opened_months(result) -> set[str]:
+    return set(re.findall(r"part=(\d+-\d+)", " ".join(result.inputFiles())))
+
+
 def test_ordinary_songs_are_joined_by_bucket_and_hits_apart(big_spark, folders):
     result = jobs.colocated_song_join(big_spark, *folders)
     assert_same_table(result, defined(folders[0], "colocated_song_join"))
@@ -68,6 +73,43 @@ def test_sql_skips_months_and_joins_by_bucket(big_spark, folders):
     assert every_play.count() == defined(folders[0], "fact_rows").num_rows
 
 
+def test_plain_sql_joins_the_whole_fact_by_bucket_within_its_months(big_spark, folders):
+    result = artist_audiences(big_spark, *folders)
+    assert_same_table(result, defined(folders[0], "artist_audiences"))
+    plan = final_plan(result)
+    join = re.search(r"SortMergeJoin \[song_id.*?playmart_songs_.*?\n", plan, re.DOTALL)[0]
+    assert join.count("Bucketed: true") == 2 and "Exchange" not in join
+    assert opened_months(result) == {"2025-01", "2025-02"}
+
+
+@pytest.mark.parametrize(
+    ("condition", "months"),
+    [
+        ("start_time >= '2025-01-01' AND start_time < DATE '2025-02-01'", {"2025-01"}),
+        ("start_time BETWEEN '2025-01-31' AND '2025-02-01'", {"2025-01", "2025-02"}),
+        ("start_time = '2025-01-09' OR '2025-03-09' = start_time", {"2025-01", "2025-03"}),
+        ("start_time > '2999-01-01'", set()),
+        ("start_time > '2999-01-01' OR level = 'paid'", None),
+        ("start_time >= '2025-03-01' AND user_id > (SELECT avg(user_id) FROM songplays)", None),
+    ],
+)
+def test_only_months_that_no_scan_needs_are_skipped(big_spark, folders, condition, months):
+    sql = f"SELECT songplay_id FROM songplays WHERE {condition};"
+    result = query_warehouse(big_spark, folders[1], sql)
+    whole = Warehouse(big_spark, folders[1]).read(SONGPLAYS)
+    assert opened_months(result) == (opened_months(whole) if months is None else months)
+    unpruned = big_spark.sql(sql.replace("FROM songplays", "FROM {whole}"), whole=whole)
+    assert sorted(result.collect()) == sorted(unpruned.collect())
+
+
+def test_ad_hoc_sql_sees_the_declared_columns_and_cannot_write(big_spark, folders):
+    plays = query_warehouse(big_spark, folders[1], "SELECT * FROM songplays -- all")
+    assert plays.columns == SONGPLAYS.columns
+    for statement in ("INSERT INTO songs SELECT * FROM songs", "DROP VIEW songs"):
+        with pytest.raises(ParseException):
+            query_warehouse(big_spark, folders[1], statement)
+
+
 def test_a_filter_on_months_reaches_the_scan_of_the_time_table(big_spark, folders):
     times = Warehouse(big_spark, folders[1]).read(TIME)
     january = times.where(layout.in_months("start_time", ["2025-01-01"]))

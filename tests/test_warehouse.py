@@ -9,13 +9,23 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from playmart.audits.jobs import star_width_violations
 from playmart.loads import jobs
 from playmart.schemas import SONGPLAYS, STAGING, STAR, Field, Table, fields
 from playmart.session import run_together
 from playmart.sources import layout, scratch
 from playmart.sources.literals import literal_rows
 from playmart.sources.warehouse import Warehouse, WriteConflict
-from tests.support import assert_rows, final_plan, published, rows_of, settings
+from tests.support import (
+    assert_rows,
+    data_folder,
+    event,
+    final_plan,
+    published,
+    rows_of,
+    settings,
+    song,
+)
 
 LEFT = Table("left", (Field("id", "int", required=True), Field("name", "string")))
 RIGHT = Table("right", LEFT.fields)
@@ -118,9 +128,12 @@ def test_compaction_merges_folders_and_keeps_rows(spark, warehouse_dir):
     before = ids(spark, warehouse_dir)
     assert jobs.unused_folders(spark, warehouse_dir).count() == 0
 
-    nothing_small = jobs.compact_warehouse(spark, warehouse_dir, small_file_bytes=1)
-    assert_rows(nothing_small, [("left", 3, 3), ("split", 4, 4)])
-    assert_rows(jobs.compact_warehouse(spark, warehouse_dir), [("left", 3, 1), ("split", 4, 2)])
+    version = warehouse.version
+    nothing_small = jobs.compact_warehouse(spark, warehouse_dir, target_file_bytes=1)
+    assert nothing_small.where("files_before = files_after").count() == 2
+    assert Warehouse(spark, warehouse_dir).version == version
+    merged = jobs.compact_warehouse(spark, warehouse_dir).drop("n_keys", "files_before")
+    assert_rows(merged, [("left", 4, 0, 1), ("split", 4, 0, 2)])
     assert ids(spark, warehouse_dir) == before
 
     Path(warehouse_dir, "exports", "report").mkdir(parents=True)
@@ -128,6 +141,17 @@ def test_compaction_merges_folders_and_keeps_rows(spark, warehouse_dir):
     assert len(unused) == 6 and sum(folder.endswith("/part=0") for folder in unused) == 1
 
 
+def test_texts_beyond_their_width_are_listed_and_stay_uncut(spark, tmp_path, warehouse_dir):
+    folder = data_folder(tmp_path, [event(userid=7, level="trial")], [song()])
+    star_width_violations(spark, folder, warehouse_dir)
+    tables = published(spark, warehouse_dir)
+    assert tables["users"] == [(7, None, None, None, "trial")]
+    assert tables["width_violations"] == [
+        ("songplays", "0", 7, "level", 4, "trial"),
+        ("users", "7", 7, "level", 4, "trial"),
+    ]
+
+
 def test_reset_empties_the_seven_tables_and_no_other(spark, awkward, warehouse_dir):
     jobs.songs_dim(spark, awkward, warehouse_dir)
     warehouse = Warehouse(spark, warehouse_dir)
