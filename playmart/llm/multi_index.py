@@ -14,9 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import lookup
 from playmart.operators.ranking import top_per_group
 from playmart.sources.scratch import materialize
 
@@ -41,8 +42,8 @@ class MultiIndex:
 
     def with_first_copies(self, n: int) -> MultiIndex:
         """The index with, of each group of equal vectors, only the ``n`` of the least ids."""
-        first = top_per_group(self.entries, ["cell", "embedding"], ["vec_id"], n)
-        return _stored_index(first.drop("place"), self.codebooks)
+        first = _first_rows(self.entries, "embedding", F.col("vec_id"), n)
+        return self if first is self.entries else _stored_index(first, self.codebooks)
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     is_usable = F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda x: x != 0)
     usable = vectors.where(is_usable).select(F.col("vec_id").cast("long"), "embedding")
-    return usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    return _first_rows(usable, "vec_id", F.desc("embedding"), 1)
 
 
 def build_index(vectors: DataFrame, sample_size: int = 20_000, cell_rows: int = 16) -> MultiIndex:
@@ -111,6 +112,17 @@ def as_matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
 
 
+def _first_rows(rows: DataFrame, key: str, order: Column, limit: int) -> DataFrame:
+    """At most ``limit`` rows per ``key``. Only hashes and the larger groups are shuffled."""
+    hashed = rows.withColumn("hash", F.xxhash64(key))
+    crowded = materialize(hashed.groupBy("hash").count().where(F.col("count") > limit))
+    if crowded.isEmpty():
+        return rows
+    few, many = (lookup(hashed, crowded, ["hash"], how) for how in ("left_anti", "left_semi"))
+    first = top_per_group(many, [key], [order], limit)
+    return few.select(*rows.columns).union(first.select(*rows.columns))
+
+
 def _stored_index(entries: DataFrame, codebooks: Codebooks) -> MultiIndex:
     stored = materialize(entries)
     counts = stored.groupBy("cell").count().toArrow()
