@@ -52,7 +52,7 @@ def compact_tables(warehouse: Warehouse, tables: Sequence[Table], target_bytes:
             raise RuntimeError(f"compacting {table.name} would change {n_changed} rows")
         keys = f"count(DISTINCT {table.primary_key or 'NULL'})"
         n_rows, n_keys = after.read(spark).selectExpr("count(*)", keys).collect()[0]
-        n_files = (_data_files(spark, stored.folders).count() for stored in (before, after))
+        n_files = (_data_files(spark, stored).count() for stored in (before, after))
         return table.name, n_rows, n_keys, n_changed, *n_files
 
     counts = run_together(spark, *(partial(compacted, table) for table in tables))
@@ -68,31 +68,33 @@ def compact(warehouse: Warehouse, table: Table, target_bytes: int = TARGET_FILE_
     """
     spark = warehouse.spark
     while folders := _scattered_folders(warehouse, table, target_bytes):
-        bins = materialize(_bins(_data_files(spark, folders), target_bytes))
+        scattered = Stored(warehouse.stored(table).table, folders)
+        bins = materialize(_bins(_data_files(spark, scattered), target_bytes))
         n_tasks = bins.select(*_SLOT, "bin").distinct().count()
         # The bins of a slot go to consecutive tasks, so no two of them end up in one file.
         task = F.pmod(F.hash(*_SLOT).cast("long") + F.col("bin"), F.lit(n_tasks)).cast("int")
         tasks = bins.select("_file", task.alias(layout.TASK))
-        rows = Stored(warehouse.stored(table).table, folders).read(spark, hidden=True)
+        rows = scattered.read(spark, hidden=True)
         dealt = lookup(rows.withColumn("_file", F.col("_metadata.file_path")), tasks, ["_file"])
         warehouse.replace_folders(table, folders, dealt.repartitionById(n_tasks, layout.TASK))
 
 
-def _data_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+def _data_files(spark: SparkSession, stored: Stored) -> DataFrame:
     """Each ``_file`` with its ``n_bytes``, its slot and its ``folder`` below the warehouse's."""
-    if folders:
-        listing = json_files.list_files(spark.read, list(folders))
+    if stored.folders:
+        listing = json_files.list_files(spark.read, list(stored.folders))
         listed = listing.selectExpr("_metadata.file_path AS _file", "length AS n_bytes")
     else:
         listed = literal_rows(spark, [], "_file string, n_bytes bigint")
-    parts = enumerate(["folder", *_SLOT], 1)
-    return listed.withColumns({name: F.regexp_extract("_file", _PLACE, no) for no, name in parts})
+    groups = enumerate(["folder", *_SLOT], 1)
+    place = {name: F.regexp_extract("_file", _PLACE, number) for number, name in groups}
+    return listed.withColumns(place if stored.table.partition else place | {"label": F.lit("")})
 
 
 def _scattered_folders(warehouse: Warehouse, table: Table, target_bytes: int) -> tuple[str, ...]:
     """The folders with small files, in the partitions where two such files share a slot."""
-    prefix = f"{warehouse.root}/"
-    own = [folder for folder in warehouse.stored(table).folders if folder.startswith(prefix)]
+    prefix, stored = f"{warehouse.root}/", warehouse.stored(table)
+    own = Stored(stored.table, tuple(path for path in stored.folders if path.startswith(prefix)))
     small = _data_files(warehouse.spark, own).where(2 * F.col("n_bytes") < target_bytes)
     partitions = small.groupBy(*_PARTITION).agg(
         F.collect_set("folder").alias("folders"),
