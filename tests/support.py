@@ -194,6 +194,26 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def stages_run(spark):
+    """Yields a list that, after the block, holds the metrics of the stages that ran within it."""
+    context, group, stages = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages += map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+
+
+def shuffled_rows(stages) -> list[int]:
+    """The number of rows that each of ``stages_run`` has shuffled."""
+    return [stage.shuffleWriteRecords() for stage in stages]
+
+
 class Stopped(Exception):
     """Stands for whatever ends a job early."""
 
