@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.graphs.neighbours import neighbour_links
-from playmart.operators.joins import lookup, repeated_lookup
-from playmart.operators.sizing import gather
+from playmart.operators.joins import lookup
+from playmart.operators.link_sums import link_sums
+from playmart.operators.numbering import number_keys
 from playmart.plans.fact import Fact
 from playmart.plans.plays import SESSION
 from playmart.sources.scratch import materialize
@@ -35,27 +36,25 @@ POPULARITY_WEIGHT = 0.1
 def song_vectors(fact: Fact, dimensions: int = DIMENSIONS) -> DataFrame:
     """Per song played in a session: an ``embedding`` of length 1, and its ``n_neighbours``."""
     plays = fact.where("session_id IS NOT NULL").rows([*SESSION, "ts"], ["song_id"])
-    links = materialize(neighbour_links(plays.drop("n").distinct(), "song_id", REACH))
-    axes = [f"x{axis}" for axis in range(dimensions)]
-    degrees = links.groupBy("node").agg(F.sum("weight").alias("degree"))
-    random_start = (f"float(hash(node, '{axis}') / 2147483648D) AS {axis}" for axis in axes)
-    vectors = materialize(degrees.selectExpr("node", "degree", *random_start))
-    associations = materialize(gather(_associations(links, vectors), "node"))
-    meet = repeated_lookup(associations, vectors, ["other"])
+    plays, songs = number_keys(materialize(plays.drop("n")), ["song_id"], "node")
+    # Links are symmetric, so one direction is enough until they are weighed.
+    pairs = materialize(neighbour_links(plays, "node", REACH).where("node <= other"))
+    ends = pairs.selectExpr("stack(2, node, other) AS node", "weight", "node != other AS is_pair")
+    degrees = ends.groupBy("node").agg(
+        F.sum("weight").alias("degree"), F.count_if("is_pair").alias("n_neighbours")
+    )
+    songs = materialize(songs.join(degrees, "node"))
+    sum_up = link_sums(_associations(pairs, songs), songs.count(), 2 * pairs.count(), dimensions)
 
+    random_start = (f"float(hash(song_id, 'x{axis}') / 2147483648D)" for axis in range(dimensions))
+    vectors = songs.selectExpr("node", f"array({', '.join(random_start)}) AS vector")
+    axes = [f"vector[{axis}]" for axis in range(dimensions)]
     length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})")
+    unit = f"array({', '.join(f'float({axis} / length)' for axis in axes)}) AS vector"
     # The passes stay in one plan, so that they share a single shuffle of the links.
     for _ in range(PASSES):
-        neighbours = meet(vectors.selectExpr("node AS other", *axes)).groupBy("node")
-        sums = neighbours.agg(
-            F.expr("count(*) - 1 AS n_neighbours"),
-            *(F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes),
-        )
-        unit = (f"float({axis} / length) AS {axis}" for axis in axes)
-        vectors = sums.withColumn("length", length).selectExpr("node", "n_neighbours", *unit)
-    return vectors.select(
-        F.expr("node AS song_id"), F.array(*axes).alias("embedding"), "n_neighbours"
-    )
+        vectors = sum_up(vectors).withColumn("length", length).selectExpr("node", unit)
+    return songs.join(vectors, "node").selectExpr("song_id", "vector AS embedding", "n_neighbours")
 
 
 def cosine(first: Column | str, second: Column | str) -> Column:
@@ -80,11 +79,15 @@ def continue_queue(vectors: DataFrame, queue: Sequence[str], size: int = 10) ->
     return scored.orderBy(F.desc("score"), "song_id").limit(size)
 
 
-def _associations(links: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Weigh each link by how much more often it occurs than its songs' popularity explains."""
+def _associations(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Links both ways, weighed by how much more often they occur than popularity explains."""
     total = degrees.agg(F.sum("degree")).first()[0] or 1
-    sized = lookup(links, degrees.select("node", "degree"), ["node"])
+    sized = lookup(pairs.where("node != other"), degrees.select("node", "degree"), ["node"])
     others = degrees.selectExpr("node AS other", "degree AS other_degree")
-    information = f"greatest(ln(weight / degree * {total} / other_degree), 0)"
-    weight = f"IF(node = other, {OWN_WEIGHT}D * (degree + 1), weight * {information}) AS weight"
-    return lookup(sized, others, ["other"], sample_from=links).selectExpr("node", "other", weight)
+    weight = F.expr(f"weight * ln(weight / degree * {total} / other_degree)")
+    weighed = lookup(sized, others, ["other"], sample_from=pairs).withColumn("weight", weight)
+    both_ways = weighed.where("weight > 0").selectExpr(
+        "stack(2, node, other, other, node) AS (node, other)", "weight"
+    )
+    own = degrees.selectExpr("node", "node AS other", f"{OWN_WEIGHT}D * (degree + 1) AS weight")
+    return both_ways.union(own)

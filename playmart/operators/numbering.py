@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import long_tail_lookup
 from playmart.operators.sequences import with_running_total
 from playmart.sources.scratch import materialize
 
@@ -50,3 +51,12 @@ def number_in_order(
     tie_breaker = F.hash("_metadata.file_name", "_metadata.row_index")
     ordered = stored.withColumn("_tie", tie_breaker).orderBy(*order, "_tie").drop("_tie")
     return number_rows(materialize(ordered), name, first)[0]
+
+
+def number_keys(rows: DataFrame, keys: Sequence[str], name: str) -> tuple[DataFrame, DataFrame]:
+    """Swap the ``keys`` of stored rows, none of them null, for numbers that sort alike.
+
+    Returns the rows, which are then much cheaper to shuffle, and each number with its key.
+    """
+    numbers = materialize(number_in_order(rows.select(*keys).distinct(), keys, name))
+    return long_tail_lookup(rows, numbers, keys).drop(*keys), numbers

@@ -2,10 +2,11 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 
-from playmart.models import recommend
-from playmart.operators import joins, sizing
+from playmart.models import embeddings, recommend
+from playmart.operators import joins, link_sums, sizing
 from playmart.plans.fact import read_fact
 from playmart.sources.scratch import materialize
 from tests.support import (
@@ -73,3 +74,25 @@ def test_recommending_shuffles_no_pairs_of_a_user_and_a_linked_artist(spark, mix
 
     monkeypatch.setattr(recommend, "ROWS_PER_TASK", 2000)
     assert_rows(model.recommend(strong_links=1), lists)
+
+
+def test_link_sums_equal_the_matrix_product(spark, monkeypatch):
+    monkeypatch.setattr(link_sums, "NODES_PER_CHUNK", 7)
+    monkeypatch.setattr(link_sums, "BLOCK_BYTES", 1000)
+    links = spark.range(400).selectExpr("id % 47 AS node", "id * id % 50 AS other", "id / 8 weight")
+    vectors = spark.range(50).selectExpr("id AS node", "array(float(id), 1F) AS vector")
+    expected = np.zeros((47, 2))
+    for node, other, weight in links.collect():
+        expected[node] += (weight * other, weight)
+    sums = link_sums.link_sums(links, 50, 400, 2)(vectors)
+    assert sorted(sums.collect()) == list(enumerate(expected.tolist()))
+
+
+def test_a_song_vector_is_not_shuffled_once_for_each_task(big_spark, mixed):
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(big_spark, many_tasks), stages_run(big_spark) as stages:
+        assert len(embeddings.song_vectors(read_fact(big_spark, mixed)).collect()) == 300
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 3_000_000
