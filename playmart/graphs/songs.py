@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import HOUR_MS, slot
 from playmart.operators.joins import lookup
-from playmart.operators.numbering import number_rows
+from playmart.operators.numbering import number_keys
 from playmart.operators.pagerank import pagerank
 from playmart.operators.ranking import top_per_group
 from playmart.operators.sequences import with_previous
+from playmart.operators.sizing import per_key
 from playmart.plans.plays import SESSION, TRACK, all_plays, having
 from playmart.sources.scratch import materialize
 
@@ -19,13 +22,25 @@ NEXT_TRACK = ["next_artist", "next_song"]
 
 def transitions(events: DataFrame) -> DataFrame:
     """``n_transitions``: how often each track was directly followed by each other one."""
+    return _count_moves(_session_plays(events), TRACK)
+
+
+def _session_plays(events: DataFrame) -> DataFrame:
     columns = [*SESSION, "ts", *TRACK]
-    plays = having(all_plays(events), *columns).select(*columns).distinct()
-    steps = with_previous(plays, SESSION, slot("ts", HOUR_MS), ["ts", *TRACK]).selectExpr(
-        "previous.artist", "previous.song", "artist AS next_artist", "song AS next_song"
+    return having(all_plays(events), *columns).select(*columns)
+
+
+def _count_moves(plays: DataFrame, track: Sequence[str]) -> DataFrame:
+    """The ``transitions`` of stored plays that name their track in the columns ``track``."""
+
+    def in_order(part: DataFrame) -> DataFrame:
+        return with_previous(part.distinct(), SESSION, slot("ts", HOUR_MS), ["ts", *track])
+
+    steps = per_key(plays, SESSION, in_order).selectExpr(
+        *(f"previous.{name}" for name in track), *(f"{name} AS next_{name}" for name in track)
     )
-    moves = steps.where("artist != next_artist OR song != next_song")
-    return moves.groupBy(*TRACK, *NEXT_TRACK).agg(F.count("*").alias("n_transitions"))
+    moves = steps.where(" OR ".join(f"{name} != next_{name}" for name in track))
+    return moves.groupBy(*moves.columns).agg(F.count("*").alias("n_transitions"))
 
 
 def likely_successors(events: DataFrame, limit: int = 3) -> DataFrame:
@@ -41,11 +56,8 @@ def likely_successors(events: DataFrame, limit: int = 3) -> DataFrame:
 
 def flow_rank(events: DataFrame) -> DataFrame:
     """Each track's PageRank in the graph of transitions, to within 0.1 percent."""
-    moves = materialize(transitions(events))
-    names = materialize(moves.select(*TRACK).union(moves.select(*NEXT_TRACK)).distinct())
-    tracks = materialize(number_rows(names, "node")[0])
-
-    edges = lookup(moves, tracks.toDF("source", *TRACK), TRACK)
-    edges = lookup(edges, tracks.toDF("target", *NEXT_TRACK), NEXT_TRACK, sample_from=moves)
-    edges = materialize(edges.selectExpr("source", "target", "n_transitions AS weight"))
-    return tracks.join(pagerank(tracks, edges), "node").select(*TRACK, "score")
+    plays, tracks = number_keys(_session_plays(events), TRACK, "node")
+    moves = _count_moves(materialize(plays), ["node"])
+    edges = materialize(moves.toDF("source", "target", "weight"))
+    nodes = materialize(edges.selectExpr("stack(2, source, target) AS node").distinct())
+    return tracks.join(pagerank(nodes, edges), "node").select(*TRACK, "score")

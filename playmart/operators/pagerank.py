@@ -7,15 +7,15 @@ takes about a third of the steps of plain iteration.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import count, product
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import repeated_lookup
-from playmart.operators.sizing import gather
+from playmart.operators.joins import repeated_lookup, resident_lookup
+from playmart.operators.sizing import TASK_BYTES, estimated_bytes, gather, is_small
 from playmart.sources.scratch import materialize
 
 STEPS_PER_CHECK = 4
@@ -38,7 +38,19 @@ def pagerank(
         nodes: Stored rows with a distinct ``node``.
         edges: Stored rows of ``source``, ``target`` and a positive ``weight``.
     """
-    follow = repeated_lookup(_links(nodes, edges, damping), nodes, ["source"])
+    links = _links(nodes, edges, damping)
+    if estimated_bytes(edges) <= TASK_BYTES and is_small(nodes):
+        # Stored by target, a small graph's links are summed almost wholly before each shuffle.
+        follow = repeated_lookup(materialize(gather(links, "target")), nodes, ["source"])
+        return _settle(nodes, follow, relative_error)
+    with resident_lookup(materialize(links), ["source"]) as follow:
+        return _settle(nodes, follow, relative_error)
+
+
+def _settle(
+    nodes: DataFrame, follow: Callable[[DataFrame], DataFrame], relative_error: float
+) -> DataFrame:
+    """Let the scores ``follow`` the links until they are close enough to their limit."""
     recent = nodes.selectExpr("node", "array(1D) AS results", "array() AS changes")
     weights = [1.0]
     for n_checks in count(1):
@@ -66,16 +78,13 @@ def pagerank(
 
 
 def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The damped ``share`` of each edge, and a loop of share 0 that keeps each node in every step.
-
-    They are stored by target, so that a step can sum them almost wholly before its shuffle.
-    """
+    """Each edge's damped ``share``, and a loop of share 0 that keeps each node in every step."""
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     shares = repeated_lookup(edges, nodes, ["source"])(outflow).select(
         "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
     )
     loops = nodes.selectExpr("node AS source", "node AS target", "0D AS share")
-    return materialize(gather(shares.unionByName(loops), "target"))
+    return shares.unionByName(loops)
 
 
 def _arrivals(flows: DataFrame) -> DataFrame:

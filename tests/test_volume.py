@@ -7,6 +7,7 @@ import pytest
 
 from playmart.models import embeddings, recommend
 from playmart.operators import joins, link_sums, sizing
+from playmart.operators.pagerank import pagerank
 from playmart.plans.fact import read_fact
 from playmart.sources.scratch import materialize
 from tests.support import (
@@ -96,3 +97,12 @@ def test_a_song_vector_is_not_shuffled_once_for_each_task(big_spark, mixed):
     with settings(big_spark, many_tasks), stages_run(big_spark) as stages:
         assert len(embeddings.song_vectors(read_fact(big_spark, mixed)).collect()) == 300
     assert sum(stage.shuffleWriteBytes() for stage in stages) < 3_000_000
+
+
+def test_the_edges_are_not_shuffled_again_while_pagerank_settles(big_spark):
+    pairs = big_spark.range(100 * 100).selectExpr("id div 100 AS source", "id % 100 AS target")
+    edges = materialize(pairs.selectExpr("*", "IF(target = source div 2, 200, 1) AS weight"))
+    with stages_run(big_spark) as stages:
+        scores = dict(pagerank(big_spark.range(100).toDF("node"), edges).collect())
+    assert sum(scores.values()) == pytest.approx(1)
+    assert sum(n >= 100 * 100 for n in shuffled_rows(stages)) == 2
