@@ -15,7 +15,7 @@ from playmart.loads.incremental import append_new_plays, upsert
 from playmart.loads.staging import stage_delivery
 from playmart.loads.upkeep import row_counts
 from playmart.operators.bags import union_all
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, narrowed
 from playmart.plans import star, updates
 from playmart.plans.plays import PLAY_PAGE, TRACK, by_track, user_plays
 from playmart.schemas import (
@@ -28,6 +28,7 @@ from playmart.schemas import (
     WAITING_PLAYS,
 )
 from playmart.session import run_together
+from playmart.sources import layout
 from playmart.sources.delivery import Delivery
 from playmart.sources.scratch import materialize, temporary_intermediates
 from playmart.sources.warehouse import Warehouse
@@ -59,27 +60,42 @@ def _apply(warehouse: Warehouse, delivery: Delivery) -> None:
     (events, song_records), waiting = run_together(
         warehouse.spark, lambda: stage_delivery(warehouse, delivery), lambda: _waiting(before)
     )
-    plays = _plays(events).unionByName(waiting)
+    # Few songs of the catalog are awaited, so the waiting plays can usually meet them in place.
+    awaited = materialize(narrowed(by_track(_songs(warehouse)), waiting, *TRACK).distinct())
     run_together(
         warehouse.spark,
         lambda: upsert(warehouse, USERS, star.last_plays(events), users_seen),
         lambda: upsert(warehouse, SONGS, updates.delivered_songs(song_records)),
         lambda: upsert(warehouse, ARTISTS, updates.delivered_artists(song_records), artists_seen),
-        lambda: append_new_plays(warehouse, _with_released(warehouse, events, waiting)),
-        lambda: warehouse.replace(WAITING_PLAYS, _songless(warehouse, plays)),
+        lambda: append_new_plays(warehouse, _with_released(events, waiting, awaited)),
+        lambda: _keep_waiting(warehouse, events, waiting, awaited),
     )
 
 
 def _waiting(warehouse: Warehouse) -> DataFrame:
     """The stored waiting plays or, before the first delivery, those of the staged history."""
-    if WAITING_PLAYS in warehouse:
-        return warehouse.read(WAITING_PLAYS)
-    return materialize(_songless(warehouse, _plays(warehouse.read(STAGING_EVENTS))))
+    if WAITING_PLAYS not in warehouse:
+        staged = _plays(warehouse.read(STAGING_EVENTS))
+        warehouse.replace(WAITING_PLAYS, _in_place(_songless(warehouse, staged)))
+    return warehouse.read(WAITING_PLAYS)
 
 
-def _with_released(warehouse: Warehouse, events: DataFrame, waiting: DataFrame) -> DataFrame:
+def _keep_waiting(
+    warehouse: Warehouse, events: DataFrame, waiting: DataFrame, awaited: DataFrame
+) -> None:
+    """Store the plays that still wait, and those that begin to."""
+    warehouse.replace(WAITING_PLAYS, _in_place(lookup(waiting, awaited, TRACK, "left_anti")))
+    warehouse.append(WAITING_PLAYS, _songless(warehouse, _plays(events)))
+
+
+def _in_place(plays: DataFrame) -> DataFrame:
+    """Have each task write its own rows, instead of shuffling them by month."""
+    return plays.withColumn(layout.TASK, F.spark_partition_id())
+
+
+def _with_released(events: DataFrame, waiting: DataFrame, awaited: DataFrame) -> DataFrame:
     """The ``events``, and as further events the ``waiting`` plays whose song has come."""
-    released = materialize(lookup(waiting, by_track(_songs(warehouse)), TRACK, "left_semi"))
+    released = materialize(lookup(waiting, awaited, TRACK, "left_semi"))
     as_events = released.withColumn("page", F.lit(PLAY_PAGE))
     return events.select(*as_events.columns).union(as_events)
 

@@ -38,6 +38,7 @@ from playmart.sources.warehouse import Warehouse
 # A delivered fact row that agrees with a stored one in these columns is a resent play.
 SAME_PLAY = ["start_time", "user_id", "session_id", "song_id"]
 
+_MOMENT = ["start_time", "user_id"]
 _PLAY_DAY = "CAST(start_time AS DATE)"
 
 
@@ -83,11 +84,13 @@ def append_new_plays(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     Pairs that break NOT NULL are quarantined.
     """
     candidates = star.fact_candidates(events, warehouse.read(STAGING_SONGS), *MATCHED_COLUMNS)
-    times = all_plays(events).select(start_time("ts").alias("start_time"))
-    stored = narrowed(_on_same_days(warehouse, SONGPLAYS, times, _PLAY_DAY), times, "start_time")
+    times = all_plays(events).select(start_time("ts"), "userid").toDF(*_MOMENT)
+    stored = narrowed(_on_same_days(warehouse, SONGPLAYS, times, _PLAY_DAY), times, *_MOMENT)
     # With the flag, a pair that breaks NOT NULL stays even if it resembles a stored play.
-    sides = (rows.withColumn("ok", SONGPLAYS.is_complete()) for rows in (candidates, stored))
-    new = absent_from(*sides, [*SAME_PLAY, "ok"]).drop("ok")
+    is_ok = SONGPLAYS.is_complete().alias("ok")
+    # Few plays are resent, but only their true size lets Spark broadcast them.
+    stored = materialize(stored.select(*SAME_PLAY, is_ok))
+    new = absent_from(candidates.select("*", is_ok), stored, stored.columns).drop("ok")
     complete, incomplete = split_candidates(least_row(new, PLAY_COLUMNS))
     warehouse.notes[HAS_MERGED] = True
     return run_together(
@@ -123,7 +126,7 @@ def not_yet_stored(warehouse: Warehouse, plays: DataFrame, among: str = "true")
         among: A condition on the stored rows that count.
     """
     known = _on_same_days(warehouse, SONGPLAYS, plays, _PLAY_DAY).where(among)
-    return materialize(absent_from(plays, narrowed(known, plays, "start_time"), SAME_PLAY))
+    return materialize(absent_from(plays, narrowed(known, plays, *_MOMENT), SAME_PLAY))
 
 
 def _on_same_days(warehouse: Warehouse, table: Table, rows: DataFrame, day: str) -> DataFrame:

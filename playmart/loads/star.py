@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.loads.colocated import join_songs
 from playmart.operators.numbering import number_rows
-from playmart.operators.sizing import estimated_bytes
+from playmart.operators.sizing import SPREAD_BYTES, estimated_bytes
 from playmart.plans import star
 from playmart.schemas import (
     ARTISTS,
@@ -76,9 +76,10 @@ def create_bucketed(warehouse: Warehouse, tables: Sequence[Table], n_bytes: int)
             warehouse.create(replace(table, buckets=buckets))
 
 
-def split_candidates(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_candidates(candidates: DataFrame, *order: str) -> tuple[DataFrame, DataFrame]:
     """Compute candidate fact rows once; return those that meet NOT NULL and those that do not."""
-    stored = materialize(candidates.withColumn("ok", SONGPLAYS.is_complete().cast("int")), "ok")
+    flagged = candidates.withColumn("ok", SONGPLAYS.is_complete().cast("int"))
+    stored = materialize(flagged.sortWithinPartitions("ok", *order) if order else flagged, "ok")
     return stored.where("ok = 1").drop("ok"), stored.where("ok = 0").select(*PLAY_COLUMNS)
 
 
@@ -120,7 +121,10 @@ def _append_numbered(warehouse: Warehouse, stored_rows: DataFrame) -> Stored:
 def fill_songplays(warehouse: Warehouse) -> None:
     """Fill the empty fact table with keys from 0, and quarantine the pairs that break NOT NULL."""
     events, songs = map(warehouse.read, STAGING)
-    complete, incomplete = split_candidates(star.fact_candidates(events, songs, *MATCHED_COLUMNS))
+    candidates = star.fact_candidates(events, songs, *MATCHED_COLUMNS)
+    # Side by side, the plays of a song compress much better, in files and in the later shuffle.
+    order = ["song_id"] if estimated_bytes(events) > SPREAD_BYTES else []
+    complete, incomplete = split_candidates(candidates, *order)
     restart_fact(warehouse)
     run_together(
         warehouse.spark,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import calendar_parts, start_time
-from playmart.operators.joins import lookup, lookup_in_place, repeated_lookup
+from playmart.operators.joins import long_tail_lookup, lookup_in_place, repeated_lookup
 from playmart.operators.ranking import greatest_row, latest_rows, least_row
 from playmart.plans.plays import TRACK, all_plays, by_track, is_play, user_plays
 from playmart.schemas import ARTISTS, PLAY_COLUMNS, PLAY_SOURCE, SONGPLAYS, SONGS, USERS, Table
@@ -41,7 +41,8 @@ def pair_with_songs(plays: DataFrame, songs: DataFrame, *of_song: str) -> DataFr
 
 
 def _paired(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    timed = lookup(plays.select(*PLAY_SOURCE), catalog, TRACK).withColumn("ts", start_time("ts"))
+    pairs = long_tail_lookup(plays.select(*PLAY_SOURCE), catalog, TRACK)
+    timed = pairs.withColumn("ts", start_time("ts"))
     named = timed.withColumnsRenamed({**EVENT_NAMES, "ts": "start_time"})
     return named.select(*PLAY_COLUMNS, *catalog.drop(*TRACK, *PLAY_COLUMNS).columns)
 
@@ -58,7 +59,8 @@ def fact_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 def unmatched(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """The plays that name no catalog row."""
-    return repeated_lookup(plays, by_track(songs), TRACK, "left_anti")(by_track(songs).distinct())
+    tracks = by_track(songs)
+    return long_tail_lookup(plays, tracks.distinct(), TRACK, "left_anti", like=tracks)
 
 
 def last_events(events: DataFrame) -> DataFrame:

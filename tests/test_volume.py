@@ -5,6 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from playmart.loads import jobs as loads
 from playmart.models import embeddings, recommend
 from playmart.operators import joins, link_sums, sizing
 from playmart.operators.pagerank import pagerank
@@ -14,11 +15,13 @@ from tests.support import (
     assert_rows,
     data_folder,
     event,
+    log_file,
     ms,
     rows_of,
     settings,
     shuffled_rows,
     song,
+    song_file,
     stages_run,
 )
 
@@ -106,3 +109,30 @@ def test_the_edges_are_not_shuffled_again_while_pagerank_settles(big_spark):
         scores = dict(pagerank(big_spark.range(100).toDF("node"), edges).collect())
     assert sum(scores.values()) == pytest.approx(1)
     assert sum(n >= 100 * 100 for n in shuffled_rows(stages)) == 2
+
+
+@pytest.fixture(scope="module")
+def popular(tmp_path_factory) -> str:
+    """A data folder with a few hits and a long tail. The catalog lacks every other song."""
+    random = Random(2)
+    numbers = [random.randrange(20 if random.random() < 0.9 else 600) for _ in range(N_PLAYS)]
+    lines = log_file(plays_of(numbers[:1000], since="2025-01-06T00:00:30"))
+    files = [song_file(row, f"songs/{row['song_id']}.json") for row in catalog([1, 101])]
+    folder = tmp_path_factory.mktemp("popular")
+    return data_folder(folder, plays_of(numbers), catalog(range(0, 3000, 2)), lines, files)
+
+
+def test_a_backlog_does_not_shuffle_all_staged_plays(spark, popular, warehouse_dir):
+    loads.build_star_schema(spark, popular, warehouse_dir)
+    with settings(spark, SMALL_BROADCASTS), stages_run(spark) as stages:
+        (sizes,) = loads.catch_up_deliveries(spark, warehouse_dir, [popular]).collect()
+    assert sizes.n_songplays + sizes.n_waiting == N_PLAYS + 1000
+    assert max(shuffled_rows(stages)) < N_PLAYS
+
+
+def test_stored_rows_are_narrowed_by_more_keys_than_can_be_broadcast(spark):
+    stored = spark.range(20_000).selectExpr("nullif(id, 0) AS key")
+    rows = materialize(stored.where("nvl(key, 0) % 50 = 0"))
+    with settings(spark, SMALL_BROADCASTS):
+        kept = set(rows_of(joins.narrowed(stored, rows, "key")))
+    assert kept >= set(rows_of(rows)) and len(kept) < 4000
