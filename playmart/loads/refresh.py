@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from playmart.loads import star
 from playmart.loads.staging import stage_delivery
-from playmart.operators.bags import compare_rows, union_all
-from playmart.schemas import SONGPLAYS, STAR
+from playmart.loads.versions import compare_versions
+from playmart.operators.bags import union_all
+from playmart.schemas import SONGPLAYS, STAR, Table
 from playmart.sources.delivery import Delivery
 from playmart.sources.warehouse import Warehouse
 
@@ -18,14 +19,14 @@ def refresh(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
 
     Generated keys are left out of the comparison, since a rebuild hands them out anew.
     """
-
-    def comparable() -> list[DataFrame]:
-        return [warehouse.read(table).drop(SONGPLAYS.primary_key) for table in STAR]
-
-    old_star = comparable()
+    before = warehouse.snapshot()
     stage_delivery(warehouse, delivery)
     star.fill(warehouse, *STAR)
-    return union_all(
-        compare_rows(old, new).select(F.lit(table.name).alias("table_name"), "*")
-        for table, old, new in zip(STAR, old_star, comparable())
-    )
+
+    def changes(table: Table) -> DataFrame:
+        columns = [name for name in table.columns if name != SONGPLAYS.primary_key]
+        versions = before.stored(table), warehouse.stored(table)
+        counts = compare_versions(warehouse.spark, *versions, columns)
+        return counts.select(F.lit(table.name).alias("table_name"), "*")
+
+    return union_all(map(changes, STAR))

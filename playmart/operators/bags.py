@@ -40,7 +40,12 @@ def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
 def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """Count both sides and the rows that either lacks. Each copy needs its own counterpart."""
     signed = before.withColumn("_new", F.lit(0)).unionByName(after.withColumn("_new", F.lit(1)))
-    copies = signed.groupBy(*before.columns).agg(
+    return compare_sides(signed)
+
+
+def compare_sides(signed: DataFrame) -> DataFrame:
+    """``compare_rows`` for both sides in one DataFrame, where ``_new`` is 0 before and 1 after."""
+    copies = signed.groupBy(*signed.drop("_new").columns).agg(
         F.sum(1 - F.col("_new")).alias("_before"), F.sum("_new").alias("_after")
     )
     totals = {

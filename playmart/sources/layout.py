@@ -135,7 +135,13 @@ def catalog_entry(table: Table, folders: Sequence[str]) -> str:
 
 
 def read_registered(spark: SparkSession, table: Table, folders: Sequence[str]) -> DataFrame:
-    """Read folders so that Spark knows their buckets, and their labels in the column ``part``.
+    """Read folders so that Spark knows their buckets, and their labels in the column ``part``."""
+    rows = register(spark, table, folders)
+    return rows.select(*table.columns, *[PARTITION] * bool(table.partition))
+
+
+def register(spark: SparkSession, table: Table, folders: Sequence[str]) -> DataFrame:
+    """All stored columns by bucket, with ``part`` and each row's ``folder_no`` among ``folders``.
 
     Spark learns about buckets only from its catalog, so the folders are registered as the
     partitions of an external table.
@@ -153,7 +159,7 @@ def read_registered(spark: SparkSession, table: Table, folders: Sequence[str]) -
         for no, path in enumerate(folders)
     )
     spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {partitions}")
-    return spark.table(entry).select(*table.columns, *[PARTITION] * bool(table.partition))
+    return spark.table(entry)
 
 
 def _quoted(text: str) -> str:

@@ -13,7 +13,9 @@ from playmart.plans.fact import read_fact
 from playmart.sources.scratch import materialize
 from tests.support import (
     assert_rows,
+    assert_same_table,
     data_folder,
+    defined,
     event,
     log_file,
     ms,
@@ -136,3 +138,14 @@ def test_stored_rows_are_narrowed_by_more_keys_than_can_be_broadcast(spark):
     with settings(spark, SMALL_BROADCASTS):
         kept = set(rows_of(joins.narrowed(stored, rows, "key")))
     assert kept >= set(rows_of(rows)) and len(kept) < 4000
+
+
+def test_a_refresh_compares_old_and_new_plays_in_place(spark, tmp_path):
+    plays = [event(artist=f"N{no % 300}", userid=no % 50, session_id=no) for no in range(N_PLAYS)]
+    lines = log_file([*plays[:9], *plays_of([7] * 500, since="2025-04-01")])
+    files = [song_file(song(song_id="S5", title="Renamed"))]
+    folder = data_folder(tmp_path, plays, catalog(range(300)), lines, files)
+    report = loads.full_refresh(spark, folder)
+    with stages_run(spark) as stages:
+        assert_same_table(report, defined(folder, "full_refresh"))
+    assert sum(shuffled_rows(stages)) < N_PLAYS / 2
