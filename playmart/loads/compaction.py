@@ -15,7 +15,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.bags import compare_rows
+from playmart.loads.versions import compare_versions
 from playmart.operators.joins import lookup
 from playmart.schemas import Table
 from playmart.session import run_together
@@ -117,8 +117,6 @@ def _changed_rows(spark: SparkSession, before: Stored, after: Stored) -> int:
     if before == after:
         return 0
     shared = set(before.folders) & set(after.folders)
-    old, new = (
-        Stored(side.table, tuple(set(side.folders) - shared)).read(spark, hidden=True)
-        for side in (before, after)
-    )
-    return compare_rows(old, new).selectExpr("rows_added + rows_removed").collect()[0][0]
+    old, new = (Stored(side.table, tuple(set(side.folders) - shared)) for side in (before, after))
+    counts = compare_versions(spark, old, new, [field.name for field in after.table.stored_fields])
+    return counts.selectExpr("rows_added + rows_removed").collect()[0][0]

@@ -10,7 +10,9 @@ from playmart.models import embeddings, recommend
 from playmart.operators import joins, link_sums, sizing
 from playmart.operators.pagerank import pagerank
 from playmart.plans.fact import read_fact
+from playmart.schemas import Table, fields
 from playmart.sources.scratch import materialize
+from playmart.sources.warehouse import Warehouse
 from tests.support import (
     assert_rows,
     assert_same_table,
@@ -149,3 +151,16 @@ def test_a_refresh_compares_old_and_new_plays_in_place(spark, tmp_path):
     with stages_run(spark) as stages:
         assert_same_table(report, defined(folder, "full_refresh"))
     assert sum(shuffled_rows(stages)) < N_PLAYS / 2
+
+
+def test_compaction_shuffles_rows_to_merge_them_but_not_to_check_them(spark, warehouse_dir):
+    table = Table("plays", fields(id="bigint", song="string"), distribution="song", buckets=2)
+    warehouse = Warehouse(spark, warehouse_dir)
+    for start in (0, 1):
+        ids = spark.range(start, N_PLAYS, 2)
+        warehouse.append(table, ids.selectExpr("id", "string(id % 101) AS song"))
+    warehouse.publish()
+    with stages_run(spark) as stages:
+        report = rows_of(loads.compact_warehouse(spark, warehouse_dir))
+    assert report == [("plays", N_PLAYS, 0, 0, 4, 2)]
+    assert sum(shuffled_rows(stages)) < 1.1 * N_PLAYS
