@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.sizing import per_key
 from playmart.sources.literals import literal_rows
 
 
@@ -27,14 +28,20 @@ def stack_tables(parts: Sequence[tuple[str, DataFrame]], ddl: str) -> DataFrame:
     return reduce(DataFrame.union, named, literal_rows(spark, blanks, f"table_name string, {ddl}"))
 
 
-def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+def unseen_rows(rows: DataFrame, stored: DataFrame, deal_by: Sequence[str] = ()) -> DataFrame:
     """The distinct ``rows`` that equal no stored row; null equals null.
 
-    This takes one shuffle where ``subtract`` takes three, and copies are combined before it.
+    This takes one shuffle where ``subtract`` takes three. Copies are combined before it or, given
+    some columns to ``deal_by``, after it in tasks of a bounded size.
     """
+
+    def never_seen(part: DataFrame) -> DataFrame:
+        copies = part.groupBy(*rows.columns)
+        return copies.agg(F.max("_seen").alias("_seen")).where("NOT _seen").drop("_seen")
+
     seen = stored.selectExpr(*rows.columns, "true AS _seen")
-    copies = rows.selectExpr("*", "false AS _seen").union(seen).groupBy(*rows.columns)
-    return copies.agg(F.max("_seen").alias("_seen")).where("NOT _seen").drop("_seen")
+    both = rows.selectExpr("*", "false AS _seen").union(seen)
+    return per_key(both, deal_by, never_seen) if deal_by else never_seen(both)
 
 
 def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:

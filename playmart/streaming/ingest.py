@@ -12,7 +12,8 @@ from playmart.functions.calendar import start_time, utc_date_sql
 from playmart.loads.staging import append_events, leaving_pending, not_in_files
 from playmart.operators.bags import unseen_rows
 from playmart.operators.joins import lookup, narrowed
-from playmart.plans.plays import TRACK, by_track, having, user_plays
+from playmart.operators.sizing import per_key
+from playmart.plans.plays import SESSION, TRACK, by_track, having, user_plays
 from playmart.schemas import (
     LOADED_LOGS,
     LOGS_BEFORE_STREAM,
@@ -65,10 +66,11 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, keys: Sequence[feeds.Key]
 
 def keep_first_copies(warehouse: Warehouse, events: DataFrame) -> None:
     """Append the events not seen before. Copies share their time, so only their days are read."""
-    unseen = events.distinct()
     if warehouse.is_filled(DISTINCT_EVENTS):
         same_days = warehouse.read(DISTINCT_EVENTS, partitions_of(DISTINCT_EVENTS, events))
-        unseen = unseen_rows(events, narrowed(same_days, events, "ts"))
+        unseen = unseen_rows(events, narrowed(same_days, events, "ts"), SESSION)
+    else:
+        unseen = per_key(events, SESSION, lambda part: part.distinct())
     warehouse.append(DISTINCT_EVENTS, unseen)
 
 

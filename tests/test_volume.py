@@ -12,7 +12,9 @@ from playmart.operators.pagerank import pagerank
 from playmart.plans.fact import read_fact
 from playmart.schemas import Table, fields
 from playmart.sources.scratch import materialize
+from playmart.sources.staging import read_events
 from playmart.sources.warehouse import Warehouse
+from playmart.streaming import ingest
 from tests.support import (
     assert_rows,
     assert_same_table,
@@ -164,3 +166,14 @@ def test_compaction_shuffles_rows_to_merge_them_but_not_to_check_them(spark, war
         report = rows_of(loads.compact_warehouse(spark, warehouse_dir))
     assert report == [("plays", N_PLAYS, 0, 0, 4, 2)]
     assert sum(shuffled_rows(stages)) < 1.1 * N_PLAYS
+
+
+def test_resent_events_are_removed_in_more_tasks_as_batches_grow(spark, mixed, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_BYTES", 2000)
+    monkeypatch.setattr(sizing, "SAMPLE_FRACTION", 1.0)
+    warehouse, events = Warehouse(spark), read_events(spark, mixed)
+    for batch in (events.union(events).where("userid < 200"), events):
+        with stages_run(spark) as stages:
+            ingest.keep_first_copies(warehouse, batch)
+        assert max(stage.numTasks() for stage in stages) > 40
+    assert rows_of(warehouse.read(ingest.DISTINCT_EVENTS)) == rows_of(events)
