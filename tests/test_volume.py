@@ -177,3 +177,11 @@ def test_resent_events_are_removed_in_more_tasks_as_batches_grow(spark, mixed, m
             ingest.keep_first_copies(warehouse, batch)
         assert max(stage.numTasks() for stage in stages) > 40
     assert rows_of(warehouse.read(ingest.DISTINCT_EVENTS)) == rows_of(events)
+
+
+def test_a_delivery_does_not_shuffle_the_history(spark, popular, warehouse_dir):
+    loads.build_star_schema(spark, popular, warehouse_dir)
+    with settings(spark, SMALL_BROADCASTS), stages_run(spark) as stages:
+        report = loads.incremental_load(spark, popular, warehouse_dir)
+    assert_same_table(report, defined(popular, "incremental_load"))
+    assert max(shuffled_rows(stages)) < N_PLAYS
