@@ -185,3 +185,11 @@ def test_a_delivery_does_not_shuffle_the_history(spark, popular, warehouse_dir):
         report = loads.incremental_load(spark, popular, warehouse_dir)
     assert_same_table(report, defined(popular, "incremental_load"))
     assert max(shuffled_rows(stages)) < N_PLAYS
+
+
+def test_a_merge_shuffles_only_matched_plays_and_the_long_tail(spark, popular):
+    with settings(spark, SMALL_BROADCASTS), stages_run(spark) as stages:
+        keys = sorted(row.songplay_id for row in loads.merge_songplays(spark, popular).collect())
+    n_stored = defined(popular, "fact_rows").num_rows
+    assert keys and keys == list(range(n_stored, n_stored + len(keys)))
+    assert max(shuffled_rows(stages)) < N_PLAYS
