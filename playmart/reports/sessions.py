@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playmart.functions.calendar import HOUR_MS, MINUTE_MS, SECOND_MS, month_start, slot
 from playmart.operators.joins import lookup
 from playmart.operators.sequences import with_next_greater, with_previous, with_running_total
+from playmart.operators.sizing import per_key
 from playmart.plans.plays import SESSION, TRACK, having, is_play, user_plays
 from playmart.sources.scratch import materialize
 
@@ -19,7 +20,11 @@ def session_summary(events: DataFrame) -> DataFrame:
 
     Events that were sent twice count once.
     """
-    sessions = having(events, *SESSION, "ts").distinct().groupBy(*SESSION)
+    return per_key(having(events, *SESSION, "ts"), SESSION, _summarise)
+
+
+def _summarise(events: DataFrame) -> DataFrame:
+    sessions = events.distinct().groupBy(*SESSION)
     summary = sessions.agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),

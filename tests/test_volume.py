@@ -10,6 +10,7 @@ from playmart.models import embeddings, recommend
 from playmart.operators import joins, link_sums, sizing
 from playmart.operators.pagerank import pagerank
 from playmart.plans.fact import read_fact
+from playmart.reports.jobs import session_summary
 from playmart.schemas import Table, fields
 from playmart.sources.scratch import materialize
 from playmart.sources.staging import read_events
@@ -168,6 +169,16 @@ def test_compaction_shuffles_rows_to_merge_them_but_not_to_check_them(spark, war
     assert sum(shuffled_rows(stages)) < 1.1 * N_PLAYS
 
 
+def test_sessions_are_summarised_after_a_single_shuffle(spark, mixed, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_BYTES", 2000)
+    monkeypatch.setattr(sizing, "SAMPLE_FRACTION", 1.0)
+    summary = session_summary(spark, mixed)
+    with stages_run(spark) as stages:
+        assert_same_table(summary, defined(mixed, "session_summary"))
+    assert sum(shuffled_rows(stages)) == N_PLAYS
+    assert max(stage.numTasks() for stage in stages) > 20
+
+
 def test_resent_events_are_removed_in_more_tasks_as_batches_grow(spark, mixed, monkeypatch):
     monkeypatch.setattr(sizing, "TASK_BYTES", 2000)
     monkeypatch.setattr(sizing, "SAMPLE_FRACTION", 1.0)
