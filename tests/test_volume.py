@@ -204,3 +204,10 @@ def test_a_merge_shuffles_only_matched_plays_and_the_long_tail(spark, popular):
     n_stored = defined(popular, "fact_rows").num_rows
     assert keys and keys == list(range(n_stored, n_stored + len(keys)))
     assert max(shuffled_rows(stages)) < N_PLAYS
+
+
+def test_late_songs_are_found_without_shuffling_all_plays(spark, popular):
+    with settings(spark, SMALL_BROADCASTS), stages_run(spark) as stages:
+        recovered = loads.backfill_late_songs(spark, popular)
+    assert_same_table(recovered, defined(popular, "backfill_late_songs"))
+    assert recovered.count() and max(shuffled_rows(stages)) < N_PLAYS
