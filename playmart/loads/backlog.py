@@ -28,8 +28,8 @@ from playmart.schemas import (
     WAITING_PLAYS,
 )
 from playmart.session import run_together
-from playmart.sources import layout
 from playmart.sources.delivery import Delivery
+from playmart.sources.layout import in_place
 from playmart.sources.scratch import materialize, temporary_intermediates
 from playmart.sources.warehouse import Warehouse
 
@@ -76,7 +76,7 @@ def _waiting(warehouse: Warehouse) -> DataFrame:
     """The stored waiting plays or, before the first delivery, those of the staged history."""
     if WAITING_PLAYS not in warehouse:
         staged = _plays(warehouse.read(STAGING_EVENTS))
-        warehouse.replace(WAITING_PLAYS, _in_place(_songless(warehouse, staged)))
+        warehouse.replace(WAITING_PLAYS, in_place(_songless(warehouse, staged)))
     return warehouse.read(WAITING_PLAYS)
 
 
@@ -84,15 +84,10 @@ def _keep_waiting(
     warehouse: Warehouse, events: DataFrame, waiting: DataFrame, awaited: DataFrame
 ) -> None:
     """Store the plays that still wait, and those that begin to."""
-    warehouse.replace(WAITING_PLAYS, _in_place(lookup(waiting, awaited, TRACK, "left_anti")))
+    warehouse.replace(WAITING_PLAYS, in_place(lookup(waiting, awaited, TRACK, "left_anti")))
     warehouse.append(WAITING_PLAYS, _songless(warehouse, _plays(events)))
 
 
-def _in_place(plays: DataFrame) -> DataFrame:
-    """Have each task write its own rows, instead of shuffling them by month."""
-    return plays.withColumn(layout.TASK, F.spark_partition_id())
-
-
 def _with_released(events: DataFrame, waiting: DataFrame, awaited: DataFrame) -> DataFrame:
     """The ``events``, and as further events the ``waiting`` plays whose song has come."""
     released = materialize(lookup(waiting, awaited, TRACK, "left_semi"))

@@ -7,14 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import start_time, utc_date_sql
+from playmart.functions.calendar import utc_date_sql
 from playmart.loads import staging
 from playmart.loads.star import FIRST_STREAMED_KEY, HAS_MERGED, append_songplays, split_candidates
 from playmart.operators.bags import stack_tables, unseen_rows
-from playmart.operators.joins import absent_from, lookup, narrowed
+from playmart.operators.joins import absent_from, lookup, narrowed, split_off_unique
 from playmart.operators.ranking import least_row
+from playmart.operators.sizing import seems_small
 from playmart.plans import star, updates
-from playmart.plans.plays import all_plays, user_plays
+from playmart.plans.plays import user_plays
 from playmart.schemas import (
     ARTISTS,
     MATCHED_COLUMNS,
@@ -31,7 +32,7 @@ from playmart.schemas import (
 )
 from playmart.session import run_together
 from playmart.sources.delivery import Delivery
-from playmart.sources.layout import has_label, partition_label
+from playmart.sources.layout import has_label, in_place, partition_label
 from playmart.sources.scratch import materialize, temporary_intermediates
 from playmart.sources.warehouse import Warehouse
 
@@ -84,35 +85,48 @@ def append_new_plays(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     Pairs that break NOT NULL are quarantined.
     """
     candidates = star.fact_candidates(events, warehouse.read(STAGING_SONGS), *MATCHED_COLUMNS)
-    times = all_plays(events).select(start_time("ts"), "userid").toDF(*_MOMENT)
-    stored = narrowed(_on_same_days(warehouse, SONGPLAYS, times, _PLAY_DAY), times, *_MOMENT)
-    # With the flag, a pair that breaks NOT NULL stays even if it resembles a stored play.
-    is_ok = SONGPLAYS.is_complete().alias("ok")
-    # Few plays are resent, but only their true size lets Spark broadcast them.
-    stored = materialize(stored.select(*SAME_PLAY, is_ok))
-    new = absent_from(candidates.select("*", is_ok), stored, stored.columns).drop("ok")
-    complete, incomplete = split_candidates(least_row(new, PLAY_COLUMNS))
-    warehouse.notes[HAS_MERGED] = True
-    return run_together(
-        warehouse.spark,
-        lambda: append_songplays(warehouse, complete),
-        lambda: quarantine_unseen(warehouse, incomplete),
-    )[0]
+    return _append_unseen(warehouse, materialize(candidates))
 
 
+@temporary_intermediates()
 def merge_plays(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """``append_new_plays``, and let the plays without a song wait for it."""
+    matched = star.candidates_or_waiting(events, warehouse.read(STAGING_SONGS), *MATCHED_COLUMNS)
+    candidates, unmatched = star.split_off_waiting(materialize(matched))
 
     def keep_unmatched() -> None:
-        plays = user_plays(events).select(*WAITING_PLAYS.columns)
-        known = _on_same_days(warehouse, WAITING_PLAYS, plays, utc_date_sql("ts"))
-        unmatched = star.unmatched(plays, warehouse.read(STAGING_SONGS))
+        known = _on_same_days(warehouse, WAITING_PLAYS, unmatched, utc_date_sql("ts"))
+        if not seems_small(known):
+            known = narrowed(known, unmatched, "ts", "userid")
         warehouse.append(WAITING_PLAYS, unseen_rows(unmatched, known))
 
-    append_matched = partial(append_new_plays, warehouse, events)
+    append_matched = partial(_append_unseen, warehouse, candidates)
     return run_together(warehouse.spark, append_matched, keep_unmatched)[0]
 
 
+def _append_unseen(warehouse: Warehouse, candidates: DataFrame) -> DataFrame:
+    """Of many materialized ``candidates``, only those that may be copies or resent are shuffled."""
+    stored = _on_same_days(warehouse, SONGPLAYS, candidates, _PLAY_DAY)
+    if seems_small(candidates):
+        unique, doubtful = candidates.limit(0), candidates
+        rivals = narrowed(stored, candidates, *_MOMENT)
+    else:
+        unique, doubtful, rivals = split_off_unique(candidates, stored, SAME_PLAY)
+    # With the flag, a pair that breaks NOT NULL stays even if it resembles a stored play.
+    is_ok = SONGPLAYS.is_complete().alias("ok")
+    # Few plays are resent, but only their true size lets Spark broadcast them.
+    rivals = materialize(rivals.select(*SAME_PLAY, is_ok))
+    unseen = absent_from(doubtful.select("*", is_ok), rivals, rivals.columns).drop("ok")
+    new = unique.unionByName(least_row(unseen, PLAY_COLUMNS))
+    complete, incomplete = split_candidates(new, like=candidates)
+    warehouse.notes[HAS_MERGED] = True
+    return run_together(
+        warehouse.spark,
+        lambda: append_songplays(warehouse, complete),
+        lambda: quarantine_unseen(warehouse, incomplete),
+    )[0]
+
+
 def quarantine_unseen(warehouse: Warehouse, incomplete: DataFrame) -> None:
     """Add those of some materialized rows that are not in quarantine yet."""
     known = _on_same_days(warehouse, QUARANTINED_SONGPLAYS, incomplete, _PLAY_DAY)
@@ -140,7 +154,8 @@ def _open_waiting_list(warehouse: Warehouse, before: Warehouse) -> None:
     """The first time, list the plays that had no song in the staging tables of ``before``."""
     if WAITING_PLAYS not in warehouse:
         plays = user_plays(before.read(STAGING_EVENTS)).select(*WAITING_PLAYS.columns)
-        warehouse.replace(WAITING_PLAYS, star.unmatched(plays, before.read(STAGING_SONGS)))
+        unmatched = star.unmatched(plays, before.read(STAGING_SONGS))
+        warehouse.replace(WAITING_PLAYS, in_place(unmatched))
 
 
 def take_songs(warehouse: Warehouse, delivery: Delivery) -> DataFrame:

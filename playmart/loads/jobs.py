@@ -233,7 +233,7 @@ def incremental_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Apply a delivery to the star with upserts and appends, and count what changed."""
-    warehouse = filled(spark, data_dir, warehouse_dir, *STAR)
+    warehouse = filled(spark, data_dir, warehouse_dir, *STAR, list_waiting=True)
     report = incremental.apply_delivery(warehouse, Delivery.at(spark, data_dir))
     warehouse.publish()
     return report

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.loads.colocated import join_songs
+from playmart.operators.bags import union_all
 from playmart.operators.numbering import number_rows
 from playmart.operators.sizing import SPREAD_BYTES, estimated_bytes
 from playmart.plans import star
@@ -16,7 +19,6 @@ from playmart.schemas import (
     ARTISTS,
     MATCHED_COLUMNS,
     PENDING_EVENTS,
-    PLAY_COLUMNS,
     QUARANTINED_SONGPLAYS,
     QUARANTINED_SONGS,
     SONGPLAYS,
@@ -26,10 +28,19 @@ from playmart.schemas import (
     STAGING_SONGS,
     TIME,
     USERS,
+    WAITING_PLAYS,
     Table,
 )
 from playmart.session import run_together
-from playmart.sources.layout import bucket_count, find_hits, in_months, partitions_of
+from playmart.sources.layout import (
+    bucket,
+    bucket_count,
+    find_hits,
+    in_months,
+    in_place,
+    is_gathered,
+    partitions_of,
+)
 from playmart.sources.lineage import start_over
 from playmart.sources.scratch import materialize, temporary_intermediates
 from playmart.sources.staging import attach_staging
@@ -51,6 +62,11 @@ NEXT_KEY = "next_songplay_id"
 HAS_MERGED = "has_merged_plays"
 FIRST_STREAMED_KEY = "first_streamed_songplay_id"
 
+# Many fact rows await their keys in a few folders, their lots, which each hold whole buckets.
+_LOT = "_lot"
+# The small files of a lot are combined into tasks of about this many rows.
+ROWS_PER_WRITER = 2**19
+
 
 def restart_fact(warehouse: Warehouse, next_key: int = 0) -> None:
     """Forget the notes about a fact table that is being replaced."""
@@ -76,11 +92,22 @@ def create_bucketed(warehouse: Warehouse, tables: Sequence[Table], n_bytes: int)
             warehouse.create(replace(table, buckets=buckets))
 
 
-def split_candidates(candidates: DataFrame, *order: str) -> tuple[DataFrame, DataFrame]:
-    """Compute candidate fact rows once; return those that meet NOT NULL and those that do not."""
-    flagged = candidates.withColumn("ok", SONGPLAYS.is_complete().cast("int"))
-    stored = materialize(flagged.sortWithinPartitions("ok", *order) if order else flagged, "ok")
-    return stored.where("ok = 1").drop("ok"), stored.where("ok = 0").select(*PLAY_COLUMNS)
+def split_candidates(
+    candidates: DataFrame, like: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Compute candidate fact rows once; return those that meet NOT NULL and those that do not.
+
+    Args:
+        like: Stored rows of about the same size. If they are large, the complete rows are stored
+            in lots, from where they reach the fact table without a shuffle.
+    """
+    is_large = like is not None and estimated_bytes(like) > SPREAD_BYTES
+    lot = F.when(SONGPLAYS.is_complete(), bucket(SONGPLAYS) if is_large else 0).otherwise(-1)
+    routed = candidates.withColumn(_LOT, lot)
+    # Side by side, the plays of a song compress much better.
+    stored = materialize(routed.sortWithinPartitions(_LOT, "song_id") if is_large else routed, _LOT)
+    complete, others = stored.where(F.col(_LOT) >= 0), stored.where(F.col(_LOT) < 0)
+    return complete if is_large else complete.drop(_LOT), others.drop(_LOT, *MATCHED_COLUMNS)
 
 
 def append_songplays(warehouse: Warehouse, stored_rows: DataFrame) -> DataFrame:
@@ -110,27 +137,51 @@ def _append_numbered(warehouse: Warehouse, stored_rows: DataFrame) -> Stored:
         if not warehouse.is_filled(SONGPLAYS):
             warehouse.create(replace(table, hits=find_hits(table, stored_rows)))
 
-    number = partial(number_rows, stored_rows, SONGPLAYS.primary_key, first)
+    def number() -> tuple[DataFrame, int]:
+        deal = _lot_by_lot(stored_rows)
+        if deal is None or not is_gathered(table, deal(stored_rows)):
+            return number_rows(stored_rows, SONGPLAYS.primary_key, first)
+        numbered, next_key = number_rows(stored_rows, SONGPLAYS.primary_key, first, deal)
+        return in_place(numbered), next_key
+
     (numbered, next_key), _ = run_together(warehouse.spark, number, choose_hits)
     appended = warehouse.append(SONGPLAYS, numbered)
     warehouse.notes[NEXT_KEY] = next_key
     return appended
 
 
+def _lot_by_lot(stored_rows: DataFrame) -> Callable[[DataFrame], DataFrame] | None:
+    """For rows that are stored in lots, a way to scan them so that no task reads two lots."""
+    sizes = stored_rows.groupBy(_LOT).count().collect() if _LOT in stored_rows.columns else []
+    # Spark would run a union of single partitions in one task.
+    tasks = {lot: max(math.ceil(n_rows / ROWS_PER_WRITER), 2) for lot, n_rows in sizes}
+
+    def deal(rows: DataFrame) -> DataFrame:
+        return union_all(rows.where(F.col(_LOT) == lot).coalesce(n) for lot, n in tasks.items())
+
+    return deal if tasks else None
+
+
 @temporary_intermediates()
-def fill_songplays(warehouse: Warehouse) -> None:
-    """Fill the empty fact table with keys from 0, and quarantine the pairs that break NOT NULL."""
+def fill_songplays(warehouse: Warehouse, list_waiting: bool = False) -> None:
+    """Fill the empty fact table with keys from 0, and quarantine the pairs that break NOT NULL.
+
+    Args:
+        list_waiting: Also store the plays without a song, which spares a delivery a second match.
+    """
     events, songs = map(warehouse.read, STAGING)
-    candidates = star.fact_candidates(events, songs, *MATCHED_COLUMNS)
-    # Side by side, the plays of a song compress much better, in files and in the later shuffle.
-    order = ["song_id"] if estimated_bytes(events) > SPREAD_BYTES else []
-    complete, incomplete = split_candidates(candidates, *order)
+    match = star.candidates_or_waiting if list_waiting else star.fact_candidates
+    complete, others = split_candidates(match(events, songs, *MATCHED_COLUMNS), like=events)
+
+    def keep_others() -> None:
+        incomplete = others
+        if list_waiting:
+            incomplete, waiting = star.split_off_waiting(others)
+            warehouse.replace(WAITING_PLAYS, in_place(waiting))
+        warehouse.replace(QUARANTINED_SONGPLAYS, incomplete)
+
     restart_fact(warehouse)
-    run_together(
-        warehouse.spark,
-        lambda: _append_numbered(warehouse, complete),
-        lambda: warehouse.replace(QUARANTINED_SONGPLAYS, incomplete),
-    )
+    run_together(warehouse.spark, lambda: _append_numbered(warehouse, complete), keep_others)
 
 
 def fill_users(warehouse: Warehouse) -> None:
@@ -177,10 +228,10 @@ def fill_time(warehouse: Warehouse) -> None:
     warehouse.replace(TIME, star.time_rows(current_fact(warehouse)))
 
 
-_FILLERS = {SONGPLAYS: fill_songplays, USERS: fill_users, SONGS: fill_songs, ARTISTS: fill_artists}
+_FILLERS = {USERS: fill_users, SONGS: fill_songs, ARTISTS: fill_artists}
 
 
-def fill(warehouse: Warehouse, *tables: Table) -> None:
+def fill(warehouse: Warehouse, *tables: Table, list_waiting: bool = False) -> None:
     """Rebuild some star tables side by side. Time waits for the fact, and is rebuilt with it."""
     for table in tables:
         start_over(warehouse, table)
@@ -189,7 +240,8 @@ def fill(warehouse: Warehouse, *tables: Table) -> None:
     if bucketed := [table for table in tables if table.bucket_key]:
         n_bytes = max(estimated_bytes(warehouse.read(staged)) for staged in STAGING)
         create_bucketed(warehouse, bucketed, n_bytes)
-    independent = [partial(_FILLERS[table], warehouse) for table in tables if table != TIME]
+    fillers = {**_FILLERS, SONGPLAYS: partial(fill_songplays, list_waiting=list_waiting)}
+    independent = [partial(fillers[table], warehouse) for table in tables if table != TIME]
     run_together(warehouse.spark, *independent)
     if TIME in tables or (SONGPLAYS in tables and TIME in warehouse):
         fill_time(warehouse)
@@ -207,12 +259,21 @@ def rebuilt(
 
 
 def filled(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, *tables: Table
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    *tables: Table,
+    list_waiting: bool = False,
 ) -> Warehouse:
-    """Build and publish those of ``tables`` that no load has written yet."""
+    """Build and publish those of ``tables`` that no load has written yet.
+
+    Args:
+        list_waiting: If the fact is built, store the plays without a song along with it.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     attach_staging(warehouse, data_dir, *_sources_of(tables))
-    fill(warehouse, *(table for table in tables if not warehouse.is_filled(table)))
+    missing = [table for table in tables if not warehouse.is_filled(table)]
+    fill(warehouse, *missing, list_waiting=list_waiting)
     warehouse.publish()
     return warehouse
 

@@ -6,7 +6,7 @@ not change, so a task that is run again after an executor is lost gives the same
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,21 +22,31 @@ MAX_BROADCAST_FILES = 2**20
 _FILE_NAME = r"part-(\d+)-.*[-.]c(\d+)\."
 
 
-def number_rows(stored: DataFrame, name: str, first: int = 0) -> tuple[DataFrame, int]:
+def number_rows(
+    stored: DataFrame,
+    name: str,
+    first: int = 0,
+    deal: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> tuple[DataFrame, int]:
     """Add the numbers from ``first`` on, and return the rows and the next free number.
 
     ``stored`` must scan whole files of one write, as the result of ``materialize`` does.
+
+    Args:
+        deal: Rearranges the rows among tasks, which has no effect on their numbers.
     """
-    indexed = stored.selectExpr("*", "_metadata.file_name _file", "_metadata.row_index _index")
+    # A write that is split into folders uses the same file names in each.
+    place = "substring_index(_metadata.file_path, '/', -2)"
+    indexed = stored.selectExpr("*", f"{place} _file", "_metadata.row_index _index")
     n_rows, n_files = indexed.selectExpr("count(*)", "count_if(_index = 0)").collect()[0]
 
     task, file = (F.regexp_extract("_file", _FILE_NAME, group).cast("long") for group in (1, 2))
-    sizes = indexed.groupBy("_file").count().withColumn("_order", F.struct(task, file))
+    sizes = indexed.groupBy("_file").count().withColumn("_order", F.struct(task, file, "_file"))
     ends = with_running_total(sizes, [], F.shiftright(task, 10), "_order", F.col("count"), "_end")
     starts = ends.selectExpr("_file", f"{first} + _end - count AS _start")
     starts = starts.hint("broadcast" if n_files <= MAX_BROADCAST_FILES else "merge")
     number = F.expr("_start + _index").alias(name)
-    return indexed.join(starts, "_file").select(number, *stored.columns), first + n_rows
+    return deal(indexed).join(starts, "_file").select(number, *stored.columns), first + n_rows
 
 
 def number_in_order(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.calendar import calendar_parts, start_time
 from playmart.operators.joins import long_tail_lookup, lookup_in_place, repeated_lookup
 from playmart.operators.ranking import greatest_row, latest_rows, least_row
-from playmart.plans.plays import TRACK, all_plays, by_track, is_play, user_plays
+from playmart.plans.plays import TRACK, all_plays, by_track, having, is_play, user_plays
 from playmart.schemas import ARTISTS, PLAY_COLUMNS, PLAY_SOURCE, SONGPLAYS, SONGS, USERS, Table
 from playmart.sources.scratch import materialize
 
@@ -26,6 +26,9 @@ ARTIST_NAMES = {
     "artist_longitude": "longitude",
 }
 
+# What a waiting play has and a fact row lacks.
+_OF_WAITING = [*TRACK, "ts"]
+
 # What the flat table takes from each dimension.
 _ATTRIBUTES = {
     USERS: ("gender", "level AS current_level"),
@@ -52,6 +55,26 @@ def fact_candidates(events: DataFrame, songs: DataFrame, *of_song: str) -> DataF
     return pair_with_songs(all_plays(events), songs, *of_song)
 
 
+def candidates_or_waiting(events: DataFrame, songs: DataFrame, *of_song: str) -> DataFrame:
+    """The ``fact_candidates`` and the users' ``unmatched`` plays, from a single join.
+
+    Only the latter have ``artist``, ``song`` and ``ts``. ``split_off_waiting`` parts the two.
+    """
+    catalog = by_track(songs, "song_id", "artist_id", *of_song, F.lit(True).alias("_is_known"))
+    pairs = long_tail_lookup(all_plays(events).select(*PLAY_SOURCE), catalog, TRACK, "left")
+    kept = pairs.where("_is_known OR userid IS NOT NULL AND ts IS NOT NULL")
+    timed = kept.withColumn("start_time", F.when(F.col("_is_known"), start_time("ts")))
+    of_waiting = (F.when(F.isnull("_is_known"), F.col(name)).alias(name) for name in _OF_WAITING)
+    return timed.withColumnsRenamed(EVENT_NAMES).select(*PLAY_COLUMNS, *of_song, *of_waiting)
+
+
+def split_off_waiting(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The candidates and the waiting plays among some stored ``candidates_or_waiting``."""
+    staged_names = {new: old for old, new in EVENT_NAMES.items()}
+    waiting = having(rows, "ts").withColumnsRenamed(staged_names).select(*PLAY_SOURCE)
+    return rows.where("ts IS NULL").drop(*_OF_WAITING), waiting
+
+
 def fact_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
     """The fact table without its generated key. Repeats on either side multiply."""
     return fact_candidates(events, songs).where(SONGPLAYS.is_complete())

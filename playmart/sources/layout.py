@@ -21,6 +21,8 @@ BYTES_PER_BUCKET = 2 * 2**30
 MAX_BUCKETS = 2**14
 # Fewer rows than this are not worth files of their own, whatever their share.
 MIN_HIT_ROWS = 256
+# A task that would write more files than this makes them too small.
+MAX_FILES_PER_TASK = 16
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -89,6 +91,23 @@ def partition_folders(spark: SparkSession, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in names if name.startswith(f"{PARTITION}=")]
 
 
+def in_place(rows: DataFrame) -> DataFrame:
+    """Have each task write its own rows, instead of shuffling them by partition and bucket."""
+    return rows.withColumn(TASK, F.spark_partition_id())
+
+
+def is_gathered(table: Table, rows: DataFrame) -> bool:
+    """Whether ``rows`` would give few files ``in_place``, in a table with months and buckets."""
+    places = rows.select(F.spark_partition_id().alias(TASK), F.expr(table.partition), bucket(table))
+    n_files, n_tasks = places.distinct().agg(F.count("*"), F.count_distinct(TASK)).collect()[0]
+    return n_files <= MAX_FILES_PER_TASK * n_tasks
+
+
+def bucket(table: Table) -> Column:
+    """The number of the bucket in which Spark stores a row of ``table``."""
+    return F.expr(f"pmod(hash({table.bucket_key}), {table.buckets})")
+
+
 def write_rows(table: Table, rows: DataFrame, folder: str) -> list[str]:
     """Write ``rows`` to a new folder, matching columns by name, and list the data folders.
 
@@ -104,8 +123,7 @@ def write_rows(table: Table, rows: DataFrame, folder: str) -> list[str]:
 
     if table.bucket_key:
         if not is_dealt:
-            bucket = F.expr(f"pmod(hash({table.bucket_key}), {table.buckets})")
-            rows = gather(rows.withColumn("_bucket", bucket), *partitioning, "_bucket")
+            rows = gather(rows.withColumn("_bucket", bucket(table)), *partitioning, "_bucket")
         writer = rows.drop("_bucket").write.bucketBy(table.buckets, table.bucket_key)
         # Spark buckets only through its catalog. Dropping the external entry keeps the files.
         entry = f"playmart_{table.name}_{uuid4().hex}"
