@@ -268,7 +268,7 @@ def merge_songplays(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Append the delivered plays that the fact lacks, continuing its key, and return them."""
-    warehouse = filled(spark, data_dir, warehouse_dir, SONGPLAYS)
+    warehouse = filled(spark, data_dir, warehouse_dir, SONGPLAYS, list_waiting=True)
     appended = incremental.merge_delivery(warehouse, Delivery.at(spark, data_dir))
     warehouse.publish()
     return appended

@@ -55,11 +55,15 @@ def screen_songs(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
 
 def stage_events(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """All good events of a delivery. Those of new files are staged, and left pending."""
-    parsed = materialize(blank_erased(warehouse, delivery.parsed_lines()))
-    new = not_in_files(warehouse, parsed, LOADED_LOGS)
+    parsed = blank_erased(warehouse, delivery.parsed_lines())
     with leaving_pending(warehouse):
+        if not warehouse.is_filled(LOADED_LOGS):
+            # Every file is new, so the staged events are all there are, and need no second copy.
+            return _append(warehouse, parsed, STAGING_EVENTS, LOADED_LOGS)
+        parsed = materialize(parsed)
+        new = not_in_files(warehouse, parsed, LOADED_LOGS)
         _append(warehouse, new, STAGING_EVENTS, LOADED_LOGS)
-    return parsed.where(feeds.is_good())
+        return parsed.where(feeds.is_good())
 
 
 @contextmanager

@@ -206,7 +206,9 @@ def stages_run(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages += map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    planned = {stage for job in jobs for stage in job.stageIds}
+    # When its store is full, Spark first forgets the skipped stages, however recent they are.
+    stages += map(store.lastStageAttempt, filter(tracker.getStageInfo, planned))
 
 
 def shuffled_rows(stages) -> list[int]:

@@ -5,14 +5,16 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from playmart.loads import jobs, star
+from playmart.loads import jobs, staging, star
 from playmart.operators import joins, sizing
 from playmart.plans.plays import user_plays
 from playmart.plans.star import fact_candidates, unmatched
 from playmart.schemas import PLAY_COLUMNS, QUARANTINED_SONGPLAYS, SONGPLAYS, WAITING_PLAYS
 from playmart.sources import layout
+from playmart.sources.delivery import Delivery
 from playmart.sources.scratch import materialize
 from playmart.sources.staging import read_staging
+from playmart.sources.warehouse import Warehouse
 from tests.support import (
     assert_same_table,
     data_folder,
@@ -20,6 +22,7 @@ from tests.support import (
     event,
     log_file,
     ms,
+    published,
     rows_of,
     settings,
     shuffled_rows,
@@ -111,3 +114,24 @@ def test_no_row_with_a_copy_or_a_stored_twin_counts_as_unique(spark, limit, at_l
     assert sorted(no for _, no in unique + doubtful) == list(range(3050))
     assert len(unique) >= at_least and all(50 <= key < 2948 for key, _ in unique)
     assert {key for (key,) in rivals} >= {None, *range(2948, 3000)}
+
+
+def test_a_merge_appends_each_new_play_once_without_shuffling_it(spark, wide, warehouse_dir):
+    with broadcasts_up_to(spark, "100k"):
+        with stages_run(spark) as stages:
+            appended = jobs.merge_songplays(spark, wide, warehouse_dir)
+        once = published(spark, warehouse_dir)
+        assert jobs.merge_songplays(spark, wide, warehouse_dir).isEmpty()
+    assert published(spark, warehouse_dir) == once
+    assert rows_of(appended, *PLAY_COLUMNS) == rows_of(defined(wide, "merged_plays"), *PLAY_COLUMNS)
+    assert sorted(play[0] for play in once["songplays"]) == list(range(len(once["songplays"])))
+    assert shuffled_bytes(stages) < 100 * N_PLAYS
+
+
+def test_the_events_of_a_first_delivery_are_written_once(spark, wide):
+    delivery = Delivery.at(spark, wide)
+    with stages_run(spark) as stages:
+        events = staging.stage_events(Warehouse(spark), delivery)
+    n_lines = delivery.log_lines.count()
+    assert events.count() == n_lines
+    assert sum(stage.outputRecords() for stage in stages) < 1.1 * n_lines
