@@ -182,7 +182,11 @@ def merge_delivery(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
 def backfill(warehouse: Warehouse) -> DataFrame:
     """Move the waiting plays that the catalog now matches into the fact, and return their rows."""
     waiting = warehouse.read(WAITING_PLAYS)
-    songs = warehouse.read(STAGING_SONGS).where(SONGS.is_complete())
+    catalog = warehouse.read(STAGING_SONGS).where(SONGS.is_complete())
+    tracks = waiting.selectExpr("artist AS artist_name", "song AS title")
+    # Few songs of the catalog are awaited, so the waiting plays can usually meet them in place.
+    awaited = narrowed(catalog, tracks, *tracks.columns)
+    songs = materialize(awaited.select("artist_name", "song_id", "artist_id", *MATCHED_COLUMNS))
     pairs = star.pair_with_songs(waiting, songs, *MATCHED_COLUMNS).where(SONGPLAYS.is_complete())
     pairs = materialize(pairs)
     if warehouse.notes.keys() & {HAS_MERGED, FIRST_STREAMED_KEY}:
@@ -191,7 +195,7 @@ def backfill(warehouse: Warehouse) -> DataFrame:
     recovered, _ = run_together(
         warehouse.spark,
         lambda: append_songplays(warehouse, pairs),
-        lambda: warehouse.replace(WAITING_PLAYS, star.unmatched(waiting, songs)),
+        lambda: warehouse.replace(WAITING_PLAYS, in_place(star.unmatched(waiting, songs))),
     )
     return recovered
 

@@ -135,3 +135,15 @@ def test_the_events_of_a_first_delivery_are_written_once(spark, wide):
     n_lines = delivery.log_lines.count()
     assert events.count() == n_lines
     assert sum(stage.outputRecords() for stage in stages) < 1.1 * n_lines
+
+
+def test_a_backfill_leaves_the_waiting_plays_in_place(spark, wide, warehouse_dir):
+    with broadcasts_up_to(spark, "100k"):
+        with stages_run(spark) as stages:
+            recovered = jobs.backfill_late_songs(spark, wide, warehouse_dir)
+        assert jobs.backfill_late_songs(spark, wide, warehouse_dir).isEmpty()
+    assert_same_table(recovered, defined(wide, "backfill_late_songs"))
+    still_unknown = read_staging(spark, wide)[0].where("int(substr(artist, 2)) > 40")
+    waiting = Warehouse(spark, warehouse_dir).read(WAITING_PLAYS)
+    assert rows_of(waiting) == rows_of(still_unknown, *WAITING_PLAYS.columns)
+    assert recovered.count() == N_PLAYS / 60 and shuffled_bytes(stages) < 40 * N_PLAYS
